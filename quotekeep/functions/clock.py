@@ -31,8 +31,8 @@ def to_market_time(instant: Column) -> Column:
 
 def to_instant(market_time: Column) -> Column:
     """The instant at which the market's clock shows ``market_time``."""
-    micros = F.timestamp_diff("MICROSECOND", wall_clock(_EPOCH), market_time)
-    return F.to_utc_timestamp(F.timestamp_micros(micros), MARKET_ZONE)
+    seconds = (market_time - wall_clock(_EPOCH)).cast("decimal(20,6)")
+    return F.to_utc_timestamp(F.timestamp_seconds(seconds), MARKET_ZONE)
 
 
 def load_delay_days() -> Column:

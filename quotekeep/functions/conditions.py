@@ -2,12 +2,18 @@
 
 import operator
 from collections.abc import Collection, Iterable, Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(column: str) -> str:
+    """A column's name as SQL text."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
@@ -24,7 +30,12 @@ def is_finite(column: str) -> Column:
 
 def is_among(column: str, values: Collection) -> Column:
     """Like ``isin``, but ``None`` matches null. Literals let Spark prune partitions and row groups."""
-    listed = F.col(column).isin([value for value in values if value is not None])
+    known = sorted(value for value in values if value is not None)
+    if known and type(known[0]) is date:
+        # Passed as objects, dates go through Java's old calendar, which moves some of those in 1582.
+        listed = F.expr(f"{quoted(column)} IN ({', '.join(f"DATE '{day}'" for day in known)})")
+    else:
+        listed = F.col(column).isin(known)
     return listed | F.isnull(column) if None in values else listed
 
 

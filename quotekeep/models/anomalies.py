@@ -13,10 +13,11 @@ from quotekeep.schema import KEY
 USUAL_DAYS = 20
 # Added to moves and ranges, so that a small one after a still month does not look enormous.
 _CALM = 0.005
+_TYPICAL = 0.025
 
 
 def quote_features(quotes: DataFrame) -> DataFrame:
-    """How far each quote's move, range and volume exceed the item's recent ones, on a log scale.
+    """The size of each quote's move and range, and how far these and its volume exceed recent ones.
 
     Only earlier quotes of the item are looked at. What cannot be worked out counts as usual.
     """
@@ -31,10 +32,13 @@ def quote_features(quotes: DataFrame) -> DataFrame:
     recent = rows_before(USUAL_DAYS)
     excess = {name: F.log(name) - F.log(F.avg(name).over(recent)) for name in ("move", "range")}
     excess["volume"] = F.col("volume") - F.avg("volume").over(recent)
-    bounded = {name: _bounded(value) for name, value in excess.items()}
-    # The second copy of each feature bends the model's line where a value is well above the usual.
-    features = F.array(*excess, *(F.greatest(F.col(name) - 0.5, F.lit(0.0)) for name in excess))
-    return measured.withColumns(bounded).select(*KEY, array_to_vector(features).alias("features"))
+    # The second copy of each excess bends the model's line where a value is well above the usual.
+    features = F.array(
+        *(_bounded(F.log(F.col(name) / _TYPICAL)) for name in ("move", "range")),
+        *(_bounded(value) for value in excess.values()),
+        *(F.greatest(_bounded(value) - 0.5, F.lit(0.0)) for value in excess.values()),
+    )
+    return measured.select(*KEY, array_to_vector(features).alias("features"))
 
 
 def labelled(features: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 Training is data-parallel. In every epoch each task trains a copy of the network on its own items,
 and the copies are averaged, weighted by the days that they saw. Only the weights ever leave a task.
+Averaging shortens the step that the copies made, which momentum from epoch to epoch makes up for
+(Wang et al., "SlowMo", 2020).
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -24,6 +27,7 @@ from quotekeep.schema import ITEM, KEY
 from quotekeep.session import cached, literal_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
 _INPUTS = ("move", "swing", "surge")
 # Returns and ranges are fed in units of a typical daily move.
@@ -33,27 +37,28 @@ _MODEL_SCHEMA = "hidden int, weights array<double>"
 
 @dataclass(frozen=True)
 class Training:
-    """The state is carried through a whole series; gradients flow back ``unrolled_days`` at most."""
+    """How to train.
+
+    Attributes:
+        min_gain: training ends with the first epoch that lowers the error by less than this share.
+        unrolled_days: how far back gradients flow. The state is carried through the whole series.
+    """
 
     hidden: int = 8
-    epochs: int = 5
+    max_epochs: int = 30
+    min_gain: float = 0.002
     batch_items: int = 32
     unrolled_days: int = 24
     learning_rate: float = 0.01
+    momentum: float = 0.5
     seed: int = 0
 
 
 def train_lstm(quotes: DataFrame, before: date, model_path: str, training: Training = Training()) -> None:
     """Train on the quotes dated before ``before`` and store the weights."""
     network = Lstm(len(_INPUTS), training.hidden)
-    weights = network.initial_weights(training.seed)
     with cached(_sequences(quotes.where(F.col("basdt") < before)).select(*_INPUTS)) as sequences:
-        for epoch in range(training.epochs):
-            step = partial(_train_copy, network=network, weights=weights, training=training, epoch=epoch)
-            total = sum_over_tasks(sequences, step, (len(weights) + 1,))
-            if not total[-1]:
-                raise EmptyInputError(f"no item has two quotes before {before} to train on")
-            weights = total[:-1] / total[-1]
+        weights = _fit(sequences, network, training)
     model = literal_rows(quotes.sparkSession, [(training.hidden, weights)], _MODEL_SCHEMA)
     model.write.parquet(model_path)
 
@@ -79,6 +84,26 @@ def forecast_closes(quotes: DataFrame, since: date, model_path: str) -> DataFram
     )
 
 
+def _fit(sequences: DataFrame, network: Lstm, training: Training) -> np.ndarray:
+    """Each pass measures the weights that it starts from and trains on. The best measured ones win."""
+    weights, velocity = network.initial_weights(training.seed), 0.0
+    best, least_error = weights, np.inf
+    for epoch in range(training.max_epochs):
+        step = partial(_train_copy, network=network, weights=weights, training=training, epoch=epoch)
+        *trained, days_seen, error = sum_over_tasks(sequences, step, (len(weights) + 2,))
+        if not days_seen:
+            raise EmptyInputError("no item has two quotes to train on")
+        log.info("mean squared error after %d epochs: %.5f", epoch, error / days_seen)
+        if error < least_error:
+            best = weights
+        if epoch > 1 and error >= least_error * (1 - training.min_gain):
+            break
+        least_error = min(error, least_error)
+        velocity = training.momentum * velocity + np.array(trained) / days_seen - weights
+        weights = weights + velocity
+    return best
+
+
 def _sequences(quotes: DataFrame) -> DataFrame:
     """Per item, each day's return, price range, and volume against that of the week before."""
     swing = (F.log("hipr") - F.log("lopr")) / _TYPICAL_MOVE - 1
@@ -103,13 +128,17 @@ def _as_days(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _train_copy(
     batches: Iterator[pa.RecordBatch], network: Lstm, weights: np.ndarray, training: Training, epoch: int
 ) -> np.ndarray:
-    """One epoch of Adam on a partition. Returns the weights times the days seen, and that number."""
-    rate = training.learning_rate / (1 + epoch)
-    mean, square, steps, days_seen = 0.0, 0.0, 0, 0
+    """One epoch of Adam on a partition.
+
+    Returns the new weights times the days seen, that number, and the squared error of the old weights.
+    """
+    rate = training.learning_rate / (1 + epoch) ** 0.5
+    received, mean, square, steps, days_seen, error = weights, 0.0, 0.0, 0, 0, 0.0
     for batch in in_slices(batches, training.batch_items):
         days, present = _as_days(batch)
         inputs, targets, known = days[:-1], days[1:, :, 0], present[1:]
         state = network.initial_state(batch.num_rows)
+        error += np.square(network.run(received, inputs, state)[0] - targets)[known].sum()
         for start in range(0, len(inputs), training.unrolled_days):
             part = slice(start, start + training.unrolled_days)
             gradient, state = network.gradient(weights, inputs[part], targets[part], known[part], state)
@@ -118,7 +147,7 @@ def _train_copy(
             scale = np.sqrt(square / (1 - 0.99**steps)) + 1e-8
             weights = weights - rate * mean / (1 - 0.9**steps) / scale
         days_seen += known.sum()
-    return np.append(weights, 1.0) * days_seen
+    return np.append(weights * days_seen, [days_seen, error])
 
 
 def _forecast(batch: pa.RecordBatch, network: Lstm, weights: np.ndarray) -> pa.RecordBatch:

@@ -4,19 +4,24 @@ Models are never changed once stored. Which of them serves is decided by the las
 append-only table, so a switch is one small write, and a job that dies before it changes nothing.
 """
 
+import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotekeep.errors import JobError
+from quotekeep.errors import EmptyInputError, JobError
 from quotekeep.models.anomalies import score, train_classifier
 from quotekeep.session import literal_rows
 from quotekeep.sources.table import Table
 from quotekeep.workspace import join_path
 
+log = logging.getLogger(__name__)
+
 DECISION_SCHEMA = (
     T.StructType()
     .add("decision_no", T.IntegerType())
@@ -85,6 +90,26 @@ class ModelRegistry:
         return entry
 
 
+def run_life_cycle(
+    registry: ModelRegistry, examples: DataFrame, retrain_on: Sequence[date], watch_from: date
+) -> Row:
+    """Follow a retraining schedule through the labelled quotes, and return the last decision.
+
+    On each date of ``retrain_on`` a candidate learns from all earlier verdicts, if there are any, and
+    meets the serving model on those up to the next date. From ``watch_from`` on, the serving model
+    must hold its own against its predecessor or be rolled back.
+    """
+    day, last = F.col("basdt"), None
+    for start, end in zip(retrain_on, (*retrain_on[1:], watch_from)):
+        try:
+            last = registry.retrain(examples.where(day < start), examples.where((day >= start) & (day < end)))
+        except EmptyInputError as error:
+            log.warning("no retraining on %s: %s", start, error)
+    if last is None:
+        raise EmptyInputError("no date of the schedule has labelled quotes before it")
+    return registry.watch(examples.where(day >= watch_from)) or last
+
+
 def _line_of_succession(history: list[Row]) -> list[Row]:
     """The promotions that have not been rolled back. The last one serves."""
     line = []

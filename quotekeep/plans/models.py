@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotekeep.models import anomalies, autoregression, drift, forecasts, garch, lstm, outliers, segments
-from quotekeep.models.registry import ModelRegistry
+from quotekeep.models.registry import ModelRegistry, run_life_cycle
 from quotekeep.operators.versions import newest
 from quotekeep.plans.common import history, staged, stored
 from quotekeep.schema import KEY
@@ -91,9 +91,7 @@ def model_retrain_and_promote(
 ) -> DataFrame:
     """The staged quotes, scored by the anomaly model that serves after a full life cycle.
 
-    On each date of ``retrain_on`` a candidate learns from all earlier verdicts and meets the serving
-    model on those up to the next date. From ``watch_from`` on, the serving model must hold its own
-    against its predecessor or be rolled back. Each row also names the last decision and its losses.
+    Each row also names the last decision of that cycle, with the losses on which it was based.
     """
     workspace, arrivals = Workspace(spark), staged(spark, folder)
     registry = ModelRegistry(Table(spark, workspace.table_name("decisions")), workspace.path("models"))
@@ -101,12 +99,7 @@ def model_retrain_and_promote(
     features = checkpointed(anomalies.quote_features(merged))
     examples = checkpointed(anomalies.labelled(features, read_dataset(spark, folder, "quote_labels")))
 
-    day = F.col("basdt")
-    decisions = [
-        registry.retrain(examples.where(day < start), examples.where((day >= start) & (day < end)))
-        for start, end in zip(retrain_on, (*retrain_on[1:], watch_from))
-    ]
-    last = registry.watch(examples.where(day >= watch_from)) or decisions[-1]
+    last = run_life_cycle(registry, examples, retrain_on, watch_from)
     return registry.score_live(features.join(arrivals.select(*KEY).distinct(), list(KEY), "semi")).withColumns(
         {
             "last_decision": F.lit(f"version {last.model_version} {last.action}"),

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.functions import parsing
+from quotekeep.functions.json_text import json_value
 from quotekeep.schema import DESCRIPTOR_TYPES
-from quotekeep.sources.payloads import json_value
 
 _ABSENT = ""
 _UNKNOWN_TYPE = ""

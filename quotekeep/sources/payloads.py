@@ -1,21 +1,24 @@
 """Landed answers of the quote service: JSON documents with records at response.body.items.item.
 
-The service changes the shape of that spot (a list, one object, an empty string, nothing), so a body
-is parsed once into a VARIANT, and only its records are cast to the declared record schema.
+Answers are read under a declared schema. The service now and then departs from it (one object in
+place of the list, an empty string in place of ``items``); only those answers are parsed a second time,
+as a VARIANT, and give what parts of them fit.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotekeep.functions.clock import to_market_time
+from quotekeep.functions.json_text import json_as, json_value, with_fractions_quoted
 from quotekeep.functions.parsing import parse_compact_date, parse_integer
 from quotekeep.schema import SOURCE_FIELDS
 
 RECORD_TYPE = "struct<" + ", ".join(f"{field}: string" for field in SOURCE_FIELDS) + ">"
-
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,}\]])"
-_UP_TO_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)({_FRACTION})'
+ANSWER_FIELDS = f"""
+    response: struct<
+        header: struct<resultCode: string>,
+        body: struct<pageNo: variant, totalCount: variant, items: struct<item: array<{RECORD_TYPE}>>>
+    >"""
 
 
 def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
@@ -37,30 +40,29 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     The status is ``unreadable`` unless the body is exactly one JSON object, ``no_body`` for an error
     document, ``empty`` for an answer without records, and else ``ok``.
     """
-    document = F.col("document")
-    item = "$.response.body.items.item"
-    records = F.coalesce(
-        F.try_variant_get(document, item, f"array<{RECORD_TYPE}>"),
-        F.array(F.try_variant_get(document, item, RECORD_TYPE)),
-    )
+    text, regular, irregular = F.col("body"), F.col("regular"), F.col("irregular")
+    lone_record = F.try_variant_get(irregular, "$.response.body.items.item", RECORD_TYPE)
     status = (
-        F.when(~_has_object(document, "$"), "unreadable")
-        .when(~_has_object(document, "$.response.body"), "no_body")
+        F.when(F.isnull("answer"), "unreadable")
+        .when(F.isnull("answer.response.body"), "no_body")
         .when(F.size("records") == 0, "empty")
         .otherwise("ok")
     )
     return (
-        payloads.withColumn("document", _document(F.col("body")))
+        payloads.withColumn("body", with_fractions_quoted(text))
+        .withColumn("regular", json_as(text, ANSWER_FIELDS))
+        .withColumn("irregular", F.when(regular.isNull(), json_value(text)))
+        .withColumn("answer", F.coalesce(regular, irregular.try_cast(f"struct<{ANSWER_FIELDS}>")))
         .withColumns(
             {
-                "records": F.array_compact(records),
-                "result_code": F.try_variant_get(document, "$.response.header.resultCode", "string"),
-                "page_no": _integer_at(document, "$.response.body.pageNo"),
-                "total_count": _integer_at(document, "$.response.body.totalCount"),
+                "records": F.array_compact(F.coalesce("answer.response.body.items.item", F.array(lone_record))),
+                "result_code": F.col("answer.response.header.resultCode"),
+                "page_no": parse_integer(F.to_json("answer.response.body.pageNo")),
+                "total_count": parse_integer(F.to_json("answer.response.body.totalCount")),
             }
         )
         .withColumn("status", status)
-        .drop("body", "document")
+        .drop("body", "regular", "irregular", "answer")
     )
 
 
@@ -73,25 +75,3 @@ def payload_records(parsed: DataFrame, *carried: str) -> DataFrame:
 def payloads_without_records(parsed: DataFrame) -> DataFrame:
     """The payloads that brought nothing, with the status that says why."""
     return parsed.where(F.col("status") != "ok").drop("records", "page_no", "total_count")
-
-
-def json_value(text: Column) -> Column:
-    """The VARIANT of a text that is exactly one JSON value, else null.
-
-    Spark's parser stops after the first value and overlooks what follows. Inside a list it cannot.
-    """
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))).cast("array<variant>")
-    return F.transform(F.array(enclosed), lambda values: F.when(F.size(values) == 2, values[0]))[0]
-
-
-def _document(body: Column) -> Column:
-    """Parse a body. Unquoted fractions are quoted first, or ``1.50`` would come back as ``1.5``."""
-    return json_value(F.regexp_replace(body, _UP_TO_FRACTION, '$1"$2"'))
-
-
-def _has_object(document: Column, path: str) -> Column:
-    return F.try_variant_get(document, path, "map<string, variant>").isNotNull()
-
-
-def _integer_at(document: Column, path: str) -> Column:
-    return parse_integer(F.to_json(F.try_variant_get(document, path, "variant")))

@@ -6,11 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quotekeep.functions.conditions import is_among
+from quotekeep.functions.conditions import is_among, quoted
 from quotekeep.session import literal_rows
 
 WRITE_MODES = ("append", "overwrite", "empty_only")
 
+# Stated with each write, so that the session's own setting neither matters nor has to be changed.
+_OVERWRITE = "OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode = '{}')"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -32,6 +35,11 @@ class Table:
     location: str | None = None
     is_summary: bool = False
 
+    def companion(self, role: str) -> "Table":
+        """An unpartitioned table beside this one, named after it and after its ``role``."""
+        location = self.location and f"{self.location.rstrip('/')}__{role}"
+        return Table(self.spark, f"{self.name}__{role}", location=location)
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
@@ -41,7 +49,7 @@ class Table:
             return True
         statement = f"CREATE TABLE IDENTIFIER(:table) ({schema.toNullable().toDDL()}) USING parquet"
         if self.partition_by:
-            statement += f" PARTITIONED BY ({', '.join(map(_quoted, self.partition_by))})"
+            statement += f" PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})"
         if not self.location:
             self._run(statement)
             return False
@@ -66,7 +74,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content. ``rows`` must not be read from this table."""
-        self._insert("OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode = 'static')", rows)
+        self._insert(_OVERWRITE.format("static"), rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and leave the files of all others alone.
@@ -74,7 +82,7 @@ class Table:
         New files are swapped in only after every task has succeeded, so ``rows`` may be read from
         this very table.
         """
-        self._insert("OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode = 'dynamic')", rows)
+        self._insert(_OVERWRITE.format("dynamic"), rows)
 
     def load(self, rows: DataFrame, mode: str) -> bool:
         """Write under one of ``WRITE_MODES``. Returns false if ``empty_only`` finds rows there."""
@@ -91,13 +99,17 @@ class Table:
     def empty_partitions(self, values: Collection) -> None:
         """Leave the given partitions without rows, which ``replace_partitions`` cannot express."""
         column = self.partition_by[0]
-        for value in values:
-            self.spark.sql(
-                "INSERT OVERWRITE IDENTIFIER(:table) WITH (partitionOverwriteMode = 'static')"
-                f" PARTITION ({_quoted(column)} = :value) SELECT * FROM {{nothing}}",
-                args={"table": self.name, "value": value},
-                nothing=self._no_rows().drop(column),
-            )
+        partition = f"PARTITION ({quoted(column)} = :value)"
+        for value in (None if value is None else str(value) for value in values):
+            if self.location:
+                # Dropping would leave the files in place, where a later session would adopt them again.
+                self.spark.sql(
+                    f"INSERT {_OVERWRITE.format('static')} {partition} SELECT * FROM {{nothing}}",
+                    args={"table": self.name, "value": value},
+                    nothing=self._no_rows().drop(column),
+                )
+            else:
+                self._run(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {partition}", value=value)
 
     def truncate(self) -> None:
         """Leave the table without rows. Unlike TRUNCATE TABLE, this works with a location too."""
@@ -127,7 +139,3 @@ class Table:
 
     def _run(self, statement: str, **args) -> None:
         self.spark.sql(statement, args={"table": self.name, **args})
-
-
-def _quoted(column: str) -> str:
-    return "`" + column.replace("`", "``") + "`"

@@ -22,10 +22,8 @@ class StagedMerge:
     """The steps of a merge into ``warehouse`` by way of a staging table of its own making."""
 
     def __init__(self, warehouse: Table, purpose: str = "merge"):
-        suffix = f"__{purpose}_staging"
-        location = warehouse.location and warehouse.location.rstrip("/") + suffix
         self.warehouse = warehouse
-        self.staging = Table(warehouse.spark, warehouse.name + suffix, location=location)
+        self.staging = warehouse.companion(f"{purpose}_staging")
 
     def run(self, quotes: DataFrame) -> None:
         """Merge ``quotes``, and with them whatever a stopped attempt has left in staging."""

@@ -3,7 +3,9 @@ import os
 import pytest
 
 from quotekeep.session import build_session
+from quotekeep.warehouse.quotes import quote_table
 from quotekeep.workspace import Workspace
+from tests.awkward import write_awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +31,30 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_data(spark, folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def typical_folder(data_root):
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(params=["typical", "awkward"])
+def folder(request):
+    """Each test that takes this runs on realistic data and on the awkward cases."""
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
 @pytest.fixture
 def workspace(spark):
     return Workspace(spark)
+
+
+@pytest.fixture
+def warehouse(spark, workspace):
+    """A warehouse table that does not exist yet."""
+    return quote_table(spark, workspace.table_name("quotes"))

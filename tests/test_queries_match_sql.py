@@ -16,8 +16,6 @@ def statement_of(name: str) -> str | None:
 
 
 @pytest.mark.parametrize("name", list(filter(statement_of, QUERIES)))
-@pytest.mark.parametrize("dataset", ["odd"])
-def test_query_matches_sql(spark, data_root, dataset, name):
-    folder = os.path.join(data_root, dataset)
+def test_query_matches_sql(spark, folder, name):
     expected = run_sql(statement_of(name), folder)
     assert_same_table(QUERIES[name](spark, folder).toArrow(), expected)
