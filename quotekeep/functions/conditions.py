@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# As text, a long list reaches the JVM in one call. Passed as objects, dates would also go through
+# Java's old calendar, which moves some of those in 1582.
+_LITERALS = {date: "DATE '{}'", int: "{}"}
+
 
 def quoted(column: str) -> str:
     """A column's name as SQL text."""
@@ -31,9 +35,9 @@ def is_finite(column: str) -> Column:
 def is_among(column: str, values: Collection) -> Column:
     """Like ``isin``, but ``None`` matches null. Literals let Spark prune partitions and row groups."""
     known = sorted(value for value in values if value is not None)
-    if known and type(known[0]) is date:
-        # Passed as objects, dates go through Java's old calendar, which moves some of those in 1582.
-        listed = F.expr(f"{quoted(column)} IN ({', '.join(f"DATE '{day}'" for day in known)})")
+    template = _LITERALS.get(type(known[0])) if known else None
+    if template:
+        listed = F.expr(f"{quoted(column)} IN ({', '.join(map(template.format, known))})")
     else:
         listed = F.col(column).isin(known)
     return listed | F.isnull(column) if None in values else listed

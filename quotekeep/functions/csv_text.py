@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 _BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED}(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n|\z)'
+_RECORD = f"{_LINE_WITHOUT_QUOTES}|{_FIELD}(?:,{_FIELD})*+"
 
 
 def csv_records(text: Column) -> Column:
     """The non-empty records of a CSV text, header included. Quoted line breaks stay inside them."""
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.array_remove(F.regexp_extract_all(unmarked, F.lit(f"{_FIELD}(?:,{_FIELD})*+"), 0), "")
+    return F.array_remove(F.regexp_extract_all(unmarked, F.lit(_RECORD), 0), "")
 
 
 def csv_fields(record: Column) -> Column:

@@ -14,6 +14,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SMALL_INTEGER = r"-?\d{1,18}+(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,}\]])"
+_FIELD_WITH_FRACTION = r":\s*+-?(?:\d{19}|\d++[.eE])"
 
 
 def json_as(text: Column, fields: str) -> Column:
@@ -40,8 +41,12 @@ def json_value(text: Column) -> Column:
 
 
 def with_fractions_quoted(text: Column) -> Column:
-    """Put quotes around fractions and very long integers, whose text a parser would not keep."""
-    return F.regexp_replace(text, rf'\G((?:{_STRING}|[^"\d-]++|{_SMALL_INTEGER})*+)({_NUMBER})', '$1"$2"')
+    """Put quotes around fractions and very long integers, whose text a parser would not keep.
+
+    Few documents have a field with such a value, and a quick search spares the others the rewrite.
+    """
+    requoted = F.regexp_replace(text, rf'\G((?:{_STRING}|[^"\d-]++|{_SMALL_INTEGER})*+)({_NUMBER})', '$1"$2"')
+    return F.when(text.rlike(_FIELD_WITH_FRACTION), requoted).otherwise(text)
 
 
 def _sealed(text: Column) -> Column:

@@ -4,9 +4,10 @@ A bare cast is too generous for a warehouse: it takes ``NaN``, ``1e5``, ``5d`` a
 So each parser checks the shape first and leaves only the range to the cast.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotekeep.functions.clock import to_market_time
 
@@ -31,36 +32,43 @@ def is_blank(text: Column) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """Digits with an optional sign that fit 64 bits."""
-    return F.when(_shaped(text, r"[+-]?\d++"), text.try_cast(T.LongType()))
+    """Digits with an optional sign that fit 64 bits.
+
+    Most values are integers, and the cast checks their digits several times faster than a pattern.
+    Only the ends need a look, since the cast would strip control characters from them. Words and
+    fractions are kept from it as well, because it is slow to refuse.
+    """
+    starts_well = F.ltrim(text).between("+", ":")
+    ends_in_digit = F.lit(string.digits).contains(F.rtrim(text).substr(-1, 1))
+    return F.when(starts_well & ends_in_digit & ~text.contains("."), text.try_cast("bigint"))
 
 
 def parse_decimal(text: Column) -> Column:
     """Digits with an optional sign and decimal point, such as ``-.48``."""
     shape = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-    return F.when(_shaped(text, shape), text.try_cast(T.DoubleType()))
+    return F.when(_shaped(text, shape), text.try_cast("double"))
 
 
 def parse_compact_date(text: Column) -> Column:
     """A date that exists, written yyyyMMdd."""
     digits = F.trim(text)
     dashed = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
-    return F.when(_shaped(text, rf"{_YEAR}\d{{4}}"), dashed.try_cast(T.DateType()))
+    return F.when(_shaped(text, rf"{_YEAR}\d{{4}}"), dashed.try_cast("date"))
 
 
 def parse_iso_date(text: Column) -> Column:
     """A date that exists, written yyyy-MM-dd."""
-    return F.when(_shaped(text, _ISO_DATE), text.try_cast(T.DateType()))
+    return F.when(_shaped(text, _ISO_DATE), text.try_cast("date"))
 
 
 def parse_offset_timestamp(text: Column) -> Column:
     """An ISO 8601 date and time with an offset or ``Z``, as market time."""
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    instant = with_seconds.try_cast(T.TimestampType())
+    instant = with_seconds.try_cast("timestamp_ltz")
     return F.when(_shaped(text, _ISO_MOMENT + _OFFSET), to_market_time(instant))
 
 
 def parse_iso_timestamp(text: Column) -> Column:
     """An ISO 8601 date and time. Without an offset it is market time already."""
-    local = text.try_cast(T.TimestampNTZType())
+    local = text.try_cast("timestamp_ntz")
     return F.when(_shaped(text, _ISO_MOMENT), local).otherwise(parse_offset_timestamp(text))

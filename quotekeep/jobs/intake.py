@@ -4,20 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.errors import IntegrityError
-from quotekeep.functions.conditions import names_that_hold
 from quotekeep.functions.parsing import is_blank
 from quotekeep.schema import FIGURES, ITEM
 from quotekeep.session import concurrently
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.records import typed_value
 
+_PLAIN_INTEGER, _PLAIN_RATE = r"-?\d{1,18}+", r"-?\d*\.?\d++"
+_PLAIN_FIGURES = "^" + ",".join(_PLAIN_RATE if name == "fltrt" else _PLAIN_INTEGER for name in FIGURES) + r"\z"
+
 
 def with_faults(records: DataFrame) -> DataFrame:
     """Add ``bad_fields``: the missing parts of the key and the unreadable figures, or ``''``."""
-    faults = {"basdt": typed_value("basdt").isNull()}
-    faults |= {column: is_blank(F.col(column)) for column in ITEM}
-    faults |= {column: typed_value(column).isNull() & ~is_blank(F.col(column)) for column in FIGURES}
-    return records.withColumn("bad_fields", names_that_hold(faults))
+    key_faults = {"basdt": typed_value("basdt").isNull()} | {column: is_blank(F.col(column)) for column in ITEM}
+    unreadable = (F.when(typed_value(name).isNull() & ~is_blank(F.col(name)), name) for name in FIGURES)
+    # One match clears nearly every record. Only the others have their figures parsed one by one.
+    are_plain = F.array_join(F.array(*FIGURES), ",", "").rlike(_PLAIN_FIGURES)
+    bad_figures = F.when(~are_plain, F.array_compact(F.array(*unreadable)))
+    bad_keys = (F.when(is_bad, name) for name, is_bad in key_faults.items())
+    return records.withColumn("bad_fields", F.concat_ws(",", *bad_keys, bad_figures))
 
 
 def take_in(records: DataFrame, typed: Table, quarantine: Table) -> None:

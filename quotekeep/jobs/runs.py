@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotekeep.errors import EmptyInputError
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.quotes import merge_quotes
-from quotekeep.warehouse.records import quotes_of_runs
+from quotekeep.warehouse.records import quotes_of_runs, records_of_runs
 from quotekeep.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -38,10 +38,11 @@ def run_day(warehouse: Table, records: DataFrame, runs: DataFrame, day: str) ->
     Raises:
         EmptyInputError: they received nothing. Nothing is written.
     """
-    quotes = quotes_of_runs(records, runs.where(F.col("run_date") == parse_day(day)))
-    if quotes.isEmpty():
+    runs = runs.where(F.col("run_date") == parse_day(day))
+    records = records_of_runs(records, runs)
+    if records.isEmpty():
         raise EmptyInputError(f"no run for {day} received a record")
-    merge_quotes(warehouse, quotes)
+    merge_quotes(warehouse, quotes_of_runs(records, runs))
 
 
 def backfill(
@@ -53,6 +54,7 @@ def backfill(
     """
     if days is not None:
         runs = runs.where(F.col("run_date").isin([parse_day(day) for day in days]))
+    records = records_of_runs(records, runs)
     outcomes = checkpointed(_outcomes(runs, records))
     tally = dict(outcomes.groupBy("status").count().collect())
     if "failed" in tally:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from quotekeep.errors import EmptyInputError
 from quotekeep.functions.clock import market_now, wall_clock
+from quotekeep.functions.formatting import plain_number
 from quotekeep.functions.parsing import parse_integer
 from quotekeep.jobs import run_log
 from quotekeep.schema import PRICES, QUOTE_SCHEMA
@@ -63,7 +64,9 @@ class Transform:
 
     def run_on_records(self, records: DataFrame, load_time: datetime | None = None) -> int:
         """Transform records that are split into columns already, whatever the columns' types."""
-        texts = records.select([F.col(name).cast("string") for name in csv_files.NEEDED_COLUMNS])
+        # One stray fraction makes inference take a whole column of prices for doubles.
+        doubles = {name: plain_number(F.col(name)) for name, kind in records.dtypes if kind == "double"}
+        texts = records.withColumns(doubles).select([F.col(name).cast("string") for name in csv_files.NEEDED_COLUMNS])
         with cached(texts):
             return self._run(texts, load_time, {})
 

@@ -2,15 +2,16 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotekeep.analytics.series import keyed_quotes, prior_close, rows_before
 from quotekeep.errors import EmptyInputError
 from quotekeep.functions.conditions import is_finite
-from quotekeep.schema import KEY
+from quotekeep.schema import ITEM, KEY
 
 USUAL_DAYS = 20
+_MEASURES = ("move", "range", "volume")
 # Added to moves and ranges, so that a small one after a still month does not look enormous.
 _CALM = 0.005
 _TYPICAL = 0.025
@@ -21,24 +22,20 @@ def quote_features(quotes: DataFrame) -> DataFrame:
 
     Only earlier quotes of the item are looked at. What cannot be worked out counts as usual.
     """
-    stated_move = F.when(is_finite("fltrt"), F.col("fltrt") / 100)
-    measured = keyed_quotes(quotes).withColumns(
-        {
-            "move": F.abs(F.coalesce(F.try_divide("vs", prior_close()), stated_move)) + _CALM,
-            "range": F.abs(F.log("hipr") - F.log("lopr")) + _CALM,
-            "volume": F.coalesce(F.log("trqu"), F.log("trprc") - F.log("clpr")),
-        }
-    )
-    recent = rows_before(USUAL_DAYS)
-    excess = {name: F.log(name) - F.log(F.avg(name).over(recent)) for name in ("move", "range")}
-    excess["volume"] = F.col("volume") - F.avg("volume").over(recent)
-    # The second copy of each excess bends the model's line where a value is well above the usual.
-    features = F.array(
-        *(_bounded(F.log(F.col(name) / _TYPICAL)) for name in ("move", "range")),
-        *(_bounded(value) for value in excess.values()),
-        *(F.greatest(_bounded(value) - 0.5, F.lit(0.0)) for value in excess.values()),
-    )
-    return measured.select(*KEY, array_to_vector(features).alias("features"))
+    usual = {f"usual_{name}": F.avg(name).over(rows_before(USUAL_DAYS)) for name in _MEASURES}
+    return _measured(quotes).withColumns(usual).select(*KEY, _features())
+
+
+def usual_trading(quotes: DataFrame) -> DataFrame:
+    """Each item's mean move, range and volume over its latest quotes, to hold the next ones against."""
+    age = F.row_number().over(Window.partitionBy(*ITEM).orderBy(F.desc("basdt")))
+    latest = _measured(quotes).withColumn("age", age).where(F.col("age") <= USUAL_DAYS)
+    return latest.groupBy(*ITEM).agg(*(F.avg(name).alias(f"usual_{name}") for name in _MEASURES))
+
+
+def arrival_features(quotes: DataFrame, usual: DataFrame) -> DataFrame:
+    """Arriving quotes with their ``features``, from ``usual_trading`` in place of the whole history."""
+    return _measured(quotes).join(usual, list(ITEM), "left").select(*quotes.columns, _features())
 
 
 def labelled(features: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -56,14 +53,39 @@ def train_classifier(examples: DataFrame, model_path: str) -> None:
     if examples.isEmpty():
         raise EmptyInputError("there are no labelled quotes to train on")
     learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
-    learner.fit(examples).save(model_path)
+    learner.fit(examples.withColumn("features", array_to_vector("features"))).save(model_path)
+
+
+def load_classifier(model_path: str) -> LogisticRegressionModel:
+    """A stored model, set up for ``score``."""
+    model = LogisticRegressionModel.load(model_path)
+    return model.setFeaturesCol("_vector").setRawPredictionCol("").setPredictionCol("")
+
+
+def score(features: DataFrame, model: LogisticRegressionModel, name: str = "anomaly_score") -> DataFrame:
+    """Add the model's probability that each quote is an anomaly."""
+    scored = model.transform(features.withColumn("_vector", array_to_vector("features")))
+    return scored.withColumn(name, vector_to_array("probability")[1]).drop("probability", "_vector")
+
+
+def _measured(quotes: DataFrame) -> DataFrame:
+    stated_move = F.when(is_finite("fltrt"), F.col("fltrt") / 100)
+    return keyed_quotes(quotes).withColumns(
+        {
+            "move": F.abs(F.coalesce(F.try_divide("vs", prior_close()), stated_move)) + _CALM,
+            "range": F.abs(F.log("hipr") - F.log("lopr")) + _CALM,
+            "volume": F.coalesce(F.log("trqu"), F.log("trprc") - F.log("clpr")),
+        }
+    )
 
 
-def score(features: DataFrame, model_path: str, name: str = "anomaly_score") -> DataFrame:
-    """Add the stored model's probability that each quote is an anomaly."""
-    model = LogisticRegressionModel.load(model_path).setRawPredictionCol("").setPredictionCol("")
-    scored = model.transform(features)
-    return scored.withColumn(name, vector_to_array("probability")[1]).drop("probability")
+def _features() -> Column:
+    sizes = [_bounded(F.log(F.col(name) / _TYPICAL)) for name in ("move", "range")]
+    excesses = [_bounded(F.log(name) - F.log(f"usual_{name}")) for name in ("move", "range")]
+    excesses.append(_bounded(F.col("volume") - F.col("usual_volume")))
+    # These bend the model's line where a value is well above the usual.
+    bends = [F.greatest(excess - 0.5, F.lit(0.0)) for excess in excesses]
+    return F.array(*sizes, *excesses, *bends).alias("features")
 
 
 def _bounded(excess: Column) -> Column:

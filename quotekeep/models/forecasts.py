@@ -6,7 +6,7 @@ Every feature looks only at an item's earlier rows, so a forecast never sees its
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,13 +53,14 @@ def train(examples: DataFrame, before: date, model_path: str) -> None:
     training = examples.where(F.col("basdt") < before)
     if training.isEmpty():
         raise EmptyInputError(f"there are no examples before {before} to train on")
-    LinearRegression(solver="normal", regParam=1e-6).fit(training).save(model_path)
+    # Unlike LinearRegression, this makes no second pass for a summary that nobody reads.
+    GeneralizedLinearRegression(family="gaussian", regParam=1e-6).fit(training).save(model_path)
 
 
 def predict(examples: DataFrame, since: date, model_path: str) -> DataFrame:
     """``actual`` and ``prediction`` from ``since`` on, for items that have enough history."""
     due = examples.where((F.col("basdt") >= since) & (F.col("earlier_rows") >= MIN_EARLIER_ROWS))
-    return LinearRegressionModel.load(model_path).transform(due).select(*KEY, "actual", "prediction")
+    return GeneralizedLinearRegressionModel.load(model_path).transform(due).select(*KEY, "actual", "prediction")
 
 
 def out_of_sample(examples: DataFrame, cutoff: date, model_path: str) -> DataFrame:

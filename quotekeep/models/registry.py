@@ -6,16 +6,17 @@ append-only table, so a switch is one small write, and a job that dies before it
 
 import logging
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import cache
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotekeep.errors import EmptyInputError, JobError
-from quotekeep.models.anomalies import score, train_classifier
+from quotekeep.models.anomalies import load_classifier, score, train_classifier
 from quotekeep.session import literal_rows
 from quotekeep.sources.table import Table
 from quotekeep.workspace import join_path
@@ -33,15 +34,16 @@ DECISION_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
 class ModelRegistry:
     """Decisions go to the table ``decisions`` and models under ``folder``. One writer at a time.
 
     Models are compared by their log loss on labelled quotes on which neither was trained.
     """
 
-    decisions: Table
-    folder: str
+    def __init__(self, decisions: Table, folder: str):
+        self.decisions = decisions
+        self.folder = folder
+        self._load = cache(load_classifier)
 
     def retrain(self, training: DataFrame, held_out: DataFrame) -> Row:
         """Train a candidate. It is ``promoted`` if it is the first or beats the serving model."""
@@ -51,7 +53,7 @@ class ModelRegistry:
         train_classifier(training, path)
 
         rivals = [entry.model_path for entry in _line_of_succession(history)[-1:]]
-        loss, rival_loss = _losses(held_out, path, *rivals)
+        loss, rival_loss = self._losses(held_out, path, *rivals)
         wins = not rivals or (loss is not None and loss < rival_loss)
         return self._record(history, "promoted" if wins else "rejected", version, path, loss, rival_loss)
 
@@ -65,7 +67,7 @@ class ModelRegistry:
         if len(succession) < 2:
             return None
         former, serving = succession[-2:]
-        loss, former_loss = _losses(recent, serving.model_path, former.model_path)
+        loss, former_loss = self._losses(recent, serving.model_path, former.model_path)
         if loss is None:
             return None
         action = "rolled_back" if loss > former_loss * (1 + slack) else "confirmed"
@@ -76,7 +78,7 @@ class ModelRegistry:
         succession = _line_of_succession(self.history())
         if not succession:
             raise JobError("no model has been promoted yet")
-        scored = score(features, succession[-1].model_path).drop("features")
+        scored = score(features, self._load(succession[-1].model_path)).drop("features")
         return scored.withColumn("model_version", F.lit(succession[-1].model_version))
 
     def history(self) -> list[Row]:
@@ -89,25 +91,31 @@ class ModelRegistry:
         self.decisions.append(literal_rows(self.decisions.spark, [entry], DECISION_SCHEMA))
         return entry
 
+    def _losses(self, examples: DataFrame, model_path: str, rival_path: str | None = None) -> Row:
+        """Both models' mean log loss, from one pass. ``None`` without examples or without a rival."""
+        scored = score(examples, self._load(model_path), "model")
+        if not rival_path:
+            return scored.agg(_log_loss("model"), F.lit(None)).first()
+        return score(scored, self._load(rival_path), "rival").agg(_log_loss("model"), _log_loss("rival")).first()
 
-def run_life_cycle(
+
+def follow_schedule(
     registry: ModelRegistry, examples: DataFrame, retrain_on: Sequence[date], watch_from: date
-) -> Row:
-    """Follow a retraining schedule through the labelled quotes, and return the last decision.
+) -> Iterator[Row]:
+    """Go through a retraining schedule on labelled quotes, and yield each decision as it is made.
 
     On each date of ``retrain_on`` a candidate learns from all earlier verdicts, if there are any, and
     meets the serving model on those up to the next date. From ``watch_from`` on, the serving model
     must hold its own against its predecessor or be rolled back.
     """
-    day, last = F.col("basdt"), None
-    for start, end in zip(retrain_on, (*retrain_on[1:], watch_from)):
+    day = F.col("basdt")
+    for start, end in pairwise((*retrain_on, watch_from)):
         try:
-            last = registry.retrain(examples.where(day < start), examples.where((day >= start) & (day < end)))
+            yield registry.retrain(examples.where(day < start), examples.where((day >= start) & (day < end)))
         except EmptyInputError as error:
             log.warning("no retraining on %s: %s", start, error)
-    if last is None:
-        raise EmptyInputError("no date of the schedule has labelled quotes before it")
-    return registry.watch(examples.where(day >= watch_from)) or last
+    if verdict := registry.watch(examples.where(day >= watch_from)):
+        yield verdict
 
 
 def _line_of_succession(history: list[Row]) -> list[Row]:
@@ -121,12 +129,6 @@ def _line_of_succession(history: list[Row]) -> list[Row]:
     return line
 
 
-def _losses(examples: DataFrame, model_path: str, rival_path: str | None = None) -> tuple:
-    """Both models' mean log loss, from one pass. ``None`` without examples or without a rival."""
-    losses = []
-    for name, path in (("model", model_path), ("rival", rival_path)):
-        if path:
-            examples = score(examples, path, name)
-            likelihood = F.when(F.col("label") == 1, F.col(name)).otherwise(1 - F.col(name))
-            losses.append(F.avg(-F.log(F.greatest(likelihood, F.lit(1e-12)))))
-    return (*examples.agg(*losses).first(), None)[:2]
+def _log_loss(probability: str) -> Column:
+    likelihood = F.when(F.col("label") == 1, F.col(probability)).otherwise(1 - F.col(probability))
+    return F.avg(-F.log(F.greatest(likelihood, F.lit(1e-12))))

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from quotekeep.operators.joins import join_on_key
 from quotekeep.workspace import checkpointed
 
-HOT_KEY_ROWS = 1_000_000
+HOT_KEY_ROWS = 100_000
+_MAX_LISTED_KEYS = 1_000
+_SIGHTINGS_OF_A_HOT_KEY = 100
 
 Sequencer = Callable[..., DataFrame]
 
@@ -24,14 +26,19 @@ def in_key_order(
     work: Callable[[DataFrame, Sequencer], DataFrame],
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Run ``work(rows, sequencer)`` on ordinary and on hot keys, each with the sequencer it needs."""
-    hot_keys = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
-    hot_keys = checkpointed(hot_keys.where(F.col("_rows") > hot_key_rows).select(*key))
-    if hot_keys.isEmpty():
-        return work(rows, sequence_by_window)
-    ordinary = work(join_on_key(rows, hot_keys, key, "left_anti"), sequence_by_window)
-    hot = work(join_on_key(rows, hot_keys, key, "left_semi"), sequence_by_slices)
-    return ordinary.unionByName(hot)
+    """Run ``work(rows, sequencer)`` on ordinary and on hot keys, each with the sequencer it needs.
+
+    Both sequencers are exact, so it changes only the cost which of them a key is given to. If hot keys
+    are too many to list, all rows go by slices.
+    """
+    fingerprint = F.xxhash64(*key)
+    hot = _frequent(rows, fingerprint, hot_key_rows).take(_MAX_LISTED_KEYS + 1)
+    if len(hot) > _MAX_LISTED_KEYS:
+        return work(rows, sequence_by_slices)
+    is_hot = fingerprint.isin([row[0] for row in hot])
+    # One shuffle serves all the windows of ``work``.
+    ordinary = work(rows.where(~is_hot).repartition(*key), sequence_by_window)
+    return ordinary.unionByName(work(rows.where(is_hot), sequence_by_slices)) if hot else ordinary
 
 
 def sequence_by_window(
@@ -73,3 +80,10 @@ def sequence_by_slices(
     summary = local.groupBy(*slice_key).agg(*facts).withColumns(outside)
     joined = join_on_key(local, summary, slice_key, "inner")
     return joined.withColumns(mended).select(*rows.drop(*mended).columns, *mended)
+
+
+def _frequent(rows: DataFrame, value: Column, row_count: int) -> DataFrame:
+    """The values that occur more than about ``row_count`` times, estimated without shuffling them all."""
+    share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / row_count)
+    sightings = rows.sample(share, seed=0).groupBy(value).count()
+    return sightings.where(F.col("count") > share * row_count)

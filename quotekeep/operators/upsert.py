@@ -7,10 +7,12 @@ reordered or combined, and the table comes out the same.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotekeep.operators.joins import join_on_key
 from quotekeep.operators.versions import Versioning, newest
 from quotekeep.sources.table import Table
+from quotekeep.workspace import checkpointed
 
 
 def partition_values(rows: DataFrame, column: str) -> set:
@@ -23,25 +25,24 @@ def upsert(table: Table, batch: DataFrame, rule: Versioning) -> set:
 
     Where the partition column is part of the key, no other partition is even read, so the cost
     follows the batch and not the history. Otherwise a key may lie elsewhere, and the table's key
-    columns are scanned to find it.
+    columns are scanned to find it. ``batch`` must give the same rows each time that it is read.
     """
     column = table.partition_by[0]
     table.create_if_absent(batch.schema)
-    keys_move = column not in rule.key
+    if column not in rule.key:
+        return _upsert_moving_keys(table, checkpointed(newest(batch, rule)), rule)
+
+    touched = partition_values(batch, column)
+    if touched:
+        table.replace_partitions(newest(table.read_partitions(touched).unionByName(batch), rule))
+    return touched
 
-    reach = batch.select(column)
-    if keys_move:
-        replaced = join_on_key(table.read(), batch.select(*rule.key).distinct(), rule.key, "semi")
-        reach = reach.union(replaced.select(column))
-    touched = partition_values(reach, column)
-    if not touched:
-        return touched
 
-    winners = newest(table.read_partitions(touched).unionByName(batch), rule)
-    deserted = touched - partition_values(winners, column) if keys_move else set()
-    table.replace_partitions(winners)
+def rewrite_partitions(table: Table, values: set, rows: DataFrame) -> None:
+    """Make ``rows`` the whole content of the given partitions, of which some may be left empty."""
+    deserted = values - partition_values(rows, table.partition_by[0])
+    table.replace_partitions(rows)
     table.empty_partitions(deserted)
-    return touched
 
 
 def append_unseen(table: Table, batch: DataFrame, identity: Sequence[str] | None = None) -> None:
@@ -55,6 +56,20 @@ def append_unseen(table: Table, batch: DataFrame, identity: Sequence[str] | None
         raise ValueError(f"the identity of a row must include the partition column {column}")
     table.create_if_absent(batch.schema)
     touched = partition_values(batch, column)
+    if not touched:
+        return
+
+    known = table.read_partitions(touched).select(*identity, F.lit(True).alias("_known"))
+    others = (F.max(name).alias(name) for name in batch.columns if name not in identity)
+    # One grouping drops both the repeats within the batch and the rows that are stored already.
+    distinct = batch.unionByName(known, allowMissingColumns=True).groupBy(*identity)
+    table.append(distinct.agg(F.max("_known").alias("_known"), *others).where(F.isnull("_known")).drop("_known"))
+
+
+def _upsert_moving_keys(table: Table, offered: DataFrame, rule: Versioning) -> set:
+    column = table.partition_by[0]
+    rivals = join_on_key(table.read(), offered.select(*rule.key), rule.key, "semi")
+    touched = partition_values(offered.select(column).union(rivals.select(column)), column)
     if touched:
-        known = table.read_partitions(touched).select(*identity)
-        table.append(join_on_key(batch.dropDuplicates(identity), known, identity, "anti"))
+        rewrite_partitions(table, touched, newest(table.read_partitions(touched).unionByName(offered), rule))
+    return touched

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotekeep.models import anomalies, autoregression, drift, forecasts, garch, lstm, outliers, segments
-from quotekeep.models.registry import ModelRegistry, run_life_cycle
+from quotekeep.models.registry import ModelRegistry, follow_schedule
 from quotekeep.operators.versions import newest
 from quotekeep.plans.common import history, staged, stored
 from quotekeep.schema import KEY
 from quotekeep.sources.datasets import read_dataset
 from quotekeep.sources.table import Table
+from quotekeep.streaming.replay import Replay
+from quotekeep.streaming.runner import Runner
+from quotekeep.streaming.scoring import keep_scored
 from quotekeep.warehouse.history import all_versions
-from quotekeep.warehouse.quotes import QUOTE_VERSIONS
+from quotekeep.warehouse.quotes import QUOTE_VERSIONS, quote_table
 from quotekeep.workspace import Workspace, checkpointed
 
 CUTOFF = date(2023, 9, 1)
@@ -62,7 +65,8 @@ def anomaly_classifier(spark: SparkSession, folder: str, *, cutoff: date = CUTOF
     features = checkpointed(anomalies.quote_features(history(spark, folder)))
     verdicts = read_dataset(spark, folder, "quote_labels").where(F.col("basdt") < cutoff)
     anomalies.train_classifier(checkpointed(anomalies.labelled(features, verdicts)), model_path)
-    return anomalies.score(features.where(F.col("basdt") >= cutoff), model_path).drop("features")
+    due = features.where(F.col("basdt") >= cutoff)
+    return anomalies.score(due, anomalies.load_classifier(model_path)).drop("features")
 
 
 def multivariate_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,21 +93,26 @@ def model_retrain_and_promote(
     retrain_on: tuple[date, ...] = (date(2023, 2, 1), CUTOFF),
     watch_from: date = date(2023, 10, 1),
 ) -> DataFrame:
-    """The staged quotes, scored by the anomaly model that serves after a full life cycle.
+    """The staged quotes as a stream scored them, while the anomaly model went through its life cycle.
 
-    Each row also names the last decision of that cycle, with the losses on which it was based.
+    A model is trained on each date of ``retrain_on`` and promoted if it beats the serving one; from
+    ``watch_from`` on it may be rolled back. After each decision more quotes arrive. A row names the
+    model that scored it, and the held-out losses on which that model was promoted.
     """
     workspace, arrivals = Workspace(spark), staged(spark, folder)
     registry = ModelRegistry(Table(spark, workspace.table_name("decisions")), workspace.path("models"))
     merged = newest(all_versions(history(spark, folder), arrivals), QUOTE_VERSIONS)
-    features = checkpointed(anomalies.quote_features(merged))
-    examples = checkpointed(anomalies.labelled(features, read_dataset(spark, folder, "quote_labels")))
-
-    last = run_life_cycle(registry, examples, retrain_on, watch_from)
-    return registry.score_live(features.join(arrivals.select(*KEY).distinct(), list(KEY), "semi")).withColumns(
-        {
-            "last_decision": F.lit(f"version {last.model_version} {last.action}"),
-            "model_loss": F.lit(last.model_loss).cast("double"),
-            "rival_loss": F.lit(last.rival_loss).cast("double"),
-        }
-    )
+    verdicts = read_dataset(spark, folder, "quote_labels")
+    examples = checkpointed(anomalies.labelled(anomalies.quote_features(merged), verdicts))
+
+    usual = stored(anomalies.usual_trading(history(spark, folder)), "usual_trading")
+    scores, runner = quote_table(spark, workspace.table_name("scores")), Runner(workspace.path("progress"))
+    feed = Replay(arrivals, "batch_id", workspace.path("inbox"), deliveries=len(retrain_on) + 1)
+    for _ in follow_schedule(registry, examples, retrain_on, watch_from):
+        keep_scored(feed.land(1), usual, registry, scores, runner).awaitTermination()
+    if not feed.is_finished:
+        keep_scored(feed.land(), usual, registry, scores, runner).awaitTermination()
+
+    promotions = registry.decisions.read().where(F.col("action") == "promoted")
+    scored = scores.read().join(promotions, "model_version")
+    return scored.select(*KEY, "clpr", "anomaly_score", "model_version", "model_loss", "rival_loss")

@@ -10,7 +10,8 @@ from quotekeep.schema import KEY
 from quotekeep.sources.datasets import read_dataset
 from quotekeep.sources.table import Table
 from quotekeep.streaming import intake, live_tables, monitors
-from quotekeep.streaming.runner import Runner, replay
+from quotekeep.streaming.replay import Replay
+from quotekeep.streaming.runner import Runner
 from quotekeep.warehouse.quotes import quote_table
 from quotekeep.warehouse.sums import SUM_COLUMNS, sums_table
 from quotekeep.workspace import Workspace
@@ -75,8 +76,9 @@ def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.read().select(*KEY, "clpr", "vs", "z_score")
 
 
-def _run(
-    workspace: Workspace, rows: DataFrame, arrival: str, job: Callable[..., StreamingQuery], *arguments
-) -> None:
+def _run(workspace: Workspace, rows: DataFrame, arrival: str, job: Callable[..., StreamingQuery], *arguments) -> None:
+    """Start ``job`` on two deliveries, let it stop, and resume it when the third has landed."""
+    feed = Replay(rows, arrival, workspace.path("inbox"), deliveries=3)
     runner = Runner(workspace.path("progress"))
-    replay(rows, arrival, workspace.path("inbox"), lambda stream: job(stream, *arguments, runner))
+    job(feed.land(2), *arguments, runner).awaitTermination()
+    job(feed.land(), *arguments, runner).awaitTermination()

@@ -64,8 +64,8 @@ def upsert_any_table(spark: SparkSession, folder: str) -> DataFrame:
         *rule.key, "event_id", "ts", "value", "props", F.col("ts").cast("date").alias("event_date")
     )
     table = Table(spark, Workspace(spark).table_name("latest_events"), ("event_date",), rule.key)
-    comes_first = F.dayofmonth("event_date").isin(*range(1, 32, 2)).eqNullSafe(True)
-    for delivery in (events.where(comes_first), events.where(~comes_first)):
+    on_odd_day = (F.dayofmonth("event_date") % 2).eqNullSafe(1)
+    for delivery in (events.where(on_odd_day), events.where(~on_odd_day)):
         upsert(table, delivery, rule)
     return table.read()
 

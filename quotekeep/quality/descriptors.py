@@ -1,6 +1,8 @@
 """Trying schema descriptors on raw records before a load relies on them."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.functions import parsing
@@ -15,7 +17,6 @@ _PARSERS = {
     "FLOAT": parsing.parse_decimal,
     "DATE": parsing.parse_compact_date,
     "TIMESTAMP": parsing.parse_iso_timestamp,
-    _UNKNOWN_TYPE: lambda text: F.lit(None),
 }
 
 
@@ -43,11 +44,11 @@ def conformance(descriptors: DataFrame, records: DataFrame) -> DataFrame:
             "kind": F.when(kind.isin(*DESCRIPTOR_TYPES), kind).otherwise(_UNKNOWN_TYPE),
         }
     )
-    asked = entries.select("column", "kind").distinct().collect() or [(_ABSENT, _UNKNOWN_TYPE)]
-    profile = records.agg(F.array(*(_counts(*pair) for pair in asked)).alias("counts"))
+    counts = _fault_counts(records, entries.select("column", "kind").distinct().collect())
+    counted = entries.join(counts, ["column", "kind"], "left").fillna(0, ["null_count", "bad_count"])
 
     may_be_null = ~F.col("mode").eqNullSafe("REQUIRED")
-    return entries.join(profile.select(F.inline("counts")), ["column", "kind"]).select(
+    return counted.select(
         "descriptor_name",
         "field_no",
         F.col("name").alias("field_name"),
@@ -58,12 +59,19 @@ def conformance(descriptors: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _counts(column: str, kind: str) -> Column:
-    text = F.lit(None).cast("string") if column == _ABSENT else F.col(column)
+def _fault_counts(records: DataFrame, checks: Sequence[tuple[str, str]]) -> DataFrame:
+    """The numbers of blank and of unreadable values for each ``(column, kind)`` of ``checks``."""
+    columns, kinds = map(list, zip(*(checks or [(_ABSENT, _UNKNOWN_TYPE)])))
+    texts = (F.lit(None).cast("string") if column == _ABSENT else F.col(column) for column in columns)
+    check, text = F.col("check"), F.col("text")
+    fits = F.lit(False)
+    for kind, parse in _PARSERS.items():
+        is_asked = check.isin([number for number, asked in enumerate(kinds) if asked == kind])
+        fits = F.when(is_asked, parse(text).isNotNull()).otherwise(fits)
     blank = parsing.is_blank(text)
-    return F.struct(
-        F.lit(column).alias("column"),
-        F.lit(kind).alias("kind"),
-        F.count_if(blank).alias("null_count"),
-        F.count_if(~blank & _PARSERS[kind](text).isNull()).alias("bad_count"),
+    return (
+        records.select(F.posexplode(F.array(*texts)).alias("check", "text"))
+        .groupBy(check)
+        .agg(F.count_if(blank).alias("null_count"), F.count_if(~blank & ~fits).alias("bad_count"))
+        .withColumns({"column": F.lit(columns)[check], "kind": F.lit(kinds)[check]})
     )

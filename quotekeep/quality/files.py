@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.functions.csv_text import csv_fields
-from quotekeep.functions.parsing import empty_to_null, parse_decimal, parse_integer
+from quotekeep.functions.parsing import is_blank, parse_decimal, parse_integer
 from quotekeep.schema import RAW_COLUMNS
-from quotekeep.sources.csv_files import header_names, split_files
+from quotekeep.sources.csv_files import header_names, one_row_per_line, split_files
 
 
 def layout_check(files: DataFrame) -> DataFrame:
@@ -33,32 +33,23 @@ def inferred_types(files: DataFrame) -> DataFrame:
 
     ``loses_zeros`` marks columns in which reading the values as integers strips leading zeros.
     """
-    records = F.concat(F.array("header"), F.transform("lines", csv_fields))
+    # The header line goes along, so that a column without any values is reported too.
+    split = split_files(files).select("file_id", "file_path", "header", F.col("records").alias("lines"))
     cells = (
-        split_files(files)
-        .select("file_id", F.size("header").alias("width"), F.posexplode(records).alias("line", "fields"))
-        .where(F.size("fields") == F.col("width"))
-        .select("file_id", "line", F.posexplode("fields").alias("position", "cell"))
-    )
-    value = F.when(F.col("line") > 0, empty_to_null(F.trim("cell")))
-    columns = cells.groupBy("file_id", "position").agg(
-        F.collect_list(F.when(F.col("line") == 0, F.col("cell")))[0].alias("column_name"),
-        F.count(value).alias("value_count"),
-        F.count(parse_integer(value)).alias("integers"),
-        F.count(parse_decimal(value)).alias("decimals"),
-        F.count_if(value.rlike(r"^0\d")).alias("zero_led"),
-    )
-    kind = (
-        F.when(F.col("value_count") == 0, "STRING")
-        .when(F.col("integers") == F.col("value_count"), "INTEGER")
-        .when(F.col("decimals") == F.col("value_count"), "FLOAT")
-        .otherwise("STRING")
+        one_row_per_line(split, files)
+        .withColumn("fields", F.when(F.size("fields") == F.size("header"), F.col("fields")))
+        .select("file_id", "line_no", "header", F.posexplode_outer("fields").alias("position", "cell"))
+        .where(F.isnotnull("position"))
     )
-    return columns.select(
-        "file_id",
-        (F.col("position") + 1).alias("column_no"),
-        "column_name",
-        "value_count",
-        kind.alias("inferred_type"),
-        ((kind == "INTEGER") & (F.col("zero_led") > 0)).alias("loses_zeros"),
+    cell = F.col("cell")
+    is_value = (F.col("line_no") > 1) & ~is_blank(cell)
+    width = F.when(parse_integer(cell).isNotNull(), 1).when(parse_decimal(cell).isNotNull(), 2).otherwise(3)
+    column_no, column_name = (F.col("position") + 1).alias("column_no"), F.get("header", "position")
+    columns = cells.groupBy("file_id", column_no, column_name.alias("column_name")).agg(
+        F.count_if(is_value).alias("value_count"),
+        F.max(F.when(is_value, width)).alias("widest"),
+        F.count_if(is_value & F.ltrim(cell).startswith("0") & (F.trim(cell) != "0")).alias("zero_led"),
     )
+    kind = F.when(F.col("widest") == 1, "INTEGER").when(F.col("widest") == 2, "FLOAT").otherwise("STRING")
+    loses_zeros = (kind == "INTEGER") & (F.col("zero_led") > 0)
+    return columns.withColumns({"inferred_type": kind, "loses_zeros": loses_zeros}).drop("widest", "zero_led")

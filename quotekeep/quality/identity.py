@@ -21,15 +21,16 @@ ship_with_tasks(__name__)
 
 def key_collisions(records: DataFrame) -> DataFrame:
     """Merge keys under which several securities were received; the merge keeps only one of them."""
+    # Counting comes first, so that lists of codes are built for the few shared keys alone.
     return (
         _sightings(records)
-        .groupBy(*KEY)
+        .withColumn("code_count", F.count("*").over(Window.partitionBy(*ITEM, "basdt")))
+        .where(F.col("code_count") > 1)
+        .groupBy(*KEY, "code_count")
         .agg(
-            F.count("*").alias("code_count"),
             F.array_join(F.sort_array(F.collect_list("srtncd")), ",").alias("codes"),
             F.sum("rows").alias("row_count"),
         )
-        .where(F.col("code_count") > 1)
     )
 
 

@@ -13,10 +13,12 @@ from quotekeep.functions import parsing
 from quotekeep.functions.conditions import names_that_hold
 from quotekeep.functions.csv_text import csv_fields, csv_records
 from quotekeep.schema import FIGURES, KEY
+from quotekeep.sources.spreading import spread_if_small
 
 NEEDED_COLUMNS = (*KEY, *FIGURES)
 REJECT_COLUMNS = ("file_path", "line_no", "reject_reason", "rejected_text")
 
+_LINES_KEPT_TOGETHER = 4096
 _PARSERS = {
     T.StringType(): parsing.empty_to_null,
     T.LongType(): parsing.parse_integer,
@@ -39,14 +41,14 @@ def path_matches(pattern: str) -> Column:
 
 
 def split_files(files: DataFrame, pattern: str = "**.csv") -> DataFrame:
-    """The files that fit ``pattern``, with two arrays: ``header`` fields and data ``lines``."""
+    """The files that fit ``pattern``, with all their ``records``, the ``header`` fields and the data ``lines``."""
     records = F.col("records")
     header = F.when(F.size(records) > 0, csv_fields(records[0])).otherwise(F.array())
     return (
-        files.where(path_matches(pattern))
+        spread_if_small(files, "file_path")
+        .where(path_matches(pattern))
         .withColumn("records", csv_records(F.coalesce("body", F.lit(""))))
         .withColumns({"header": header, "lines": F.slice(records, 2, F.size(records))})
-        .drop("records")
     )
 
 
@@ -55,6 +57,23 @@ def header_names() -> Column:
     return F.transform("header", lambda name: F.lower(name))
 
 
+def one_row_per_line(split: DataFrame, files: DataFrame) -> DataFrame:
+    """Replace the ``lines`` that were split from ``files`` by rows of ``line_no``, ``line`` and ``fields``.
+
+    Where one file can be much of the input, its lines are shared among the cores.
+    """
+    # An inner explode makes Spark infer a filter that would split every body a second time.
+    lines = (
+        split.select("*", F.posexplode_outer("lines").alias("line_no", "line"))
+        .drop("lines")
+        .where(F.isnotnull("line"))
+    )
+    stretch = F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER)
+    return spread_if_small(lines, "file_path", stretch, scan=files).withColumns(
+        {"line_no": F.col("line_no") + 1, "fields": csv_fields(F.col("line"))}
+    )
+
+
 def lines_by_header(files: DataFrame) -> DataFrame:
     """The lines of raw files as text columns, found through each file's own header.
 
@@ -78,7 +97,7 @@ def lines_by_header(files: DataFrame) -> DataFrame:
         _wrong_width(F.col("width"))
     )
     values = (F.get("fields", F.col("at")[i]).alias(name) for i, name in enumerate(NEEDED_COLUMNS))
-    return _with_verdict(_one_row_per_line(lines), reason).select(*REJECT_COLUMNS, *values)
+    return _with_verdict(one_row_per_line(lines, files), reason).select(*REJECT_COLUMNS, *values)
 
 
 def lines_by_position(files: DataFrame, schema: T.StructType, pattern: str) -> DataFrame:
@@ -86,12 +105,12 @@ def lines_by_position(files: DataFrame, schema: T.StructType, pattern: str) -> D
 
     A line is rejected whole if it has another width, or a value that its column cannot take.
     """
-    lines = _one_row_per_line(split_files(files, pattern).select("file_path", "lines"))
-    values, faults = {}, {}
+    lines = one_row_per_line(split_files(files, pattern).select("file_path", "lines"), files)
+    # Beside the lambda, Spark compiles the parsers in pieces. In one piece they are too long for the JIT.
+    values, faults = {"filled": F.transform("fields", lambda text: text != "")}, {}
     for position, field in enumerate(schema):
-        text = F.get("fields", position)
-        values[field.name] = _PARSERS[field.dataType](text)
-        faults[field.name] = F.isnull(field.name) & ((text != "") | F.lit(not field.nullable))
+        values[field.name] = _PARSERS[field.dataType](F.get("fields", position))
+        faults[field.name] = F.isnull(field.name) & (F.get("filled", position) | F.lit(not field.nullable))
     unreadable = parsing.empty_to_null(names_that_hold(faults))
     reason = F.coalesce(
         _wrong_width(F.lit(len(schema))), F.concat(F.lit("unreadable values: "), unreadable)
@@ -109,14 +128,6 @@ def rejected(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("reject_reason")).select(*REJECT_COLUMNS)
 
 
-def _one_row_per_line(files: DataFrame) -> DataFrame:
-    # An inner explode makes Spark infer a filter that would split every body a second time.
-    lines = files.select("*", F.posexplode_outer("lines").alias("position", "line")).drop("lines")
-    return lines.where(F.isnotnull("line")).withColumns(
-        {"line_no": F.col("position") + 1, "fields": csv_fields(F.col("line"))}
-    )
-
-
 def _wrong_width(width: Column) -> Column:
     found = F.size("fields")
     return F.when(found != width, F.format_string("%d fields instead of %d", found, width))

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotekeep.functions.clock import to_instant, to_market_time
+from quotekeep.functions.formatting import without_exponent
 from quotekeep.schema import MARKET_ZONE, SOURCE_FIELDS, column_name
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
-_ALL_DIGITS = "0." + "#" * 340
 _HEADERS = {column_name(field): field for field in (*SOURCE_FIELDS, "update")}
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Overwrite ``folder``; with ``partition_by``, only the subfolders in which ``rows`` fall."""
     rows = rows.withColumns({name: to_instant(F.col(name)) for name in _times(rows.schema)})
-    rows = rows.withColumns({name: _plain(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
+    rows = rows.withColumns({name: without_exponent(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
     if partition_by:
         rows = rows.hint("rebalance", partition_by)
     writer = rows.withColumnsRenamed(_HEADERS).write.options(
@@ -61,11 +61,5 @@ def scan_uniform_csv(spark: SparkSession, path: str, infer_types: bool = False)
     return rows.toDF(*map(column_name, rows.columns))
 
 
-def _plain(number: Column) -> Column:
-    """A double as text without an exponent, which the load job would reject."""
-    text = number.cast("string")
-    return F.when(text.contains("E"), F.call_function("format_number", number, F.lit(_ALL_DIGITS))).otherwise(text)
-
-
 def _times(schema: T.StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, T.TimestampNTZType)]

@@ -12,6 +12,7 @@ from quotekeep.functions.clock import to_market_time
 from quotekeep.functions.json_text import json_as, json_value, with_fractions_quoted
 from quotekeep.functions.parsing import parse_compact_date, parse_integer
 from quotekeep.schema import SOURCE_FIELDS
+from quotekeep.sources.spreading import spread_if_small
 
 RECORD_TYPE = "struct<" + ", ".join(f"{field}: string" for field in SOURCE_FIELDS) + ">"
 ANSWER_FIELDS = f"""
@@ -49,7 +50,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        payloads.withColumn("body", with_fractions_quoted(text))
+        spread_if_small(payloads, "payload_id")
+        .withColumn("body", with_fractions_quoted(text))
         .withColumn("regular", json_as(text, ANSWER_FIELDS))
         .withColumn("irregular", F.when(regular.isNull(), json_value(text)))
         .withColumn("answer", F.coalesce(regular, irregular.try_cast(f"struct<{ANSWER_FIELDS}>")))

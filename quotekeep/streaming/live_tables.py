@@ -14,7 +14,6 @@ from quotekeep.warehouse.quotes import QUOTE_VERSIONS, merge_quotes
 from quotekeep.warehouse.sums import refresh_sums
 
 RECENT_DAYS = 5
-_BUCKETS = 8
 _DAY = ("basdt", "update_ts", *FIGURES, "modified")
 
 
@@ -36,11 +35,11 @@ def snapshot_table(spark: SparkSession, name: str, location: str | None = None)
     return Table(spark, name, ("bucket",), ITEM, location)
 
 
-def keep_snapshot(quotes: DataFrame, snapshot: Table, runner: Runner) -> StreamingQuery:
+def keep_snapshot(quotes: DataFrame, snapshot: Table, runner: Runner, buckets: int = 8) -> StreamingQuery:
     """Keep each item's latest quote and the mean close of its last five dates.
 
     The row carries those five quotes in ``recent``. That is all the memory needed, since an older
-    date can never come back among them.
+    date can never come back among them. ``buckets`` must stay the same for the life of the table.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -49,7 +48,7 @@ def keep_snapshot(quotes: DataFrame, snapshot: Table, runner: Runner) -> Streami
         remembered = stored.select("bucket", *ITEM, F.inline("recent"))
         snapshot.replace_partitions(_snapshot_rows(remembered.unionByName(batch)))
 
-    bucket = F.pmod(F.xxhash64(*ITEM), F.lit(_BUCKETS)).alias("bucket")
+    bucket = F.pmod(F.xxhash64(*ITEM), F.lit(buckets)).alias("bucket")
     return runner.start(keyed_quotes(quotes).select(bucket, *ITEM, *_DAY), handle)
 
 

@@ -1,17 +1,11 @@
-"""Starting a stream, and feeding one from a stored table."""
+"""Starting a stream so that it can be stopped and resumed."""
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotekeep.session import concurrently
-from quotekeep.workspace import join_path
-
 
 @dataclass(frozen=True)
 class Runner:
@@ -28,40 +22,7 @@ class Runner:
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
+        """Call ``handle(batch, batch_no)`` for each batch. After a failure the last one comes again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
         return writer.option("checkpointLocation", self.progress_folder).start()
-
-
-def replay(
-    rows: DataFrame,
-    arrival: str,
-    inbox: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    sittings: tuple[int, ...] = (2, 1),
-) -> None:
-    """Put all ``rows`` through a streaming job, to rebuild its tables from an archive.
-
-    The rows are cut into deliveries along the ``arrival`` column. Each sitting lands its number of
-    deliveries in ``inbox`` and starts the job, which takes about a delivery per batch and stops.
-    """
-    spark, total = rows.sparkSession, sum(sittings)
-    shares = [(number + 1) / total for number in range(total)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares).cast("array<string>")).first()[0] or []
-    kind = rows.schema[arrival].dataType
-    passed = (F.when(F.col(arrival) > F.lit(cut).cast(kind), 1).otherwise(0) for cut in cuts[:-1])
-    delivery = sum(passed, F.lit(0))
-
-    def land(number: int) -> int:
-        folder = join_path(inbox, f"delivery-{number}")
-        rows.where(delivery == number).write.parquet(folder)
-        return len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-
-    landed = 0
-    for count in sittings:
-        file_counts = concurrently(spark, *(partial(land, landed + number) for number in range(count)))
-        landed += count
-        reader = spark.readStream.schema(rows.schema).options(
-            recursiveFileLookup=True, maxFilesPerTrigger=max(1, math.ceil(sum(file_counts) / count))
-        )
-        start(reader.parquet(inbox)).awaitTermination()

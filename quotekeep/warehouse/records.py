@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.functions import parsing
+from quotekeep.functions.conditions import is_among
 from quotekeep.schema import FIGURES, ITEM
 
+_MAX_LISTED_RUNS = 1_000
+
 
 def typed_value(column: str) -> Column:
     """A raw column under its warehouse type. Names stay verbatim; unreadable values become null."""
@@ -29,6 +32,18 @@ def typed_quotes(records: DataFrame, load_time: Column, *carried: str) -> DataFr
     )
 
 
+def records_of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """The records that ``runs`` received.
+
+    A few runs are named in a filter, by which the scan skips the files and row groups of all others,
+    so that one day's work does not grow with the archive. Many runs are joined instead.
+    """
+    run_ids = runs.select("run_id").take(_MAX_LISTED_RUNS + 1)
+    if len(run_ids) > _MAX_LISTED_RUNS:
+        return records.join(runs, "run_id", "semi")
+    return records.where(is_among("run_id", {row.run_id for row in run_ids}))
+
+
 def quotes_of_runs(records: DataFrame, runs: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """The records of ``runs`` as warehouse rows, with the start of their run as load time.
 

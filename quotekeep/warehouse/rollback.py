@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotekeep.functions.conditions import is_among
 from quotekeep.operators.joins import join_on_key
-from quotekeep.operators.upsert import partition_values
+from quotekeep.operators.upsert import partition_values, rewrite_partitions
 from quotekeep.operators.versions import newest
 from quotekeep.schema import KEY, QUOTE_COLUMNS
 from quotekeep.sources.table import Table
@@ -55,7 +55,5 @@ def withdraw_loads(
 def _apply(warehouse: Table, changes: DataFrame) -> None:
     dates = partition_values(changes, "basdt")
     kept = join_on_key(warehouse.read_partitions(dates), changes.select(*KEY), KEY, "anti")
-    rows = kept.unionByName(changes.where(F.isnotnull("after")).select("after.*"))
-    deserted = dates - partition_values(rows, "basdt")
-    warehouse.replace_partitions(rows)
-    warehouse.empty_partitions(deserted)
+    restored = changes.where(F.isnotnull("after")).select("after.*")
+    rewrite_partitions(warehouse, dates, kept.unionByName(restored))

@@ -31,14 +31,12 @@ class StagedMerge:
         self.drop_staging()
 
     def stage(self, quotes: DataFrame) -> set[date | None]:
-        """Add the new rows, and the stored rows of all dates at stake, to staging."""
+        """Add the new rows to staging, and then the stored rows of every date that is in there."""
         self.warehouse.create_if_absent(QUOTE_SCHEMA)
-        at_stake = quotes.select("basdt")
-        if self.staging.create_if_absent(QUOTE_SCHEMA):
-            at_stake = at_stake.union(self.staging.read().select("basdt"))
-        dates = partition_values(at_stake, "basdt")
-        stored = self.warehouse.read_partitions(dates)
-        self.staging.append(stored.unionByName(quotes.select(*QUOTE_COLUMNS)))
+        self.staging.create_if_absent(QUOTE_SCHEMA)
+        self.staging.append(quotes.select(*QUOTE_COLUMNS))
+        dates = partition_values(self.staging.read(), "basdt")
+        self.staging.append(self.warehouse.read_partitions(dates))
         return dates
 
     def publish(self, dates: Collection[date | None] | None = None) -> None:
