@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, for a scheduler or ``spark-submit`` to call."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -16,23 +17,42 @@ from quotekeep.jobs.extract import extract
 from quotekeep.jobs.load import reload_warehouse
 from quotekeep.jobs.transform import Transform
 from quotekeep.plans import named_queries
-from quotekeep.schema import QUOTE_SCHEMA, WAREHOUSE_DESCRIPTOR
+from quotekeep.schema import QUOTE_COLUMNS, QUOTE_SCHEMA, WAREHOUSE_DESCRIPTOR
 from quotekeep.session import build_session
 from quotekeep.sources.csv_files import read_whole_files
 from quotekeep.sources.csv_folders import scan_uniform_csv
 from quotekeep.sources.datasets import read_dataset
 from quotekeep.sources.payloads import read_payload_files
-from quotekeep.sources.table import Table
+from quotekeep.sources.table import WRITE_MODES, Table
 from quotekeep.streaming.intake import keep_merged
 from quotekeep.streaming.runner import Runner
 from quotekeep.warehouse.quotes import quote_table
 from quotekeep.warehouse.staging import StagedMerge
+from quotekeep.warehouse.upkeep import merge_small_files
 from quotekeep.workspace import join_path
 
 log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
+_POSITIONALS = {
+    "table": "the warehouse table's name",
+    "payloads": "files with one answer each and the request date (yyyyMMdd) in their path",
+    "folder": "the base folder for the files of each stage",
+    "raw_folder": "where the raw CSV goes",
+    "report_folder": "where answers without records are listed",
+    "raw": "the raw file or folder in the base folder",
+    "transformed": "the subfolder for the rows",
+    "aggregated": "the subfolder for the sums",
+    "csv_files": "a folder of transformed CSV",
+    "rejects_folder": "where unreadable lines go",
+    "quotes": "Parquet with the warehouse's columns",
+    "data": "the folder that holds the datasets, such as raw_quotes.parquet and load_runs.parquet",
+    "day": "a date as yyyyMMdd",
+    "inbox": "the folder to watch",
+    "progress_folder": "where the stream notes how far it has got",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the job refused its input or output."""
@@ -73,10 +93,24 @@ def _transform(spark: SparkSession, options: Options) -> None:
 def _reload(spark: SparkSession, options: Options) -> None:
     """Load transformed CSV and rewrite the whole warehouse with the newest rows."""
     descriptor = json.loads(options.descriptor.read_text()) if options.descriptor else WAREHOUSE_DESCRIPTOR
-    files = read_whole_files(spark, options.transformed)
+    files = read_whole_files(spark, options.csv_files)
     reload_warehouse(_warehouse(spark, options), files, options.rejects_folder, "**.csv", descriptor)
 
 
+def _load(spark: SparkSession, options: Options) -> None:
+    """Write Parquet quotes to a table as they are, without merging."""
+    rows = spark.read.parquet(options.quotes).select(*QUOTE_COLUMNS)
+    if not _warehouse(spark, options).load(rows, options.write_mode):
+        raise JobError(f"{options.table} is not empty")
+
+
+def _tidy(spark: SparkSession, options: Options) -> None:
+    """Merge the small files that appends have left in a quote table."""
+    table = _warehouse(spark, options)
+    table.create_if_absent(QUOTE_SCHEMA)
+    log.info("rewrote %d dates", len(merge_small_files(table)))
+
+
 def _merge(spark: SparkSession, options: Options) -> None:
     """Merge Parquet quotes into the warehouse, finishing any merge that was stopped."""
     StagedMerge(_warehouse(spark, options)).run(spark.read.parquet(options.quotes))
@@ -113,7 +147,7 @@ def _follow(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a named query on a data folder."""
-    result = named_queries()[options.name](spark, options.data)
+    result = options.query(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -132,28 +166,34 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quotekeep", description="Jobs of the daily quote warehouse.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, **positionals: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[SparkSession, Options], None], *positionals: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        for positional, meaning in positionals.items():
-            added.add_argument(positional, help=meaning)
+        for positional in positionals:
+            added.add_argument(positional, help=_POSITIONALS[positional])
         if "table" in positionals:
             added.add_argument("--location", help="the table's folder; needed where there is no metastore")
         return added
 
-    table = "the warehouse table's name"
-    payloads = "files with one answer each and the request date (yyyyMMdd) in their path"
-    data = "the folder that holds raw_quotes.parquet and load_runs.parquet"
-
-    command("extract", _extract, payloads=payloads, raw_folder="output", report_folder="for answers without records")
-    transform = command(
-        "transform",
-        _transform,
-        folder="the base folder",
-        raw="the raw file or folder in it",
-        transformed="the subfolder for the rows",
-        aggregated="the subfolder for the sums",
-    )
+    command("daily", _daily, "table", "payloads", "folder")
+    command("extract", _extract, "payloads", "raw_folder", "report_folder")
+    _add_transform_options(command("transform", _transform, "folder", "raw", "transformed", "aggregated"))
+    reload = command("reload", _reload, "table", "csv_files", "rejects_folder")
+    reload.add_argument("--descriptor", type=Path, help="a JSON list of {mode, name, type} for the files")
+    load = command("load", _load, "table", "quotes")
+    load.add_argument("--write-mode", choices=WRITE_MODES, default="empty_only", help="default: %(default)s")
+    command("merge", _merge, "table", "quotes")
+    command("run-day", _run_day, "table", "data", "day")
+    command("backfill", _backfill, "table", "data").add_argument("days", nargs="+", help=_POSITIONALS["day"])
+    command("catch-up", _catch_up, "table", "data")
+    follow = command("follow", _follow, "table", "inbox", "progress_folder")
+    follow.add_argument("--interval", help="such as '1 minute'; default: work off what is there and stop")
+    command("tidy", _tidy, "table")
+    _add_queries(command("query", _query))
+    return parser
+
+
+def _add_transform_options(transform: argparse.ArgumentParser) -> None:
     transform.add_argument("--mode", choices=run_log.MODES, default=run_log.ONLY_TRANSFORM)
     transform.add_argument("--log-path", "--log_path", help="default: logfiles, beside the base folder")
     transform.add_argument("--load-time", type=datetime.fromisoformat, help="market time; default: now")
@@ -164,17 +204,13 @@ def _parser() -> argparse.ArgumentParser:
         default="checked",
         help="check each file by its own header, or split large uniform files, or also infer their types",
     )
-    reload = command("reload", _reload, table=table, transformed="CSV files", rejects_folder="for bad lines")
-    reload.add_argument("--descriptor", type=Path, help="a JSON list of {mode, name, type} for the files")
-    command("merge", _merge, table=table, quotes="Parquet with the warehouse's columns")
-    command("daily", _daily, table=table, payloads=payloads, folder="for the files of each stage")
-    command("run-day", _run_day, table=table, data=data, day="yyyyMMdd")
-    command("backfill", _backfill, table=table, data=data).add_argument("days", nargs="+", help="yyyyMMdd")
-    command("catch-up", _catch_up, table=table, data=data)
-    follow = command("follow", _follow, table=table, inbox="the folder to watch", progress_folder="for resuming")
-    follow.add_argument("--interval", help="such as '1 minute'; default: work off what is there and stop")
-    query = command("query", _query)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
-    query.add_argument("data", help="the data folder")
-    query.add_argument("--output", help="a new folder for the result as Parquet; default: show the first rows")
-    return parser
+
+
+def _add_queries(command: argparse.ArgumentParser) -> None:
+    names = command.add_subparsers(metavar="name", required=True)
+    for name, query in named_queries().items():
+        description = inspect.getdoc(query)
+        added = names.add_parser(name, help=description.splitlines()[0], description=description)
+        added.set_defaults(query=query)
+        added.add_argument("data", help=_POSITIONALS["data"])
+        added.add_argument("--output", help="a new folder for the result as Parquet; default: show the first rows")

@@ -8,98 +8,155 @@ from quotekeep.plans.common import history, raw_records, stored
 
 
 def item_series_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Each company's whole history as arrays, stored by market and clustered by name."""
+    """Each company's whole history as arrays, stored by market and clustered by name.
+
+    Time-series work then reads one row per company instead of visiting every date's folder.
+    """
     # A folder name cannot tell an empty market from a missing one, so the column stays in the files.
     rows = series.price_series(history(spark, folder)).withColumn("market", F.col("mrktctg"))
     return stored(rows, "series", partition_by=("market",), cluster_by=("itmsnm",)).drop("market")
 
 
 def period_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly and monthly open, high, low, close and volume of each company."""
+    """Weekly and monthly open, high, low, close and volume of each company.
+
+    The zeros of halted days are left out, so that they do not pass for a period's low.
+    """
     return series.bars(history(spark, folder))
 
 
 def split_adjusted_close(spark: SparkSession, folder: str) -> DataFrame:
-    """Past closes adjusted for splits and reverse splits."""
+    """Past closes adjusted for splits and reverse splits.
+
+    In today's shares, prices can be compared across years. The latest close is never changed.
+    """
     return series.split_adjusted(history(spark, folder))
 
 
 def filled_daily_series(spark: SparkSession, folder: str) -> DataFrame:
-    """A regular series per company on the trading calendar, with the last close carried over gaps."""
+    """A regular series per company on the trading calendar, with the last close carried over gaps.
+
+    It suits methods that need equal steps. Filled days are marked and have no volume.
+    """
     return series.filled_series(history(spark, folder))
 
 
 def moving_averages(spark: SparkSession, folder: str) -> DataFrame:
-    """The 5, 20 and 60 day means of each company's close, and their crossings."""
+    """The 5, 20 and 60 day means of each company's close, and their crossings.
+
+    A crossing of the 5 and 20 day means is a common sign that a trend has turned.
+    """
     return indicators.moving_means(history(spark, folder))
 
 
 def rolling_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    """Each daily return, and the annualised volatility over the company's last 20 quotes."""
+    """Each daily return, and the annualised volatility over the company's last 20 quotes.
+
+    Returns come from the stated change, so splits and missing days cause no false jumps.
+    """
     return indicators.volatility(history(spark, folder))
 
 
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
-    """Each company's compounded growth and its worst fall from a peak."""
+    """Each company's compounded growth and its worst fall from a peak.
+
+    Together they say what holding the share earned, and how much one had to sit through for it.
+    """
     return indicators.drawdowns(history(spark, folder))
 
 
 def exponential_averages(spark: SparkSession, folder: str) -> DataFrame:
-    """Exponentially smoothed closes and volatility over each company's whole history."""
+    """Exponentially smoothed closes and volatility over each company's whole history.
+
+    Recent days weigh most, so these react sooner than plain means and never drop a day abruptly.
+    """
     return indicators.smoothed(history(spark, folder))
 
 
 def market_turnover_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Quotes, companies, volume and traded value by market and month, with subtotals."""
+    """Quotes, companies, volume and traded value by market and month, with subtotals.
+
+    ``grain`` tells a subtotal from the group of a missing market or date. All figures are exact.
+    """
     return markets.turnover_rollup(history(spark, folder))
 
 
 def market_cap_index(spark: SparkSession, folder: str) -> DataFrame:
-    """A chained, value-weighted daily index per market."""
+    """A chained, value-weighted daily index per market.
+
+    Each day compares the same shares at two prices, so listings, delistings and splits do not move it.
+    """
     return markets.cap_weighted_index(history(spark, folder))
 
 
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
-    """Rising, falling and halted companies and new highs per market and day."""
+    """Rising, falling and halted companies and new highs per market and day.
+
+    It shows whether the whole market moved or only its largest members.
+    """
     return markets.breadth(history(spark, folder))
 
 
 def daily_top_movers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's ten top gainers, losers and most traded companies per market."""
+    """Each day's ten top gainers, losers and most traded companies per market.
+
+    Ties go to the first name in order, so the lists come out the same every time.
+    """
     return markets.top_movers(history(spark, folder))
 
 
 def market_beta(spark: SparkSession, folder: str) -> DataFrame:
-    """How strongly each company moves with its own market."""
+    """How strongly each company moves with its own market.
+
+    A beta above 1 amplifies the market's moves. A company needs 30 days to be measured.
+    """
     return markets.betas(history(spark, folder))
 
 
 def most_traded_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """The return correlation matrix of the 200 most traded companies."""
+    """The return correlation matrix of the 200 most traded companies.
+
+    Each pair is measured over the dates that both have, and is left out if these are fewer than 30.
+    """
     return comovement.leader_correlations(history(spark, folder))
 
 
 def return_common_factor(spark: SparkSession, folder: str) -> DataFrame:
-    """Each company's loading on the dominant factor in all companies' returns."""
+    """Each company's loading on the dominant factor in all companies' returns.
+
+    ``explained_share`` says how much of all movement this one factor accounts for.
+    """
     return comovement.common_factor(history(spark, folder))
 
 
 def approx_similar_items(spark: SparkSession, folder: str) -> DataFrame:
-    """For every company, five others whose daily returns move most alike."""
+    """For every company, five others whose daily returns move most alike.
+
+    Such peers serve as hedges or as a yardstick. Their choice is approximate, their similarity exact.
+    """
     return peers.similar_items(history(spark, folder))
 
 
 def approx_distinct_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct companies and quotes per market and month, from stored daily sketches."""
+    """Estimated distinct companies and quotes per market and month, from stored daily sketches.
+
+    Sketches can be combined over any span of days without going back to the records.
+    """
     daily = stored(sketches.daily_sketches(raw_records(spark, folder)), "daily_sketches")
     return sketches.distinct_estimates(daily)
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated median and tails of the daily changes per market and month."""
+    """The estimated median and tails of the daily changes per market and month.
+
+    The tails show what counts as an extreme day there, without sorting the market's quotes.
+    """
     return sketches.change_quantiles(history(spark, folder))
 
 
 def approx_most_reloaded(spark: SparkSession, folder: str) -> DataFrame:
-    """The names and dates that fill about a hundredth of the raw feed or more, with estimated counts."""
+    """The names and dates that fill about a hundredth of the raw feed or more, with estimated counts.
+
+    They point to retries and repeats that waste fetches and skew shuffles.
+    """
     return sketches.frequent_values(raw_records(spark, folder), ("itmsnm", "basdt"))

@@ -26,7 +26,11 @@ LOAD_TIME = datetime(2024, 6, 3, 9)
 
 
 def daily_quotes_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse after the whole daily job has taken all landed answers into it."""
+    """The warehouse after the whole daily job has taken all landed answers into it.
+
+    Answers become raw CSV, then transformed CSV and price sums, and are merged by way of staging.
+    A quote's load time is its fetch time, so a retry leaves the warehouse as it is.
+    """
     workspace = Workspace(spark)
     warehouse = new_warehouse(workspace, folder)
     run_daily(read_dataset(spark, folder, "api_payloads"), warehouse, workspace.path("files"))
@@ -34,27 +38,40 @@ def daily_quotes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_payloads_to_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all landed answers, verbatim, as read back from the raw CSV folders."""
+    """The records of all landed answers, verbatim, as read back from the raw CSV folders.
+
+    Keeping the text as it came lets every later stage be redone without asking the service again.
+    """
     workspace, payloads = Workspace(spark), read_dataset(spark, folder, "api_payloads")
     return extract(payloads, workspace.path("raw"), workspace.path("refused")).read(spark)
 
 
 def transform_raw_files(spark: SparkSession, folder: str, *, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """The usable lines of all raw files as warehouse rows, read back from the transformed folder."""
+    """The usable lines of all raw files as warehouse rows, read back from the transformed folder.
+
+    Each file is read by its own header. Files and lines that cannot be used are kept with a reason,
+    and a value that cannot be read becomes null.
+    """
     job = Transform(Workspace(spark).path("files"))
     job.run_on_files(read_dataset(spark, folder, "raw_files"), load_time)
     return job.read_transformed(spark)
 
 
 def aggregate_raw_files(spark: SparkSession, folder: str, *, load_time: datetime = LOAD_TIME) -> DataFrame:
-    """The transform job's price sums per market and day, in the layout that omits the market."""
+    """The transform job's price sums per market and day, in the layout that omits the market.
+
+    Readers of that layout see one unnamed row per market, and the date as a number like 20240102.
+    """
     job = Transform(Workspace(spark).path("files"))
     job.run_on_files(read_dataset(spark, folder, "raw_files"), load_time)
     return job.read_aggregated(spark)
 
 
 def load_staged_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The staging table: a copy of the warehouse plus the readable lines of the transformed files."""
+    """The staging table: a copy of the warehouse plus the readable lines of the transformed files.
+
+    It holds every version, repeats included, so a load can be inspected before anything is merged.
+    """
     workspace = Workspace(spark)
     staging = Table(spark, workspace.table_name("staging"))
     files = read_dataset(spark, folder, "staged_files")
@@ -63,7 +80,10 @@ def load_staged_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reload_from_staged_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse after a full reload: copy, append the transformed files, keep the newest rows."""
+    """The warehouse after a full reload: copy, append the transformed files, keep the newest rows.
+
+    It rewrites all dates, which makes it the way to repair a table that holds a quote twice.
+    """
     workspace = Workspace(spark)
     warehouse = new_warehouse(workspace, folder)
     files = read_dataset(spark, folder, "staged_files")
@@ -72,7 +92,10 @@ def reload_from_staged_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def single_day_run(spark: SparkSession, folder: str, *, day: str = "20230914") -> DataFrame:
-    """The warehouse after the incremental run for one date; unchanged if that date brought nothing."""
+    """The warehouse after the incremental run for one date; unchanged if that date brought nothing.
+
+    All attempts for the date count. Only the trading dates that their records carry are rewritten.
+    """
     warehouse = new_warehouse(Workspace(spark), folder)
     try:
         runs.run_day(warehouse, raw_records(spark, folder), fetch_runs(spark, folder), day)
@@ -82,7 +105,10 @@ def single_day_run(spark: SparkSession, folder: str, *, day: str = "20230914") -
 
 
 def backfill_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse after all backfill runs were merged, and merged again to no effect."""
+    """The warehouse after all backfill runs were merged, and merged again to no effect.
+
+    One job takes all dates together. Runs that received nothing are reported and hold up no other.
+    """
     warehouse = new_warehouse(Workspace(spark), folder)
     backfills = fetch_runs(spark, folder).where(F.col("run_kind") == "backfill")
     for _ in range(2):
@@ -93,7 +119,10 @@ def backfill_replay(spark: SparkSession, folder: str) -> DataFrame:
 def catch_up_with_resume(
     spark: SparkSession, folder: str, *, stop_at: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:
-    """The warehouse after the backlog was worked off in two sittings; a third finds nothing to do."""
+    """The warehouse after the backlog was worked off in two sittings; a third finds nothing to do.
+
+    A ledger lists each run once its rows are stored, so that an outage costs only the unfinished runs.
+    """
     workspace = Workspace(spark)
     warehouse, ledger = new_warehouse(workspace, folder), Table(spark, workspace.table_name("ledger"))
     backlog = fetch_runs(spark, folder)
@@ -103,7 +132,10 @@ def catch_up_with_resume(
 
 
 def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
-    """The run log after every run in logging mode has appended its year and row count."""
+    """The run log after every run in logging mode has appended its year and row count.
+
+    The counts show at a glance whether the feed has shrunk. Earlier entries are never rewritten.
+    """
     log_path = run_log.default_log_path(Workspace(spark).path("files"))
     run_log.append_entries(read_dataset(spark, folder, "run_log"), log_path)
     entries = run_log.entries_of_runs(raw_records(spark, folder), fetch_runs(spark, folder))
@@ -112,12 +144,18 @@ def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_projection(spark: SparkSession, folder: str) -> DataFrame:
-    """Every received record under the warehouse's columns, stamped with the start of its run."""
+    """Every received record under the warehouse's columns, stamped with the start of its run.
+
+    This is the lenient intake: no row is lost, and a value that cannot be read becomes null.
+    """
     return quotes_of_runs(raw_records(spark, folder), fetch_runs(spark, folder), keep_unknown=True)
 
 
 def raw_quote_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that strict intake holds back, verbatim, with the fields at fault."""
+    """The records that strict intake holds back, verbatim, with the fields at fault.
+
+    Sound records go to a typed table. The job fails unless both tables add up to the input.
+    """
     workspace = Workspace(spark)
     quarantine = Table(spark, workspace.table_name("quarantine"))
     take_in(raw_records(spark, folder), quote_table(spark, workspace.table_name("typed")), quarantine)

@@ -23,44 +23,65 @@ CUTOFF = date(2023, 9, 1)
 
 
 def next_return_forecast(spark: SparkSession, folder: str, *, cutoff: date = CUTOFF) -> DataFrame:
-    """Each return from the cutoff on, and what a model trained before it expected a day earlier."""
+    """Each return from the cutoff on, and what a model trained before it expected a day earlier.
+
+    One linear model serves all companies. It is stored, and the forecasts come from the stored copy.
+    """
     examples = forecasts.return_examples(history(spark, folder))
     predicted = forecasts.out_of_sample(examples, cutoff, Workspace(spark).path("model"))
     return predicted.withColumnsRenamed({"actual": "actual_return", "prediction": "predicted_return"})
 
 
 def volume_forecast(spark: SparkSession, folder: str, *, cutoff: date = CUTOFF) -> DataFrame:
-    """Each log volume from the cutoff on, and what a model trained before it expected a day earlier."""
+    """Each log volume from the cutoff on, and what a model trained before it expected a day earlier.
+
+    One linear model for all companies weighs the volume of the last day, week and month and of all time.
+    """
     examples = forecasts.volume_examples(history(spark, folder))
     predicted = forecasts.out_of_sample(examples, cutoff, Workspace(spark).path("model"))
     return predicted.withColumnsRenamed({"actual": "log_volume", "prediction": "predicted_log_volume"})
 
 
 def lstm_close_forecast(spark: SparkSession, folder: str, *, cutoff: date = CUTOFF) -> DataFrame:
-    """For each quote from the cutoff on, the next close that an LSTM trained before it expects."""
+    """For each quote from the cutoff on, the next close that an LSTM trained before it expects.
+
+    The network reads each day's return, range and volume. ``next_return`` is what then happened.
+    """
     model_path = Workspace(spark).path("model")
     lstm.train_lstm(history(spark, folder), cutoff, model_path)
     return lstm.forecast_closes(history(spark, folder), cutoff, model_path)
 
 
 def item_autoregression(spark: SparkSession, folder: str) -> DataFrame:
-    """Each company's own regression of return on previous return, and the next close it implies."""
+    """Each company's own regression of return on previous return, and the next close it implies.
+
+    A positive slope means that its moves tend to go on, a negative one that they tend to turn.
+    """
     fits = stored(autoregression.fit_items(history(spark, folder)), "coefficients")
     return autoregression.next_closes(fits)
 
 
 def forecast_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
-    """A backtest of monthly retraining: each month's error under the model fitted before it."""
+    """A backtest of monthly retraining: each month's error under the model fitted before it.
+
+    The model is worth having only where ``model_rmse`` is below ``naive_rmse``, that of expecting no change.
+    """
     return autoregression.walk_forward(history(spark, folder))
 
 
 def item_garch_volatility(spark: SparkSession, folder: str) -> DataFrame:
-    """Each company's GARCH(1,1) parameters and its expected volatility on the next day."""
+    """Each company's GARCH(1,1) parameters and its expected volatility on the next day.
+
+    ``alpha`` is how hard a shock raises the risk, and ``beta`` how long that lasts.
+    """
     return garch.fit_garch(history(spark, folder))
 
 
 def anomaly_classifier(spark: SparkSession, folder: str, *, cutoff: date = CUTOFF) -> DataFrame:
-    """How unusual each quote from the cutoff on is, by a model of the verdicts on earlier quotes."""
+    """How unusual each quote from the cutoff on is, by a model of the verdicts on earlier quotes.
+
+    Scores run from 0 to 1, so that people can look at the likeliest cases first.
+    """
     model_path = Workspace(spark).path("model")
     features = checkpointed(anomalies.quote_features(history(spark, folder)))
     verdicts = read_dataset(spark, folder, "quote_labels").where(F.col("basdt") < cutoff)
@@ -70,19 +91,28 @@ def anomaly_classifier(spark: SparkSession, folder: str, *, cutoff: date = CUTOF
 
 
 def multivariate_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Quotes whose return, price range and turnover together are unusual for their market."""
+    """Quotes whose return, price range and turnover together are unusual for their market.
+
+    It needs no verdicts, and finds combinations that no single figure would give away.
+    """
     models = stored(outliers.fit_markets(history(spark, folder)), "market_models")
     return outliers.distant_quotes(history(spark, folder), models)
 
 
 def item_behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Companies in five segments by volatility, liquidity and size."""
+    """Companies in five segments by volatility, liquidity and size.
+
+    The scaling and the centres are stored, so that new listings can be placed without a new fit.
+    """
     profiles = segments.item_profiles(history(spark, folder))
     return segments.segment(profiles, Workspace(spark).path("model"))
 
 
 def input_drift_monitor(spark: SparkSession, folder: str, *, cutoff: date = CUTOFF) -> DataFrame:
-    """How far each month's daily changes have drifted from those before the cutoff."""
+    """How far each month's daily changes have drifted from those before the cutoff.
+
+    A month that has ``drifted`` is a reason to retrain the models.
+    """
     return drift.change_drift(history(spark, folder), cutoff)
 
 

@@ -9,82 +9,130 @@ from quotekeep.warehouse.records import quotes_of_runs
 
 
 def payload_gate_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each answer is unreadable, an error document, empty or fine, and its record counts."""
+    """Whether each answer is unreadable, an error document, empty or fine, and its record counts.
+
+    Without it, a failing service looks just like a day on which the market was closed.
+    """
     return payloads.gate_report(read_dataset(spark, folder, "api_payloads"))
 
 
 def payload_paging_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the pages of each fetch add up to the announced number of records."""
+    """Whether the pages of each fetch add up to the announced number of records.
+
+    An incomplete fetch has lost a page and should be repeated.
+    """
     return payloads.paging_check(read_dataset(spark, folder, "api_payloads"))
 
 
 def run_row_count_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Which runs received nothing, and which dates no retry has rescued."""
+    """Which runs received nothing, and which dates no retry has rescued.
+
+    A failed run needs attention only while ``date_loaded`` is false.
+    """
     return feed.row_count_gate(fetch_runs(spark, folder), raw_records(spark, folder))
 
 
 def raw_file_layout_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing, extra and reordered columns and broken lines in each raw file."""
+    """Missing, extra and reordered columns and broken lines in each raw file.
+
+    It gives warning of a changed source before a reader that goes by position mixes up figures.
+    """
     return files.layout_check(read_dataset(spark, folder, "raw_files"))
 
 
 def raw_file_type_inference(spark: SparkSession, folder: str) -> DataFrame:
-    """The type that each column of each raw file would be inferred to have."""
+    """The type that each column of each raw file would be inferred to have.
+
+    It shows what a fixed schema prevents: types that differ from file to file, and codes that lose zeros.
+    """
     return files.inferred_types(read_dataset(spark, folder, "raw_files"))
 
 
 def descriptor_conformance(spark: SparkSession, folder: str) -> DataFrame:
-    """How many raw values would not load under each entry of each schema descriptor."""
+    """How many raw values would not load under each entry of each schema descriptor.
+
+    A new descriptor can be tried on the whole feed before any load depends on it.
+    """
     known = read_dataset(spark, folder, "schema_descriptors")
     return descriptors.conformance(known, raw_records(spark, folder))
 
 
 def quote_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored quotes whose figures contradict each other or whose key is incomplete."""
+    """Stored quotes whose figures contradict each other or whose key is incomplete.
+
+    There is one row per quote and broken rule, so that each kind of fault can be counted and followed up.
+    """
     return quotes.rule_violations(history(spark, folder))
 
 
 def prior_close_breaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored quotes whose stated change does not lead back to the stored previous close."""
+    """Stored quotes whose stated change does not lead back to the stored previous close.
+
+    Either of the two days may be stale. Where the number of shares changed too, a split is likelier.
+    """
     return quotes.close_breaks(history(spark, folder))
 
 
 def item_quote_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The stretches of trading dates on which a listed company has no stored quote."""
+    """The stretches of trading dates on which a listed company has no stored quote.
+
+    Days before its first quote and after its last are no gap, since it may not have been listed.
+    """
     return quotes.quote_gaps(history(spark, folder))
 
 
 def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """The weekdays that are missing or only thinly loaded for a market."""
+    """The weekdays that are missing or only thinly loaded for a market.
+
+    They are the dates to hand to a backfill. Thin means under half of the market's median day.
+    """
     return quotes.backfill_candidates(history(spark, folder))
 
 
 def raw_warehouse_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per day and market, how the newest received records compare with the stored quotes."""
+    """Per day and market, how the newest received records compare with the stored quotes.
+
+    The quotes that differ or were never stored are those that a backfill would touch.
+    """
     received = quotes_of_runs(raw_records(spark, folder), fetch_runs(spark, folder))
     return feed.reconcile(received, history(spark, folder))
 
 
 def load_lateness(spark: SparkSession, folder: str) -> DataFrame:
-    """Per delivery, how late its quotes were loaded and how many were outdated on arrival."""
+    """Per delivery, how late its quotes were loaded and how many were outdated on arrival.
+
+    It tells how long a day's figures stay provisional, and which deliveries were overtaken.
+    """
     return feed.lateness(staged(spark, folder))
 
 
 def merge_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge keys that different securities share."""
+    """Merge keys that different securities share.
+
+    The key has the name but not the code, so the warehouse keeps only one of them.
+    """
     return identity.key_collisions(raw_records(spark, folder))
 
 
 def item_listing_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """Each security's periods under one name and market."""
+    """Each security's periods under one name and market.
+
+    A rename or a move starts a new series in the warehouse; these periods say where to join them.
+    """
     return identity.listing_periods(raw_records(spark, folder))
 
 
 def name_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
-    """Company names that are stored in several spellings."""
+    """Company names that are stored in several spellings.
+
+    The merge compares names exactly, so case, outer spaces or Unicode form can split a company in two.
+    """
     return identity.spelling_variants(history(spark, folder))
 
 
 def issuer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The issuer behind each code, through any chain of renames and code changes."""
+    """The issuer behind each code, through any chain of renames and code changes.
+
+    An issuer goes by its least code, under which its whole history can be gathered.
+    """
     return identity.issuer_groups(raw_records(spark, folder))

@@ -18,7 +18,10 @@ from quotekeep.workspace import Workspace
 
 
 def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed records of all answers, each appended exactly once as its answer lands."""
+    """The typed records of all answers, each appended exactly once as its answer lands.
+
+    Answers without records are kept, with their text, in a table of rejects.
+    """
     workspace, payloads = Workspace(spark), read_dataset(spark, folder, "api_payloads")
     records = intake.record_table(spark, workspace.table_name("records"))
     rejects = intake.reject_table(spark, workspace.table_name("rejects"))
@@ -27,7 +30,10 @@ def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse after the staged rows were merged into it as they arrived."""
+    """The warehouse after the staged rows were merged into it as they arrived.
+
+    However late or often a row comes, the end is the same as that of one merge of them all.
+    """
     workspace = Workspace(spark)
     warehouse = new_warehouse(workspace, folder)
     _run(workspace, staged(spark, folder), "batch_id", intake.keep_merged, warehouse)
@@ -35,7 +41,10 @@ def stream_upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """A version log that holds each distinct staged row once, however often it was delivered."""
+    """A version log that holds each distinct staged row once, however often it was delivered.
+
+    The log is its own memory, so a copy is recognised even weeks after the first.
+    """
     workspace = Workspace(spark)
     log = quote_table(spark, workspace.table_name("versions"))
     _run(workspace, staged(spark, folder), "batch_id", intake.log_distinct_versions, log)
@@ -43,7 +52,10 @@ def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_market_day_sums(spark: SparkSession, folder: str) -> DataFrame:
-    """Live price sums per market and day, in which a corrected quote replaces its earlier share."""
+    """Live price sums per market and day, in which a corrected quote replaces its earlier share.
+
+    After each batch, the dates that it touched are summed again from their newest versions.
+    """
     workspace = Workspace(spark)
     winners = quote_table(spark, workspace.table_name("winners"))
     sums = sums_table(spark, workspace.table_name("sums"))
@@ -52,7 +64,10 @@ def stream_market_day_sums(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_item_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """A live table of each company's latest quote and the mean of its last five closes."""
+    """A live table of each company's latest quote and the mean of its last five closes.
+
+    A late correction of an earlier day can change the mean, but does not displace the latest quote.
+    """
     workspace = Workspace(spark)
     snapshot = live_tables.snapshot_table(spark, workspace.table_name("snapshot"))
     _run(workspace, staged(spark, folder), "batch_id", live_tables.keep_snapshot, snapshot)
@@ -60,7 +75,10 @@ def stream_item_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Live counts of rows, late rows and incomplete rows per market and hour of load time."""
+    """Live counts of rows, late rows and incomplete rows per market and hour of load time.
+
+    No hour is ever closed, so a delivery that was held up still counts where it belongs.
+    """
     workspace = Workspace(spark)
     counts = monitors.load_count_table(spark, workspace.table_name("load_counts"))
     _run(workspace, staged(spark, folder), "batch_id", monitors.count_loads, counts)
@@ -68,7 +86,10 @@ def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts on arriving quotes whose return is far outside the company's own history."""
+    """Alerts on arriving quotes whose return is far outside the company's own history.
+
+    Far means more than three standard deviations. The same figures never alert twice.
+    """
     workspace = Workspace(spark)
     baselines = stored(monitors.return_baselines(history(spark, folder)), "baselines")
     alerts = Table(spark, workspace.table_name("alerts"), ("basdt",))

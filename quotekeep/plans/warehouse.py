@@ -16,23 +16,30 @@ from quotekeep.schema import QUOTE_COLUMNS
 from quotekeep.session import concurrently
 from quotekeep.sources.datasets import read_dataset
 from quotekeep.sources.table import WRITE_MODES, Table
-from quotekeep.warehouse import quotes, sums
+from quotekeep.warehouse import quotes, sums, upkeep
 from quotekeep.warehouse.history import all_versions, as_of, change_feed, revision_intervals
 from quotekeep.warehouse.records import typed_quotes
 from quotekeep.warehouse.rollback import merge_with_snapshot, withdraw_loads
 from quotekeep.warehouse.staging import StagedMerge
-from quotekeep.workspace import Workspace
+from quotekeep.workspace import Workspace, checkpointed
 
 
 def merge_latest_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse after all staged rows were merged into it, the newest load of each quote winning."""
+    """The warehouse after all staged rows were merged into it, the newest load of each quote winning.
+
+    Equal load times are decided by the figures, so neither order nor repeats change the outcome.
+    """
     warehouse = new_warehouse(Workspace(spark), folder)
     StagedMerge(warehouse).run(staged(spark, folder))
     return warehouse.read()
 
 
 def merge_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Control totals after a merge was abandoned with half its dates replaced, then started again."""
+    """Control totals after a merge was abandoned with half its dates replaced, then started again.
+
+    The second start knows only what is stored. Its totals per date and market must be those of a
+    merge that ran through.
+    """
     warehouse = new_warehouse(Workspace(spark), folder)
     abandoned = StagedMerge(warehouse)
     dates = sorted(abandoned.stage(staged(spark, folder)), key=str)
@@ -43,7 +50,10 @@ def merge_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_touched_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each date before and after a merge that rewrites only the dates which staged rows carry."""
+    """Each date before and after a merge that rewrites only the dates which staged rows carry.
+
+    Other dates are not even read, so a merge costs the same however long the history has grown.
+    """
     warehouse = new_warehouse(Workspace(spark), folder)
     touched = quotes.merge_quotes(warehouse, staged(spark, folder))
     before = history(spark, folder).groupBy("basdt").agg(F.count("*").alias("rows_before"))
@@ -58,7 +68,11 @@ def upsert_touched_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_any_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest event per user and type, merged in two deliveries into a table by event date."""
+    """The latest event per user and type, merged in two deliveries into a table by event date.
+
+    The same merge serves any feed. Here the date is no part of the key, so a row that is replaced has
+    to leave its old partition. Events of odd days come first, then all others.
+    """
     rule = Versioning(("user_id", "event_type"), "ts", tie_breakers=("event_id", "value", "props"))
     events = read_dataset(spark, folder, "events").select(
         *rule.key, "event_id", "ts", "value", "props", F.col("ts").cast("date").alias("event_date")
@@ -71,7 +85,10 @@ def upsert_any_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_write_modes(spark: SparkSession, folder: str) -> DataFrame:
-    """What loading the staged rows does under each write mode, to an absent and to a filled table."""
+    """What loading the staged rows does under each write mode, to an absent and to a filled table.
+
+    ``append`` adds, ``overwrite`` replaces everything, and ``empty_only`` guards against loading twice.
+    """
     workspace, rows = Workspace(spark), staged(spark, folder).drop("batch_id")
 
     def outcome(mode: str, state: str, name: str) -> DataFrame:
@@ -95,17 +112,37 @@ def load_write_modes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_to_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged rows collapsed to the newest of each quote, with the number of rows it replaces."""
+    """The staged rows collapsed to the newest of each quote, with the number of rows it replaces.
+
+    This shrinks a table that retries and polling have swollen. The stored keys are checked to be unique.
+    """
     target = quotes.quote_table(spark, Workspace(spark).table_name("compacted"))
     return quotes.compact(staged(spark, folder), target).select(*QUOTE_COLUMNS, "version_count")
 
 
 def date_partitioned_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """What each date and market holds once the history is stored in the warehouse's layout."""
+    """What each date and market holds once the history is stored in the warehouse's layout.
+
+    A folder per date lets readers skip dates, and sorting by market and name lets them skip pages.
+    """
     warehouse = new_warehouse(Workspace(spark), folder)
     return quotes.inventory(warehouse.read(), "basdt", "mrktctg").drop("trqu_sum", "newest_update")
 
 
+def version_log_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """Each date of an appended log of all versions, before and after its small files were merged.
+
+    Dates that were appended to more than once are rewritten. Every row stays.
+    """
+    log = new_warehouse(Workspace(spark), folder, "versions")
+    log.append(staged(spark, folder).drop("batch_id"))
+    before = checkpointed(upkeep.file_census(log).select("basdt", F.col("file_count").alias("files_before")))
+    upkeep.merge_small_files(log)
+    return join_on_key(upkeep.file_census(log), before, ["basdt"], "inner").select(
+        "basdt", "row_count", "files_before", F.col("file_count").alias("files_after")
+    )
+
+
 def market_range_extract(
     spark: SparkSession,
     folder: str,
@@ -114,18 +151,27 @@ def market_range_extract(
     first: date = date(2023, 7, 1),
     last: date = date(2023, 9, 30),
 ) -> DataFrame:
-    """One market's quotes over a range of dates, by SQL on the warehouse table."""
+    """One market's quotes over a range of dates, by SQL on the warehouse table.
+
+    Both ends are included, and only the folders of those dates are read.
+    """
     return quotes.market_extract(new_warehouse(Workspace(spark), folder), market, first, last)
 
 
 def market_day_sums(spark: SparkSession, folder: str) -> DataFrame:
-    """Price sums per market and day over all received records, repeats included."""
+    """Price sums per market and day over all received records, repeats included.
+
+    They are control totals of the feed: the row counts add up to all that was received.
+    """
     received = typed_quotes(raw_records(spark, folder), F.lit(None))
     return stored(sums.price_sums(received), "market_day_sums")
 
 
 def market_sums_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The warehouse's price sums after a merge, of which only the touched dates were summed again."""
+    """The warehouse's price sums after a merge, of which only the touched dates were summed again.
+
+    The stored sums equal those of the merged warehouse, at the cost of the merge's dates alone.
+    """
     table = sums.sums_table(spark, Workspace(spark).table_name("sums"))
     table.overwrite(sums.price_sums(history(spark, folder)))
     merged = newest(_versions(spark, folder), quotes.QUOTE_VERSIONS)
@@ -134,29 +180,45 @@ def market_sums_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """All stored and staged versions of each quote, numbered from the one that a merge keeps."""
+    """All stored and staged versions of each quote, numbered from the one that a merge keeps.
+
+    Anything numbered above 1 is what a merge discards, which helps to explain a surprising figure.
+    """
     return number_versions(_versions(spark, folder), quotes.QUOTE_VERSIONS)
 
 
 def merge_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """For each staged key, whether a merge inserts it, updates it, restamps it or does nothing."""
+    """For each staged key, whether a merge inserts it, updates it, restamps it or does nothing.
+
+    Users of the warehouse can refresh what has changed and leave the rest.
+    """
     return change_feed(history(spark, folder), staged(spark, folder))
 
 
 def quote_revision_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each quote's successive figures, with the period in which they held."""
+    """Each quote's successive figures, with the period in which they held.
+
+    The warehouse forgets provisional figures; this remembers them. A reload that changes no figure
+    starts no period.
+    """
     return revision_intervals(_versions(spark, folder))
 
 
 def warehouse_as_of(
     spark: SparkSession, folder: str, *, moment: datetime = datetime(2023, 11, 15, 12)
 ) -> DataFrame:
-    """The quotes as they were known at a past moment."""
+    """The quotes as they were known at a past moment.
+
+    An analysis or backtest on them cannot profit from corrections that came later.
+    """
     return as_of(_versions(spark, folder), moment)
 
 
 def rollback_bad_load(spark: SparkSession, folder: str, *, day: date = date(2023, 11, 4)) -> DataFrame:
-    """The quotes that change when one day's loads are withdrawn from the merged warehouse."""
+    """The quotes that change when one day's loads are withdrawn from the merged warehouse.
+
+    Each falls back on its best other version, or is removed if the faulty load was its only one.
+    """
     workspace, loads = Workspace(spark), staged(spark, folder)
     warehouse, snapshot = new_warehouse(workspace, folder), Table(spark, workspace.table_name("snapshot"))
     merge_with_snapshot(warehouse, loads, snapshot)

@@ -4,6 +4,9 @@ Raw records are counted per distinct combination first, so an item that floods t
 rows by the time that anything is shuffled.
 """
 
+import unicodedata
+from functools import partial
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,7 +73,7 @@ def spelling_variants(quotes: DataFrame) -> DataFrame:
         quotes.where(F.isnotnull("itmsnm"))
         .groupBy("itmsnm")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("folded", F.pandas_udf(_folded, T.StringType())("itmsnm"))
+        .withColumn("folded", F.lower(F.trim(F.pandas_udf(_composed, T.StringType())("itmsnm"))))
         .select(
             "itmsnm",
             "row_count",
@@ -115,6 +118,6 @@ def _sightings(records: DataFrame) -> DataFrame:
     )
 
 
-def _folded(names: pd.Series) -> pd.Series:
+def _composed(names: pd.Series) -> pd.Series:
     """Spark has no Unicode normalisation. This runs once per distinct name, not per quote."""
-    return names.str.normalize("NFC").str.strip(" ").str.lower()
+    return names.map(partial(unicodedata.normalize, "NFC"))

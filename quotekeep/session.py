@@ -13,6 +13,24 @@ from pyspark.sql.types import StructType
 
 from quotekeep.schema import MARKET_ZONE
 
+# The jobs give the same results without these, except that sums wrap around where ANSI mode is off.
+DEFAULT_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Opening files, not moving bytes, is what a write of many small dates spends its time on.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Every batch of a stream runs the same plans. These two let it reuse their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line behind each expression takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+# On one machine, listing a few years of dates directly is quicker than starting a task for each.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+
 
 def build_session(
     app_name: str = "quotekeep",
@@ -21,17 +39,10 @@ def build_session(
     settings: dict[str, str] | None = None,
 ) -> SparkSession:
     """A session in which overflow is an error and skewed shuffles are split at run time."""
-    defaults = {
-        "spark.sql.session.timeZone": time_zone,
-        "spark.sql.ansi.enabled": "true",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Opening files, not moving bytes, is what a write of many small dates spends its time on.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-        "spark.ui.enabled": "false",
-    }
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config("spark.sql.session.timeZone", time_zone).config(map=settings or {}).getOrCreate()
 
 
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:

@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         master="local[*]",
         time_zone="America/New_York",
         settings={
+            "spark.driver.memory": "4g",
+            # Tasks this short end before the optimising compiler has paid for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
