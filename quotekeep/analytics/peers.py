@@ -1,6 +1,6 @@
 """For every company, the others whose returns move most alike, without comparing all pairs.
 
-Items are clustered into cells, and each looks through the cells nearest to it until it has seen a
+Items are clustered into cells, and each looks through the most promising cells until it has seen a
 number of candidates, its reach. The reach is not guessed: a few items are compared with all others,
 and the least reach is taken whose peers are nearly as good as their true ones. If no smaller one
 is, the search covers everything.
@@ -12,8 +12,6 @@ items look into is copied to several lanes.
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,65 +19,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotekeep.analytics.comovement import dense_returns, return_vectors
+from quotekeep.analytics.cells import Cells, Items, build_cells
+from quotekeep.analytics.comovement import ReturnVectors, return_vectors
 from quotekeep.functions.matrices import in_slices
-from quotekeep.operators.reductions import sum_over_tasks
 from quotekeep.schema import ITEM
 from quotekeep.session import literal_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
-_MAX_CELLS = 4096
-_CLUSTERING_PASSES = 3
+_MAX_CLUSTERS = 1024
 _TRIAL_ITEMS = 256
-_ROWS_AT_ONCE = 1024
+_VISITORS_PER_RESIDENT = 2
+_ROWS_AT_ONCE = 256
 _CANDIDATE = "itmsnm string, mrktctg string, peer_itmsnm string, peer_mrktctg string, similarity double"
 
 
-@dataclass(frozen=True)
-class _Items:
-    """Return vectors of length 1, each with a unique number and a salt that spreads it over shards."""
-
-    units: np.ndarray
-    numbers: np.ndarray
-    salts: np.ndarray
-
-    @classmethod
-    def of(cls, batch: pa.RecordBatch, width: int) -> "_Items":
-        returns = dense_returns(batch, width)
-        units = returns / np.linalg.norm(returns, axis=1, keepdims=True)
-        return cls(units, batch["number"].to_numpy(), batch["salt"].to_numpy())
-
-    def similarities(self, others: "_Items") -> np.ndarray:
-        """The cosine with each of ``others``; minus infinity where an item meets itself."""
-        return np.where(self.numbers[:, None] == others.numbers, -np.inf, self.units @ others.units.T)
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """The cells' centres, their numbers of items, and the numbers of shards that hold these."""
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    shards: np.ndarray
-
-    def home(self, items: _Items) -> np.ndarray:
-        return np.argmax(items.units @ self.centres.T, axis=1)
-
-    def seen_before(self, items: _Items) -> np.ndarray:
-        """Per item and cell, the number of candidates in the cells that are nearer to the item."""
-        order = np.argsort(-(items.units @ self.centres.T), axis=1, kind="stable")
-        seen = np.empty(order.shape)
-        np.put_along_axis(seen, order, self.sizes[order].cumsum(axis=1) - self.sizes[order], axis=1)
-        return seen
-
-    def shards_visited(self, items: _Items, reach: int) -> np.ndarray:
-        """Per item and cell, how many of the cell's shards lie within the item's reach."""
-        share = np.clip((reach - self.seen_before(items)) / self.sizes, 0, 1)
-        return np.ceil(share * self.shards).astype(np.int64)
-
-
 def similar_items(
     quotes: DataFrame, peers: int = 5, tolerance: float = 0.015, tile_rows: int = 4096
 ) -> DataFrame:
@@ -89,25 +44,29 @@ def similar_items(
     similarity falls short of the best possible by at most ``tolerance``.
     """
     vectors = return_vectors(quotes)
-    candidates = literal_rows(quotes.sparkSession, [], _CANDIDATE)
     if vectors.count > 1:
-        # The vectors are a checkpoint, so these numbers come out the same whenever they are computed.
-        rows = vectors.rows.withColumns(
-            {"number": F.monotonically_increasing_id(), "salt": F.shiftrightunsigned(F.xxhash64(*ITEM), 2)}
-        )
-        cell_count = min(_MAX_CELLS, math.isqrt(vectors.count))
-        drawn = _draw(rows, vectors.count, cell_count + _TRIAL_ITEMS)
-        trials = _Items.of(drawn[-_TRIAL_ITEMS:], vectors.width)
-        cells = _cluster(rows, _Items.of(drawn[:cell_count], vectors.width).units, tile_rows)
-        reach = _least_reach(rows, cells, trials, peers, tolerance)
-        log.info("each of %d items is compared with about %d others", vectors.count, reach)
-
-        visitors = cells.shards_visited(trials, reach).mean(axis=0) / cells.shards * vectors.count
-        lanes = np.maximum(1, np.ceil(visitors / (4 * tile_rows))).astype(np.int64)
-        candidates = _search(rows, cells, lanes, reach, peers)
-    return _best(candidates, ITEM, peers).select(
-        *ITEM, "place", "peer_itmsnm", "peer_mrktctg", "similarity"
+        candidates = _candidates(vectors, peers, tolerance, tile_rows)
+    else:
+        candidates = literal_rows(quotes.sparkSession, [], _CANDIDATE)
+    return _best(candidates, ITEM, peers).select(*ITEM, "place", "peer_itmsnm", "peer_mrktctg", "similarity")
+
+
+def _candidates(vectors: ReturnVectors, peers: int, tolerance: float, tile_rows: int) -> DataFrame:
+    """Each item's best ``peers`` from every tile within its reach."""
+    # The vectors are a checkpoint, so these numbers come out the same whenever they are computed.
+    rows = vectors.rows.withColumns(
+        {"number": F.monotonically_increasing_id(), "salt": F.shiftrightunsigned(F.xxhash64(*ITEM), 2)}
     )
+    clusters = min(_MAX_CLUSTERS, math.isqrt(vectors.count), math.ceil(vectors.count / tile_rows))
+    drawn = _draw(rows, vectors.count, clusters + _TRIAL_ITEMS)
+    seeds, trials = Items.of(drawn[:clusters], vectors.width), Items.of(drawn[-_TRIAL_ITEMS:], vectors.width)
+    cells = build_cells(rows.drop(*ITEM), seeds, trials, tile_rows)
+    reach = _least_reach(rows, cells, trials, peers, tolerance)
+    log.info("each of %d items is compared with about %d others", vectors.count, reach)
+
+    visitors = cells.shards_visited(trials, reach).mean(axis=0) / cells.shards * vectors.count
+    lanes = np.maximum(1, np.ceil(visitors / (_VISITORS_PER_RESIDENT * tile_rows))).astype(np.int64)
+    return _search(rows, cells, lanes, reach, peers)
 
 
 def _draw(rows: DataFrame, count: int, wanted: int) -> pa.RecordBatch:
@@ -127,27 +86,7 @@ def _top_columns(similarities: np.ndarray, peers: int) -> np.ndarray:
     return np.argpartition(similarities, -kept, axis=1)[:, -kept:]
 
 
-def _cluster(rows: DataFrame, centres: np.ndarray, tile_rows: int) -> _Cells:
-    """Spherical k-means. The last pass only counts, so that the sizes are those of the final cells."""
-    for remaining in reversed(range(_CLUSTERING_PASSES)):
-        shape = (len(centres), centres.shape[1] + 1)
-        totals = sum_over_tasks(rows.drop(*ITEM), partial(_cell_totals, centres=centres), shape)
-        occupied = totals[:, -1] > 0
-        centres, sums, sizes = centres[occupied], totals[occupied, :-1], totals[occupied, -1]
-        if remaining:
-            centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return _Cells(centres, sizes, np.ceil(sizes / tile_rows).astype(np.int64))
-
-
-def _cell_totals(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> np.ndarray:
-    totals = np.zeros((len(centres), centres.shape[1] + 1))
-    for batch in in_slices(batches):
-        units = _Items.of(batch, centres.shape[1]).units
-        np.add.at(totals, np.argmax(units @ centres.T, axis=1), np.c_[units, np.ones(len(units))])
-    return totals
-
-
-def _least_reach(rows: DataFrame, cells: _Cells, trials: _Items, peers: int, tolerance: float) -> int:
+def _least_reach(rows: DataFrame, cells: Cells, trials: Items, peers: int, tolerance: float) -> int:
     """Try doubling reaches, the last of which covers all items, in one pass."""
     reaches = [4 * peers]
     while reaches[-1] < cells.sizes.sum():
@@ -161,14 +100,14 @@ def _least_reach(rows: DataFrame, cells: _Cells, trials: _Items, peers: int, tol
 
 
 def _trial_peers(
-    batches: Iterator[pa.RecordBatch], cells: _Cells, trials: _Items, reaches: list[int], peers: int
+    batches: Iterator[pa.RecordBatch], cells: Cells, trials: Items, reaches: list[int], peers: int
 ) -> Iterator[pa.RecordBatch]:
     """For each reach and trial item, the best similarities that it would find in this partition."""
     seen_before = cells.seen_before(trials)
     best = np.full((len(reaches), len(trials.units), peers), -np.inf)
     for batch in in_slices(batches):
-        items = _Items.of(batch, cells.centres.shape[1])
-        home, similarities = cells.home(items), trials.similarities(items)
+        items = Items.of(batch, cells.grid.width)
+        home, similarities = cells.grid.home(items), trials.similarities(items)
         shards_before = (items.salts - trials.salts[:, None]) % cells.shards[home]
         depth = seen_before[:, home] + shards_before * cells.sizes[home] / cells.shards[home]
         for level, reach in enumerate(reaches):
@@ -178,13 +117,13 @@ def _trial_peers(
     yield pa.record_batch({"reach": np.array(reaches)[level], "trial": trial, "similarity": best[found]})
 
 
-def _search(rows: DataFrame, cells: _Cells, lanes: np.ndarray, reach: int, peers: int) -> DataFrame:
+def _search(rows: DataFrame, cells: Cells, lanes: np.ndarray, reach: int, peers: int) -> DataFrame:
     stops = "stops array<struct<cell: bigint, shard: bigint, lane: bigint, resident: boolean>>"
     routed = rows.mapInArrow(
         lambda batches: (_with_stops(batch, cells, lanes, reach) for batch in in_slices(batches)),
         f"{rows.schema.toNullable().toDDL()}, {stops}",
     )
-    width = cells.centres.shape[1]
+    width = cells.grid.width
     return (
         routed.select(*rows.columns, F.inline("stops"))
         .groupBy("cell", "shard", "lane")
@@ -192,10 +131,10 @@ def _search(rows: DataFrame, cells: _Cells, lanes: np.ndarray, reach: int, peers
     )
 
 
-def _with_stops(batch: pa.RecordBatch, cells: _Cells, lanes: np.ndarray, reach: int) -> pa.RecordBatch:
+def _with_stops(batch: pa.RecordBatch, cells: Cells, lanes: np.ndarray, reach: int) -> pa.RecordBatch:
     """List each item's tiles: it resides in every lane of its shard, and visits one lane of others."""
-    items = _Items.of(batch, cells.centres.shape[1])
-    home = cells.home(items)
+    items = Items.of(batch, cells.grid.width)
+    home = cells.grid.home(items)
     counts = np.c_[cells.shards_visited(items, reach), lanes[home]]
     row, column = np.nonzero(counts)
     repeats = counts[row, column]
@@ -215,12 +154,12 @@ def _search_tile(tile: pa.Table, width: int, peers: int) -> pa.Table:
     """Each visitor's best candidates among the residents of one tile."""
     rows = tile.combine_chunks().to_batches()[0]
     residents, visitors = rows.filter(rows["resident"]), rows.filter(pc.invert(rows["resident"]))
-    hosts = _Items.of(residents, width)
+    hosts = Items.of(residents, width)
     chosen = np.zeros((visitors.num_rows, min(peers, residents.num_rows)), np.int64)
     scores = np.zeros(chosen.shape)
     for start in range(0, len(chosen) if chosen.size else 0, _ROWS_AT_ONCE):
         part = slice(start, start + _ROWS_AT_ONCE)
-        similarities = _Items.of(visitors[part], width).similarities(hosts)
+        similarities = Items.of(visitors[part], width).similarities(hosts)
         chosen[part] = _top_columns(similarities, peers)
         scores[part] = np.take_along_axis(similarities, chosen[part], axis=1)
     visitor, _ = found = np.nonzero(np.isfinite(scores))

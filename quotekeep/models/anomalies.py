@@ -1,7 +1,7 @@
 """Scoring quotes for unusual trading, with a model learnt from people's verdicts."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,20 +52,20 @@ def train_classifier(examples: DataFrame, model_path: str) -> None:
     """Fit a logistic regression and store it. ``examples`` is read more than once."""
     if examples.isEmpty():
         raise EmptyInputError("there are no labelled quotes to train on")
-    learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
+    # With so few features, reweighted least squares needs far fewer passes than a gradient method.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4)
     learner.fit(examples.withColumn("features", array_to_vector("features"))).save(model_path)
 
 
-def load_classifier(model_path: str) -> LogisticRegressionModel:
-    """A stored model, set up for ``score``."""
-    model = LogisticRegressionModel.load(model_path)
-    return model.setFeaturesCol("_vector").setRawPredictionCol("").setPredictionCol("")
+def load_classifier(model_path: str) -> GeneralizedLinearRegressionModel:
+    """The model that ``train_classifier`` has stored."""
+    return GeneralizedLinearRegressionModel.load(model_path)
 
 
-def score(features: DataFrame, model: LogisticRegressionModel, name: str = "anomaly_score") -> DataFrame:
+def score(features: DataFrame, model: GeneralizedLinearRegressionModel, name: str = "anomaly_score") -> DataFrame:
     """Add the model's probability that each quote is an anomaly."""
-    scored = model.transform(features.withColumn("_vector", array_to_vector("features")))
-    return scored.withColumn(name, vector_to_array("probability")[1]).drop("probability", "_vector")
+    vectors = features.withColumn("_vector", array_to_vector("features"))
+    return model.transform(vectors, {model.featuresCol: "_vector", model.predictionCol: name}).drop("_vector")
 
 
 def _measured(quotes: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Unusual quotes without labels: those far from their market's cloud of return, range and turnover."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from quotekeep.schema import KEY
 # The 99.9% point of the chi-squared distribution with three degrees of freedom.
 DISTANCE_LIMIT = 16.27
 _FEATURES = ("move", "range", "turnover")
-_PAIRS = {"move_range": ("move", "range"), "move_turnover": ("move", "turnover"), "range_turnover": ("range", "turnover")}
+_PAIRS = {"_".join(pair): pair for pair in combinations(_FEATURES, 2)}
 # A correlation matrix with a smaller determinant is singular but for rounding.
 _SINGULAR_BELOW = 1e-12
 

@@ -114,6 +114,8 @@ def follow_schedule(
             yield registry.retrain(examples.where(day < start), examples.where((day >= start) & (day < end)))
         except EmptyInputError as error:
             log.warning("no retraining on %s: %s", start, error)
+    if not registry.history():
+        raise EmptyInputError("no date of the schedule has labelled quotes before it")
     if verdict := registry.watch(examples.where(day >= watch_from)):
         yield verdict
 

@@ -4,7 +4,7 @@ Picking the newest row is idempotent and independent of order. Batches may there
 reordered or combined, and the table comes out the same.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from quotekeep.operators.versions import Versioning, newest
 from quotekeep.sources.table import Table
 from quotekeep.workspace import checkpointed
 
+_FEW_PARTITIONS = 4
+
 
 def partition_values(rows: DataFrame, column: str) -> set:
     """The distinct values of a partition column: one per folder, however many rows there are."""
@@ -34,10 +36,19 @@ def upsert(table: Table, batch: DataFrame, rule: Versioning) -> set:
 
     touched = partition_values(batch, column)
     if touched:
-        table.replace_partitions(newest(table.read_partitions(touched).unionByName(batch), rule))
+        store_newest(table, touched, table.read_partitions(touched).unionByName(batch), rule)
     return touched
 
 
+def store_newest(table: Table, values: Collection, versions: DataFrame, rule: Versioning) -> None:
+    """Replace the given partitions, in which all ``versions`` fall, with the winners.
+
+    A daily batch has few partitions. Each task then writes its winners as they are, in files of a good
+    size, and the whole merge takes one shuffle.
+    """
+    table.replace_partitions(newest(versions, rule), regroup=len(values) > _FEW_PARTITIONS)
+
+
 def rewrite_partitions(table: Table, values: set, rows: DataFrame) -> None:
     """Make ``rows`` the whole content of the given partitions, of which some may be left empty."""
     deserted = values - partition_values(rows, table.partition_by[0])

@@ -1,5 +1,6 @@
 """Training models on the warehouse and using them."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from quotekeep.warehouse.history import all_versions
 from quotekeep.warehouse.quotes import QUOTE_VERSIONS, quote_table
 from quotekeep.workspace import Workspace, checkpointed
 
+log = logging.getLogger(__name__)
+
 CUTOFF = date(2023, 9, 1)
 
 
@@ -126,8 +129,8 @@ def model_retrain_and_promote(
     """The staged quotes as a stream scored them, while the anomaly model went through its life cycle.
 
     A model is trained on each date of ``retrain_on`` and promoted if it beats the serving one; from
-    ``watch_from`` on it may be rolled back. After each decision more quotes arrive. A row names the
-    model that scored it, and the held-out losses on which that model was promoted.
+    ``watch_from`` on it may be rolled back. Half of the quotes arrive under the first model, the others
+    after the last decision. A row names its model, and the held-out losses on which that was promoted.
     """
     workspace, arrivals = Workspace(spark), staged(spark, folder)
     registry = ModelRegistry(Table(spark, workspace.table_name("decisions")), workspace.path("models"))
@@ -137,11 +140,14 @@ def model_retrain_and_promote(
 
     usual = stored(anomalies.usual_trading(history(spark, folder)), "usual_trading")
     scores, runner = quote_table(spark, workspace.table_name("scores")), Runner(workspace.path("progress"))
-    feed = Replay(arrivals, "batch_id", workspace.path("inbox"), deliveries=len(retrain_on) + 1)
-    for _ in follow_schedule(registry, examples, retrain_on, watch_from):
-        keep_scored(feed.land(1), usual, registry, scores, runner).awaitTermination()
-    if not feed.is_finished:
-        keep_scored(feed.land(), usual, registry, scores, runner).awaitTermination()
+    feed = Replay(arrivals, "batch_id", workspace.path("inbox"), deliveries=2)
+    decisions = follow_schedule(registry, examples, retrain_on, watch_from)
+    first = next(decisions)
+    log.info("going live with model %d", first.model_version)
+    keep_scored(feed.land(1), usual, registry, scores, runner).awaitTermination()
+    for decision in decisions:
+        log.info("model %d was %s", decision.model_version, decision.action)
+    keep_scored(feed.land(), usual, registry, scores, runner).awaitTermination()
 
     promotions = registry.decisions.read().where(F.col("action") == "promoted")
     scored = scores.read().join(promotions, "model_version")

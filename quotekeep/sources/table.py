@@ -76,13 +76,14 @@ class Table:
         """Replace the whole content. ``rows`` must not be read from this table."""
         self._insert(_OVERWRITE.format("static"), rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the partitions in which ``rows`` fall and leave the files of all others alone.
 
         New files are swapped in only after every task has succeeded, so ``rows`` may be read from
-        this very table.
+        this very table. Without ``regroup`` the rows are not shuffled, and every task writes a file
+        to each partition of which it holds rows.
         """
-        self._insert(_OVERWRITE.format("dynamic"), rows)
+        self._insert(_OVERWRITE.format("dynamic"), rows, regroup)
 
     def load(self, rows: DataFrame, mode: str) -> bool:
         """Write under one of ``WRITE_MODES``. Returns false if ``empty_only`` finds rows there."""
@@ -115,23 +116,20 @@ class Table:
         """Leave the table without rows. Unlike TRUNCATE TABLE, this works with a location too."""
         self.overwrite(self._no_rows())
 
-    def _insert(self, target: str, rows: DataFrame) -> None:
+    def _insert(self, target: str, rows: DataFrame, regroup: bool = True) -> None:
         self.create_if_absent(rows.schema)
-        rows.sparkSession.sql(
-            f"INSERT {target} BY NAME SELECT * FROM {{rows}}",
-            args={"table": self.name},
-            rows=self._arranged(rows),
-        )
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Bring a partition's rows together, so that it gets few files, each of them sorted."""
+        if regroup and self.partition_by:
+            rows = self._regrouped(rows)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        rows.sparkSession.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", args={"table": self.name}, rows=rows)
+
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """Bring a partition's rows together, so that it gets few files."""
         if self.is_summary:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        elif self.partition_by:
-            # Unlike a repartition, a rebalance spreads an outsized partition over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        order = (*self.partition_by, *self.cluster_by)
-        return rows.sortWithinPartitions(*order) if order else rows
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        # Unlike a repartition, a rebalance spreads an outsized partition over many tasks.
+        return rows.hint("rebalance", *self.partition_by)
 
     def _no_rows(self) -> DataFrame:
         """The table's columns without rows, and without reading the table."""

@@ -19,10 +19,6 @@ class Replay:
         self._delivery = _delivery_number(rows, arrival, deliveries)
         self._waiting = list(range(deliveries))
 
-    @property
-    def is_finished(self) -> bool:
-        return not self._waiting
-
     def land(self, count: int | None = None) -> DataFrame:
         """Land ``count`` more deliveries, by default all that are left, and return the inbox as a stream.
 

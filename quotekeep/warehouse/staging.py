@@ -11,8 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from quotekeep.functions.conditions import is_among
-from quotekeep.operators.upsert import partition_values
-from quotekeep.operators.versions import newest
+from quotekeep.operators.upsert import partition_values, store_newest
 from quotekeep.schema import QUOTE_COLUMNS, QUOTE_SCHEMA
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.quotes import QUOTE_VERSIONS
@@ -42,11 +41,11 @@ class StagedMerge:
     def publish(self, dates: Collection[date | None] | None = None) -> None:
         """Replace the given dates of the warehouse, by default all staged ones, with the winners."""
         staged = self.staging.read()
-        if dates is not None:
-            staged = staged.where(is_among("basdt", dates))
-        self.warehouse.replace_partitions(newest(staged, QUOTE_VERSIONS))
+        dates = partition_values(staged, "basdt") if dates is None else dates
+        store_newest(self.warehouse, dates, staged.where(is_among("basdt", dates)), QUOTE_VERSIONS)
 
     def drop_staging(self) -> None:
+        """Remove the staging table with its rows, once the warehouse is complete."""
         if self.staging.location:
             self.staging.truncate()
         self.staging.spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": self.staging.name})

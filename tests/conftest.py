@@ -12,12 +12,13 @@ from tests.awkward import write_awkward_data
 def spark(tmp_path_factory):
     # A zone far from the market's, with daylight saving, shows up any reliance on the session's.
     session = build_session(
-        master="local[*]",
+        master="local[*,2]",
         time_zone="America/New_York",
         settings={
             "spark.driver.memory": "4g",
             # Tasks this short end before the optimising compiler has paid for itself.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -61,3 +62,17 @@ def workspace(spark):
 def warehouse(spark, workspace):
     """A warehouse table that does not exist yet."""
     return quote_table(spark, workspace.table_name("quotes"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Sets options of the session for one test."""
+    before = {}
+
+    def set_option(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield set_option
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -140,6 +140,23 @@ def test_the_transform_command_logs_a_row_per_run_with_every_reader(spark, tmp_p
     assert (tmp_path / "logfiles" / "log_year=2023").is_dir()
 
 
+def test_a_stray_fraction_does_not_spoil_its_column_under_inference(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("\n".join([RAW_HEADER, RAW_LINE, RAW_LINE.replace(",100,", ",870.5,")]))
+    assert main(f"transform {tmp_path} raw.csv rows sums --reader inferred".split()) == 0
+    assert {row.clpr for row in Transform(str(tmp_path), "rows").read_transformed(spark).collect()} == {100, None}
+
+
+def test_a_loaded_table_can_be_tidied_and_queried_where_it_lies(spark, warehouse, tmp_path):
+    quotes(spark, quote(trqu=-1)).write.parquet(str(tmp_path / "quotes"))
+    location = f"--location {tmp_path}/quote_history.parquet"
+    command = f"load {warehouse.name} {tmp_path}/quotes {location}".split()
+    assert [main(command), main(command), main([*command, "--write-mode", "append"])] == [0, 1, 0]
+    assert main(f"tidy {warehouse.name} {location}".split()) == 0
+    assert len(warehouse.read().inputFiles()) == 1
+    assert main(f"query quote_rule_violations {tmp_path} --output {tmp_path}/found".split()) == 0
+    assert spark.read.parquet(str(tmp_path / "found")).collect() == [(DAY, "Alpha", "GROWTH", "negative_volume")] * 2
+
+
 def test_commands_chain_from_landed_answers_to_the_warehouse(spark, warehouse, tmp_path):
     (tmp_path / "answers" / "20231101").mkdir(parents=True)
     (tmp_path / "answers" / "20231101" / "page-1.json").write_text(answer([record()], indent=2))

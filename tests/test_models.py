@@ -13,8 +13,12 @@ from quotekeep.models import anomalies, forecasts, garch, lstm, segments
 from quotekeep.models.lstm_cell import Lstm
 from quotekeep.models.registry import ModelRegistry
 from quotekeep.plans import models
+from quotekeep.schema import QUOTE_SCHEMA
 from quotekeep.session import literal_rows
 from quotekeep.sources.table import Table
+from quotekeep.streaming.runner import Runner
+from quotekeep.streaming.scoring import keep_scored
+from quotekeep.workspace import checkpointed
 from tests.building import frame, price_path, quotes, weekdays
 from tests.plain import ITEM, KEY, keyed, read, with_returns
 
@@ -130,7 +134,8 @@ def test_lstm_learns_a_pattern_that_needs_memory(spark, workspace):
     returns = random.normal(0, 0.015, (48, len(days)))
     for day in range(2, len(days)):
         returns[:, day] -= 0.8 * returns[:, day - 2]
-    history = quotes(spark, *(row for i, path in enumerate(returns) for row in price_path(f"item {i}", days, path, seed=i)))
+    paths = (price_path(f"item {i}", days, path, seed=i) for i, path in enumerate(returns))
+    history = quotes(spark, *(row for path in paths for row in path))
     lstm.train_lstm(history, CUTOFF, workspace.path("model"))
     rows = lstm.forecast_closes(history, CUTOFF, workspace.path("model")).toPandas().dropna()
     assert rmse(rows.predicted_return - rows.next_return) < 0.7 * rmse(rows.next_return)
@@ -178,16 +183,60 @@ def test_few_distinct_profiles_get_a_segment_each(spark, workspace, distinct):
         assert len(PipelineModel.load(workspace.path("model")).stages[-1].clusterCenters()) == distinct
 
 
-def test_registry_promotes_rejects_and_rolls_back(spark, workspace):
-    rows = price_path("Alpha", weekdays(date(2023, 1, 2), 200), np.random.default_rng(0).normal(0, 0.02, 200))
-    features = anomalies.quote_features(quotes(spark, *rows)).cache()
+@pytest.fixture(scope="module")
+def trading():
+    return price_path("Alpha", weekdays(date(2023, 1, 2), 200), np.random.default_rng(0).normal(0, 0.02, 200))
+
+
+@pytest.fixture(scope="module")
+def features(spark, trading):
+    return checkpointed(anomalies.quote_features(quotes(spark, *trading)))
+
+
+@pytest.fixture(scope="module")
+def opposed_examples(spark, trading, features):
+    """The same quotes labelled twice: with the large moves as anomalies, and with the small ones."""
 
     def examples(rule):
-        verdicts = [row | {"label_id": i, "is_anomaly": rule(abs(row["fltrt"]))} for i, row in enumerate(rows)]
-        return anomalies.labelled(features, frame(spark, "quote_labels", verdicts)).cache()
+        verdicts = [row | {"label_id": i, "is_anomaly": rule(abs(row["fltrt"]))} for i, row in enumerate(trading)]
+        return checkpointed(anomalies.labelled(features, frame(spark, "quote_labels", verdicts)))
+
+    return examples(lambda move: move > 2), examples(lambda move: move < 1)
+
+
+@pytest.fixture
+def registry(spark, workspace):
+    return ModelRegistry(Table(spark, workspace.table_name("decisions")), workspace.path("models"))
+
 
-    jumps, lulls = examples(lambda move: move > 2), examples(lambda move: move < 1)
-    registry = ModelRegistry(Table(spark, workspace.table_name("decisions")), workspace.path("models"))
+@pytest.mark.parametrize("label", [0, 1])
+def test_verdicts_that_are_all_alike_still_give_scores(workspace, features, opposed_examples, label):
+    anomalies.train_classifier(opposed_examples[0].where(F.col("label") == label), workspace.path("model"))
+    scores = anomalies.score(features, anomalies.load_classifier(workspace.path("model"))).toPandas().anomaly_score
+    assert np.allclose(scores, label, atol=0.01)
+
+
+def test_a_running_stream_takes_up_a_promotion(spark, workspace, warehouse, trading, opposed_examples, registry):
+    jumps, lulls = opposed_examples
+    usual, inbox = anomalies.usual_trading(quotes(spark, *trading)), workspace.path("inbox")
+    jump = trading[-1] | {"vs": trading[-1]["clpr"] // 10}
+    registry.retrain(lulls, lulls)
+    quotes(spark, jump).write.parquet(inbox)
+    arriving = spark.readStream.schema(QUOTE_SCHEMA).parquet(inbox)
+    stream = keep_scored(arriving, usual, registry, warehouse, Runner(workspace.path("progress"), "100 milliseconds"))
+    try:
+        stream.processAllAvailable()
+        registry.retrain(jumps, jumps)
+        quotes(spark, jump | {"basdt": date(2024, 1, 2)}).write.mode("append").parquet(inbox)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    scored = warehouse.read().orderBy("basdt").collect()
+    assert [(row.model_version, row.anomaly_score > 0.5) for row in scored] == [(1, False), (2, True)]
+
+
+def test_registry_promotes_rejects_and_rolls_back(features, opposed_examples, registry):
+    jumps, lulls = opposed_examples
 
     def serving():
         return registry.score_live(features).first().model_version
@@ -204,4 +253,14 @@ def test_registry_promotes_rejects_and_rolls_back(spark, workspace):
 def test_life_cycle_scores_each_staged_quote_once(spark, folder):
     arrivals = read(folder, "staged_quotes")[KEY].dropna().drop_duplicates()
     rows = matched(models.model_retrain_and_promote(spark, folder), arrivals)
-    assert rows.anomaly_score.between(0, 1).all() and rows.model_version.nunique() == 1
+    assert rows.anomaly_score.between(0, 1).all()
+    successors = rows[rows.model_version > 1]
+    assert (successors.model_loss < successors.rival_loss).all()
+
+
+def test_an_arriving_quote_gets_the_features_that_training_would_give_it(spark):
+    rows = price_path("Alpha", weekdays(date(2023, 1, 2), 30), np.random.default_rng(0).normal(0, 0.02, 30))
+    usual = anomalies.usual_trading(quotes(spark, *rows[:-1]))
+    live = anomalies.arrival_features(quotes(spark, rows[-1]), usual).first()
+    stored = anomalies.quote_features(quotes(spark, *rows)).orderBy(F.desc("basdt")).first()
+    assert live.features == pytest.approx(stored.features)

@@ -57,11 +57,9 @@ def test_unseen_rows_are_appended_once(spark, workspace):
 
 
 @pytest.fixture
-def many_slices(spark):
+def many_slices(configure):
     """Keeps Spark from putting small shuffles back together, so that cuts fall inside keys."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 @pytest.mark.parametrize("sequence", [sequence_by_window, sequence_by_slices])
@@ -84,6 +82,12 @@ def test_hot_keys_give_the_same_versions_and_revisions(spark, many_slices, folde
     assert_same_table(revisions.toArrow(), run_sql(warehouse_sql.QUOTE_REVISION_INTERVALS, folder))
 
 
+def test_more_hot_keys_than_can_be_listed_are_all_numbered(spark):
+    rows = spark.range(4500).select((F.col("id") % 1500).alias("key"), F.col("id").alias("version"))
+    numbered = number_versions(rows, Versioning(("key",), "version"), hot_key_rows=2)
+    assert_same_rows(numbered.collect(), [(i % 1500, i, 3 - i // 1500) for i in range(4500)])
+
+
 def test_connected_groups_follow_long_chains_and_hubs(spark):
     chance = random.Random(0)
     chain = chance.sample(range(1000), 1000)

@@ -2,7 +2,9 @@
 
 import csv
 import io
+import re
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import Phase, given, settings
@@ -63,6 +65,12 @@ def test_parsers_take_only_their_shape(spark, parser, readable, unreadable):
     assert set(evaluate(spark, parser, [*unreadable, None])) == {None}
 
 
+def test_integers_are_exactly_the_signed_digits(spark):
+    texts = ["".join(letters) for letters in product(["", *" \t\0\x7f\xa0+-.,09:e"], repeat=3)]
+    expected = [int(text) if re.fullmatch(" *[+-]?[0-9]+ *", text) else None for text in texts]
+    assert evaluate(spark, parsing.parse_integer, texts) == expected
+
+
 @settings(max_examples=25, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(st.lists(CSV_TEXT, min_size=1, max_size=4), min_size=20, max_size=40))
 def test_splitting_undoes_pythons_csv_writer(spark, rows):

@@ -1,7 +1,7 @@
 """Every query whose result SQL can state must equal DuckDB's answer, in names, types and rows."""
 
 import importlib
-import os
+from pathlib import Path
 
 import pytest
 
@@ -19,3 +19,8 @@ def statement_of(name: str) -> str | None:
 def test_query_matches_sql(spark, folder, name):
     expected = run_sql(statement_of(name), folder)
     assert_same_table(QUERIES[name](spark, folder).toArrow(), expected)
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in QUERIES if f"`{name}`" not in guide] == []

@@ -8,13 +8,16 @@ from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from quotekeep.errors import IntegrityError
+from quotekeep.plans import common_sql
+from quotekeep.plans.warehouse import version_log_upkeep
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.quotes import market_extract, merge_quotes, quote_table, require_unique_keys
 from quotekeep.warehouse.rollback import merge_with_snapshot, withdraw_loads
 from quotekeep.warehouse.staging import StagedMerge
 from quotekeep.warehouse.sums import price_sums, refresh_sums, sums_table
+from quotekeep.warehouse.upkeep import merge_small_files
 from tests.building import DAY, as_tuples, files_by_partition, local_path, quote, quotes
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, assert_same_table, run_sql
 
 EARLIER, LATER, LATEST = datetime(2023, 11, 1), datetime(2023, 11, 4), datetime(2023, 11, 9)
 OTHER_DAY, NEW_DAY = date(2023, 10, 31), date(2023, 11, 2)
@@ -147,11 +150,19 @@ def test_overflowing_sums_are_an_error(spark):
         price_sums(quotes(spark, quote(clpr=2**62), quote(clpr=2**62))).collect()
 
 
-def test_an_outsized_date_is_written_by_several_tasks(spark, workspace):
-    table = Table(spark, workspace.table_name("skewed"), ("day",))
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
-    try:
-        table.append(spark.range(200_000, numPartitions=8).select(F.xxhash64("id").alias("id"), F.lit(1).alias("day")))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    assert len(files_by_partition(table)["day=1"]) >= 4
+def test_merging_small_files_keeps_every_row_and_spares_tidy_dates(spark, filled):
+    filled.append(quotes(spark, *BATCH, quote()))
+    before = files_by_partition(filled)
+    assert merge_small_files(filled, small_bytes=1) == set()
+    assert [merge_small_files(filled) for _ in range(2)] == [{DAY, None}, set()]
+    assert_holds(filled, *STORED, *BATCH, quote())
+    after = files_by_partition(filled)
+    assert [len(files) for files in after.values()] == [1] * 4
+    assert after[f"basdt={OTHER_DAY}"] == before[f"basdt={OTHER_DAY}"]
+
+
+def test_upkeep_of_the_version_log_leaves_one_file_per_date(spark, folder):
+    found = version_log_upkeep(spark, folder).toArrow()
+    expected = run_sql(f"SELECT basdt, count(*) AS row_count FROM ({common_sql.VERSIONS}) GROUP BY basdt", folder)
+    assert_same_table(found.select(["basdt", "row_count"]), expected)
+    assert set(found["files_before"].to_pylist()) == {1, 2} and set(found["files_after"].to_pylist()) == {1}
