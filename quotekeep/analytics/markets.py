@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotekeep.analytics import series
 from quotekeep.functions.conditions import is_finite
+from quotekeep.operators.joins import broadcast_if_small
 from quotekeep.schema import ITEM, KEY
 
 MARKET_DAY = ("mrktctg", "basdt")
@@ -74,7 +75,7 @@ def top_movers(quotes: DataFrame, places: int = 10) -> DataFrame:
 def betas(quotes: DataFrame, min_days: int = 30) -> DataFrame:
     """Each item's beta and correlation against the plain mean return of its own market."""
     returns = series.daily_returns(quotes).select(*KEY, F.col("daily_return").alias("own"))
-    markets = returns.groupBy(*MARKET_DAY).agg(F.avg("own").alias("market"))
+    markets = broadcast_if_small(returns.groupBy(*MARKET_DAY).agg(F.avg("own").alias("market")))
     moments = (
         returns.join(markets, list(MARKET_DAY))
         .groupBy(*ITEM)
@@ -100,18 +101,18 @@ def turnover_rollup(quotes: DataFrame) -> DataFrame:
     names = quotes.groupBy("mrktctg", series.month_start(), "itmsnm").agg(
         F.count("*").alias("quotes"), F.sum(volume).alias("volume"), F.sum(value).alias("value")
     )
-    grains = F.lit(["market_month", "market", "month", "total"])
-    return (
-        names.cube("mrktctg", "month_start")
-        .agg(
-            grains[F.grouping_id().cast("int")].alias("grain"),
-            F.sum("quotes").alias("quote_count"),
-            F.count_distinct("itmsnm").alias("name_count"),
-            F.sum("volume").alias("volume"),
-            F.sum("value").alias("traded_value"),
-        )
-        .select("grain", "mrktctg", "month_start", "quote_count", "name_count", "volume", "traded_value")
+    measures = (
+        F.coalesce(F.sum("quotes"), F.lit(0)).alias("quote_count"),
+        F.count_distinct("itmsnm").alias("name_count"),
+        F.sum("volume").alias("volume"),
+        F.sum("value").alias("traded_value"),
     )
+    grain = F.lit(["market_month", "market", "month"])[F.grouping_id().cast("int")].alias("grain")
+    by = ["mrktctg", "month_start"]
+    groups = names.groupingSets([by, ["mrktctg"], ["month_start"]], *by).agg(grain, *measures)
+    # As a grouping set, the grand total would be missing for a table without rows.
+    rows = groups.unionByName(names.agg(F.lit("total").alias("grain"), *measures), allowMissingColumns=True)
+    return rows.select("grain", *by, "quote_count", "name_count", "volume", "traded_value")
 
 
 def _days_so_far() -> WindowSpec:

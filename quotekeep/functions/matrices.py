@@ -1,6 +1,6 @@
 """Between Arrow list columns and NumPy matrices, inside tasks that work on many series at once."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from quotekeep.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
     """The batches in pieces of at most ``rows`` rows, which bounds the matrices made from them."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotekeep.jobs.runs import with_row_counts
 from quotekeep.session import literal_rows
 
+# The transform job's modes, as runs and command lines spell them.
 ONLY_TRANSFORM = "only_trans"
 ADD_LOG = "add_log"
 MODES = (ONLY_TRANSFORM, ADD_LOG)

@@ -24,7 +24,8 @@ from quotekeep.models.forecasts import limited_return
 from quotekeep.models.lstm_cell import Lstm
 from quotekeep.operators.reductions import sum_over_tasks
 from quotekeep.schema import ITEM, KEY
-from quotekeep.session import cached, literal_rows, ship_with_tasks
+from quotekeep.session import literal_rows, ship_with_tasks
+from quotekeep.workspace import checkpointed
 
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
@@ -32,6 +33,7 @@ log = logging.getLogger(__name__)
 _INPUTS = ("move", "swing", "surge")
 # Returns and ranges are fed in units of a typical daily move.
 _TYPICAL_MOVE = 0.025
+_STEPS_PER_BATCH = 8
 _MODEL_SCHEMA = "hidden int, weights array<double>"
 
 
@@ -41,13 +43,14 @@ class Training:
 
     Attributes:
         min_gain: training ends with the first epoch that lowers the error by less than this share.
+        batch_items: the least and the greatest number of items in one step.
         unrolled_days: how far back gradients flow. The state is carried through the whole series.
     """
 
     hidden: int = 8
     max_epochs: int = 30
     min_gain: float = 0.002
-    batch_items: int = 32
+    batch_items: tuple[int, int] = (32, 256)
     unrolled_days: int = 24
     learning_rate: float = 0.01
     momentum: float = 0.5
@@ -57,8 +60,8 @@ class Training:
 def train_lstm(quotes: DataFrame, before: date, model_path: str, training: Training = Training()) -> None:
     """Train on the quotes dated before ``before`` and store the weights."""
     network = Lstm(len(_INPUTS), training.hidden)
-    with cached(_sequences(quotes.where(F.col("basdt") < before)).select(*_INPUTS)) as sequences:
-        weights = _fit(sequences, network, training)
+    sequences = checkpointed(_sequences(quotes.where(F.col("basdt") < before)).select(*_INPUTS))
+    weights = _fit(sequences, network, training)
     model = literal_rows(quotes.sparkSession, [(training.hidden, weights)], _MODEL_SCHEMA)
     model.write.parquet(model_path)
 
@@ -69,7 +72,7 @@ def forecast_closes(quotes: DataFrame, since: date, model_path: str) -> DataFram
     ``next_return`` is what then happened, and null on an item's last quote.
     """
     network, weights = _load(quotes.sparkSession, model_path)
-    forecasts = _sequences(quotes).mapInArrow(
+    forecasts = _sequences(quotes, "clpr", "daily_return").mapInArrow(
         lambda batches: (_forecast(batch, network, weights) for batch in in_slices(batches)),
         "itmsnm string, mrktctg string, basdt array<date>, clpr array<bigint>,"
         " daily_return array<double>, predicted_return array<double>",
@@ -104,14 +107,14 @@ def _fit(sequences: DataFrame, network: Lstm, training: Training) -> np.ndarray:
     return best
 
 
-def _sequences(quotes: DataFrame) -> DataFrame:
+def _sequences(quotes: DataFrame, *carried: str) -> DataFrame:
     """Per item, each day's return, price range, and volume against that of the week before."""
     swing = (F.log("hipr") - F.log("lopr")) / _TYPICAL_MOVE - 1
     surge = F.log("trqu") - F.avg(F.log("trqu")).over(rows_before(5))
     days = daily_returns(quotes).withColumns(
         {"move": limited_return() / _TYPICAL_MOVE, "swing": F.tanh(swing), "surge": F.tanh(surge)}
     )
-    return as_arrays(days.fillna(0.0, list(_INPUTS)), "clpr", "daily_return", *_INPUTS)
+    return as_arrays(days.fillna(0.0, list(_INPUTS)), *carried, *_INPUTS)
 
 
 def _load(spark: SparkSession, model_path: str) -> tuple[Lstm, np.ndarray]:
@@ -120,9 +123,15 @@ def _load(spark: SparkSession, model_path: str) -> tuple[Lstm, np.ndarray]:
 
 
 def _as_days(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The inputs as (days, items, values), and which (days, items) are real."""
+    """The inputs as (days, values, items), and which (days, items) are real."""
     values, masks = zip(*(padded(batch[name]) for name in _INPUTS))
-    return np.stack([value.T for value in values], axis=2), masks[0].T
+    return np.ascontiguousarray(np.transpose(values, (2, 0, 1)), np.float32), masks[0].T
+
+
+def _minibatches(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
+    """Small steps where items are few, and larger ones, which cost less per item, where they are many."""
+    for batch in batches:
+        yield from in_slices([batch], int(np.clip(batch.num_rows // _STEPS_PER_BATCH, *training.batch_items)))
 
 
 def _train_copy(
@@ -134,9 +143,9 @@ def _train_copy(
     """
     rate = training.learning_rate / (1 + epoch) ** 0.5
     received, mean, square, steps, days_seen, error = weights, 0.0, 0.0, 0, 0, 0.0
-    for batch in in_slices(batches, training.batch_items):
+    for batch in _minibatches(batches, training):
         days, present = _as_days(batch)
-        inputs, targets, known = days[:-1], days[1:, :, 0], present[1:]
+        inputs, targets, known = days[:-1], days[1:, 0], present[1:]
         state = network.initial_state(batch.num_rows)
         error += np.square(network.run(received, inputs, state)[0] - targets)[known].sum()
         for start in range(0, len(inputs), training.unrolled_days):
@@ -153,5 +162,5 @@ def _train_copy(
 def _forecast(batch: pa.RecordBatch, network: Lstm, weights: np.ndarray) -> pa.RecordBatch:
     days, present = _as_days(batch)
     moves, _ = network.run(weights, days, network.initial_state(batch.num_rows))
-    returns = unpadded(moves.T * _TYPICAL_MOVE, present.T)
+    returns = unpadded(moves.T.astype(float) * _TYPICAL_MOVE, present.T)
     return batch.drop_columns(list(_INPUTS)).append_column("predicted_return", returns)

@@ -1,6 +1,7 @@
-"""The arithmetic of one LSTM layer with a linear output, on arrays of (days, items, values).
+"""The arithmetic of one LSTM layer with a linear output, on arrays of (days, values, items).
 
-All weights lie in one flat vector, so that tasks can average them without knowing their shapes.
+With the items last, each gate is one block of memory. All weights lie in one flat vector, so that
+tasks can average them without knowing their shapes.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ State = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Lstm:
+    """The network's shape. It computes in the precision of the days that it is given."""
+
     inputs: int
     hidden: int
 
@@ -26,23 +29,24 @@ class Lstm:
         return np.concatenate([gates, np.zeros(self.hidden)])
 
     def initial_state(self, items: int) -> State:
-        return np.zeros((items, self.hidden)), np.zeros((items, self.hidden))
+        """The output and the memory before the first day."""
+        return np.zeros((self.hidden, items), np.float32), np.zeros((self.hidden, items), np.float32)
 
     def run(
         self, weights: np.ndarray, days: np.ndarray, state: State, trace: list | None = None
     ) -> tuple[np.ndarray, State]:
-        """The output after each day, and the final state."""
-        gates, head = self._split(weights)
+        """The prediction after each day, as (days, items), and the final state."""
+        gates, head = self._split(weights.astype(days.dtype))
         output, memory = state
-        predictions = np.empty(days.shape[:2])
+        predictions, constant = np.empty_like(days[:, 0]), np.ones((1, days.shape[2]), days.dtype)
         for day, values in enumerate(days):
-            seen = np.hstack([values, output, np.ones((len(values), 1))])
-            opened = 0.5 + 0.5 * np.tanh(seen @ gates)
-            admit, keep, emit, offer = np.split(opened, 4, axis=1)
+            seen = np.concatenate([values, output, constant])
+            opened = 0.5 + 0.5 * np.tanh(gates.T @ seen)
+            admit, keep, emit, offer = opened.reshape(4, self.hidden, -1)
             earlier, memory = memory, keep * memory + admit * (2 * offer - 1)
             squashed = np.tanh(memory)
             output = emit * squashed
-            predictions[day] = output @ head
+            predictions[day] = head @ output
             if trace is not None:
                 trace.append((seen, opened, earlier, squashed))
         return predictions, (output, memory)
@@ -51,24 +55,24 @@ class Lstm:
         self, weights: np.ndarray, days: np.ndarray, targets: np.ndarray, known: np.ndarray, state: State
     ) -> tuple[np.ndarray, State]:
         """The gradient of half the mean squared error on the known targets, and the final state."""
-        trace = []
+        weights, trace = weights.astype(days.dtype), []
         predictions, state = self.run(weights, days, state, trace)
-        errors = (predictions - targets) * known / max(known.sum(), 1)
+        errors = (predictions - targets) * known / max(int(known.sum()), 1)
 
         gradient = np.zeros_like(weights)
         (gates, head), (by_gates, by_head) = self._split(weights), self._split(gradient)
-        by_output, by_memory = self.initial_state(days.shape[1])
+        by_output, by_memory = self.initial_state(days.shape[2])
         for error, (seen, opened, earlier, squashed) in zip(errors[::-1], trace[::-1]):
-            admit, keep, emit, offer = np.split(opened, 4, axis=1)
-            by_head += error @ (emit * squashed)
-            by_output = by_output + np.outer(error, head)
+            admit, keep, emit, offer = opened.reshape(4, self.hidden, -1)
+            by_head += (emit * squashed) @ error
+            by_output = by_output + head[:, None] * error
             by_memory = by_memory + by_output * emit * (1 - squashed**2)
-            by_opened = np.hstack(
+            by_opened = np.concatenate(
                 [by_memory * (2 * offer - 1), by_memory * earlier, by_output * squashed, by_memory * admit * 2]
             )
             by_sums = by_opened * 2 * opened * (1 - opened)
-            by_gates += seen.T @ by_sums
-            by_output, by_memory = by_sums @ gates[self.inputs : -1].T, by_memory * keep
+            by_gates += seen @ by_sums.T
+            by_output, by_memory = gates[self.inputs : -1] @ by_sums, by_memory * keep
         return gradient, state
 
     def _split(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Joins on keys that may be null."""
+"""Joins on keys that may be null, and broadcasts behind a check of size."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.functions.conditions import all_of
+from quotekeep.workspace import checkpointed
+
+BROADCAST_ROWS = 500_000
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join in which nulls equal each other. The key comes from ``left``."""
+    """An inner, left, semi or anti join in which nulls equal each other. The key comes from ``left``."""
     aliases = {column: f"_right_{column}" for column in key}
     same = all_of(F.col(column).eqNullSafe(F.col(alias)) for column, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Store and count ``rows``, and mark them for broadcast if they are no more than ``limit``.
+
+    Spark takes an aggregate to be nearly as large as its input, so it would shuffle the other side of
+    a join before it finds out better. Beyond the limit that is just what happens.
+    """
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if rows.count() <= limit else rows

@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotekeep.functions.conditions import is_among
 from quotekeep.operators.joins import join_on_key
 from quotekeep.workspace import checkpointed
 
 HOT_KEY_ROWS = 100_000
+_FINGERPRINT = "_fingerprint"
 _MAX_LISTED_KEYS = 1_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
 
@@ -23,22 +25,25 @@ Sequencer = Callable[..., DataFrame]
 def in_key_order(
     rows: DataFrame,
     key: Sequence[str],
-    work: Callable[[DataFrame, Sequencer], DataFrame],
+    work: Callable[[DataFrame, Sequence[str], Sequencer], DataFrame],
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Run ``work(rows, sequencer)`` on ordinary and on hot keys, each with the sequencer it needs.
+    """Run ``work(rows, key, sequencer)`` on ordinary and on hot keys, each with the sequencer it needs.
 
-    Both sequencers are exact, so it changes only the cost which of them a key is given to. If hot keys
-    are too many to list, all rows go by slices.
+    Both sequencers are exact, so which of them a key is given to changes only the cost. If hot keys are
+    too many to list, all rows go by slices. The key that ``work`` gets begins with a hash, for quick sorts.
     """
-    fingerprint = F.xxhash64(*key)
-    hot = _frequent(rows, fingerprint, hot_key_rows).take(_MAX_LISTED_KEYS + 1)
+    rows, key = rows.withColumn(_FINGERPRINT, F.xxhash64(*key)), (_FINGERPRINT, *key)
+    hot = _frequent(rows, _FINGERPRINT, hot_key_rows).take(_MAX_LISTED_KEYS + 1)
     if len(hot) > _MAX_LISTED_KEYS:
-        return work(rows, sequence_by_slices)
-    is_hot = fingerprint.isin([row[0] for row in hot])
-    # One shuffle serves all the windows of ``work``.
-    ordinary = work(rows.where(~is_hot).repartition(*key), sequence_by_window)
-    return ordinary.unionByName(work(rows.where(is_hot), sequence_by_slices)) if hot else ordinary
+        return work(rows, key, sequence_by_slices).drop(_FINGERPRINT)
+
+    is_hot = is_among(_FINGERPRINT, {row[_FINGERPRINT] for row in hot})
+    # One shuffle serves all the windows and groupings of ``work``.
+    result = work(rows.where(~is_hot).repartition(_FINGERPRINT), key, sequence_by_window)
+    if hot:
+        result = result.unionByName(work(rows.where(is_hot), key, sequence_by_slices))
+    return result.drop(_FINGERPRINT)
 
 
 def sequence_by_window(
@@ -82,8 +87,8 @@ def sequence_by_slices(
     return joined.withColumns(mended).select(*rows.drop(*mended).columns, *mended)
 
 
-def _frequent(rows: DataFrame, value: Column, row_count: int) -> DataFrame:
+def _frequent(rows: DataFrame, column: str, row_count: int) -> DataFrame:
     """The values that occur more than about ``row_count`` times, estimated without shuffling them all."""
     share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / row_count)
-    sightings = rows.sample(share, seed=0).groupBy(value).count()
+    sightings = rows.sample(share, seed=0).groupBy(column).count()
     return sightings.where(F.col("count") > share * row_count)

@@ -56,17 +56,20 @@ def rewrite_partitions(table: Table, values: set, rows: DataFrame) -> None:
     table.empty_partitions(deserted)
 
 
-def append_unseen(table: Table, batch: DataFrame, identity: Sequence[str] | None = None) -> None:
+def append_unseen(
+    table: Table, batch: DataFrame, identity: Sequence[str] | None = None, touched: Collection | None = None
+) -> None:
     """Append, once each, the rows that the table does not hold yet. A replay appends nothing.
 
     Rows are the same if they agree in the ``identity`` columns, by default in all. These must include
-    the partition column, since only the batch's own partitions are looked at.
+    the partition column, since only the batch's own partitions are looked at. A caller who knows
+    partitions that cover the batch passes them as ``touched``, which saves a pass over it.
     """
     column, identity = table.partition_by[0], list(identity or batch.columns)
     if column not in identity:
         raise ValueError(f"the identity of a row must include the partition column {column}")
     table.create_if_absent(batch.schema)
-    touched = partition_values(batch, column)
+    touched = partition_values(batch, column) if touched is None else touched
     if not touched:
         return
 

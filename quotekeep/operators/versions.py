@@ -1,8 +1,9 @@
 """Several versions of a row, of which the newest counts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.operators.sequencing import HOT_KEY_ROWS, in_key_order
@@ -29,32 +30,29 @@ class Versioning:
         return [F.desc_nulls_last(column) for column in self.deciding_columns(rows)]
 
 
-def newest(rows: DataFrame, rule: Versioning) -> DataFrame:
-    """The winning row of each key.
+def aggregate_by_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(key).agg(...)`` for aggregates of whole structs, which Spark computes by sorting.
 
-    Spark turns a filter on row number 1 into a limit per key that also runs before the shuffle, so
-    a task sends on one row of a key however many it has read.
+    Its sort is quick only while the first eight bytes tell rows apart. Those of a date or a name
+    seldom do, so a hash of the key goes in front.
     """
-    ordered = Window.partitionBy(*rule.key).orderBy(*rule.newest_first(rows))
-    ranked = rows.withColumn("_rank", F.row_number().over(ordered))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
+    return rows.groupBy(F.hash(*key).alias("_hash"), *key).agg(*aggregates).drop("_hash")
 
 
-def newest_with_count(rows: DataFrame, rule: Versioning) -> DataFrame:
-    """The winning row of each key and ``version_count``, the number of rows that it stands for."""
-    winners = rows.groupBy(*rule.key).agg(
-        F.max(F.struct(*rule.deciding_columns(rows))).alias("_winner"),
-        F.count("*").alias("version_count"),
-    )
-    return winners.select("*", "_winner.*").select(*rows.columns, "version_count")
+def newest(rows: DataFrame, rule: Versioning, **aggregates: Column) -> DataFrame:
+    """The winning row of each key, with any further ``aggregates`` over the key's versions.
+
+    Each task picks its own winners before the shuffle, so it sends on one row of a key however many
+    it has read.
+    """
+    winner = F.max(F.struct(*rule.deciding_columns(rows))).alias("_winner")
+    further = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    winners = aggregate_by_key(rows, rule.key, winner, *further)
+    return winners.select("*", "_winner.*").select(*rows.columns, *aggregates)
 
 
-def number_versions(
-    rows: DataFrame, rule: Versioning, hot_key_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def number_versions(rows: DataFrame, rule: Versioning, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every row with ``version_no``: 1 for the winner of its key, then onwards without gaps."""
     order = rule.newest_first(rows)
-    numbered = in_key_order(
-        rows, rule.key, lambda part, sequence: sequence(part, rule.key, order), hot_key_rows
-    )
+    numbered = in_key_order(rows, rule.key, lambda part, key, sequence: sequence(part, key, order), hot_key_rows)
     return numbered.withColumnRenamed("position", "version_no")

@@ -24,6 +24,7 @@ UPSERT_ANY_TABLE = """
         PARTITION BY user_id, event_type
         ORDER BY ts DESC NULLS LAST, event_id DESC, value DESC NULLS LAST, props DESC NULLS LAST) = 1"""
 
+_NO_HISTORY = "NOT EXISTS (FROM quote_history)"
 LOAD_WRITE_MODES = " UNION ALL ".join(
     f"""
     SELECT '{mode}' AS write_mode, '{state}' AS target_state, {loaded} AS loaded,
@@ -35,7 +36,7 @@ LOAD_WRITE_MODES = " UNION ALL ".join(
         ("overwrite", "absent", True, sql.STAGED),
         ("overwrite", "filled", True, sql.STAGED),
         ("empty_only", "absent", True, sql.STAGED),
-        ("empty_only", "filled", False, sql.HISTORY),
+        ("empty_only", "filled", _NO_HISTORY, f"{sql.VERSIONS} WHERE {_NO_HISTORY}"),
     )
 )
 

@@ -8,8 +8,8 @@ from quotekeep.functions.conditions import is_among
 from quotekeep.jobs.runs import with_row_counts
 from quotekeep.operators.joins import join_on_key
 from quotekeep.operators.upsert import partition_values
-from quotekeep.schema import FIGURES, KEY
-from quotekeep.warehouse.quotes import QUOTE_VERSIONS
+from quotekeep.operators.versions import aggregate_by_key
+from quotekeep.schema import FIGURES, ITEM, KEY
 
 
 def row_count_gate(runs: DataFrame, records: DataFrame) -> DataFrame:
@@ -30,11 +30,8 @@ def reconcile(received: DataFrame, stored: DataFrame) -> DataFrame:
     sides = received.select(*KEY, F.struct("update_ts", figures).alias("raw")).unionByName(
         stored.select(*KEY, figures.alias("stored")), allowMissingColumns=True
     )
-    keys = (
-        sides.where(is_among("basdt", dates))
-        .groupBy(*QUOTE_VERSIONS.key)
-        .agg(F.max("raw")["figures"].alias("raw"), F.max("stored").alias("stored"))
-    )
+    winners = F.max("raw")["figures"].alias("raw"), F.max("stored").alias("stored")
+    keys = aggregate_by_key(sides.where(is_among("basdt", dates)), KEY, *winners)
     return keys.groupBy("basdt", "mrktctg").agg(
         F.count_if(F.col("raw") == F.col("stored")).alias("matching"),
         F.count_if(F.col("raw") != F.col("stored")).alias("differing"),
@@ -61,10 +58,10 @@ def lateness(staged: DataFrame) -> DataFrame:
 
 def _outdated_rows(staged: DataFrame) -> DataFrame:
     """The window sees one row per quote and delivery, however often a delivery repeats the quote."""
-    delivered = (*QUOTE_VERSIONS.key, "batch_id")
+    delivered = (*ITEM, "basdt", "batch_id")
     loads = staged.where(F.isnotnull("update_ts")).select(*delivered, "update_ts")
     earlier = (
-        Window.partitionBy(*QUOTE_VERSIONS.key)
+        Window.partitionBy(*ITEM, "basdt")
         .orderBy("batch_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -7,13 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from quotekeep.analytics.series import daily_returns
 from quotekeep.functions.clock import load_delay_days
 from quotekeep.functions.conditions import all_present
-from quotekeep.operators.upsert import append_unseen, upsert
+from quotekeep.operators.upsert import append_unseen, partition_values, upsert
 from quotekeep.operators.versions import Versioning
 from quotekeep.schema import ITEM, KEY
-from quotekeep.session import cached
+from quotekeep.session import cached, configured
 from quotekeep.sources.table import Table
 from quotekeep.streaming.runner import Runner
 
+_STATE_STORES = 4
 # An hour's count only ever grows, so the greatest is the newest.
 _HOURLY_COUNTS = Versioning(key=("load_month", "hour_start", "mrktctg"), version="row_count")
 
@@ -44,7 +45,9 @@ def count_loads(quotes: DataFrame, counts: Table, runner: Runner) -> StreamingQu
         with cached(changed):
             upsert(counts, changed, _HOURLY_COUNTS)
 
-    return runner.start(hours, handle, output_mode="update")
+    # A stream keeps one state store per shuffle partition, and a cluster's thousands would stand empty.
+    with configured(quotes.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_STORES)):
+        return runner.start(hours, handle, output_mode="update")
 
 
 def return_baselines(quotes: DataFrame, min_days: int = 20) -> DataFrame:
@@ -64,11 +67,12 @@ def raise_alerts(
 
     The same figures alert once, however often they are loaded and even if the baselines are renewed.
     """
-    z_score = (F.col("daily_return") - F.col("mean")) / F.col("deviation")
-    extreme = (
-        daily_returns(quotes)
-        .join(baselines, list(ITEM))
-        .select(*KEY, "clpr", "vs", z_score.alias("z_score"))
-        .where(F.abs("z_score") > limit)
-    )
-    return runner.start(extreme, lambda batch, _: append_unseen(alerts, batch, (*KEY, "clpr", "vs")))
+    identity = (*KEY, "clpr", "vs")
+    z_score = ((F.col("daily_return") - F.col("mean")) / F.col("deviation")).alias("z_score")
+
+    def handle(batch: DataFrame, _: int) -> None:
+        # Joined here and not in the stream, a polled item first loses its repeats, and skew is split.
+        measured = batch.distinct().join(baselines, list(ITEM)).select(*identity, z_score)
+        append_unseen(alerts, measured.where(F.abs("z_score") > limit), identity, partition_values(batch, "basdt"))
+
+    return runner.start(daily_returns(quotes).select(*identity, "daily_return"), handle)

@@ -1,5 +1,6 @@
 """What the merge changes and what it discards: past states, change feed and revision periods."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from quotekeep.functions.clock import wall_clock
 from quotekeep.functions.conditions import is_among, names_that_hold
 from quotekeep.operators.sequencing import HOT_KEY_ROWS, Sequencer, in_key_order
 from quotekeep.operators.upsert import partition_values
-from quotekeep.operators.versions import Versioning, newest
+from quotekeep.operators.versions import aggregate_by_key, newest
 from quotekeep.schema import FIGURES, KEY, QUOTE_COLUMNS
 from quotekeep.warehouse.quotes import QUOTE_VERSIONS
 
@@ -36,8 +37,7 @@ def change_feed(stored: DataFrame, staged: DataFrame) -> DataFrame:
         staged.select(*KEY, version.alias("offered")), allowMissingColumns=True
     )
     keys = (
-        sides.groupBy(*QUOTE_VERSIONS.key)
-        .agg(F.max("old").alias("old"), F.max("offered").alias("offered"))
+        aggregate_by_key(sides, KEY, F.max("old").alias("old"), F.max("offered").alias("offered"))
         .where(F.isnotnull("offered"))
         .withColumn("new", F.greatest("old", "offered"))
     )
@@ -65,17 +65,14 @@ def revision_intervals(versions: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) ->
     A reload with the same figures starts no revision. The last revision has no end.
     """
     dated = versions.where(F.isnotnull("update_ts")).select(*KEY, "update_ts", *FIGURES)
-    return in_key_order(dated, QUOTE_VERSIONS.key, _revisions, hot_key_rows)
+    return in_key_order(dated, KEY, _revisions, hot_key_rows)
 
 
-def _revisions(versions: DataFrame, sequence: Sequencer) -> DataFrame:
-    key, by_time = QUOTE_VERSIONS.key, [F.asc("update_ts")]
-    packed = versions.select(*key, "update_ts", F.struct(*FIGURES).alias("figures"))
-    loads = newest(packed, Versioning((*key, "update_ts"), "figures"))
-    changes = sequence(loads, key, by_time, "figures").where(
-        ~F.col("figures").eqNullSafe(F.col("previous"))
-    )
-    return sequence(changes.select(*packed.columns), key, by_time, "update_ts").select(
+def _revisions(versions: DataFrame, key: Sequence[str], sequence: Sequencer) -> DataFrame:
+    by_time = [F.asc("update_ts")]
+    loads = versions.groupBy(*key, "update_ts").agg(F.max(F.struct(*FIGURES)).alias("figures"))
+    changes = sequence(loads, key, by_time, "figures").where(~F.col("figures").eqNullSafe(F.col("previous")))
+    return sequence(changes.select(*loads.columns), key, by_time, "update_ts").select(
         *KEY,
         F.col("position").alias("revision_no"),
         "figures.*",

@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from quotekeep.errors import IntegrityError
 from quotekeep.operators.upsert import upsert
-from quotekeep.operators.versions import Versioning, newest_with_count
-from quotekeep.schema import FIGURES, ITEM, KEY, QUOTE_COLUMNS
+from quotekeep.operators.versions import Versioning, newest
+from quotekeep.schema import FIGURES, KEY, QUOTE_COLUMNS
 from quotekeep.sources.table import Table
 
-# The name leads the key because sorts are cheapest when their first column tells most rows apart.
-QUOTE_VERSIONS = Versioning(
-    key=(*ITEM, "basdt"), version="update_ts", tie_breakers=(*FIGURES, "modified")
-)
+QUOTE_VERSIONS = Versioning(key=KEY, version="update_ts", tie_breakers=(*FIGURES, "modified"))
 
 
 def quote_table(spark: SparkSession, name: str, location: str | None = None) -> Table:
@@ -29,7 +26,7 @@ def merge_quotes(warehouse: Table, quotes: DataFrame) -> set[date | None]:
 
 def compact(versions: DataFrame, target: Table) -> DataFrame:
     """Store the newest row of each quote with its ``version_count``, and prove the keys unique."""
-    target.overwrite(newest_with_count(versions.select(*QUOTE_COLUMNS), QUOTE_VERSIONS))
+    target.overwrite(newest(versions.select(*QUOTE_COLUMNS), QUOTE_VERSIONS, version_count=F.count("*")))
     stored = target.read()
     require_unique_keys(stored)
     return stored

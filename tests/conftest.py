@@ -1,8 +1,9 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from quotekeep.session import build_session
+from quotekeep.session import build_session, configured
 from quotekeep.warehouse.quotes import quote_table
 from quotekeep.workspace import Workspace
 from tests.awkward import write_awkward_data
@@ -67,12 +68,5 @@ def warehouse(spark, workspace):
 @pytest.fixture
 def configure(spark):
     """Sets options of the session for one test."""
-    before = {}
-
-    def set_option(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield set_option
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(configured(spark, name, value))

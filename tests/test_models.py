@@ -119,8 +119,8 @@ def test_garch_recovers_the_parameters_of_a_long_series(spark):
 def test_lstm_gradient_equals_finite_differences():
     random, network = np.random.default_rng(0), Lstm(inputs=2, hidden=3)
     weights = random.normal(0, 0.5, len(network.initial_weights(0)))
-    days, targets, known = random.normal(size=(6, 4, 2)), random.normal(size=(6, 4)), random.random((6, 4)) < 0.8
-    state = random.normal(size=(4, 3)), random.normal(size=(4, 3))
+    days, targets, known = random.normal(size=(6, 2, 4)), random.normal(size=(6, 4)), random.random((6, 4)) < 0.8
+    state = random.normal(size=(3, 4)), random.normal(size=(3, 4))
 
     def loss(trial):
         return np.mean((network.run(trial, days, state)[0] - targets)[known] ** 2) / 2

@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quotekeep.jobs.intake import with_faults
+from quotekeep.operators.joins import broadcast_if_small
 from quotekeep.operators.upsert import upsert
 from quotekeep.operators.versions import Versioning, newest, number_versions
 from quotekeep.plans import analytics, jobs, quality
@@ -44,7 +45,7 @@ def largest_share(rows) -> float:
 
 def test_a_task_sends_on_one_version_per_key(spark, typical_folder, plan_of):
     _, before_shuffle = plan_of(newest(staged(spark, typical_folder), QUOTE_VERSIONS)).split("Exchange")
-    assert "WindowGroupLimit" in before_shuffle
+    assert "partial_max" in before_shuffle
 
 
 @pytest.mark.parametrize(
@@ -65,6 +66,13 @@ def test_queries_shuffle_no_more_than_they_must(spark, typical_folder, plan_of,
     assert len(re.findall(r"\bExchange", plan_of(query(spark, typical_folder)))) == shuffles
 
 
+@pytest.mark.parametrize("row_count, is_broadcast", [(10, True), (11, False)])
+def test_a_side_is_broadcast_only_up_to_the_limit(spark, configure, plan_of, row_count, is_broadcast):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = spark.range(100).join(broadcast_if_small(spark.range(row_count), limit=10), "id")
+    assert ("Broadcast" in plan_of(joined), joined.count()) == (is_broadcast, row_count)
+
+
 def test_parsers_compile_to_methods_that_the_jit_takes(spark, typical_folder, configure, plan_of):
     configure("spark.sql.adaptive.enabled", "false")
     for rows in (
