@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -162,6 +163,11 @@ def _records_and_runs(spark: SparkSession, options: Options) -> tuple[DataFrame,
     return read_dataset(spark, options.data, "raw_quotes"), read_dataset(spark, options.data, "load_runs")
 
 
+def _absolute(path: str) -> str:
+    """The catalog would look for a relative path under its own folder, and not under the current one."""
+    return path if urlparse(path).scheme else str(Path(path).absolute())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quotekeep", description="Jobs of the daily quote warehouse.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -172,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         for positional in positionals:
             added.add_argument(positional, help=_POSITIONALS[positional])
         if "table" in positionals:
-            added.add_argument("--location", help="the table's folder; needed where there is no metastore")
+            added.add_argument("--location", type=_absolute, help="the table's folder; needed without a metastore")
         return added
 
     command("daily", _daily, "table", "payloads", "folder")

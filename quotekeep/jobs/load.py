@@ -7,6 +7,7 @@ from quotekeep.session import cached, concurrently
 from quotekeep.sources import csv_files
 from quotekeep.sources.csv_folders import write_csv
 from quotekeep.sources.table import Table
+from quotekeep.warehouse.quotes import merge_quotes
 from quotekeep.warehouse.staging import StagedMerge
 
 TRANSFORMED_FILES = "transformed/*/*.csv"
@@ -51,7 +52,7 @@ def reload_warehouse(
     warehouse.create_if_absent(QUOTE_SCHEMA)
     if merge.staging.create_if_absent(QUOTE_SCHEMA):
         # A stopped reload may have left the only copy of a date in staging.
-        StagedMerge(warehouse).run(merge.staging.read())
+        merge_quotes(warehouse, merge.staging.read())
     load_to_staging(merge.staging, warehouse.read(), files, rejects_folder, pattern, descriptor)
     merge.publish()
-    merge.drop_staging()
+    merge.staging.drop()

@@ -1,14 +1,17 @@
 """Newest-wins merges into a partitioned table that rewrite only the partitions they must.
 
 Picking the newest row is idempotent and independent of order. Batches may therefore be replayed,
-reordered or combined, and the table comes out the same.
+reordered or combined, and the table comes out the same. For the same reason a merge that was stopped
+needs no special repair: the rows that it had saved simply take part in the next one.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotekeep.errors import JobError
 from quotekeep.operators.joins import join_on_key
 from quotekeep.operators.versions import Versioning, newest
 from quotekeep.sources.table import Table
@@ -19,7 +22,33 @@ _FEW_PARTITIONS = 4
 
 def partition_values(rows: DataFrame, column: str) -> set:
     """The distinct values of a partition column: one per folder, however many rows there are."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+    values = {row[0] for row in rows.select(column).distinct().collect()}
+    if "" in values:
+        raise JobError(f"{column} is empty in some rows, and Spark would store them in place of those where it is null")
+    return values
+
+
+def staging_of(table: Table, purpose: str = "merge") -> Table:
+    """Where rows are kept while ``table`` is being rewritten."""
+    return table.companion(f"{purpose}_staging")
+
+
+@contextmanager
+def rewriting(table: Table, batch: DataFrame) -> Iterator[tuple[set, DataFrame]]:
+    """Give the partitions in which ``batch`` falls, and a copy of their rows that outlasts a failure.
+
+    Spark swaps partitions in one by one, and an application that dies meanwhile can leave one without
+    files. So the copy is dropped only after the block has succeeded. One that is left over is given
+    again, along with the new one, so a row can come in several versions.
+    """
+    column, staging = table.partition_by[0], staging_of(table)
+    at_stake = batch.select(column)
+    if staging.create_if_absent(table.read().schema):
+        at_stake = at_stake.union(staging.read().select(column))
+    touched = partition_values(at_stake, column)
+    staging.append(table.read_partitions(touched))
+    yield touched, staging.read()
+    staging.drop()
 
 
 def upsert(table: Table, batch: DataFrame, rule: Versioning) -> set:
@@ -29,14 +58,13 @@ def upsert(table: Table, batch: DataFrame, rule: Versioning) -> set:
     follows the batch and not the history. Otherwise a key may lie elsewhere, and the table's key
     columns are scanned to find it. ``batch`` must give the same rows each time that it is read.
     """
-    column = table.partition_by[0]
+    if len(table.partition_by) != 1:
+        raise ValueError(f"{table.name} must be partitioned by exactly one column")
     table.create_if_absent(batch.schema)
-    if column not in rule.key:
-        return _upsert_moving_keys(table, checkpointed(newest(batch, rule)), rule)
-
-    touched = partition_values(batch, column)
-    if touched:
-        store_newest(table, touched, table.read_partitions(touched).unionByName(batch), rule)
+    if table.partition_by[0] not in rule.key:
+        return _upsert_moving_keys(table, batch, rule)
+    with rewriting(table, batch) as (touched, stored):
+        store_newest(table, touched, stored.unionByName(batch), rule)
     return touched
 
 
@@ -80,10 +108,13 @@ def append_unseen(
     table.append(distinct.agg(F.max("_known").alias("_known"), *others).where(F.isnull("_known")).drop("_known"))
 
 
-def _upsert_moving_keys(table: Table, offered: DataFrame, rule: Versioning) -> set:
-    column = table.partition_by[0]
+def _upsert_moving_keys(table: Table, batch: DataFrame, rule: Versioning) -> set:
+    staging = staging_of(table)
+    if staging.create_if_absent(table.read().schema):
+        # The keys that a stopped merge has saved may have moved already, so they are looked for too.
+        batch = batch.unionByName(staging.read())
+    offered = checkpointed(newest(batch, rule))
     rivals = join_on_key(table.read(), offered.select(*rule.key), rule.key, "semi")
-    touched = partition_values(offered.select(column).union(rivals.select(column)), column)
-    if touched:
-        rewrite_partitions(table, touched, newest(table.read_partitions(touched).unionByName(offered), rule))
+    with rewriting(table, offered.unionByName(rivals)) as (touched, stored):
+        rewrite_partitions(table, touched, newest(stored.unionByName(offered), rule))
     return touched

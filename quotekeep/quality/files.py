@@ -37,6 +37,7 @@ def inferred_types(files: DataFrame) -> DataFrame:
     split = split_files(files).select("file_id", "file_path", "header", F.col("records").alias("lines"))
     cells = (
         one_row_per_line(split, files)
+        # A filter would be pushed down and split each line twice, so misfits lose their fields instead.
         .withColumn("fields", F.when(F.size("fields") == F.size("header"), F.col("fields")))
         .select("file_id", "line_no", "header", F.posexplode_outer("fields").alias("position", "cell"))
         .where(F.isnotnull("position"))

@@ -23,8 +23,8 @@ class Table:
         partition_by: columns whose values name folders. Methods that take partition values mean
             those of the first column.
         cluster_by: columns by which each file is sorted, so that readers can skip most of it.
-        location: the table's folder, if the catalog is not to choose one. Files already there are
-            adopted, which lets a table outlive a session that has no metastore.
+        location: the table's folder as a URI or absolute path, if the catalog is not to choose one. Files
+            already there are adopted, which lets a table outlive a session that has no metastore.
         is_summary: a partition holds only a few rows, however large the data behind them.
     """
 
@@ -53,10 +53,10 @@ class Table:
         if not self.location:
             self._run(statement)
             return False
+        # An empty append makes the folder if it is missing, and leaves one that exists as it is.
+        literal_rows(self.spark, [], schema).write.mode("append").partitionBy(*self.partition_by).parquet(self.location)
         self._run(f"{statement} LOCATION :location", location=self.location)
         if self.partition_by:
-            # The search for partitions needs the folder, which an empty write makes.
-            self.append(self._no_rows())
             self.spark.catalog.recoverPartitions(self.name)
         return True
 
@@ -70,6 +70,7 @@ class Table:
         return self.read().where(is_among(self.partition_by[0], values))
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as new files."""
         self._insert("INTO IDENTIFIER(:table)", rows)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -116,6 +117,12 @@ class Table:
         """Leave the table without rows. Unlike TRUNCATE TABLE, this works with a location too."""
         self.overwrite(self._no_rows())
 
+    def drop(self) -> None:
+        """Remove the table and its rows, which the catalog by itself would leave at a location."""
+        if self.location:
+            self.truncate()
+        self._run("DROP TABLE IDENTIFIER(:table)")
+
     def _insert(self, target: str, rows: DataFrame, regroup: bool = True) -> None:
         self.create_if_absent(rows.schema)
         if regroup and self.partition_by:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotekeep.analytics.series import keyed_quotes
-from quotekeep.operators.upsert import partition_values
+from quotekeep.operators.upsert import rewriting
 from quotekeep.operators.versions import newest
 from quotekeep.schema import FIGURES, ITEM
 from quotekeep.sources.table import Table
@@ -44,9 +44,9 @@ def keep_snapshot(quotes: DataFrame, snapshot: Table, runner: Runner, buckets: i
 
     def handle(batch: DataFrame, _: int) -> None:
         snapshot.create_if_absent(_snapshot_rows(batch).schema)
-        stored = snapshot.read_partitions(partition_values(batch, "bucket"))
-        remembered = stored.select("bucket", *ITEM, F.inline("recent"))
-        snapshot.replace_partitions(_snapshot_rows(remembered.unionByName(batch)))
+        with rewriting(snapshot, batch) as (_, stored):
+            remembered = stored.select("bucket", *ITEM, F.inline("recent"))
+            snapshot.replace_partitions(_snapshot_rows(remembered.unionByName(batch)))
 
     bucket = F.pmod(F.xxhash64(*ITEM), F.lit(buckets)).alias("bucket")
     return runner.start(keyed_quotes(quotes).select(bucket, *ITEM, *_DAY), handle)

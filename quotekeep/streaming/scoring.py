@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotekeep.models.anomalies import arrival_features
 from quotekeep.models.registry import ModelRegistry
-from quotekeep.operators.upsert import partition_values, store_newest
+from quotekeep.operators.upsert import rewriting, store_newest
 from quotekeep.operators.versions import newest
 from quotekeep.schema import QUOTE_COLUMNS
 from quotekeep.sources.table import Table
@@ -29,7 +29,7 @@ def keep_scored(
     def handle(batch: DataFrame, _: int) -> None:
         scored = registry.score_live(arrival_features(newest(batch, QUOTE_VERSIONS), usual))
         scores.create_if_absent(scored.schema)
-        dates = partition_values(batch, "basdt")
-        store_newest(scores, dates, scores.read_partitions(dates).unionByName(scored), _SCORED_VERSIONS)
+        with rewriting(scores, batch) as (dates, stored):
+            store_newest(scores, dates, stored.unionByName(scored), _SCORED_VERSIONS)
 
     return runner.start(quotes.select(*QUOTE_COLUMNS), handle)

@@ -15,8 +15,11 @@ from quotekeep.workspace import checkpointed
 
 
 def merge_with_snapshot(warehouse: Table, loads: DataFrame, snapshot: Table) -> None:
-    """Merge ``loads`` after saving the dates that they replace; all others stay as they were."""
-    snapshot.overwrite(warehouse.read_partitions(partition_values(loads, "basdt")))
+    """Merge ``loads`` after saving the dates that they replace; all others stay as they were.
+
+    Each such merge needs a ``snapshot`` table of its own. A retry keeps what the first attempt saved.
+    """
+    snapshot.load(warehouse.read_partitions(partition_values(loads, "basdt")), "empty_only")
     merge_quotes(warehouse, loads)
 
 

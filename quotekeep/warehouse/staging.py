@@ -1,8 +1,8 @@
-"""The merge that can be stopped at any point and started again.
+"""The merge in separate steps, which can be finished from stored state alone.
 
-A plain upsert swaps its dates in one after another. If the application dies inside that short step,
-one date can be left without files. Here the stored rows of those dates are first put into a staging
-table, together with the new rows, and stay there until the warehouse is complete.
+A plain upsert saves only the stored rows that it is about to replace, and after a stop needs its batch
+again. Here the new rows go to the staging table too, and stay there until the warehouse is complete.
+The input is read just once, and may be gone by the time of a restart.
 """
 
 from collections.abc import Collection
@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from quotekeep.functions.conditions import is_among
-from quotekeep.operators.upsert import partition_values, store_newest
+from quotekeep.operators.upsert import partition_values, staging_of, store_newest
 from quotekeep.schema import QUOTE_COLUMNS, QUOTE_SCHEMA
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.quotes import QUOTE_VERSIONS
@@ -22,12 +22,12 @@ class StagedMerge:
 
     def __init__(self, warehouse: Table, purpose: str = "merge"):
         self.warehouse = warehouse
-        self.staging = warehouse.companion(f"{purpose}_staging")
+        self.staging = staging_of(warehouse, purpose)
 
     def run(self, quotes: DataFrame) -> None:
         """Merge ``quotes``, and with them whatever a stopped attempt has left in staging."""
         self.publish(self.stage(quotes))
-        self.drop_staging()
+        self.staging.drop()
 
     def stage(self, quotes: DataFrame) -> set[date | None]:
         """Add the new rows to staging, and then the stored rows of every date that is in there."""
@@ -43,9 +43,3 @@ class StagedMerge:
         staged = self.staging.read()
         dates = partition_values(staged, "basdt") if dates is None else dates
         store_newest(self.warehouse, dates, staged.where(is_among("basdt", dates)), QUOTE_VERSIONS)
-
-    def drop_staging(self) -> None:
-        """Remove the staging table with its rows, once the warehouse is complete."""
-        if self.staging.location:
-            self.staging.truncate()
-        self.staging.spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": self.staging.name})

@@ -146,9 +146,10 @@ def test_a_stray_fraction_does_not_spoil_its_column_under_inference(spark, tmp_p
     assert {row.clpr for row in Transform(str(tmp_path), "rows").read_transformed(spark).collect()} == {100, None}
 
 
-def test_a_loaded_table_can_be_tidied_and_queried_where_it_lies(spark, warehouse, tmp_path):
+def test_a_loaded_table_can_be_tidied_and_queried_where_it_lies(spark, warehouse, tmp_path, monkeypatch):
     quotes(spark, quote(trqu=-1)).write.parquet(str(tmp_path / "quotes"))
-    location = f"--location {tmp_path}/quote_history.parquet"
+    monkeypatch.chdir(tmp_path)
+    location = "--location quote_history.parquet"
     command = f"load {warehouse.name} {tmp_path}/quotes {location}".split()
     assert [main(command), main(command), main([*command, "--write-mode", "append"])] == [0, 1, 0]
     assert main(f"tidy {warehouse.name} {location}".split()) == 0

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quotekeep.errors import JobError
 from quotekeep.operators.components import connected_groups
 from quotekeep.operators.reductions import sum_over_tasks
 from quotekeep.operators.sequencing import sequence_by_slices, sequence_by_window
-from quotekeep.operators.upsert import append_unseen, upsert
+from quotekeep.operators.upsert import append_unseen, staging_of, upsert
 from quotekeep.operators.versions import Versioning, newest, number_versions
 from quotekeep.plans import warehouse_sql
 from quotekeep.plans.common import history, staged
@@ -32,6 +33,10 @@ def nulls_lowest(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
+def winners(rows: list[tuple], key: tuple[str, ...]) -> list[tuple]:
+    return list({(row[0], row[3])[: len(key)]: row for row in sorted(rows, key=nulls_lowest)}.values())
+
+
 @pytest.mark.parametrize("key", [("name", "shelf"), ("name",)], ids=["keys stay", "keys move"])
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 2, 1, 0)], ids=["once each", "shuffled and replayed"])
 def test_upserts_in_any_order_equal_one_full_merge(spark, workspace, key, order):
@@ -39,8 +44,36 @@ def test_upserts_in_any_order_equal_one_full_merge(spark, workspace, key, order)
     table = Table(spark, workspace.table_name("stock"), ("shelf",))
     for number in order:
         upsert(table, literal_rows(spark, batches[number], SCHEMA), Versioning(key, "version"))
-    oldest_first = sorted(sum(batches, []), key=nulls_lowest)
-    assert_same_rows(table.read().collect(), {(row[0], row[3])[: len(key)]: row for row in oldest_first}.values())
+    assert_same_rows(table.read().collect(), winners(sum(batches, []), key))
+
+
+@pytest.mark.parametrize("key", [("name", "shelf"), ("name",)], ids=["keys stay", "keys move"])
+def test_the_next_upsert_restores_what_one_lost_by_dying_in_its_swap(spark, workspace, monkeypatch, key):
+    table, rule = Table(spark, workspace.table_name("stock"), ("shelf",)), Versioning(key, "version")
+    stored = [("a", 1, 0, 1), ("b", 1, 0, 1), ("c", 1, 0, 3)]
+    stopped, later = [("a", 2, 0, 2), ("b", 0, 0, 1)], [("d", 1, 0, 4)]
+    upsert(table, literal_rows(spark, stored, SCHEMA), rule)
+    swap = Table.replace_partitions
+
+    def swap_and_die(self, rows, **options):
+        swap(self, rows, **options)
+        self.empty_partitions([1])
+        raise RuntimeError("a failure made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made up"):
+        patch.setattr(Table, "replace_partitions", swap_and_die)
+        upsert(table, literal_rows(spark, stopped, SCHEMA), rule)
+    upsert(table, literal_rows(spark, later, SCHEMA), rule)
+    assert_same_rows(table.read().collect(), winners(stored + stopped + later, key))
+    assert not staging_of(table).exists()
+
+
+def test_an_empty_partition_value_cannot_displace_the_null_partition(spark, workspace):
+    table, rule = Table(spark, workspace.table_name("stock"), ("name",)), Versioning(("name",), "version")
+    upsert(table, literal_rows(spark, [(None, 1, 1, 1)], SCHEMA), rule)
+    with pytest.raises(JobError, match="name is empty"):
+        upsert(table, literal_rows(spark, [("", 2, 2, 2)], SCHEMA), rule)
+    assert table.read().collect() == [(1, 1, 1, None)]
 
 
 def test_ties_do_not_depend_on_partitioning(spark):

@@ -83,7 +83,7 @@ def test_a_restart_recovers_dates_lost_in_the_middle_of_the_swap(spark, filled):
     stopped.publish([NEW_DAY])
     filled.empty_partitions([DAY, None])
     meanwhile = quote(itmsnm="Gamma", basdt=NEW_DAY)
-    merge_quotes(filled, quotes(spark, meanwhile))
+    filled.append(quotes(spark, meanwhile))
 
     StagedMerge(quote_table(spark, filled.name)).run(quotes(spark))
     assert_holds(filled, *MERGED, meanwhile)
