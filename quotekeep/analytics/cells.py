@@ -35,6 +35,7 @@ class Items:
 
     @classmethod
     def of(cls, batch: pa.RecordBatch, width: int) -> "Items":
+        """From a batch of sparse vectors over ``width`` dates."""
         returns = dense_returns(batch, width)
         units = returns / np.linalg.norm(returns, axis=1, keepdims=True)
         return cls(units, batch["number"].to_numpy(), batch["salt"].to_numpy())
@@ -55,6 +56,7 @@ class Grid:
 
     @property
     def width(self) -> int:
+        """The number of dates."""
         return self.centres.shape[1]
 
     @property

@@ -27,6 +27,7 @@ def rows_before(count: int) -> WindowSpec:
 
 
 def month_start() -> Column:
+    """The first day of a quote's month."""
     return F.trunc("basdt", "month").alias("month_start")
 
 

@@ -19,6 +19,7 @@ def quoted(column: str) -> str:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """True if each of the conditions is."""
     return reduce(operator.and_, conditions)
 
 

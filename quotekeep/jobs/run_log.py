@@ -27,6 +27,7 @@ def append_entries(entries: DataFrame, log_path: str) -> None:
 
 
 def log_run(spark: SparkSession, log_path: str, year: int, row_count: int) -> None:
+    """Add the entry of one run."""
     append_entries(literal_rows(spark, [(year, row_count)], _SCHEMA), log_path)
 
 
@@ -39,4 +40,5 @@ def entries_of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The entries of all years."""
     return spark.read.csv(log_path, _SCHEMA, header=True).select("log_year", "num_of_rows")

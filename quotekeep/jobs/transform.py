@@ -71,9 +71,11 @@ class Transform:
             return self._run(texts, load_time, {})
 
     def read_transformed(self, spark: SparkSession) -> DataFrame:
+        """The rows that the job has written."""
         return read_csv(spark, join_path(self.folder, self.transformed), QUOTE_SCHEMA)
 
     def read_aggregated(self, spark: SparkSession) -> DataFrame:
+        """The sums that the job has written. The reader takes their empty ``modified`` for null."""
         sums = read_csv(spark, join_path(self.folder, self.aggregated), self._sums_schema())
         return sums.fillna({"modified": ""})
 

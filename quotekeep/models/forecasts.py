@@ -23,6 +23,7 @@ _AUTOCORRELATION_PRIOR = 0.02
 
 
 def limited_return() -> Column:
+    """The daily return, cut off at ``RETURN_LIMIT`` either way."""
     return F.least(F.greatest("daily_return", F.lit(-RETURN_LIMIT)), F.lit(RETURN_LIMIT))
 
 

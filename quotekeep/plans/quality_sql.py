@@ -155,9 +155,10 @@ LOAD_LATENESS = f"""
            max(delay)::INTEGER AS max_delay_days, count(*) FILTER (WHERE delay > 1) AS late_rows,
            count(*) FILTER (WHERE outdated) AS outdated_rows
     FROM (SELECT *, update_ts::DATE - basdt AS delay,
-                 EXISTS (FROM staged_quotes e WHERE {sql.same(sql.KEY, "e", "s")}
-                         AND e.batch_id < s.batch_id AND e.update_ts > s.update_ts) AS outdated
-          FROM staged_quotes s)
+                 update_ts < max(update_ts) OVER earlier AS outdated
+          FROM staged_quotes
+          WINDOW earlier AS (PARTITION BY {sql.KEY} ORDER BY batch_id
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
     GROUP BY batch_id"""
 
 MERGE_KEY_COLLISIONS = f"""

@@ -18,8 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Opening files, not moving bytes, is what a write of many small dates spends its time on.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Sized by their bytes and not by the number of cores, the tasks of a large cluster write no tiny files.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     # Every batch of a stream runs the same plans. These two let it reuse their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -28,8 +28,13 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
-# On one machine, listing a few years of dates directly is quicker than starting a task for each.
-LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+# With little data on one machine, the time goes into opening and listing files. So all cores write, and
+# a few years of dates are listed directly instead of by a task each.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
 
 
 def build_session(

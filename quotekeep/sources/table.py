@@ -1,4 +1,4 @@
-"""A Parquet table in the session's catalog, and the ways to write to it."""
+"""A Parquet table in the session's catalog, and the SQL statements that write to it."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -41,6 +41,7 @@ class Table:
         return Table(self.spark, f"{self.name}__{role}", location=location)
 
     def exists(self) -> bool:
+        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
     def create_if_absent(self, schema: StructType) -> bool:

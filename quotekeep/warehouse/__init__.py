@@ -1 +1 @@
-"""The quote warehouse: its layout, merges, sums and past states."""
+"""The quote warehouse: its layout, merges, sums, past states and upkeep."""

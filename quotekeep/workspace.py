@@ -45,9 +45,11 @@ class Workspace:
         self.folder = join_path(shared_folder(spark), self.name)
 
     def path(self, *names: str) -> str:
+        """A place for files in the workspace."""
         return join_path(self.folder, *names)
 
     def table_name(self, name: str) -> str:
+        """The full name for a table in the workspace."""
         return f"{self._database}.{name}"
 
     @cached_property
