@@ -24,18 +24,22 @@ def shaped(text: str, pattern: str, value: str) -> str:
 
 
 def integer(text: str) -> str:
+    """Signed digits as a BIGINT, else null."""
     return shaped(text, "[+-]?[0-9]+", "TRY_CAST({} AS BIGINT)")
 
 
 def decimal(text: str) -> str:
+    """Signed digits with an optional decimal point as a DOUBLE, else null."""
     return shaped(text, "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)", "TRY_CAST({} AS DOUBLE)")
 
 
 def compact_date(text: str) -> str:
+    """A date that exists, written yyyyMMdd, else null."""
     return shaped(text, "[0-9]{8}", "CASE WHEN {0} >= '0001' THEN try_strptime({0}, '%Y%m%d')::DATE END")
 
 
 def figure(name: str, text: str) -> str:
+    """The text under the type of the figure ``name``."""
     return decimal(text) if name == "fltrt" else integer(text)
 
 
