@@ -8,7 +8,7 @@ aggregate, never from a list of its neighbours, so hubs cost no more than their
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotekeep.workspace import checkpointed
+from quotekeep.workspace import checkpointed, stored
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    """Stored, since Spark splits a hub's share of a join only if no aggregate is finished in the same stage."""
+    return stored(links.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -36,6 +36,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: later scans prune columns, and Spark knows the size."""
+    path = Workspace(rows.sparkSession).path("rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Workspace:
     """A new folder and a new database, for the files and tables of one piece of work."""
 
