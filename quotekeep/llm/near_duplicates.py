@@ -7,11 +7,12 @@ Identical texts become one node before anything is compared. The rest takes two
 2. Where a bucket still holds several groups, the members outside its largest group are held against the
    members of the other groups, in tiles of bounded size.
 
-So every two texts that share a bucket end up either compared or already connected. No bucket is capped,
-and pairs inside a group are never formed. Texts move only to be confirmed, once for each tile.
+So every two texts that share a bucket end up either compared or already connected. No bucket is capped and
+its pairs never become rows: a text goes to a tile once, if it has a plausible partner there, and the tile
+gives back no more links than it has texts.
 """
 
-import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,15 @@ from pyspark.sql import functions as F
 from quotekeep.functions.conditions import all_of
 from quotekeep.llm.frames import broadcast_if_light, sharing, stored, text_or_empty, with_facts
 from quotekeep.llm.minhash import MinHash
-from quotekeep.llm.ragged import text_runs
+from quotekeep.llm.ragged import Ragged, text_runs
 from quotekeep.operators.components import connected_groups
 from quotekeep.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# One side of a tile holds about this many texts, and when it is confirmed no more than this many shingles.
-TILE_TEXTS = 256
-TILE_SHINGLES = 1 << 20
+# One side of a tile holds about this many texts or this many shingles, whichever comes first.
+TILE_TEXTS = 1024
+TILE_SHINGLES = 1 << 19
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -72,13 +73,14 @@ def _verdicts(docs: DataFrame, minhash: MinHash, *extra: str) -> DataFrame:
     sketched = docs.select("doc_id", _node(), minhash.sketch(text_or_empty()).alias("sketch"))
     sketched = stored(sketched.select("doc_id", "node", "sketch.*"))
     nodes = stored(sketched.where(F.col("n_shingles") > 0).drop("doc_id").dropDuplicates(["node"]))
-    members = stored(sharing(nodes.select("node", F.posexplode("bands").alias("band", "bucket")), "bucket"))
+    load = F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_TEXTS)).alias("load")
+    members = stored(sharing(nodes.select("node", load, F.posexplode("bands").alias("band", "bucket")), "bucket"))
     involved = broadcast_if_light(stored(members.select("node").distinct()))
     texts = stored(docs.select(_node(), "text").join(involved, "node", "semi").dropDuplicates(["node"]))
     nodes = nodes.join(involved, "node", "semi")
 
-    groups = connected_groups(_confirm(_pairs_with_least(members, nodes, minhash), texts, minhash))
-    more_links = _confirm(_pairs_across_groups(_with_root(members, groups), nodes, minhash), texts, minhash)
+    groups = connected_groups(_confirm(_tiles_around_least(members, nodes, minhash), texts, minhash))
+    more_links = _confirm(_tiles_across_groups(_with_root(members, groups), nodes, minhash), texts, minhash)
     grouped = _with_root(sketched.select("doc_id", "node", "n_shingles"), connected_groups(groups.union(more_links)))
 
     least_ids = grouped.groupBy("root").agg(F.min("doc_id").alias("least_id"))
@@ -91,86 +93,80 @@ def _with_root(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _pairs_with_least(members: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each text with the least member of each of its buckets."""
+def _tiles_around_least(members: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """Tiles in which a text that is the least of some buckets asks about their other members."""
     least = stored(members.groupBy("bucket").agg(F.min("node").alias("least")))
-    pairs = members.join(least, "bucket").where(F.col("node") != F.col("least")).select("node", "least").distinct()
-    pairs = pairs.join(nodes.select("node", F.struct("*").alias("one")), "node")
-    pairs = pairs.join(nodes.select(F.col("node").alias("least"), F.struct("*").alias("other")), "least")
-    return _plausible(pairs.withColumn("crowd", F.xxhash64("least")), minhash)
-
-
-def _pairs_across_groups(members: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """Texts of different groups that share a bucket. A pair is named once, in the first band that it shares."""
-    parts = members.groupBy("bucket", "root").count()
-    buckets = parts.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("largest"))
-    outside = (F.col("size") - F.col("largest.count")).alias("outside")
-    buckets = stored(buckets.select("bucket", "size", outside, F.col("largest.root").alias("main")).where("outside > 0"))
+    spokes = members.join(least, "bucket").where("node <> least").select("node", "load", "least").distinct()
+    spokes = spokes.join(nodes.select("node", F.struct("*").alias("one")), "node")
+    spokes = spokes.join(nodes.select(F.col("node").alias("least"), F.struct("*").alias("other")), "least")
+    spokes = stored(spokes.where(_plausible(F.col("one"), F.col("other"), minhash)).drop("one", "other"))
+    spokes = spokes.join(stored(spokes.groupBy("least").agg(F.sum("load").alias("total"))), "least")
+    roles = F.stack(F.lit(2), "least", F.lit(True), "node", F.lit(False)).alias("node", "asks")
+    tiles = spokes.select(F.xxhash64("least", _own_slice("total")).alias("tile"), roles)
+    return tiles.withColumn("root", F.col("node"))
+
+
+def _tiles_across_groups(members: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """Tiles in which the texts outside a bucket's largest group ask about the members of its other groups."""
+    parts = members.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
+    main = F.max(F.struct("load", "root"))["root"].alias("main")
+    loads = F.sum("load").alias("total"), (F.sum("load") - F.max("load")).alias("outside")
+    buckets = stored(parts.groupBy("bucket").agg(main, *loads).where("outside > 0"))
     sides = stored(members.join(buckets, "bucket").join(nodes, "node"))
 
     def tiled(rows: DataFrame, name: str, own: str, opposite: str) -> DataFrame:
-        """A row goes to one tile of its own side, and meets every tile of the opposite side."""
-        own_tile = F.pmod(F.xxhash64("node"), F.ceil(F.col(own) / TILE_TEXTS)).alias(f"{own}_tile")
-        met_tiles = F.explode(F.sequence(F.lit(0), F.ceil(F.col(opposite) / TILE_TEXTS) - 1)).alias(f"{opposite}_tile")
-        return rows.select(F.col("bucket").alias("crowd"), own_tile, met_tiles, F.struct(*rows.columns).alias(name))
+        """A row goes to one slice of its own side, and meets every slice of the opposite side."""
+        met = F.explode(F.sequence(F.lit(0), F.ceil(F.col(opposite) / TILE_SHINGLES) - 1))
+        rows = rows.select("bucket", F.struct("*").alias(name), _own_slice(own).alias(own), met.alias(opposite))
+        return rows.select(F.xxhash64("bucket", "outside", "total").alias(f"{name}_tile"), name)
 
-    outsiders = tiled(sides.where(F.col("root") != F.col("main")), "one", "outside", "size")
-    pairs = outsiders.join(tiled(sides, "other", "size", "outside"), ["crowd", "outside_tile", "size_tile"])
+    outsiders = tiled(sides.where("root <> main"), "one", "outside", "total")
+    everyone = tiled(sides, "other", "total", "outside")
     one, other = F.col("one"), F.col("other")
+    # Two texts call for a tile only one way round, and only in the first band that they share.
     one_way = (other["root"] == other["main"]) | (other["root"] < one["root"])
-    first = all_of((one["band"] <= band) | (one["bands"][band] != other["bands"][band]) for band in range(minhash.bands))
-    return _plausible(pairs.where(one_way & first), minhash)
+    first = all_of((one["band"] <= n) | (one["bands"][n] != other["bands"][n]) for n in range(minhash.bands))
+    due = (F.col("one_tile") == F.col("other_tile")) & one_way & _plausible(one, other, minhash) & first
+    asking = outsiders.join(everyone, due, "semi").select("one_tile", "one.node", "one.root", F.lit(True))
+    asked = everyone.join(outsiders, due, "semi").select("other_tile", "other.node", "other.root", F.lit(False))
+    return asking.union(asked).toDF("tile", "node", "root", "asks")
 
 
-def _plausible(pairs: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs that neither their sizes nor their signatures rule out."""
-    sizes = F.col("one.n_shingles"), F.col("other.n_shingles")
-    estimate = minhash.similarity(F.col("one.signature"), F.col("other.signature"))
-    pairs = pairs.where((100 * F.least(*sizes) >= minhash.percent * F.greatest(*sizes)) & (estimate >= minhash.least_estimate()))
-    return pairs.select("crowd", *(F.struct(f"{end}.node", f"{end}.n_shingles").alias(end) for end in ("one", "other")))
+def _own_slice(load: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.ceil(F.col(load) / TILE_SHINGLES))
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links that connect the same texts as the truly alike ``pairs`` do.
+def _plausible(one: Column, other: Column, minhash: MinHash) -> Column:
+    """Whether two sketches are ruled out neither by their sizes nor by their signatures."""
+    sizes = one["n_shingles"], other["n_shingles"]
+    estimate = minhash.similarity(one["signature"], other["signature"])
+    return (100 * F.least(*sizes) >= minhash.percent * F.greatest(*sizes)) & (estimate >= minhash.least_estimate())
 
-    Pairs of one ``crowd`` tend to share texts. They are cut into tiles, and small tiles are bundled.
-    """
-    pairs = stored(pairs)
-    ends = pairs.select("crowd", F.inline(F.array("one", "other"))).distinct()
-    load = F.sum(F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_TEXTS))) / TILE_SHINGLES
-    crowds = stored(ends.groupBy("crowd").agg(load.alias("load")))
-    tile = [F.pmod(F.xxhash64(f"{end}.node"), F.ceil("load")) for end in ("one", "other")]
-    n_bundles = math.ceil(crowds.agg(F.sum("load")).first()[0] or 1)
-    bundle = F.when(F.col("load") > 1, F.xxhash64("crowd", *tile)).otherwise(F.pmod("crowd", F.lit(n_bundles)))
-    roles = F.stack(F.lit(2), "one.node", "other.node", "other.node", F.lit(None)).alias("node", "partner")
-    needs = pairs.join(crowds, "crowd").select(bundle.alias("bundle"), roles)
-    needs = needs.groupBy("bundle", "node").agg(F.collect_list("partner").alias("partners"))
+
+def _confirm(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """From ``tile, node, root, asks`` to the links that full shingle sets bear out."""
 
     def links(rows: pa.Table) -> pa.Table:
         return _spanning_links(rows, minhash)
 
-    return needs.join(texts, "node").groupBy("bundle").applyInArrow(links, "node binary, root binary")
-
-
-def _spanning_links(rows: pa.Table, minhash: MinHash) -> pa.Table:
-    """Compare the full sets of texts and their partners, except where the two are connected by then."""
-    nodes = rows["node"].to_pylist()
-    runs = [minhash.shingle_sets(run) for chunk in rows["text"].chunks for run in text_runs(chunk)]
-    sets = dict(zip(nodes, (run.row(number) for run in runs for number in range(len(run.lengths)))))
-    parents, ones, others = {node: node for node in nodes}, [], []
-
-    def root(node: bytes) -> bytes:
-        while parents[node] != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for one, partners in zip(nodes, rows["partners"].to_pylist()):
-        for other in partners:
-            if root(one) != root(other):
-                common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-                if 100 * common >= minhash.percent * (len(sets[one]) + len(sets[other]) - common):
-                    parents[root(one)] = root(other)
-                    ones.append(one)
-                    others.append(other)
-    return pa.table({"node": pa.array(ones, pa.binary()), "root": pa.array(others, pa.binary())})
+    tiles = tiles.groupBy("tile", "node", "root").agg(F.bool_or("asks").alias("asks"))
+    return tiles.join(texts, "node").groupBy("tile").applyInArrow(links, "node binary, root binary")
+
+
+def _spanning_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
+    """Link each text that asks to one alike text of every group that it is not connected with by then."""
+    runs = (minhash.shingle_sets(run) for chunk in tile["text"].chunks for run in text_runs(chunk))
+    sets = reduce(Ragged.extended, runs)
+    sets = Ragged(np.unique(sets.values, return_inverse=True)[1], sets.offsets)
+    groups = np.unique(tile["root"].to_numpy(), return_inverse=True)[1]
+    sizes, held, links = sets.lengths, np.zeros(len(sets.values), np.int32), []
+    for one in np.flatnonzero(tile["asks"].to_numpy()):
+        held[sets.row(one)] = 1
+        common = np.add.reduceat(held[sets.values], sets.offsets[:-1], dtype=np.int64)
+        held[sets.row(one)] = 0
+        alike = np.flatnonzero(100 * common >= minhash.percent * (sizes[one] + sizes - common))
+        joined, firsts = np.unique(groups[alike], return_index=True)
+        links += [(one, other) for other in alike[firsts[joined != groups[one]]]]
+        groups[np.isin(groups, joined)] = groups[one]
+    ones, others = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"node": tile["node"].take(ones), "root": tile["node"].take(others)})

@@ -52,11 +52,16 @@ def test_short_and_very_long_texts(spark):
 
 
 def test_a_crowd_of_near_copies_is_linked_in_linear_work(spark, monkeypatch):
-    proposed, confirm = [], near_duplicates._confirm
-    monkeypatch.setattr(near_duplicates, "_confirm", lambda pairs, *rest: proposed.append(pairs.count()) or confirm(pairs, *rest))
-    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit(prose(1, 80) + " "), F.col("id") % 3000).alias("text"))
+    moved, confirm = [], near_duplicates._confirm
+
+    def counting(tiles, *rest):
+        moved.append(tiles.select("tile", "node").distinct().count())
+        return confirm(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    docs = spark.range(6000).selectExpr("id AS doc_id", f"concat('{prose(1, 80)} ', id % 3000) AS text")
     assert find_near_duplicates(docs).groupBy("component_id").count().collect() == [(0, 6000)]
-    assert sum(proposed) < 5 * 3000
+    assert sum(moved) < 5 * 3000
 
 
 def test_one_row_of_each_group_stays(spark):
