@@ -93,7 +93,7 @@ def write_packed(
     draw = F.xxhash64(*_PIECE)
     dealt = pieces.select("*", draw.alias("draw"), F.pmod(draw, F.lit(n_shards)).cast("int").alias("shard"))
     index = dealt.repartition(n_shards, "shard").groupBy("shard").applyInArrow(pack, INDEX_SCHEMA)
-    index.write.parquet(join_path(folder, "index"))
+    index.hint("rebalance", "shard").write.parquet(join_path(folder, "index"))
     return _read_index(spark, folder)
 
 
