@@ -14,7 +14,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotekeep.llm.frames import broadcast_if_light, document_key, let, stored, text_or_empty, with_facts
+from quotekeep.llm.frames import broadcast_if_light, document_key, let, text_or_empty, with_facts
+from quotekeep.workspace import stored
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SPANS = "array<struct<start:int,end:int>>"
@@ -99,7 +100,8 @@ def _hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     sized = starts.select("*", F.explode(F.lit(lengths).cast("array<int>")).alias("length"))
     seen = sized.select("key", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("seen"))
     # Stated as a range, the test of the words stays out of the join key and runs only where hashes agree.
-    hits = seen.join(hash_set, (F.xxhash64("seen") == F.col("hash")) & F.col("seen").between(F.col("wanted"), F.col("wanted")))
+    same_words = F.col("seen").between(F.col("wanted"), F.col("wanted"))
+    hits = seen.join(hash_set, (F.xxhash64("seen") == F.col("hash")) & same_words)
     return hits.select("key", "start", (F.col("start") + F.size("seen")).alias("end"), "window_id").distinct()
 
 

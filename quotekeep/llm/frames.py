@@ -7,26 +7,19 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotekeep.workspace import Workspace
+from quotekeep.workspace import stored
 
 BROADCAST_BYTES = 32 << 20
 # What a row takes in a broadcast hash table, apart from its arrays and strings.
 ROW_BYTES = 96
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, so that later scans can prune columns."""
-    path = Workspace(rows.sparkSession).path("rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def broadcast_if_light(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
     """Mark stored ``rows`` for broadcast if they weigh no more than ``BROADCAST_BYTES``.
 
     ``extra_bytes`` is the size of a row's arrays and strings. Heavier rows are joined by a shuffle.
     """
-    weight = rows.agg(F.sum(F.lit(ROW_BYTES) + extra_bytes)).first()[0] or 0
+    weight = rows.agg(F.sum(ROW_BYTES + F.zeroifnull(F.lit(extra_bytes)))).first()[0] or 0
     return F.broadcast(rows) if weight <= BROADCAST_BYTES else rows
 
 

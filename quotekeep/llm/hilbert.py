@@ -30,7 +30,8 @@ class Curves:
         directions = np.linalg.qr(generator.normal(size=(count, sample.shape[1], axes))).Q
         projected = sample @ directions
         spreads = np.maximum(projected.std(axis=1, keepdims=True), 1e-6)
-        return cls(directions, projected.mean(axis=1, keepdims=True), spreads, generator.uniform(0, _SHIFT, spreads.shape))
+        shifts = generator.uniform(0, _SHIFT, spreads.shape)
+        return cls(directions, projected.mean(axis=1, keepdims=True), spreads, shifts)
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """The keys of unit vectors as rows of bytes: all on the first curve, then all on the second, and so on."""

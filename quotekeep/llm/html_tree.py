@@ -39,8 +39,10 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (TABLE_PARTS, ("table", "template"))),
 }
 
+# A tag with its attributes, a comment, or a declaration. Each may be cut off by the end of the page.
 _MARKUP = re.compile(
-    r"""<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?""",
+    r"""<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
@@ -130,7 +132,8 @@ class _Builder:
         display = style.get("display", "none" if hidden else "block" if tag in BLOCKS or tag == "option" else "inline")
         visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), parent.visible)
         spacing = style.get("white-space", "pre" if parent.preformatted or tag in PREFORMATTED else "normal")
-        element = Element(tag, attributes, not display.startswith(("inline", "contents")), visible, spacing.startswith("pre"))
+        block = not display.startswith(("inline", "contents"))
+        element = Element(tag, attributes, block, visible, spacing.startswith("pre"))
         if display != "none" and tag not in NOT_SHOWN:
             parent.children.append(element)
         return element

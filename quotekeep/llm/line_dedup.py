@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotekeep.llm.frames import broadcast_if_light, document_key, let, sharing, stored, with_facts
+from quotekeep.llm.frames import broadcast_if_light, document_key, let, sharing, with_facts
 from quotekeep.llm.ragged import GOLDEN, Ragged, mixed, offsets_of, ranges, runs, text_runs, word_hashes
 from quotekeep.session import ship_with_tasks
+from quotekeep.workspace import stored
 
 ship_with_tasks(__name__)
 
@@ -107,8 +108,9 @@ def _suspects(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     places = sharing(segments, "segment").select("first.*").distinct().orderBy("key", "number")
     ranked = stored(places.withColumn("rank", F.monotonically_increasing_id()))
     wanted = stored(ranked.groupBy("key").agg(F.collect_list(F.struct("number", "rank")).alias("wanted")))
-    texts = docs.select(document_key().alias("key"), "text").join(broadcast_if_light(wanted, 32 * F.size("wanted")), "key")
-    picked = let(_lines(), lambda lines: F.transform("wanted", lambda line: line.withField("line", lines[line["number"]])))
+    wanted = broadcast_if_light(wanted, 32 * F.size("wanted"))
+    texts = docs.select(document_key().alias("key"), "text").join(wanted, "key")
+    picked = let(_lines(), lambda lines: F.transform("wanted", lambda at: at.withField("line", lines[at["number"]])))
     return stored(texts.select("key", F.inline_outer(picked)).dropDuplicates(["rank"]))
 
 
@@ -130,9 +132,10 @@ def _near_repeats(suspects: DataFrame, edits: Edits) -> DataFrame:
     emitted = suspects.select("rank", "line").mapInArrow(variants, "rank long, variant long, gaps long")
     shared = stored(sharing(emitted, "variant"))
     earliest = shared.groupBy("variant", "gaps").agg(F.min("rank").alias("earlier"))
-    pairs = shared.join(earliest, "variant").where(F.col("earlier") < F.col("rank")).select("rank", "earlier").distinct()
+    pairs = shared.join(earliest, "variant").where("earlier < rank").select("rank", "earlier").distinct()
     partners = suspects.select(F.col("rank").alias("earlier"), F.col("line").alias("partner"))
-    return pairs.join(suspects, "rank").join(partners, "earlier").where(verified("line", "partner")).select("key", "number")
+    pairs = pairs.join(suspects, "rank").join(partners, "earlier")
+    return pairs.where(verified("line", "partner")).select("key", "number")
 
 
 def _segment_keys(line: Column, edits: Edits) -> Column:
@@ -184,7 +187,7 @@ def _variants(symbols: Ragged, bound: int) -> Iterator[tuple[np.ndarray, np.ndar
     """Bounded batches of a line's number, the hash of a variant, and a hash of the gaps that lead to it."""
     spans, starts, ends = _Spans(symbols.values), symbols.offsets[:-1], symbols.offsets[1:]
 
-    def grown(lines: np.ndarray, rests: np.ndarray, heads: np.ndarray, gaps: np.ndarray, deleted: int) -> Iterator[tuple]:
+    def grown(lines: np.ndarray, rests: np.ndarray, heads: np.ndarray, gaps: np.ndarray, deleted: int) -> Iterator:
         """``heads`` hash what is kept before the last gap, and the rest of each line starts at ``rests``."""
         yield _merged_ways(lines, heads + spans.hashes(rests, ends[lines], starts[lines] + deleted), gaps)
         if deleted < bound:
@@ -193,7 +196,8 @@ def _variants(symbols: Ragged, bound: int) -> Iterator[tuple[np.ndarray, np.ndar
                 line, rest, head, gap = (np.repeat(values[run], counts) for values in (lines, rests, heads, gaps))
                 cut = ranges(rests[run], counts)
                 head += spans.hashes(rest, cut, starts[line] + deleted)
-                yield from grown(line, cut + 1, head, mixed(gap + (cut + 1 - starts[line]).astype(np.uint64)), deleted + 1)
+                gap = mixed(gap + (cut + 1 - starts[line]).astype(np.uint64))
+                yield from grown(line, cut + 1, head, gap, deleted + 1)
 
     nothing = np.zeros(len(starts), np.uint64)
     return grown(np.arange(len(starts)), starts, nothing, nothing, 0)

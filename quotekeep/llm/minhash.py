@@ -38,15 +38,18 @@ class MinHash:
     def __post_init__(self):
         if self.bits not in (1, 2, 4, 8) or self.hashes * self.bits % 64:
             raise ValueError("bits must be 1, 2, 4 or 8, and a signature must fill whole 64-bit words")
-        if not (0 < self.bands * self.band_hashes <= self.hashes and 0 < self.percent <= 100 and self.shingle_words > 0):
-            raise ValueError("the bands must fit into the hashes, percent lie in 1..100 and a shingle hold a word")
+        if not 0 < self.bands * self.band_hashes <= self.hashes:
+            raise ValueError("the bands must fit into the hashes")
+        if not 0 < self.percent <= 100 or self.shingle_words < 1:
+            raise ValueError("percent must lie between 1 and 100, and a shingle must hold a word")
 
     def shingle_sets(self, texts: Ragged) -> Ragged:
         """Each text's distinct shingles, as sorted 64-bit hashes. A shorter text that has words is one shingle."""
         words = word_hashes(Ragged(np.frombuffer(texts.values.tobytes().lower(), np.uint8), texts.offsets))
         missing = np.where(words.lengths > 0, np.maximum(self.shingle_words - words.lengths, 0), 0)
         padded = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
-        shingles = mixed(reduce(lambda head, step: head * GOLDEN + np.roll(padded, -step), range(1, self.shingle_words), padded))
+        later_words = (np.roll(padded, -step) for step in range(1, self.shingle_words))
+        shingles = mixed(reduce(lambda head, word: head * GOLDEN + word, later_words, padded))
         offsets = offsets_of(words.lengths + missing).tolist()
         spans = [(start, max(start, end - self.shingle_words + 1)) for start, end in zip(offsets, offsets[1:])]
         sets = [_sorted_distinct(shingles[start:end]) for start, end in spans]
@@ -74,7 +77,8 @@ class MinHash:
     def least_estimate(self) -> float:
         """The estimate that a pair at the bound falls short of with a chance below ``risk``."""
         agree = self.percent / 100 + (1 - self.percent / 100) / 2**self.bits
-        chances = (math.comb(self.hashes, n) * agree**n * (1 - agree) ** (self.hashes - n) for n in range(self.hashes + 1))
+        fields = self.hashes
+        chances = (math.comb(fields, n) * agree**n * (1 - agree) ** (fields - n) for n in range(fields + 1))
         least = sum(total < self.risk for total in accumulate(chances))
         return self._corrected((least - 0.5) / self.hashes)
 
@@ -94,8 +98,8 @@ class MinHash:
         bands = minima[:, : self.bands * self.band_hashes].reshape(n_texts, self.bands, -1).sum(axis=2)
         fields = (minima % np.uint64(2**self.bits)).reshape(n_texts, -1, 64 // self.bits)
         signature = (fields << np.arange(0, 64, self.bits, dtype=np.uint64)).sum(axis=2)
-        lists = [Ragged(rows.ravel().view(np.int64), np.arange(n_texts + 1) * rows.shape[1]) for rows in (bands, signature)]
-        return pa.StructArray.from_arrays([sets.lengths, *map(Ragged.to_arrow, lists)], ["n_shingles", "bands", "signature"])
+        lists = (Ragged.of_matrix(rows.view(np.int64)).to_arrow() for rows in (bands, signature))
+        return pa.StructArray.from_arrays([sets.lengths, *lists], ["n_shingles", "bands", "signature"])
 
 
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:

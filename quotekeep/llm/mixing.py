@@ -17,9 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotekeep.llm.frames import broadcast_if_light, document_key, let, stored, text_or_empty, with_total_before
+from quotekeep.llm.frames import broadcast_if_light, document_key, let, text_or_empty, with_total_before
+from quotekeep.workspace import stored
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is the space and the characters from tab to carriage return.
+WORD = r"\S+"
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,10 @@ class Recipe:
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(self.total, self.max_epochs, *weights) < 0 or min(self.block_words, self.shard_blocks) < 1:
-            raise ValueError("a recipe needs weights, no negative number, and blocks and shards that hold something")
+        if not weights or min(self.total, self.max_epochs, *weights) < 0:
+            raise ValueError("a recipe needs weights, and none of its numbers may be negative")
+        if min(self.block_words, self.shard_blocks) < 1:
+            raise ValueError("blocks and shards must hold something")
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -69,8 +73,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"), _origin())
     planned = rows.join(broadcast_if_light(plan, 4 * F.size("shards")), ["key", "origin"])
     copies = planned.select("row", "key", F.posexplode("shards").alias("copy", "shard"))
-    shuffled = copies.repartitionById(n_shards, "shard").sortWithinPartitions(F.xxhash64(F.lit(recipe.seed), "key", "copy"))
-    return shuffled.select("row.*")
+    order = F.xxhash64(F.lit(recipe.seed), "key", "copy")
+    return copies.repartitionById(n_shards, "shard").sortWithinPartitions(order).select("row.*")
 
 
 def split_quotas(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
@@ -114,7 +118,8 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sizes = stored(sizes.groupBy("key", "origin", "size").agg(F.count("*").alias("repeats")))
     words = F.col("size") * F.col("repeats")
     targets = _targets(sizes.groupBy("origin").agg(F.sum(words).alias("source_size")), recipe)
-    permuted = stored(with_total_before(sizes, "before", words, ["origin"], ["key"], recipe.seed).join(targets, "origin"))
+    permuted = with_total_before(sizes, "before", words, ["origin"], ["key"], recipe.seed)
+    permuted = stored(permuted.join(broadcast_if_light(stored(targets), F.length("origin.source")), "origin"))
 
     # A document is taken in every round in which its middle comes before the target.
     rounds = F.ceil(F.try_divide(F.col("target") - F.col("before") - words / 2, "source_size"))
@@ -147,7 +152,8 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     source = F.col("origin.source")
     if isinstance(weights, Mapping):
-        return F.coalesce(*(F.when(source.eqNullSafe(name), float(weight)) for name, weight in weights.items()), F.lit(0.0))
+        named = (F.when(source.eqNullSafe(name), float(weight)) for name, weight in weights.items())
+        return F.coalesce(*named, F.lit(0.0))
     place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
     return F.lit([float(weight) for weight in weights])[place % len(weights)]
 
@@ -157,7 +163,7 @@ def _deal_blocks(blocks: DataFrame, recipe: Recipe) -> DataFrame:
     n_blocks = blocks.count()
     quotas = blocks.groupBy("origin").agg(F.count("*").alias("quota"))
     shares = split_quotas(quotas, n_blocks, max(1, math.ceil(n_blocks / recipe.shard_blocks)), recipe.seed)
-    draws = shares.select("origin", "shard", F.explode(F.sequence("first", F.col("first") + F.col("quota") - 1)).alias("draw"))
+    draws = shares.selectExpr("origin", "shard", "explode(sequence(first, first + quota - 1)) AS draw")
     permuted = with_total_before(blocks, "draw", F.lit(1), ["origin"], ["block"], recipe.seed)
     return permuted.join(draws, ["origin", "draw"]).drop("draw")
 

@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.functions.conditions import all_of
-from quotekeep.llm.frames import broadcast_if_light, sharing, stored, text_or_empty, with_facts
+from quotekeep.llm.frames import broadcast_if_light, sharing, text_or_empty, with_facts
 from quotekeep.llm.minhash import MinHash
 from quotekeep.llm.ragged import Ragged, text_runs
 from quotekeep.operators.components import connected_groups
 from quotekeep.session import ship_with_tasks
+from quotekeep.workspace import stored
 
 ship_with_tasks(__name__)
 

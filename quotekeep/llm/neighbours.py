@@ -16,10 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotekeep.llm.frames import broadcast_if_light, stored
+from quotekeep.functions.matrices import in_slices
+from quotekeep.llm.frames import broadcast_if_light
 from quotekeep.llm.hilbert import Curves
 from quotekeep.llm.ragged import ranges
 from quotekeep.session import literal_rows, ship_with_tasks
+from quotekeep.workspace import stored
 
 ship_with_tasks(__name__)
 
@@ -65,7 +67,7 @@ def nearest_neighbours(
 
     queries = rows.where("asked").select(F.col("vec_id").alias("query_id"), F.col("digest").alias("query")).distinct()
     pairs = queries.join(found, "query").select("query_id", F.explode("ids").alias("vec_id"), "score")
-    pairs = pairs.where(F.col("query_id") != F.col("vec_id")).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    pairs = pairs.where("query_id <> vec_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -81,15 +83,16 @@ def _distinct_vectors(rows: DataFrame, count: int) -> DataFrame:
     """One entry for all copies of a vector. They tie, so only the ``count`` smallest ids can be in an answer."""
     rank = F.dense_rank().over(Window.partitionBy("digest", "asked").orderBy("vec_id"))
     smallest = rows.withColumn("rank", rank).where(F.col("rank") <= count)
-    ids = F.slice(F.sort_array(F.collect_set("vec_id")), 1, count)
-    return smallest.groupBy("digest").agg(F.first("embedding").alias("embedding"), ids.alias("ids"), F.bool_or("asked").alias("asked"))
+    ids = F.slice(F.sort_array(F.collect_set("vec_id")), 1, count).alias("ids")
+    asked = F.bool_or("asked").alias("asked")
+    return smallest.groupBy("digest").agg(F.first("embedding").alias("embedding"), ids, asked)
 
 
 def _places(entries: DataFrame, curves: Curves, n_entries: int, width: int) -> DataFrame:
     """``digest, curve, place``: how many entries come before each on each curve. Only keys are sorted."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE)):
+        for rows in in_slices(batches):
             keys = curves.keys(_units(_matrix(rows, width)))
             curve, row = np.divmod(np.arange(len(keys)), len(rows))
             keys = pa.Array.from_buffers(pa.binary(keys.shape[1]), len(keys), [None, pa.py_buffer(keys)])
@@ -97,14 +100,17 @@ def _places(entries: DataFrame, curves: Curves, n_entries: int, width: int) -> D
 
     keys = stored(entries.select("digest", "embedding").mapInArrow(keyed, "curve long, key binary, digest binary"))
     in_order = keys.repartitionByRange(*keys.columns).sortWithinPartitions(*keys.columns)
-    numbered = stored(in_order.select("digest", "curve", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("serial")))
+    part, serial = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("serial")
+    numbered = stored(in_order.select("digest", "curve", part, serial))
     before = F.sum(F.count("*")).over(Window.orderBy("part")) - F.count("*")
     parts = stored(numbered.groupBy("part").agg((before - F.min("serial")).alias("offset")))
     place = F.col("serial") + F.col("offset") - F.col("curve") * n_entries
     return numbered.join(broadcast_if_light(parts), "part").select("digest", "curve", place.alias("place"))
 
 
-def _needed_window(entries: DataFrame, places: DataFrame, sample: pa.Table, count: int, width: int, recall: float) -> int:
+def _needed_window(
+    entries: DataFrame, places: DataFrame, sample: pa.Table, count: int, width: int, recall: float
+) -> int:
     """How far from the sampled vectors, on the best curve, the share ``recall`` of their true neighbours lies."""
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,8 +118,9 @@ def _needed_window(entries: DataFrame, places: DataFrame, sample: pa.Table, coun
             yield from _nearest(sample, pa.table(batch), count, width).to_batches()
 
     truth = _best(entries.mapInArrow(brute_force, _FOUND), count).where(F.col("query") != F.col("digest"))
-    ends = stored(truth.select(F.struct("query", "digest").alias("pair"), F.explode(F.array("query", "digest")).alias("digest")))
-    apart = places.join(broadcast_if_light(ends), "digest").groupBy("pair", "curve").agg((F.max("place") - F.min("place")).alias("apart"))
+    ends = stored(truth.selectExpr("struct(query, digest) AS pair", "explode(array(query, digest)) AS digest"))
+    on_curves = places.join(broadcast_if_light(ends), "digest").groupBy("pair", "curve")
+    apart = on_curves.agg((F.max("place") - F.min("place")).alias("apart"))
     distances = [row[1] for row in apart.groupBy("pair").min("apart").collect()]
     return int(np.quantile(distances or [0], recall, method="higher"))
 

@@ -108,7 +108,7 @@ def read_packed(spark: SparkSession, folder: str) -> DataFrame:
         ids, bounds, bits = (_load(_shard_file(folder, key[0].as_py(), name)) for name in _ARRAYS)
         rows, resets = np.nonzero(np.unpackbits(bits, axis=1))
         columns = {
-            "input_ids": _as_binary(Ragged(ids.ravel(), np.arange(len(ids) + 1) * ids.shape[1])),
+            "input_ids": _as_binary(Ragged.of_matrix(ids)),
             "id_bytes": np.full(len(ids), ids.itemsize, np.int32),
             "cu_seqlens": Ragged(bounds, np.r_[np.flatnonzero(bounds == 0), len(bounds)]).to_arrow(),
             "position_resets": Ragged(resets.astype(np.int32), offsets_of(np.bincount(rows))).to_arrow(),

@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotekeep.llm.frames import stored, text_or_empty
+from quotekeep.llm.frames import text_or_empty
 from quotekeep.llm.ragged import GOLDEN, Ragged, mixed, text_runs, word_hashes
 from quotekeep.session import ship_with_tasks
+from quotekeep.workspace import stored
 
 ship_with_tasks(__name__)
 
@@ -118,8 +119,7 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFra
 def _statistics_of_text() -> Column:
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
-        table = np.concatenate([_statistics(run) for run in text_runs(texts)])
-        return Ragged(table.ravel(), np.arange(len(table) + 1) * table.shape[1]).to_arrow()
+        return Ragged.of_matrix(np.concatenate([_statistics(run) for run in text_runs(texts)])).to_arrow()
 
     # Marked so that Spark does not copy the call into every place that uses one of the statistics.
     return statistics.asNondeterministic()(text_or_empty()).alias("statistics")
@@ -139,7 +139,8 @@ def _statistics(texts: Ragged) -> np.ndarray:
     follows = owners[1:] == owners[:-1]
     stutters = np.bincount(owners[1:][follows & (words.values[1:] == words.values[:-1])], minlength=n_texts)
     pairs = mixed(words.values[:-1] * GOLDEN + words.values[1:])
-    repeats = np.c_[stutters, _repeats(words.values, owners, n_texts), _repeats(pairs[follows], owners[1:][follows], n_texts)]
+    of_pairs = _repeats(pairs[follows], owners[1:][follows], n_texts)
+    repeats = np.c_[stutters, _repeats(words.values, owners, n_texts), of_pairs]
     n_bytes, n_words = np.maximum(texts.lengths, 1)[:, None], np.maximum(words.lengths, 1)[:, None]
     certainty = words.lengths / (words.lengths + _HALF_CERTAIN_WORDS)
     return np.c_[np.sqrt(by_kind / n_bytes), np.sqrt(repeats / n_words), np.log(n_bytes / n_words), certainty]
@@ -174,7 +175,8 @@ def _best_bin_prior(corpus: DataFrame, ranker: QualityModel) -> float:
     Above a score that only good documents reach, the corpus has ``prior`` times the share that the
     trusted documents have there. The threshold with the lowest upper bound on that ratio is taken.
     """
-    bins = corpus.groupBy(F.floor(ranker.score(F.col("statistics")) * _PRIOR_BINS)).agg(F.count("*"), F.count("trusted"))
+    score_bin = F.floor(ranker.score(F.col("statistics")) * _PRIOR_BINS)
+    bins = corpus.groupBy(score_bin).agg(F.count("*"), F.count("trusted"))
     above = np.array(sorted(bins.collect(), reverse=True))[:, 1:].cumsum(axis=0)
     everyone, trusted = (above[above[:, 1] > 0] / above[-1]).T
     slack = np.sqrt(math.log(40) / (2 * above[-1])).sum()

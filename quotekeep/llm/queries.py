@@ -70,7 +70,8 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spans = F.transform(secrets, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spans, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
     return find_secrets(read_table(spark, folder, "documents")).select(

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotekeep.llm.frames import broadcast_if_light, let, stored, text_or_empty, with_facts
+from quotekeep.llm.frames import broadcast_if_light, let, text_or_empty, with_facts
 from quotekeep.llm.trigrams import ANYTHING, matching_documents, trigram_postings, trigram_query, trigrams_in
+from quotekeep.workspace import stored
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,9 @@ class Rule:
     min_length: int = 1
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )

@@ -196,7 +196,7 @@ class Encoder:
         return classes
 
     def _classes_of(self, points: np.ndarray) -> np.ndarray:
-        """Classify code points. The splitter of ``tokenizers`` is asked once for each, as it fixes the Unicode version."""
+        """Classify code points. The splitter of ``tokenizers`` is asked once for each, for its Unicode version."""
         splitter = ByteLevel(add_prefix_space=False)
         for point in np.unique(points[self._classes[points] == _UNSEEN]):
             joins = [len(splitter.pre_tokenize_str(probe + chr(point))) == 1 for probe in "a1!"]

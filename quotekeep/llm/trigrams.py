@@ -7,13 +7,14 @@ lower-cased text, so one index serves patterns with and without regard to case.
 from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from itertools import product
-from operator import and_, or_
+from operator import or_
 from re import _constants as syntax
 from re import _parser
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotekeep.functions.conditions import all_of
 from quotekeep.llm.frames import text_or_empty
 
 # A query is met by a text that holds all trigrams of any one of its terms.
@@ -48,7 +49,7 @@ def matching_documents(postings: DataFrame, queries: Mapping[str, Query]) -> Dat
     held = wanted.groupBy("doc_id").agg(F.collect_set("trigram").alias("held"))
     met = []
     for name, query in queries.items():
-        terms = [reduce(and_, [F.array_contains("held", trigram) for trigram in term]) for term in sorted(map(sorted, query))]
+        terms = [all_of(F.array_contains("held", trigram) for trigram in term) for term in sorted(map(sorted, query))]
         met.append(F.when(reduce(or_, terms), name))
     names = F.array_compact(F.array(*met).cast("array<string>"))
     return held.select("doc_id", names.alias("names")).where(F.size("names") > 0)

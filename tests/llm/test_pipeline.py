@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from quotekeep.llm.frames import stored
+from quotekeep.workspace import stored
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.llm.test_packing import pieces, unpacked
 
