@@ -8,11 +8,11 @@ included. Every stage reads whole texts of any length, and gives no rows for an
 from pyspark.sql import DataFrame, SparkSession
 
 from quotekeep.llm.contamination import decontaminate
-from quotekeep.llm.frames import stored
 from quotekeep.llm.mixing import mix_sources
 from quotekeep.llm.near_duplicates import drop_near_duplicates
 from quotekeep.llm.quality import fit_quality_model, keep_good
 from quotekeep.llm.queries import MIX, QUALITY_THRESHOLD, pack_in_workspace, read_table, trusted_ids
+from quotekeep.workspace import stored
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to twice, so that the sources meet their weights. Null is a source, and null text has no words."""
+    """Take each row up to twice, so that sources meet their weights. Null is a source; null text has no words."""
     return mix_sources(docs, MIX)
 
 
