@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from quotekeep.llm.frames import broadcast_if_light, document_key, let, text_or_empty, with_facts
 from quotekeep.workspace import stored
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one, these become a bit set in Java's matcher. As ranges they are ten times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD, _GAP = f"[^{_SEPARATORS}]+", f"[{_SEPARATORS}]*"
 _SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -116,10 +118,8 @@ def _spans(hits: DataFrame) -> DataFrame:
 
 def _without(text: Column, spans: Column) -> Column:
     """``text`` less the words in ``spans``. Piece 0 leads up to the first word; piece n is word n - 1 and its tail."""
-    separators = WORD.replace("[^", "[").replace("]+", "]*")
-    pieces = F.array_prepend(
-        F.regexp_extract_all(text, F.lit(WORD + separators), 0), F.regexp_extract(text, "^" + separators, 0)
-    )
+    lead = F.regexp_extract(text, "^" + _GAP, 0)
+    pieces = F.array_prepend(F.regexp_extract_all(text, F.lit(WORD + _GAP), 0), lead)
 
     def kept(pieces: Column) -> Column:
         firsts = F.array_prepend(F.transform(spans, lambda span: span["end"] + 1), 0)
