@@ -92,7 +92,7 @@ def write_packed(
     pieces = hashed.mapInArrow(tokenize, "doc_id long, salt long, start long, ids binary")
     draw = F.xxhash64(*_PIECE)
     dealt = pieces.select("*", draw.alias("draw"), F.pmod(draw, F.lit(n_shards)).cast("int").alias("shard"))
-    index = dealt.repartition(n_shards, "shard").groupBy("shard").applyInArrow(pack, INDEX_SCHEMA)
+    index = dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack, INDEX_SCHEMA)
     index.hint("rebalance", "shard").write.parquet(join_path(folder, "index"))
     return _read_index(spark, folder)
 
@@ -117,7 +117,7 @@ def read_packed(spark: SparkSession, folder: str) -> DataFrame:
 
     index = _read_index(spark, folder)
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    return index.repartition(n_shards, "shard").groupBy("shard").applyInArrow(load, ROW_SCHEMA)
+    return index.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(load, ROW_SCHEMA)
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[int]:
