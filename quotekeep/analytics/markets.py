@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotekeep.analytics import series
-from quotekeep.functions.conditions import is_finite
+from quotekeep.functions.conditions import is_finite, varies
 from quotekeep.operators.joins import broadcast_if_small
 from quotekeep.schema import ITEM, KEY
 
 MARKET_DAY = ("mrktctg", "basdt")
+# Means of the same returns, summed in another order, differ by less than this share of the returns' size.
+_ROUNDING = 1e-13
 
 
 def cap_weighted_index(quotes: DataFrame, base_level: float = 1000.0) -> DataFrame:
@@ -75,15 +77,17 @@ def top_movers(quotes: DataFrame, places: int = 10) -> DataFrame:
 def betas(quotes: DataFrame, min_days: int = 30) -> DataFrame:
     """Each item's beta and correlation against the plain mean return of its own market."""
     returns = series.daily_returns(quotes).select(*KEY, F.col("daily_return").alias("own"))
-    markets = broadcast_if_small(returns.groupBy(*MARKET_DAY).agg(F.avg("own").alias("market")))
+    means = F.avg("own").alias("market"), F.avg(F.abs("own")).alias("size")
+    markets = broadcast_if_small(returns.groupBy(*MARKET_DAY).agg(*means))
+    market_varies = F.max("market") - F.min("market") > _ROUNDING * F.max("size")
     moments = (
         returns.join(markets, list(MARKET_DAY))
         .groupBy(*ITEM)
         .agg(
             F.count("*").alias("day_count"),
-            F.covar_pop("own", "market").alias("covariance"),
-            F.var_pop("own").alias("own_variance"),
-            F.var_pop("market").alias("market_variance"),
+            F.when(varies("own"), F.covar_pop("own", "market")).otherwise(0.0).alias("covariance"),
+            F.when(varies("own"), F.var_pop("own")).alias("own_variance"),
+            F.when(market_varies, F.var_pop("market")).alias("market_variance"),
         )
     )
     spread = F.sqrt(F.col("own_variance") * F.col("market_variance"))

@@ -33,6 +33,11 @@ def is_finite(column: str) -> Column:
     return F.abs(column) < float("inf")
 
 
+def varies(column: str) -> Column:
+    """An aggregate: whether the values differ. A variance cannot tell, as merging partial ones leaves a residue."""
+    return F.min(column) < F.max(column)
+
+
 def is_among(column: str, values: Collection) -> Column:
     """Like ``isin``, but ``None`` matches null. Literals let Spark prune partitions and row groups."""
     known = sorted(value for value in values if value is not None)

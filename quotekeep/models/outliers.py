@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.analytics.series import daily_returns
+from quotekeep.functions.conditions import varies
 from quotekeep.schema import KEY
 
 # The 99.9% point of the chi-squared distribution with three degrees of freedom.
@@ -19,7 +20,7 @@ _SINGULAR_BELOW = 1e-12
 def fit_markets(quotes: DataFrame, min_rows: int = 30) -> DataFrame:
     """Each market's means, deviations and correlations. Markets with a singular matrix get none."""
     correlations = (
-        F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b)).alias(name)
+        F.try_divide(F.covar_samp(a, b), F.when(varies(a) & varies(b), F.stddev_samp(a) * F.stddev_samp(b))).alias(name)
         for name, (a, b) in _PAIRS.items()
     )
     moments = _features(quotes).groupBy("mrktctg").agg(

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotekeep.analytics.series import daily_returns
 from quotekeep.functions.clock import load_delay_days
-from quotekeep.functions.conditions import all_present
+from quotekeep.functions.conditions import all_present, varies
 from quotekeep.operators.upsert import append_unseen, partition_values, upsert
 from quotekeep.operators.versions import Versioning
 from quotekeep.schema import ITEM, KEY
@@ -14,7 +14,6 @@ from quotekeep.session import cached, configured
 from quotekeep.sources.table import Table
 from quotekeep.streaming.runner import Runner
 
-_STATE_STORES = 4
 # An hour's count only ever grows, so the greatest is the newest.
 _HOURLY_COUNTS = Versioning(key=("load_month", "hour_start", "mrktctg"), version="row_count")
 
@@ -24,7 +23,7 @@ def load_count_table(spark: SparkSession, name: str, location: str | None = None
     return Table(spark, name, ("load_month",), location=location, is_summary=True)
 
 
-def count_loads(quotes: DataFrame, counts: Table, runner: Runner) -> StreamingQuery:
+def count_loads(quotes: DataFrame, counts: Table, runner: Runner, state_stores: int = 4) -> StreamingQuery:
     """Keep the numbers of rows, late rows and incomplete rows per market and hour of load time.
 
     The state is one entry per market and hour, so Spark's state store can keep it without end.
@@ -46,7 +45,7 @@ def count_loads(quotes: DataFrame, counts: Table, runner: Runner) -> StreamingQu
             upsert(counts, changed, _HOURLY_COUNTS)
 
     # A stream keeps one state store per shuffle partition, and a cluster's thousands would stand empty.
-    with configured(quotes.sparkSession, "spark.sql.shuffle.partitions", str(_STATE_STORES)):
+    with configured(quotes.sparkSession, "spark.sql.shuffle.partitions", str(state_stores)):
         return runner.start(hours, handle, output_mode="update")
 
 
@@ -55,7 +54,7 @@ def return_baselines(quotes: DataFrame, min_days: int = 20) -> DataFrame:
     baselines = daily_returns(quotes).groupBy(*ITEM).agg(
         F.count("*").alias("day_count"),
         F.avg("daily_return").alias("mean"),
-        F.stddev_samp("daily_return").alias("deviation"),
+        F.when(varies("daily_return"), F.stddev_samp("daily_return")).alias("deviation"),
     )
     return baselines.where((F.col("day_count") >= min_days) & (F.col("deviation") > 0))
 
