@@ -22,7 +22,8 @@ _STARTS = ((0.0, 0.0), (0.1, 0.3), (0.2, 0.6), (0.1, 0.8), (0.05, 0.9), (0.02, 0
 # Directions of search in (log of the long-run variance, alpha, beta). The last follows the ridge
 # along which alpha + beta stays the same.
 _DIRECTIONS = np.array([[4.0, 0, 0], [0, 1, 0], [0, 0, 1], [0, 1, -1]])
-_SEARCH_STEPS = 30
+# A step that gains less than this in the loss halves the stride, and a stride this short ends the search.
+_LEAST_GAIN, _LEAST_STRIDE = 5e-3, 2e-3
 _MIN_OMEGA = 0.001001
 _MAX_PERSISTENCE = 0.999
 
@@ -59,22 +60,27 @@ def _fit(items: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _search(squares: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """The best point of each item. Trial points have the shape (trials, items, 3)."""
+    """The best point of each item. Trial points have the shape (trials, items, 3).
+
+    Each item is searched until it has converged. That must happen, since its loss is bounded below.
+    """
     items = np.arange(squares.shape[1])
     starts = np.array([(0.0, *start) for start in _STARTS])[:, None].repeat(len(items), axis=1)
     losses = _evaluate(starts, squares, present)[0]
     point, loss = starts[losses.argmin(axis=0), items], losses.min(axis=0)
     moves = np.concatenate([_DIRECTIONS, -_DIRECTIONS])[:, None]
-    stride = np.full((len(items), 1), 0.04)
-    for _ in range(_SEARCH_STEPS):
-        trials = point + moves * stride
+    stride = np.full(len(items), 0.04)
+    while len(items):
+        trials = point[items] + moves * stride[items, None]
         trials[..., 1] = trials[..., 1].clip(0, _MAX_PERSISTENCE)
         trials[..., 2] = trials[..., 2].clip(0, _MAX_PERSISTENCE - trials[..., 1])
-        losses = _evaluate(trials, squares, present)[0]
-        improved = (losses.min(axis=0) < loss)[:, None]
-        point = np.where(improved, trials[losses.argmin(axis=0), items], point)
-        loss = np.minimum(loss, losses.min(axis=0))
-        stride *= np.where(improved, 1.25, 0.5)
+        losses = _evaluate(trials, squares.take(items, axis=1), present.take(items, axis=1))[0]
+        gain = loss[items] - losses.min(axis=0)
+        better = np.flatnonzero(gain > 0)
+        point[items[better]] = trials[losses.argmin(axis=0)[better], better]
+        loss[items[better]] = losses.min(axis=0)[better]
+        stride[items] *= np.where(gain > _LEAST_GAIN, 1.25, 0.5)
+        items = items[stride[items] > _LEAST_STRIDE]
     return point
 
 

@@ -1,12 +1,14 @@
 """One LSTM over all companies' series that forecasts each next close.
 
-Training is data-parallel. In every epoch each task trains a copy of the network on its own items,
-and the copies are averaged, weighted by the days that they saw. Only the weights ever leave a task.
+Training is data-parallel. Items are dealt to shards of a fixed size by their hash, so the model does
+not depend on the cluster. In every epoch a copy of the network is trained on each shard, and the
+copies are averaged, weighted by the days that they saw. Only the weights ever leave a task.
 Averaging shortens the step that the copies made, which momentum from epoch to epoch makes up for
 (Wang et al., "SlowMo", 2020).
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
@@ -25,6 +27,7 @@ from quotekeep.models.lstm_cell import Lstm
 from quotekeep.operators.reductions import sum_over_tasks
 from quotekeep.schema import ITEM, KEY
 from quotekeep.session import literal_rows, ship_with_tasks
+from quotekeep.sources.spreading import spread_if_small
 from quotekeep.workspace import checkpointed
 
 ship_with_tasks(__name__)
@@ -33,7 +36,6 @@ log = logging.getLogger(__name__)
 _INPUTS = ("move", "swing", "surge")
 # Returns and ranges are fed in units of a typical daily move.
 _TYPICAL_MOVE = 0.025
-_STEPS_PER_BATCH = 8
 _MODEL_SCHEMA = "hidden int, weights array<double>"
 
 
@@ -42,15 +44,17 @@ class Training:
     """How to train.
 
     Attributes:
-        min_gain: training ends with the first epoch that lowers the error by less than this share.
-        batch_items: the least and the greatest number of items in one step.
+        min_gain: training ends when two epochs in a row lower the error by less than this share.
+        shard_items: about how many items one copy of the network learns from in an epoch.
+        batch_items: the number of items in one step.
         unrolled_days: how far back gradients flow. The state is carried through the whole series.
     """
 
     hidden: int = 8
     max_epochs: int = 30
     min_gain: float = 0.002
-    batch_items: tuple[int, int] = (32, 256)
+    shard_items: int = 128
+    batch_items: int = 32
     unrolled_days: int = 24
     learning_rate: float = 0.01
     momentum: float = 0.5
@@ -60,8 +64,10 @@ class Training:
 def train_lstm(quotes: DataFrame, before: date, model_path: str, training: Training = Training()) -> None:
     """Train on the quotes dated before ``before`` and store the weights."""
     network = Lstm(len(_INPUTS), training.hidden)
-    sequences = checkpointed(_sequences(quotes.where(F.col("basdt") < before)).select(*_INPUTS))
-    weights = _fit(sequences, network, training)
+    sequences = checkpointed(_sequences(quotes.where(F.col("basdt") < before)).select(*ITEM, *_INPUTS))
+    shard = F.pmod(F.xxhash64(*ITEM), F.lit(max(1, math.ceil(sequences.count() / training.shard_items))))
+    shards = sequences.groupBy(shard).agg(F.sort_array(F.collect_list(F.struct(*ITEM, *_INPUTS))).alias("items"))
+    weights = _fit(checkpointed(spread_if_small(shards.select("items"), scan=sequences)), network, training)
     model = literal_rows(quotes.sparkSession, [(training.hidden, weights)], _MODEL_SCHEMA)
     model.write.parquet(model_path)
 
@@ -87,22 +93,24 @@ def forecast_closes(quotes: DataFrame, since: date, model_path: str) -> DataFram
     )
 
 
-def _fit(sequences: DataFrame, network: Lstm, training: Training) -> np.ndarray:
+def _fit(shards: DataFrame, network: Lstm, training: Training) -> np.ndarray:
     """Each pass measures the weights that it starts from and trains on. The best measured ones win."""
     weights, velocity = network.initial_weights(training.seed), 0.0
-    best, least_error = weights, np.inf
+    best, least_error, stalls = weights, np.inf, 0
     for epoch in range(training.max_epochs):
-        step = partial(_train_copy, network=network, weights=weights, training=training, epoch=epoch)
-        *trained, days_seen, error = sum_over_tasks(sequences, step, (len(weights) + 2,))
+        step = partial(_train_copies, network=network, weights=weights, training=training, epoch=epoch)
+        *trained, days_seen, error = sum_over_tasks(shards, step, (len(weights) + 2,))
         if not days_seen:
             raise EmptyInputError("no item has two quotes to train on")
         log.info("mean squared error after %d epochs: %.5f", epoch, error / days_seen)
         if error < least_error:
             best = weights
-        if epoch > 1 and error >= least_error * (1 - training.min_gain):
+        stalls = stalls + 1 if error >= least_error * (1 - training.min_gain) else 0
+        if stalls == 2:
             break
         least_error = min(error, least_error)
-        velocity = training.momentum * velocity + np.array(trained) / days_seen - weights
+        # After a stall the momentum has probably overshot, and starts again from rest.
+        velocity = (0.0 if stalls else training.momentum * velocity) + np.array(trained) / days_seen - weights
         weights = weights + velocity
     return best
 
@@ -128,22 +136,24 @@ def _as_days(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.ascontiguousarray(np.transpose(values, (2, 0, 1)), np.float32), masks[0].T
 
 
-def _minibatches(batches: Iterator[pa.RecordBatch], training: Training) -> Iterator[pa.RecordBatch]:
-    """Small steps where items are few, and larger ones, which cost less per item, where they are many."""
-    for batch in batches:
-        yield from in_slices([batch], int(np.clip(batch.num_rows // _STEPS_PER_BATCH, *training.batch_items)))
+def _train_copies(
+    batches: Iterator[pa.RecordBatch], network: Lstm, weights: np.ndarray, training: Training, epoch: int
+) -> np.ndarray:
+    """The sum of what ``_train_copy`` gives for each of a task's shards."""
+    shards = (pa.RecordBatch.from_struct_array(items.values) for batch in batches for items in batch["items"])
+    return sum((_train_copy(shard, network, weights, training, epoch) for shard in shards), np.zeros(len(weights) + 2))
 
 
 def _train_copy(
-    batches: Iterator[pa.RecordBatch], network: Lstm, weights: np.ndarray, training: Training, epoch: int
+    shard: pa.RecordBatch, network: Lstm, weights: np.ndarray, training: Training, epoch: int
 ) -> np.ndarray:
-    """One epoch of Adam on a partition.
+    """One epoch of Adam on a shard.
 
     Returns the new weights times the days seen, that number, and the squared error of the old weights.
     """
     rate = training.learning_rate / (1 + epoch) ** 0.5
     received, mean, square, steps, days_seen, error = weights, 0.0, 0.0, 0, 0, 0.0
-    for batch in _minibatches(batches, training):
+    for batch in in_slices([shard], training.batch_items):
         days, present = _as_days(batch)
         inputs, targets, known = days[:-1], days[1:, 0], present[1:]
         state = network.initial_state(batch.num_rows)

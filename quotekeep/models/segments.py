@@ -1,9 +1,13 @@
 """Segmenting companies by volatility, liquidity and size with k-means."""
 
+import logging
+from functools import reduce
+from operator import add
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +15,10 @@ from quotekeep.analytics.series import daily_returns
 from quotekeep.schema import ITEM
 from quotekeep.workspace import checkpointed
 
+log = logging.getLogger(__name__)
+
 TRAITS = ("volatility", "liquidity", "log_size")
-_MAX_STARTS = 5
+_LEAST_SETTLED, _LEAST_EXPLAINED = 0.98, 0.5
 
 
 def item_profiles(quotes: DataFrame, min_days: int = 20) -> DataFrame:
@@ -27,10 +33,12 @@ def item_profiles(quotes: DataFrame, min_days: int = 20) -> DataFrame:
     return profiles.where(F.col("days") >= min_days).drop("days")
 
 
-def segment(profiles: DataFrame, model_path: str, clusters: int = 5) -> DataFrame:
+def segment(profiles: DataFrame, model_path: str, clusters: int = 5, starts: int = 10) -> DataFrame:
     """Add ``cluster_no`` to the profiles, and store the scaling and the centres as a pipeline.
 
-    With fewer distinct profiles than ``clusters``, each gets a cluster of its own.
+    With fewer distinct profiles than ``clusters``, each gets a cluster of its own. K-means is started
+    anew until all clusters are used, 98% of the items lie nearest to their own cluster's mean, and half the
+    spread is explained. Some data allow no such fit: after ``starts`` tries the best is kept, with a warning.
     """
     # Rounding keeps the last bits of a mean from making a constant trait look like a varying one.
     traits = array_to_vector(F.array(*(F.round(trait, 11) for trait in TRAITS)))
@@ -40,21 +48,31 @@ def segment(profiles: DataFrame, model_path: str, clusters: int = 5) -> DataFram
         return profiles.withColumn("cluster_no", F.lit(0))
 
     scaler = StandardScaler(withMean=True, inputCol="traits", outputCol="features").fit(points)
-    model = PipelineModel([scaler, _fit_centres(scaler.transform(points), wanted)])
+    model = PipelineModel([scaler, _fit_centres(scaler.transform(points), wanted, starts)])
     model.save(model_path)
     return model.transform(points).select(*profiles.columns, "cluster_no")
 
 
-def _fit_centres(points: DataFrame, clusters: int) -> KMeansModel:
-    """Start k-means anew until all clusters are used and explain half the spread; keep the best."""
+def _fit_centres(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
     fits = []
-    for seed in range(_MAX_STARTS):
-        learner = KMeans(k=max(clusters, 2), initSteps=2 + 2 * seed, maxIter=100, tol=5e-3, seed=seed)
+    for seed in range(starts):
+        learner = KMeans(k=max(clusters, 2), initSteps=2 + 2 * seed, maxIter=100, tol=5e-3 / 4**seed, seed=seed)
         model = learner.setPredictionCol("cluster_no").fit(points)
-        sizes, within = model.summary.clusterSizes, model.summary.trainingCost
-        between = sum(size * centre @ centre for size, centre in zip(sizes, model.clusterCenters()))
-        unused = clusters - sum(size > 0 for size in sizes)
-        fits.append((unused, within, seed, model))
-        if not unused and within <= between:
-            break
-    return min(fits)[-1]
+        used, settled, explained = _quality(model.transform(points))
+        if used == clusters and settled >= _LEAST_SETTLED and explained >= _LEAST_EXPLAINED:
+            return model
+        fits.append((used, min(settled, _LEAST_SETTLED), explained, seed, model))
+    used, settled, explained, _, model = max(fits)
+    log.warning("no fit is good: %d clusters used, %.3f of items settled, %.3f explained", used, settled, explained)
+    return model
+
+
+def _quality(assigned: DataFrame) -> tuple[int, float, float]:
+    """The clusters in use, the share of points nearest to their own mean, and the share of the spread explained."""
+    axes = [vector_to_array("features")[axis] for axis in range(len(TRAITS))]
+    means = assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, axes))).collect()
+    squares = {number: reduce(add, ((axis - at) ** 2 for axis, at in zip(axes, mean))) for number, mean in means}
+    own = F.coalesce(*(F.when(F.col("cluster_no") == number, square) for number, square in squares.items()))
+    settled = F.avg((own <= F.array_min(F.array(*squares.values()))).cast("int"))
+    unexplained = F.zeroifnull(F.try_divide(F.sum(own), F.sum(reduce(add, (axis**2 for axis in axes)))))
+    return len(means), *assigned.agg(settled, 1 - unexplained).first()
