@@ -31,7 +31,7 @@ class Items:
 
     units: np.ndarray
     numbers: np.ndarray
-    salts: np.ndarray
+    salts: np.ndarray | None = None
 
     @classmethod
     def of(cls, batch: pa.RecordBatch, width: int) -> "Items":
@@ -40,6 +40,17 @@ class Items:
         units = returns / np.linalg.norm(returns, axis=1, keepdims=True)
         return cls(units, batch["number"].to_numpy(), batch["salt"].to_numpy())
 
+    @classmethod
+    def of_codes(cls, batch: pa.RecordBatch, width: int) -> "Items":
+        """From a batch of ``codes``. A cosine between such items is off by about 0.001."""
+        rough = np.frombuffer(b"".join(batch["code"].to_pylist()), np.int8).reshape(-1, width).astype(np.float32)
+        return cls(rough / np.linalg.norm(rough, axis=1, keepdims=True), batch["number"].to_numpy())
+
+    def codes(self) -> pa.Array:
+        """Each item's direction, in one byte per date."""
+        scaled = self.units * (127 / np.abs(self.units).max(axis=1, keepdims=True))
+        return pa.array(map(bytes, scaled.round().astype(np.int8)), pa.binary())
+
     def similarities(self, others: "Items") -> np.ndarray:
         """The cosine with each of ``others``; minus infinity where an item meets itself."""
         cosines = self.units @ others.units.T

@@ -6,7 +6,8 @@ and the least reach is taken whose peers are nearly as good as their true ones.
 is, the search covers everything.
 
 The search runs in tiles of bounded size. A crowded cell is split into shards, and a cell that many
-items look into is copied to several lanes.
+items look into is copied to several lanes. Items travel to the tiles as one byte per date. Full vectors
+are joined only to each item's shortlist, which is then ranked exactly.
 """
 
 import logging
@@ -28,10 +29,11 @@ from quotekeep.session import literal_rows, ship_with_tasks
 ship_with_tasks(__name__)
 log = logging.getLogger(__name__)
 
-_MAX_CLUSTERS = 1024
+_SHORTLIST_PER_PEER = 2
 _TRIAL_ITEMS = 256
 _VISITORS_PER_RESIDENT = 2
 _ROWS_AT_ONCE = 256
+_ROUGH = "number bigint, peer bigint, similarity double"
 _CANDIDATE = "itmsnm string, mrktctg string, peer_itmsnm string, peer_mrktctg string, similarity double"
 
 
@@ -52,12 +54,12 @@ def similar_items(
 
 
 def _candidates(vectors: ReturnVectors, peers: int, tolerance: float, tile_rows: int) -> DataFrame:
-    """Each item's best ``peers`` from every tile within its reach."""
+    """Each item's shortlist from the tiles within its reach, with exact similarities."""
     # The vectors are a checkpoint, so these numbers come out the same whenever they are computed.
     rows = vectors.rows.withColumns(
         {"number": F.monotonically_increasing_id(), "salt": F.shiftrightunsigned(F.xxhash64(*ITEM), 2)}
     )
-    clusters = min(_MAX_CLUSTERS, math.isqrt(vectors.count), math.ceil(vectors.count / tile_rows))
+    clusters = max(math.ceil(math.sqrt(vectors.count) / 4), min(math.isqrt(vectors.count), vectors.count // tile_rows))
     drawn = _draw(rows, vectors.count, clusters + _TRIAL_ITEMS)
     seeds, trials = Items.of(drawn[:clusters], vectors.width), Items.of(drawn[-_TRIAL_ITEMS:], vectors.width)
     cells = build_cells(rows.drop(*ITEM), seeds, trials, tile_rows)
@@ -66,7 +68,9 @@ def _candidates(vectors: ReturnVectors, peers: int, tolerance: float, tile_rows:
 
     visitors = cells.shards_visited(trials, reach).mean(axis=0) / cells.shards * vectors.count
     lanes = np.maximum(1, np.ceil(visitors / (_VISITORS_PER_RESIDENT * tile_rows))).astype(np.int64)
-    return _search(rows, cells, lanes, reach, peers)
+    wanted = _SHORTLIST_PER_PEER * peers
+    shortlist = _best(_search(rows.drop(*ITEM), cells, lanes, reach, wanted), ("number",), wanted)
+    return _exactly(shortlist.select("number", "peer"), rows, vectors.width)
 
 
 def _draw(rows: DataFrame, count: int, wanted: int) -> pa.RecordBatch:
@@ -121,13 +125,13 @@ def _search(rows: DataFrame, cells: Cells, lanes: np.ndarray, reach: int, peers:
     stops = "stops array<struct<cell: bigint, shard: bigint, lane: bigint, resident: boolean>>"
     routed = rows.mapInArrow(
         lambda batches: (_with_stops(batch, cells, lanes, reach) for batch in in_slices(batches)),
-        f"{rows.schema.toNullable().toDDL()}, {stops}",
+        f"number bigint, code binary, {stops}",
     )
     width = cells.grid.width
     return (
-        routed.select(*rows.columns, F.inline("stops"))
+        routed.select("number", "code", F.inline("stops"))
         .groupBy("cell", "shard", "lane")
-        .applyInArrow(lambda tile: _search_tile(tile, width, peers), _CANDIDATE)
+        .applyInArrow(lambda tile: _search_tile(tile, width, peers), _ROUGH)
     )
 
 
@@ -147,24 +151,36 @@ def _with_stops(batch: pa.RecordBatch, cells: Cells, lanes: np.ndarray, reach: i
     lane = np.where(resident, step, salt // cells.shards[cell] % lanes[cell])
     stops = pa.StructArray.from_arrays([cell, shard, lane, resident], ["cell", "shard", "lane", "resident"])
     offsets = pa.array(np.r_[0, counts.sum(axis=1).cumsum()], pa.int32())
-    return batch.append_column("stops", pa.ListArray.from_arrays(offsets, stops))
+    stops = pa.ListArray.from_arrays(offsets, stops)
+    return pa.record_batch({"number": items.numbers, "code": items.codes(), "stops": stops})
 
 
 def _search_tile(tile: pa.Table, width: int, peers: int) -> pa.Table:
     """Each visitor's best candidates among the residents of one tile."""
     rows = tile.combine_chunks().to_batches()[0]
     residents, visitors = rows.filter(rows["resident"]), rows.filter(pc.invert(rows["resident"]))
-    hosts = Items.of(residents, width)
+    hosts = Items.of_codes(residents, width)
     chosen = np.zeros((visitors.num_rows, min(peers, residents.num_rows)), np.int64)
     scores = np.zeros(chosen.shape)
     for start in range(0, len(chosen) if chosen.size else 0, _ROWS_AT_ONCE):
         part = slice(start, start + _ROWS_AT_ONCE)
-        similarities = Items.of(visitors[part], width).similarities(hosts)
+        similarities = Items.of_codes(visitors[part], width).similarities(hosts)
         chosen[part] = _top_columns(similarities, peers)
         scores[part] = np.take_along_axis(similarities, chosen[part], axis=1)
     visitor, _ = found = np.nonzero(np.isfinite(scores))
-    return pa.table(
-        {column: visitors[column].take(visitor) for column in ITEM}
-        | {f"peer_{column}": residents[column].take(chosen[found]) for column in ITEM}
-        | {"similarity": scores[found]}
-    )
+    numbers = visitors["number"].take(visitor)
+    return pa.table({"number": numbers, "peer": hosts.numbers[chosen[found]], "similarity": scores[found]})
+
+
+def _exactly(pairs: DataFrame, rows: DataFrame, width: int) -> DataFrame:
+    """Name both items of each pair, and work out their similarity from the full vectors."""
+
+    def measured(batch: pa.RecordBatch) -> pa.RecordBatch:
+        own, other = (pa.RecordBatch.from_struct_array(batch[end]) for end in ("own", "other"))
+        cosines = (Items.of(own, width).units * Items.of(other, width).units).sum(axis=1)
+        names = {column: own[column] for column in ITEM} | {f"peer_{column}": other[column] for column in ITEM}
+        return pa.record_batch(names | {"similarity": cosines})
+
+    pairs = pairs.join(rows.select(F.col("number").alias("peer"), F.struct("*").alias("other")), "peer")
+    pairs = pairs.join(rows.select("number", F.struct("*").alias("own")), "number")
+    return pairs.mapInArrow(lambda batches: map(measured, in_slices(batches)), _CANDIDATE)
