@@ -4,17 +4,19 @@ Spark's parsers stop after the first value and overlook whatever follows it. So
 a list, before a seal that it cannot forge, and counts only if the seal is the list's second element.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotekeep.functions.binding import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_SMALL_INTEGER = r"-?\d{1,18}+(?![\d.eE])"
+_SMALL_INTEGER = r"(?!-0)-?\d{1,18}+(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,}\]])"
-_FIELD_WITH_FRACTION = r":\s*+-?(?:\d{19}|\d++[.eE])"
+_FIELD_WITH_FRACTION = r":\s*+(?:-0|-?(?:\d{19}|\d++[.eE]))"
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+")'
+_REST_OF_STRING = f"({_STRING[1:]})"
 
 
 def json_as(text: Column, fields: str) -> Column:
@@ -27,7 +29,7 @@ def json_as(text: Column, fields: str) -> Column:
         is_whole = outer["misfit"].isNull() & (F.get(values, 1)["seal"] == F.xxhash64(text))
         return F.when(is_whole, values[0].dropFields("seal"))
 
-    return _once(parsed, unsealed)
+    return let(parsed, unsealed)
 
 
 def json_value(text: Column) -> Column:
@@ -37,11 +39,26 @@ def json_value(text: Column) -> Column:
         is_whole = F.try_variant_get(values, "$[1].seal", "bigint") == F.xxhash64(text)
         return F.when(is_whole, F.try_variant_get(values, "$[0]", "variant"))
 
-    return _once(F.try_parse_json(_sealed(text)), unsealed)
+    return let(F.try_parse_json(_sealed(text)), unsealed)
+
+
+def with_strings_marked(text: Column) -> Column:
+    """Start every string value with an apostrophe.
+
+    Asked for a string, Spark's parser gives a value of any shape as its text. After this, the first
+    character of that text tells an object or a list from a string that only looks like one.
+    """
+    return F.regexp_replace(text, _UP_TO_STRING_VALUE + _REST_OF_STRING, "$1'$2")
+
+
+def marked_object(marked: Column, fields: str, unmark: bool = False) -> Column:
+    """The ``fields`` of a value taken from marked text; null unless it is an object. Keys may repeat."""
+    text = F.regexp_replace(marked, f"{_UP_TO_STRING_VALUE}'{_REST_OF_STRING}", "$1$2") if unmark else marked
+    return F.when(marked.startswith("{"), F.from_json(text, fields))
 
 
 def with_fractions_quoted(text: Column) -> Column:
-    """Put quotes around fractions and very long integers, whose text a parser would not keep.
+    """Put quotes around fractions, very long integers and -0, whose text a parser would not keep.
 
     Few documents have a field with such a value, and a quick search spares the others the rewrite.
     """
@@ -51,8 +68,3 @@ def with_fractions_quoted(text: Column) -> Column:
 
 def _sealed(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(',{"seal":'), F.xxhash64(text).cast("string"), F.lit("}]"))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed a single time however often it is used."""
-    return F.transform(F.array(value), use)[0]

@@ -2,16 +2,18 @@
 
 Answers are read under a declared schema. The service now and then departs from it (one object in
 place of the list, an empty string in place of ``items``); only those answers are parsed a second time,
-as a VARIANT, and give what parts of them fit.
+level by level, and give what parts of them fit.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotekeep.functions.binding import let
 from quotekeep.functions.clock import to_market_time
-from quotekeep.functions.json_text import json_as, json_value, with_fractions_quoted
+from quotekeep.functions.json_text import json_as, marked_object, with_fractions_quoted, with_strings_marked
 from quotekeep.functions.parsing import parse_compact_date, parse_integer
 from quotekeep.schema import SOURCE_FIELDS
+from quotekeep.sources.files import read_whole_files
 from quotekeep.sources.spreading import spread_if_small
 
 RECORD_TYPE = "struct<" + ", ".join(f"{field}: string" for field in SOURCE_FIELDS) + ">"
@@ -24,14 +26,13 @@ ANSWER_FIELDS = f"""
 
 def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     """Answers landed one per file, under a folder or name that holds the request date as yyyyMMdd."""
-    file_path = F.col("_metadata.file_path")
-    last_date_in_path = F.regexp_extract(file_path, r".*(?<!\d)(\d{8})(?!\d)", 1)
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64(file_path).alias("payload_id"),
-        file_path.alias("file_path"),
+    last_date_in_path = F.regexp_extract("file_path", r".*(?<!\d)(\d{8})(?!\d)", 1)
+    return read_whole_files(spark, path).select(
+        F.xxhash64("file_path").alias("payload_id"),
+        "file_path",
         parse_compact_date(last_date_in_path).alias("request_date"),
-        to_market_time(F.col("_metadata.file_modification_time")).alias("fetched_at"),
-        F.col("value").alias("body"),
+        to_market_time(F.col("modified_at")).alias("fetched_at"),
+        "body",
     )
 
 
@@ -41,8 +42,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     The status is ``unreadable`` unless the body is exactly one JSON object, ``no_body`` for an error
     document, ``empty`` for an answer without records, and else ``ok``.
     """
-    text, regular, irregular = F.col("body"), F.col("regular"), F.col("irregular")
-    lone_record = F.try_variant_get(irregular, "$.response.body.items.item", RECORD_TYPE)
+    text = F.col("body")
     status = (
         F.when(F.isnull("answer"), "unreadable")
         .when(F.isnull("answer.response.body"), "no_body")
@@ -52,19 +52,17 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     return (
         spread_if_small(payloads, "payload_id")
         .withColumn("body", with_fractions_quoted(text))
-        .withColumn("regular", json_as(text, ANSWER_FIELDS))
-        .withColumn("irregular", F.when(regular.isNull(), json_value(text)))
-        .withColumn("answer", F.coalesce(regular, irregular.try_cast(f"struct<{ANSWER_FIELDS}>")))
+        .withColumn("answer", F.coalesce(json_as(text, ANSWER_FIELDS), _parts_that_fit(text)))
         .withColumns(
             {
-                "records": F.array_compact(F.coalesce("answer.response.body.items.item", F.array(lone_record))),
+                "records": F.array_compact(F.coalesce("answer.response.body.items.item", F.array())),
                 "result_code": F.col("answer.response.header.resultCode"),
                 "page_no": parse_integer(F.to_json("answer.response.body.pageNo")),
                 "total_count": parse_integer(F.to_json("answer.response.body.totalCount")),
             }
         )
         .withColumn("status", status)
-        .drop("body", "regular", "irregular", "answer")
+        .drop("body", "answer")
     )
 
 
@@ -77,3 +75,27 @@ def payload_records(parsed: DataFrame, *carried: str) -> DataFrame:
 def payloads_without_records(parsed: DataFrame) -> DataFrame:
     """The payloads that brought nothing, with the status that says why."""
     return parsed.where(F.col("status") != "ok").drop("records", "page_no", "total_count")
+
+
+def _parts_that_fit(text: Column) -> Column:
+    """``ANSWER_FIELDS`` from a JSON object of any shape. A lone record becomes a list of one."""
+
+    def records(item: Column) -> Column:
+        listed = F.when(item.startswith("["), F.from_json(item, "array<string>")).otherwise(F.array(item))
+        return F.transform(listed, lambda record: marked_object(record, RECORD_TYPE, unmark=True))
+
+    def body(parts: Column) -> Column:
+        paging = (F.try_parse_json(parts[name]).alias(name) for name in ("pageNo", "totalCount"))
+        items = F.struct(let(marked_object(parts["items"], "item string")["item"], records).alias("item"))
+        return F.when(parts.isNotNull(), F.struct(*paging, items.alias("items")))
+
+    def response(parts: Column) -> Column:
+        header = marked_object(parts["header"], "resultCode string", unmark=True)
+        body_parts = marked_object(parts["body"], "pageNo string, totalCount string, items string")
+        return F.struct(header.alias("header"), let(body_parts, body).alias("body"))
+
+    def answer(whole: Column) -> Column:
+        parts = marked_object(whole["response"], "header string, body string")
+        return F.when(whole.isNotNull(), F.struct(let(parts, response).alias("response")))
+
+    return let(let(with_strings_marked(text), lambda marked: json_as(marked, "response: string")), answer)

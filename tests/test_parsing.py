@@ -140,3 +140,11 @@ def test_a_descriptor_gives_the_load_its_schema(spark):
     assert reasons == [None, "unreadable values: basdt", "unreadable values: update_ts", "1 fields instead of 2"]
     with pytest.raises(ValueError, match="unsupported"):
         schema_from_descriptor([{"name": "tags", "type": "STRING", "mode": "REPEATED"}])
+
+
+@pytest.mark.parametrize("item", [record(), [7, record(), "{}", [record()], None]], ids=["alone", "among others"])
+def test_an_irregular_answer_may_repeat_a_field_and_keeps_its_text(spark, item):
+    body = answer(item, page_no=3).replace('"clpr": "100"', '"note": 1, "note": 2, "clpr": -0')
+    parsed = parse_payloads(frame(spark, "api_payloads", [payload(1, body.replace("Alpha", "'\\\": {a"))]))
+    assert parsed.select("status", "result_code", "page_no").first() == ("ok", "00", 3)
+    assert payload_records(parsed).select("itmsnm", "clpr").collect() == [("'\": {a", "-0")]
