@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotekeep.jobs.extract import extract
-from quotekeep.schema import QUOTE_SCHEMA
+from quotekeep.jobs.extract import Landing, extract
 from quotekeep.session import cached, concurrently
-from quotekeep.sources.csv_folders import read_csv, write_csv
+from quotekeep.sources.csv_folders import write_csv
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.records import typed_quotes
 from quotekeep.warehouse.staging import StagedMerge
@@ -19,7 +18,7 @@ def run_daily(payloads: DataFrame, warehouse: Table, folder: str) -> None:
 
     A quote's load time is the time at which it was fetched, not the time of this run, so running
     again changes nothing. The files of each stage stay under ``folder``: ``raw``, ``refused``,
-    ``transformed`` and ``aggregated``.
+    ``transformed`` and ``aggregated``. Each has a subfolder per request date, and a run touches only its own.
 
     Raises:
         EmptyInputError: no payload has a record. Nothing is written.
@@ -28,10 +27,11 @@ def run_daily(payloads: DataFrame, warehouse: Table, folder: str) -> None:
     landing = extract(
         payloads, join_path(folder, "raw"), join_path(folder, "refused"), keep_fetch_time=True
     )
-    with cached(typed_quotes(landing.read(spark), F.col("fetched_at"))) as quotes:
+    with cached(typed_quotes(landing.read(spark), F.col("fetched_at"), "request_date")) as quotes:
+        sums = price_sums(quotes, "request_date")
         concurrently(
             spark,
-            lambda: write_csv(quotes, transformed),
-            lambda: write_csv(price_sums(quotes), join_path(folder, "aggregated")),
+            lambda: write_csv(quotes, transformed, partition_by="request_date"),
+            lambda: write_csv(sums, join_path(folder, "aggregated"), partition_by="request_date"),
         )
-    StagedMerge(warehouse).run(read_csv(spark, transformed, QUOTE_SCHEMA))
+    StagedMerge(warehouse).run(Landing(transformed, quotes.schema, landing.dates).read(spark))

@@ -9,25 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotekeep.errors import EmptyInputError
-from quotekeep.functions.conditions import is_among
 from quotekeep.session import cached, concurrently
-from quotekeep.sources.csv_folders import read_csv, write_csv
+from quotekeep.sources.csv_folders import date_folder, read_csv, write_csv
+from quotekeep.sources.files import list_files
 from quotekeep.sources.payloads import parse_payloads, payload_records, payloads_without_records
+from quotekeep.workspace import join_path
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Landing:
-    """What one extract run has written."""
+    """What one run has written to a folder that has a subfolder per request date."""
 
     folder: str
     schema: StructType
     dates: frozenset[date | None]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The run's records, without those that other runs have landed in the same folder."""
-        return read_csv(spark, self.folder, self.schema).where(is_among("request_date", self.dates))
+        """The run's records, without listing what other runs have landed in the same folder."""
+        own = [join_path(self.folder, date_folder("request_date", day)) for day in self.dates]
+        return read_csv(spark, self.folder, self.schema, own)
 
 
 def extract(
@@ -35,7 +37,7 @@ def extract(
 ) -> Landing:
     """Write the records verbatim, one subfolder per request date. A rerun replaces only its dates.
 
-    Each payload without records is listed in ``report_folder`` with the reason.
+    Each payload without records is listed in ``report_folder`` with the reason, also by request date.
 
     Raises:
         EmptyInputError: no payload has a record. Nothing is written.
@@ -51,10 +53,21 @@ def extract(
         if refused:
             log.warning("%d payloads hold no records; see %s", refused, report_folder)
 
-        records = payload_records(parsed, *carried)
+        records, refusals = payload_records(parsed, *carried), payloads_without_records(parsed)
+        faultless = dates - {group.request_date for group in tally if group.status != "ok"}
         concurrently(
             payloads.sparkSession,
             lambda: write_csv(records, raw_folder, partition_by="request_date"),
-            lambda: write_csv(payloads_without_records(parsed), report_folder),
+            lambda: write_csv(refusals, report_folder, partition_by="request_date"),
+            lambda: _clear_reports(refusals.limit(0), report_folder, faultless),
         )
     return Landing(raw_folder, records.schema, dates)
+
+
+def _clear_reports(nothing: DataFrame, report_folder: str, dates: frozenset[date | None]) -> None:
+    """Replace the refusals that an earlier run has reported for ``dates`` with an empty report."""
+    if dates:
+        names = ",".join(date_folder("request_date", day) for day in dates)
+        reported = list_files(nothing.sparkSession, join_path(report_folder, f"{{{names}}}"))
+        for name in {file.split("/")[-2] for file in reported}:
+            write_csv(nothing, join_path(report_folder, name))

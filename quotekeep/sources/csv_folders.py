@@ -4,6 +4,9 @@ The options make a round trip exact: outer spaces, quotes, line breaks and micro
 none of which holds with Spark's defaults. Times are written with the market's offset.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +15,8 @@ from quotekeep.functions.clock import to_instant, to_market_time
 from quotekeep.functions.formatting import without_exponent
 from quotekeep.schema import MARKET_ZONE, SOURCE_FIELDS, column_name
 
+# A file whose values may hold line breaks cannot be split among tasks, so none may grow large.
+_MOST_ROWS_IN_FILE = 1_000_000
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _HEADERS = {column_name(field): field for field in (*SOURCE_FIELDS, "update")}
 
@@ -26,6 +31,7 @@ def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) ->
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=_MOST_ROWS_IN_FILE,
         timeZone=MARKET_ZONE,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     )
@@ -34,8 +40,16 @@ def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) ->
     writer.mode("overwrite").csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Read what ``write_csv`` wrote. A header or value that departs from ``schema`` is an error."""
+def date_folder(column: str, day: date | None) -> str:
+    """The name of the subfolder in which ``write_csv`` puts the rows of one date."""
+    return f"{column}={day or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def read_csv(spark: SparkSession, folder: str, schema: T.StructType, subfolders: Collection[str] = ()) -> DataFrame:
+    """Read what ``write_csv`` wrote. A header or value that departs from ``schema`` is an error.
+
+    If ``subfolders`` are given, no other is even listed.
+    """
     times = _times(schema)
     on_file = T.StructType()
     for field in schema:
@@ -44,7 +58,7 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     reader = spark.read.schema(on_file).options(
         **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter="*.csv"
     )
-    rows = reader.csv(folder).select(*on_file.names).toDF(*schema.names)
+    rows = reader.option("basePath", folder).csv(sorted(subfolders) or folder).select(*on_file.names).toDF(*schema.names)
     return rows.withColumns({name: to_market_time(F.col(name)) for name in times})
 
 

@@ -13,10 +13,10 @@ from quotekeep.sources.table import Table
 SUM_COLUMNS = ("mrktctg", "basdt", "row_count", *PRICES)
 
 
-def price_sums(quotes: DataFrame) -> DataFrame:
+def price_sums(quotes: DataFrame, *also_by: str) -> DataFrame:
     """One row per market and day. Tasks sum before the shuffle, so a large market does no harm."""
     sums = (F.sum(price).alias(price) for price in PRICES)
-    return quotes.groupBy("mrktctg", "basdt").agg(F.count("*").alias("row_count"), *sums)
+    return quotes.groupBy("mrktctg", "basdt", *also_by).agg(F.count("*").alias("row_count"), *sums)
 
 
 def sums_table(spark: SparkSession, name: str, location: str | None = None) -> Table:
