@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from fractions import Fraction
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -15,37 +16,43 @@ from quotekeep.errors import JobError
 from quotekeep.jobs import run_log, runs
 from quotekeep.jobs.daily import run_daily
 from quotekeep.jobs.extract import extract
-from quotekeep.jobs.load import reload_warehouse
+from quotekeep.jobs.load import bulk_load, reload_warehouse
+from quotekeep.jobs.rebuild import rebuild_warehouse
 from quotekeep.jobs.transform import Transform
 from quotekeep.plans import named_queries
-from quotekeep.schema import QUOTE_COLUMNS, QUOTE_SCHEMA, WAREHOUSE_DESCRIPTOR
+from quotekeep.schema import QUOTE_COLUMNS, QUOTE_SCHEMA, WAREHOUSE_DESCRIPTOR, Descriptor
 from quotekeep.session import build_session
-from quotekeep.sources.csv_files import read_whole_files
 from quotekeep.sources.csv_folders import scan_uniform_csv
 from quotekeep.sources.datasets import read_dataset
+from quotekeep.sources.files import read_whole_files
 from quotekeep.sources.payloads import read_payload_files
 from quotekeep.sources.table import WRITE_MODES, Table
 from quotekeep.streaming.intake import keep_merged
 from quotekeep.streaming.runner import Runner
+from quotekeep.warehouse.publishing import audit_and_publish
 from quotekeep.warehouse.quotes import quote_table
 from quotekeep.warehouse.staging import StagedMerge
 from quotekeep.warehouse.upkeep import merge_small_files
-from quotekeep.workspace import join_path
+from quotekeep.workspace import join_path, temporary_workspaces
 
 log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
+_OUTPUT = "a new folder for the result as Parquet; default: show the first rows"
 _POSITIONALS = {
     "table": "the warehouse table's name",
     "payloads": "files with one answer each and the request date (yyyyMMdd) in their path",
     "folder": "the base folder for the files of each stage",
     "raw_folder": "where the raw CSV goes",
-    "report_folder": "where answers without records are listed",
+    "report_folder": "where files without records are listed",
     "raw": "the raw file or folder in the base folder",
     "transformed": "the subfolder for the rows",
     "aggregated": "the subfolder for the sums",
     "csv_files": "a folder of transformed CSV",
+    "pattern": "transformed CSV files, such as 'transformed/*/*.csv'",
+    "landing_folder": "answers and raw files, each named <load time>@<anything>.json or .csv",
+    "test_table": "the table in which the merge is tried",
     "rejects_folder": "where unreadable lines go",
     "quotes": "Parquet with the warehouse's columns",
     "data": "the folder that holds the datasets, such as raw_quotes.parquet and load_runs.parquet",
@@ -62,7 +69,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("quotekeep").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"quotekeep {options.command}")
     try:
-        options.run(spark, options)
+        with temporary_workspaces():
+            options.run(spark, options)
     except JobError as error:
         log.error("%s failed: %s", options.command, error)
         return 1
@@ -93,9 +101,25 @@ def _transform(spark: SparkSession, options: Options) -> None:
 
 def _reload(spark: SparkSession, options: Options) -> None:
     """Load transformed CSV and rewrite the whole warehouse with the newest rows."""
-    descriptor = json.loads(options.descriptor.read_text()) if options.descriptor else WAREHOUSE_DESCRIPTOR
     files = read_whole_files(spark, options.csv_files)
-    reload_warehouse(_warehouse(spark, options), files, options.rejects_folder, "**.csv", descriptor)
+    reload_warehouse(_warehouse(spark, options), files, options.rejects_folder, "**.csv", _descriptor(options))
+
+
+def _bulk_load(spark: SparkSession, options: Options) -> None:
+    """Merge transformed CSV of any size into the dates that it carries, with a receipt per file."""
+    warehouse = _warehouse(spark, options)
+    _put_out(bulk_load(warehouse, options.pattern, options.rejects_folder, _descriptor(options)), options)
+
+
+def _rebuild(spark: SparkSession, options: Options) -> None:
+    """Make the warehouse anew from all landed answers and raw files."""
+    rebuild_warehouse(_warehouse(spark, options), options.landing_folder, options.report_folder)
+
+
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Merge Parquet quotes in a test table, and publish the dates that pass the audit."""
+    test, staged = quote_table(spark, options.test_table, options.test_location), spark.read.parquet(options.quotes)
+    _put_out(audit_and_publish(test, _warehouse(spark, options), staged, options.allowed_share), options)
 
 
 def _load(spark: SparkSession, options: Options) -> None:
@@ -109,6 +133,7 @@ def _tidy(spark: SparkSession, options: Options) -> None:
     """Merge the small files that appends have left in a quote table."""
     table = _warehouse(spark, options)
     table.create_if_absent(QUOTE_SCHEMA)
+    StagedMerge(table).finish()
     log.info("rewrote %d dates", len(merge_small_files(table)))
 
 
@@ -141,14 +166,18 @@ def _catch_up(spark: SparkSession, options: Options) -> None:
 
 def _follow(spark: SparkSession, options: Options) -> None:
     """Merge Parquet quotes into the warehouse as they arrive in a folder."""
-    arriving = spark.readStream.schema(QUOTE_SCHEMA).parquet(options.inbox, recursiveFileLookup=True)
+    reader = spark.readStream.schema(QUOTE_SCHEMA).option("maxBytesPerTrigger", options.batch_bytes)
+    arriving = reader.parquet(options.inbox, recursiveFileLookup=True)
     runner = Runner(options.progress_folder, options.interval)
     keep_merged(arriving, _warehouse(spark, options), runner).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a named query on a data folder."""
-    result = options.query(spark, options.data)
+    _put_out(options.query(spark, options.data), options)
+
+
+def _put_out(result: DataFrame, options: Options) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -159,6 +188,10 @@ def _warehouse(spark: SparkSession, options: Options) -> Table:
     return quote_table(spark, options.table, options.location)
 
 
+def _descriptor(options: Options) -> Descriptor:
+    return json.loads(options.descriptor.read_text()) if options.descriptor else WAREHOUSE_DESCRIPTOR
+
+
 def _records_and_runs(spark: SparkSession, options: Options) -> tuple[DataFrame, DataFrame]:
     return read_dataset(spark, options.data, "raw_quotes"), read_dataset(spark, options.data, "load_runs")
 
@@ -185,7 +218,15 @@ def _parser() -> argparse.ArgumentParser:
     command("extract", _extract, "payloads", "raw_folder", "report_folder")
     _add_transform_options(command("transform", _transform, "folder", "raw", "transformed", "aggregated"))
     reload = command("reload", _reload, "table", "csv_files", "rejects_folder")
-    reload.add_argument("--descriptor", type=Path, help="a JSON list of {mode, name, type} for the files")
+    bulk = command("bulk-load", _bulk_load, "table", "pattern", "rejects_folder")
+    publish = command("publish", _publish, "table", "test_table", "quotes")
+    publish.add_argument("--test-location", type=_absolute, help="the test table's folder")
+    publish.add_argument("--allowed-share", type=Fraction, default="1/200", help="of faulty rows; default: %(default)s")
+    for loader in (reload, bulk):
+        loader.add_argument("--descriptor", type=Path, help="a JSON list of {mode, name, type} for the files")
+    for reporter in (bulk, publish):
+        reporter.add_argument("--output", help=_OUTPUT)
+    command("rebuild", _rebuild, "table", "landing_folder", "report_folder")
     load = command("load", _load, "table", "quotes")
     load.add_argument("--write-mode", choices=WRITE_MODES, default="empty_only", help="default: %(default)s")
     command("merge", _merge, "table", "quotes")
@@ -194,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     command("catch-up", _catch_up, "table", "data")
     follow = command("follow", _follow, "table", "inbox", "progress_folder")
     follow.add_argument("--interval", help="such as '1 minute'; default: work off what is there and stop")
+    follow.add_argument("--batch-bytes", type=int, default=8 << 30, help="files beyond these wait for the next batch")
     command("tidy", _tidy, "table")
     _add_queries(command("query", _query))
     return parser
@@ -219,4 +261,4 @@ def _add_queries(command: argparse.ArgumentParser) -> None:
         added = names.add_parser(name, help=description.splitlines()[0], description=description)
         added.set_defaults(query=query)
         added.add_argument("data", help=_POSITIONALS["data"])
-        added.add_argument("--output", help="a new folder for the result as Parquet; default: show the first rows")
+        added.add_argument("--output", help=_OUTPUT)

@@ -31,6 +31,11 @@ def csv_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(written, _unquoted)).otherwise(plain)
 
 
+def has_open_quote(line: Column) -> Column:
+    """Whether a field opens a quote that the line does not close."""
+    return line.rlike(rf'^(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+(?!{_QUOTED})"')
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field)

@@ -1,16 +1,49 @@
-"""Load: copy the warehouse to a staging table and append transformed CSV files to the copy."""
+"""Load: take transformed CSV files into the warehouse, for their own dates or by rewriting all of it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotekeep.schema import QUOTE_SCHEMA, WAREHOUSE_DESCRIPTOR, Descriptor, schema_from_descriptor
+from quotekeep.operators.joins import join_on_key
+from quotekeep.schema import QUOTE_COLUMNS, QUOTE_SCHEMA, WAREHOUSE_DESCRIPTOR, Descriptor, schema_from_descriptor
 from quotekeep.session import cached, concurrently
 from quotekeep.sources import csv_files
 from quotekeep.sources.csv_folders import write_csv
+from quotekeep.sources.files import file_paths
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.quotes import merge_quotes
 from quotekeep.warehouse.staging import StagedMerge
 
 TRANSFORMED_FILES = "transformed/*/*.csv"
+_RECEIPT = ("accepted_lines", "rejected_lines", "winning_lines")
+
+
+def bulk_load(
+    warehouse: Table, pattern: str, rejects_folder: str, descriptor: Descriptor = WAREHOUSE_DESCRIPTOR
+) -> DataFrame:
+    """Merge the transformed files that fit a path ``pattern``, and rewrite only the dates that they carry.
+
+    Files may be of any size, since they are read in splits. Lines that do not fit go to ``rejects_folder``.
+    Returns a receipt for each ``file_path``, empty files included: how many of its lines were accepted, were
+    rejected, and equal a row that the warehouse now holds. Loading the same files again changes nothing.
+    """
+    files = file_paths(warehouse.spark, pattern)
+    if files.isEmpty():
+        return files.withColumns(dict.fromkeys(_RECEIPT, F.lit(0).cast("long")))
+    lines = csv_files.read_lines_by_position(warehouse.spark, pattern, schema_from_descriptor(descriptor))
+    dates, _ = concurrently(
+        warehouse.spark,
+        lambda: merge_quotes(warehouse, csv_files.accepted(lines)),
+        lambda: write_csv(csv_files.rejected(lines), rejects_folder),
+    )
+
+    is_accepted = F.isnull("reject_reason")
+    tallies = lines.groupBy("file_path").agg(F.count_if(is_accepted), F.count_if(~is_accepted))
+    # Counted before the join, the repeats of a polled item meet their winner as one row.
+    offered = lines.where(is_accepted).groupBy("file_path", *QUOTE_COLUMNS).count()
+    winning = join_on_key(offered, warehouse.read_partitions(dates), QUOTE_COLUMNS, "semi")
+    wins = winning.groupBy("file_path").sum("count")
+    receipts = files.join(tallies, "file_path", "left").join(wins, "file_path", "left")
+    return receipts.toDF("file_path", *_RECEIPT).fillna(0)
 
 
 def load_to_staging(
@@ -48,11 +81,9 @@ def reload_warehouse(
     This rewrites all of history, and so also repairs dates that hold a quote more than once. The
     daily job rewrites only the dates that it brings.
     """
-    merge = StagedMerge(warehouse, purpose="load")
+    merge = StagedMerge(warehouse)
     warehouse.create_if_absent(QUOTE_SCHEMA)
-    if merge.staging.create_if_absent(QUOTE_SCHEMA):
-        # A stopped reload may have left the only copy of a date in staging.
-        merge_quotes(warehouse, merge.staging.read())
+    merge.finish()
     load_to_staging(merge.staging, warehouse.read(), files, rejects_folder, pattern, descriptor)
     merge.publish()
     merge.staging.drop()

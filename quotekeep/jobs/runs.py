@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.errors import EmptyInputError
+from quotekeep.operators.upsert import partition_values
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.quotes import merge_quotes
-from quotekeep.warehouse.records import quotes_of_runs, records_of_runs
+from quotekeep.warehouse.records import quotes_of_runs, records_of_runs, typed_value
 from quotekeep.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -55,12 +56,13 @@ def backfill(
     if days is not None:
         runs = runs.where(F.col("run_date").isin([parse_day(day) for day in days]))
     records = records_of_runs(records, runs)
-    outcomes = checkpointed(_outcomes(runs, records))
+    census = checkpointed(_census(records))
+    outcomes = checkpointed(_outcomes(runs, census))
     tally = dict(outcomes.groupBy("status").count().collect())
     if "failed" in tally:
         log.warning("%d of %d runs received no records", tally["failed"], sum(tally.values()))
     if "merged" in tally:
-        merge_quotes(warehouse, quotes_of_runs(records, runs))
+        merge_quotes(warehouse, quotes_of_runs(records, runs), partition_values(census, "basdt"))
     return outcomes
 
 
@@ -69,7 +71,7 @@ def catch_up(warehouse: Table, ledger: Table, records: DataFrame, runs: DataFram
 
     The ledger is written last. A job that stops earlier merges the same runs again, which is harmless.
     """
-    ledger.create_if_absent(_outcomes(runs, records).schema)
+    ledger.create_if_absent(_outcomes(runs, _census(records)).schema)
     pending = checkpointed(runs.join(ledger.read(), "run_id", "anti"))
     run_count = pending.count()
     if run_count:
@@ -77,6 +79,12 @@ def catch_up(warehouse: Table, ledger: Table, records: DataFrame, runs: DataFram
     return run_count
 
 
-def _outcomes(runs: DataFrame, records: DataFrame) -> DataFrame:
-    status = F.when(F.col("row_count") > 0, "merged").otherwise("failed")
-    return with_row_counts(runs.select("run_id", "run_date"), records).withColumn("status", status)
+def _census(records: DataFrame) -> DataFrame:
+    """One narrow scan tells both what each run received and which dates the merge will touch."""
+    return records.groupBy("run_id", "basdt").count().withColumn("basdt", typed_value("basdt"))
+
+
+def _outcomes(runs: DataFrame, census: DataFrame) -> DataFrame:
+    counts = census.groupBy("run_id").agg(F.sum("count").alias("row_count"))
+    counted = runs.select("run_id", "run_date").join(counts, "run_id", "left").fillna({"row_count": 0})
+    return counted.withColumn("status", F.when(F.col("row_count") > 0, "merged").otherwise("failed"))

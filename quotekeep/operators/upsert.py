@@ -17,41 +17,39 @@ from quotekeep.operators.versions import Versioning, newest
 from quotekeep.sources.table import Table
 from quotekeep.workspace import checkpointed
 
-_FEW_PARTITIONS = 4
+MOST_PARTITIONS = 100_000
 
 
 def partition_values(rows: DataFrame, column: str) -> set:
     """The distinct values of a partition column: one per folder, however many rows there are."""
-    values = {row[0] for row in rows.select(column).distinct().collect()}
+    values = {row[0] for row in rows.select(column).distinct().take(MOST_PARTITIONS + 1)}
+    if len(values) > MOST_PARTITIONS:
+        raise JobError(f"{column} has over {MOST_PARTITIONS} values, too many to give each a folder")
     if "" in values:
         raise JobError(f"{column} is empty in some rows, and Spark would store them in place of those where it is null")
     return values
 
 
-def staging_of(table: Table, purpose: str = "merge") -> Table:
-    """Where rows are kept while ``table`` is being rewritten."""
-    return table.companion(f"{purpose}_staging")
-
-
 @contextmanager
-def rewriting(table: Table, batch: DataFrame) -> Iterator[tuple[set, DataFrame]]:
+def rewriting(table: Table, batch: DataFrame, brought: set | None = None) -> Iterator[tuple[set, DataFrame]]:
     """Give the partitions in which ``batch`` falls, and a copy of their rows that outlasts a failure.
 
     Spark swaps partitions in one by one, and an application that dies meanwhile can leave one without
     files. So the copy is dropped only after the block has succeeded. One that is left over is given
-    again, along with the new one, so a row can come in several versions.
+    again, along with the new one, so a row can come in several versions. A caller who knows the
+    batch's partitions passes them as ``brought``, which saves a pass over it.
     """
-    column, staging = table.partition_by[0], staging_of(table)
-    at_stake = batch.select(column)
+    column, staging = table.partition_by[0], table.staging
+    table.recover()
+    touched = partition_values(batch, column) if brought is None else brought
     if staging.create_if_absent(table.read().schema):
-        at_stake = at_stake.union(staging.read().select(column))
-    touched = partition_values(at_stake, column)
+        touched = touched | partition_values(staging.read(), column)
     staging.append(table.read_partitions(touched))
     yield touched, staging.read()
     staging.drop()
 
 
-def upsert(table: Table, batch: DataFrame, rule: Versioning) -> set:
+def upsert(table: Table, batch: DataFrame, rule: Versioning, brought: set | None = None) -> set:
     """Merge ``batch`` into ``table``, creating it if absent. Returns the partitions rewritten.
 
     Where the partition column is part of the key, no other partition is even read, so the cost
@@ -63,27 +61,11 @@ def upsert(table: Table, batch: DataFrame, rule: Versioning) -> set:
     table.create_if_absent(batch.schema)
     if table.partition_by[0] not in rule.key:
         return _upsert_moving_keys(table, batch, rule)
-    with rewriting(table, batch) as (touched, stored):
-        store_newest(table, touched, stored.unionByName(batch), rule)
+    with rewriting(table, batch, brought) as (touched, stored):
+        table.replace_partitions(newest(stored.unionByName(batch), rule))
     return touched
 
 
-def store_newest(table: Table, values: Collection, versions: DataFrame, rule: Versioning) -> None:
-    """Replace the given partitions, in which all ``versions`` fall, with the winners.
-
-    A daily batch has few partitions. Each task then writes its winners as they are, in files of a good
-    size, and the whole merge takes one shuffle.
-    """
-    table.replace_partitions(newest(versions, rule), regroup=len(values) > _FEW_PARTITIONS)
-
-
-def rewrite_partitions(table: Table, values: set, rows: DataFrame) -> None:
-    """Make ``rows`` the whole content of the given partitions, of which some may be left empty."""
-    deserted = values - partition_values(rows, table.partition_by[0])
-    table.replace_partitions(rows)
-    table.empty_partitions(deserted)
-
-
 def append_unseen(
     table: Table, batch: DataFrame, identity: Sequence[str] | None = None, touched: Collection | None = None
 ) -> None:
@@ -97,6 +79,7 @@ def append_unseen(
     if column not in identity:
         raise ValueError(f"the identity of a row must include the partition column {column}")
     table.create_if_absent(batch.schema)
+    table.recover()
     touched = partition_values(batch, column) if touched is None else touched
     if not touched:
         return
@@ -109,12 +92,14 @@ def append_unseen(
 
 
 def _upsert_moving_keys(table: Table, batch: DataFrame, rule: Versioning) -> set:
-    staging = staging_of(table)
-    if staging.create_if_absent(table.read().schema):
+    table.recover()
+    if table.staging.create_if_absent(table.read().schema):
         # The keys that a stopped merge has saved may have moved already, so they are looked for too.
-        batch = batch.unionByName(staging.read())
+        batch = batch.unionByName(table.staging.read())
     offered = checkpointed(newest(batch, rule))
     rivals = join_on_key(table.read(), offered.select(*rule.key), rule.key, "semi")
     with rewriting(table, offered.unionByName(rivals)) as (touched, stored):
-        rewrite_partitions(table, touched, newest(stored.unionByName(offered), rule))
+        winners = newest(stored.unionByName(offered), rule)
+        table.replace_partitions(winners)
+        table.empty_partitions(touched - partition_values(winners, table.partition_by[0]))
     return touched

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotekeep.analytics import comovement, indicators, markets, peers, series, sketches
+from quotekeep.analytics import comovement, indicators, markets, momentum, peers, series, sketches
 from quotekeep.plans.common import history, raw_records, stored
 
 
@@ -129,6 +129,14 @@ def return_common_factor(spark: SparkSession, folder: str) -> DataFrame:
     return comovement.common_factor(history(spark, folder))
 
 
+def momentum_portfolio_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each market's companies in ten portfolios by last month's performance, held a month and compounded.
+
+    If the growth of portfolio 10 stays above that of portfolio 1, winners have tended to go on winning.
+    """
+    return momentum.momentum_portfolios(history(spark, folder))
+
+
 def approx_similar_items(spark: SparkSession, folder: str) -> DataFrame:
     """For every company, five others whose daily returns move most alike.
 

@@ -116,6 +116,24 @@ MARKET_BETA = f"""
     FROM (SELECT *, avg(r) OVER (PARTITION BY mrktctg, basdt) AS m FROM ({sql.returns()}))
     GROUP BY {sql.ITEM} HAVING count(*) >= 30"""
 
+MOMENTUM_PORTFOLIO_BACKTEST = f"""
+    WITH months AS (
+        SELECT {sql.ITEM}, {sql.MONTH} AS month_start, product(clpr / (clpr::HUGEINT - vs)) AS ratio
+        FROM ({sql.returns()}) GROUP BY ALL),
+    held AS (
+        SELECT {sql.ITEM}, (months.month_start + INTERVAL 1 MONTH)::DATE AS month_start,
+               (1 + 10 * (row_number() OVER (market ORDER BY round(ratio, 9), itmsnm) - 1)
+                    // count(*) OVER market)::INTEGER AS portfolio_no
+        FROM months WINDOW market AS (PARTITION BY mrktctg, months.month_start)),
+    held_before AS (SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::DATE AS month_start), 1 AS stays FROM held)
+    SELECT mrktctg, month_start, portfolio_no, count(*) AS member_count, count(*) - count(stays) AS entrant_count,
+           avg(coalesce(ratio, 1)) AS month_ratio,
+           product(month_ratio) OVER (PARTITION BY mrktctg, portfolio_no ORDER BY month_start) AS growth
+    FROM (FROM held SEMI JOIN months USING (mrktctg, month_start))
+    LEFT JOIN months USING ({sql.ITEM}, month_start)
+    LEFT JOIN held_before USING ({sql.ITEM}, month_start, portfolio_no)
+    GROUP BY mrktctg, month_start, portfolio_no"""
+
 MOST_TRADED_CORRELATIONS = f"""
     WITH used AS ({sql.returns()}),
     leaders AS (

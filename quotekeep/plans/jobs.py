@@ -12,9 +12,12 @@ from quotekeep.jobs import load, run_log, runs
 from quotekeep.jobs.daily import run_daily
 from quotekeep.jobs.extract import extract
 from quotekeep.jobs.intake import take_in
+from quotekeep.jobs.rebuild import landed_name, rebuild_warehouse
 from quotekeep.jobs.transform import Transform
 from quotekeep.plans.common import fetch_runs, history, new_warehouse, raw_records
+from quotekeep.sources.csv_files import path_matches
 from quotekeep.sources.datasets import read_dataset
+from quotekeep.sources.files import land_files
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.quotes import quote_table
 from quotekeep.warehouse.records import quotes_of_runs
@@ -91,6 +94,37 @@ def reload_from_staged_files(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read()
 
 
+def bulk_load_with_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """A receipt for each transformed file, after all were landed as files and merged into the warehouse.
+
+    It counts the lines that were accepted, rejected, and are now stored, so no file can vanish unnoticed.
+    Large files are read by many tasks, and only the dates that the files carry are rewritten.
+    """
+    workspace = Workspace(spark)
+    files = read_dataset(spark, folder, "staged_files").where(path_matches(load.TRANSFORMED_FILES))
+    land_files(files.withColumn("name", F.format_string("%d.csv", "file_id")), workspace.path("landed"))
+    warehouse = new_warehouse(workspace, folder)
+    receipts = load.bulk_load(warehouse, workspace.path("landed", "*.csv"), workspace.path("rejected"))
+    file_id = F.regexp_extract("file_path", r"(-?\d+)\.csv\z", 1).cast("long")
+    return receipts.withColumn("file_path", file_id).withColumnRenamed("file_path", "file_id")
+
+
+def rebuild_from_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse as it is made anew from nothing but a folder of landed answers and raw files.
+
+    This is the way back after the warehouse is lost. Every file that brings no record is reported.
+    """
+    workspace = Workspace(spark)
+    answers = read_dataset(spark, folder, "api_payloads")
+    raw_files = read_dataset(spark, folder, "raw_files").where(path_matches("**.csv"))
+    files = answers.select(landed_name("fetched_at", "payload_id", "json"), "body")
+    files = files.union(raw_files.select(landed_name("landed_at", "file_id", "csv"), "body"))
+    land_files(files, workspace.path("landed"))
+    warehouse = quote_table(spark, workspace.table_name("quotes"))
+    rebuild_warehouse(warehouse, workspace.path("landed"), workspace.path("reports"))
+    return warehouse.read()
+
+
 def single_day_run(spark: SparkSession, folder: str, *, day: str = "20230914") -> DataFrame:
     """The warehouse after the incremental run for one date; unchanged if that date brought nothing.
 

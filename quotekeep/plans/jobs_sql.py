@@ -7,8 +7,8 @@ _LOAD_TIME = "TIMESTAMP '2024-06-03 09:00:00'"
 _RUN_RECORDS = "raw_quotes JOIN load_runs USING (run_id)"
 
 _RAW_LINES = f"""(
-    SELECT {", ".join(f"fields[list_position(header, '{name}')] AS {name}" for name in (*KEY, *FIGURES))}
-    FROM (SELECT list_transform(records[1], lambda name: lower(name)) AS header, unnest(records[2:]) AS fields
+    SELECT file_id, {", ".join(f"fields[list_position(header, '{name}')] AS {name}" for name in (*KEY, *FIGURES))}
+    FROM (SELECT file_id, list_transform(records[1], lambda name: lower(name)) AS header, unnest(records[2:]) AS fields
           FROM ({sql.csv_rows("raw_files", "(?s).*[.]csv")}))
     WHERE list_has_all(header, {[*KEY, *FIGURES]}) AND len(fields) = len(header))"""
 
@@ -26,14 +26,18 @@ _LOADED_VALUES = {
     "modified": _market_time("fields[14]"),
     "basdt": sql.shaped("fields[15]", "[0-9]{4}-[0-9]{2}-[0-9]{2}", "TRY_CAST({} AS DATE)"),
 }
-_LOADED_LINES = f"""
-    SELECT {sql.COLUMNS}
-    FROM (SELECT fields, {", ".join(f"{value} AS {name}" for name, value in _LOADED_VALUES.items())}
-          FROM (SELECT unnest(records[2:]) AS fields
-                FROM ({sql.csv_rows("staged_files", "transformed/[^/]*/[^/]*[.]csv")})))
+_TRANSFORMED = "transformed/[^/]*/[^/]*[.]csv"
+
+
+def _loaded_lines(files: str) -> str:
+    return f"""
+    SELECT file_id, {sql.COLUMNS}
+    FROM (SELECT file_id, fields, {", ".join(f"{value} AS {name}" for name, value in _LOADED_VALUES.items())}
+          FROM (SELECT file_id, unnest(records[2:]) AS fields FROM ({files})))
     WHERE len(fields) = 15
       AND {" AND ".join(f"(fields[{n}] = '' OR {name} IS NOT NULL)" for n, name in enumerate(_LOADED_VALUES, 1))}"""
 
+
 DAILY_QUOTES_JOB = sql.winners(sql.HISTORY, sql.typed(f"({sql.PAYLOAD_RECORDS})", "fetched_at"))
 
 EXTRACT_PAYLOADS_TO_CSV = f"""
@@ -49,10 +53,36 @@ AGGREGATE_RAW_FILES = f"""
           FROM {_RAW_LINES})
     GROUP BY mrktctg, basdt"""
 
-LOAD_STAGED_FILES = f"{sql.HISTORY} UNION ALL {_LOADED_LINES}"
+LOAD_STAGED_FILES = f"""
+    {sql.HISTORY} UNION ALL SELECT {sql.COLUMNS} FROM ({_loaded_lines(sql.csv_rows("staged_files", _TRANSFORMED))})"""
 
 RELOAD_FROM_STAGED_FILES = sql.winners(LOAD_STAGED_FILES)
 
+# Every line break ends a record, and a line with an open quote has no fields.
+_ONE_RECORD_PER_LINE = rf"""
+    SELECT file_id, [
+        CASE WHEN regexp_matches(replace(line, '""', ''), '^(("[^"]*"|[^",][^,]*)?,)*"[^"]*$') THEN []
+             ELSE [CASE WHEN cell LIKE ',"%"' THEN replace(cell[3:-2], '""', '"') ELSE cell[2:] END
+                   FOR cell IN regexp_extract_all(',' || line, ',(("[^"]*")+|[^,]*)')] END
+        FOR line IN regexp_extract_all(body, '[^\r\n]+')] AS records
+    FROM staged_files WHERE regexp_full_match(file_path, '{_TRANSFORMED}')"""
+
+BULK_LOAD_WITH_RECEIPTS = f"""
+    WITH files AS ({_ONE_RECORD_PER_LINE}),
+    accepted AS ({_loaded_lines("FROM files")}),
+    merged AS ({sql.winners(sql.HISTORY, f"SELECT {sql.COLUMNS} FROM accepted")}),
+    marked AS (
+        SELECT file_id, wins FROM accepted a
+        LEFT JOIN (SELECT *, true AS wins FROM merged) m ON {sql.same(sql.COLUMNS, "a", "m")})
+    SELECT files.file_id, count(marked.file_id) AS accepted_lines,
+           any_value(len(records[2:])) - count(marked.file_id) AS rejected_lines, count(wins) AS winning_lines
+    FROM files LEFT JOIN marked ON files.file_id = marked.file_id GROUP BY files.file_id"""
+
+REBUILD_FROM_LANDED_FILES = sql.winners(
+    sql.typed(f"({sql.PAYLOAD_RECORDS})", "fetched_at"),
+    sql.typed(f"{_RAW_LINES} JOIN (SELECT file_id, landed_at FROM raw_files) USING (file_id)", "landed_at"),
+)
+
 SINGLE_DAY_RUN = sql.winners(
     sql.HISTORY, sql.typed(f"{_RUN_RECORDS} WHERE run_date = DATE '2023-09-14'", "started_at")
 )

@@ -1,13 +1,13 @@
 """Training models on the warehouse and using them."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotekeep.models import anomalies, autoregression, drift, forecasts, garch, lstm, outliers, segments
-from quotekeep.models.registry import ModelRegistry, follow_schedule
+from quotekeep.models.life_cycle import review
+from quotekeep.models.registry import ModelRegistry
 from quotekeep.operators.versions import newest
 from quotekeep.plans.common import history, staged, stored
 from quotekeep.schema import KEY
@@ -20,8 +20,6 @@ from quotekeep.warehouse.history import all_versions
 from quotekeep.warehouse.quotes import QUOTE_VERSIONS, quote_table
 from quotekeep.workspace import Workspace, checkpointed
 
-log = logging.getLogger(__name__)
-
 CUTOFF = date(2023, 9, 1)
 
 
@@ -119,35 +117,25 @@ def input_drift_monitor(spark: SparkSession, folder: str, *, cutoff: date = CUTO
     return drift.change_drift(history(spark, folder), cutoff)
 
 
-def model_retrain_and_promote(
-    spark: SparkSession,
-    folder: str,
-    *,
-    retrain_on: tuple[date, ...] = (date(2023, 2, 1), CUTOFF),
-    watch_from: date = date(2023, 10, 1),
-) -> DataFrame:
-    """The staged quotes as a stream scored them, while the anomaly model went through its life cycle.
+def model_retrain_and_promote(spark: SparkSession, folder: str, *, deliveries: int = 3) -> DataFrame:
+    """The staged quotes as a stream scored them, while the anomaly model was retrained on what had arrived.
 
-    A model is trained on each date of ``retrain_on`` and promoted if it beats the serving one; from
-    ``watch_from`` on it may be rolled back. Half of the quotes arrive under the first model, the others
-    after the last decision. A row names its model, and the held-out losses on which that was promoted.
+    The first model learns from the warehouse. Between deliveries, the verdicts on the quotes scored so far
+    become known: the serving model may be rolled back, and a new one is promoted if it does better. A row
+    names its model, and the held-out losses on which that was promoted.
     """
-    workspace, arrivals = Workspace(spark), staged(spark, folder)
+    workspace, stored_quotes = Workspace(spark), history(spark, folder)
     registry = ModelRegistry(Table(spark, workspace.table_name("decisions")), workspace.path("models"))
-    merged = newest(all_versions(history(spark, folder), arrivals), QUOTE_VERSIONS)
-    verdicts = read_dataset(spark, folder, "quote_labels")
-    examples = checkpointed(anomalies.labelled(anomalies.quote_features(merged), verdicts))
-
-    usual = stored(anomalies.usual_trading(history(spark, folder)), "usual_trading")
-    scores, runner = quote_table(spark, workspace.table_name("scores")), Runner(workspace.path("progress"))
-    feed = Replay(arrivals, "batch_id", workspace.path("inbox"), deliveries=2)
-    decisions = follow_schedule(registry, examples, retrain_on, watch_from)
-    first = next(decisions)
-    log.info("going live with model %d", first.model_version)
-    keep_scored(feed.land(1), usual, registry, scores, runner).awaitTermination()
-    for decision in decisions:
-        log.info("model %d was %s", decision.model_version, decision.action)
-    keep_scored(feed.land(), usual, registry, scores, runner).awaitTermination()
+    usual, scores = Table(spark, workspace.table_name("usual")), quote_table(spark, workspace.table_name("scores"))
+    old_verdicts, new_verdicts = (read_dataset(spark, folder, name) for name in ("quote_labels", "staged_labels"))
+    review(registry, usual, stored_quotes, old_verdicts)
+
+    feed = Replay(staged(spark, folder), "batch_id", workspace.path("inbox"), deliveries)
+    for still_to_come in reversed(range(deliveries)):
+        keep_scored(feed.land(1), usual, registry, scores, Runner(workspace.path("progress"))).awaitTermination()
+        if still_to_come:
+            known = checkpointed(newest(all_versions(stored_quotes, scores.read()), QUOTE_VERSIONS))
+            review(registry, usual, known, old_verdicts.unionByName(new_verdicts.join(scores.read(), [*KEY], "semi")))
 
     promotions = registry.decisions.read().where(F.col("action") == "promoted")
     scored = scores.read().join(promotions, "model_version")

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotekeep.plans.common import history, new_warehouse, staged, stored
-from quotekeep.schema import KEY
+from quotekeep.schema import ITEM, KEY
 from quotekeep.sources.datasets import read_dataset
 from quotekeep.sources.table import Table
 from quotekeep.streaming import intake, live_tables, monitors
@@ -70,7 +71,8 @@ def stream_item_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """
     workspace = Workspace(spark)
     snapshot = live_tables.snapshot_table(spark, workspace.table_name("snapshot"))
-    _run(workspace, staged(spark, folder), "batch_id", live_tables.keep_snapshot, snapshot)
+    items = staged(spark, folder).agg(F.approx_count_distinct(F.xxhash64(*ITEM))).first()[0]
+    _run(workspace, staged(spark, folder), "batch_id", live_tables.keep_snapshot, snapshot, items)
     return snapshot.read().drop("recent", "bucket")
 
 

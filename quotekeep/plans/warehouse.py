@@ -1,6 +1,7 @@
 """Merging into the warehouse, reading from it, and looking back at its versions."""
 
 from datetime import date, datetime
+from fractions import Fraction
 from functools import partial, reduce
 from itertools import product
 
@@ -18,6 +19,7 @@ from quotekeep.sources.datasets import read_dataset
 from quotekeep.sources.table import WRITE_MODES, Table
 from quotekeep.warehouse import quotes, sums, upkeep
 from quotekeep.warehouse.history import all_versions, as_of, change_feed, revision_intervals
+from quotekeep.warehouse.publishing import audit_and_publish
 from quotekeep.warehouse.records import typed_quotes
 from quotekeep.warehouse.rollback import merge_with_snapshot, withdraw_loads
 from quotekeep.warehouse.staging import StagedMerge
@@ -49,6 +51,16 @@ def merge_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     return quotes.inventory(warehouse.read(), "basdt", "mrktctg").drop("first_item", "last_item")
 
 
+def audit_then_publish(spark: SparkSession, folder: str, *, allowed_share: Fraction = Fraction(1, 200)) -> DataFrame:
+    """What became of each date when the staged rows were merged in a test table, audited and published.
+
+    A date with more than ``allowed_share`` of faulty quotes is held back, and production keeps its old rows.
+    """
+    workspace = Workspace(spark)
+    test = quotes.quote_table(spark, workspace.table_name("test"))
+    return audit_and_publish(test, new_warehouse(workspace, folder), staged(spark, folder), allowed_share)
+
+
 def upsert_touched_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each date before and after a merge that rewrites only the dates which staged rows carry.
 
@@ -123,7 +135,7 @@ def compact_to_latest(spark: SparkSession, folder: str) -> DataFrame:
 def date_partitioned_layout(spark: SparkSession, folder: str) -> DataFrame:
     """What each date and market holds once the history is stored in the warehouse's layout.
 
-    A folder per date lets readers skip dates, and sorting by market and name lets them skip pages.
+    A folder per date lets readers skip dates, and ranges of market and name let them skip files and pages.
     """
     warehouse = new_warehouse(Workspace(spark), folder)
     return quotes.inventory(warehouse.read(), "basdt", "mrktctg").drop("trqu_sum", "newest_update")

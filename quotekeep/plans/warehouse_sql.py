@@ -5,6 +5,21 @@ from quotekeep.schema import FIGURES
 
 MERGE_LATEST_QUOTES = sql.MERGED
 
+AUDIT_THEN_PUBLISH = f"""
+    WITH tested AS (FROM ({sql.MERGED}) m SEMI JOIN staged_quotes s ON {sql.same("basdt", "m", "s")}),
+    audit AS (
+        SELECT basdt, count(*) AS tested_rows, sum(clpr) AS new_sum,
+               count(*) FILTER (NOT ({sql.HAS_KEY}) OR clpr IS NULL OR clpr <= 0 OR trqu < 0 OR hipr < lopr) AS faulty,
+               200 * faulty <= tested_rows AS passes
+        FROM tested GROUP BY basdt),
+    old AS (SELECT basdt, count(*) AS old_rows, sum(clpr) AS old_sum FROM quote_history GROUP BY basdt)
+    SELECT coalesce(audit.basdt, old.basdt) AS basdt,
+           CASE passes WHEN true THEN 'published' WHEN false THEN 'held' ELSE 'untouched' END AS status,
+           coalesce(tested_rows, 0) AS tested_rows, coalesce(faulty, 0) AS faulty_rows,
+           CASE WHEN passes THEN tested_rows ELSE coalesce(old_rows, 0) END AS row_count,
+           CASE WHEN passes THEN new_sum ELSE old_sum END::BIGINT AS clpr_sum
+    FROM audit FULL JOIN old ON {sql.same("basdt", "audit", "old")}"""
+
 MERGE_RESTART_AFTER_STOP = f"""
     SELECT basdt, mrktctg, count(*) AS row_count, sum(clpr)::BIGINT AS clpr_sum,
            sum(trqu)::BIGINT AS trqu_sum, max(update_ts) AS newest_update

@@ -5,15 +5,17 @@ Nothing is dropped on the way: a file or line that cannot be used keeps its text
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotekeep.functions import parsing
 from quotekeep.functions.conditions import names_that_hold
-from quotekeep.functions.csv_text import csv_fields, csv_records
+from quotekeep.functions.csv_text import csv_fields, csv_records, has_open_quote
+from quotekeep.operators.joins import broadcast_if_small
 from quotekeep.schema import FIGURES, KEY
 from quotekeep.sources.spreading import spread_if_small
+from quotekeep.workspace import stored
 
 NEEDED_COLUMNS = (*KEY, *FIGURES)
 REJECT_COLUMNS = ("file_path", "line_no", "reject_reason", "rejected_text")
@@ -28,12 +30,6 @@ _PARSERS = {
 }
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file at or below ``path`` as one row."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select("_metadata.file_path", F.col("value").alias("body"))
-
-
 def path_matches(pattern: str) -> Column:
     """Whether ``file_path`` fits a glob, in which ``*`` crosses no slash and ``**`` does."""
     regex = re.escape(pattern).replace(r"\*\*", ".*").replace(r"\*", "[^/]*")
@@ -106,6 +102,32 @@ def lines_by_position(files: DataFrame, schema: T.StructType, pattern: str) -> D
     A line is rejected whole if it has another width, or a value that its column cannot take.
     """
     lines = one_row_per_line(split_files(files, pattern).select("file_path", "lines"), files)
+    return _filled(lines, schema).select(*REJECT_COLUMNS, *schema.names)
+
+
+def read_lines_by_position(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Like ``lines_by_position`` for files in a store, of which many tasks can share a large one.
+
+    That takes a stricter dialect: every line break ends a record, and a line with an open quote is
+    rejected. The files are parsed once. Lines are numbered afterwards, from the counts of the splits.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value") != "")
+    lines = lines.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
+        csv_fields(F.col("value")).alias("fields"),
+    )
+    lines = _filled(lines, schema, F.when(has_open_quote(F.col("line")), "a quote is not closed"))
+    lines = stored(lines.drop("line", "fields", "filled"))
+    before = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split")) - F.count("*")
+    splits = broadcast_if_small(lines.groupBy("file_path", "split").agg((before - F.min("serial")).alias("shift")))
+    numbered = lines.join(splits, ["file_path", "split"]).withColumn("line_no", F.col("serial") + F.col("shift"))
+    return numbered.where(F.col("line_no") > 0).select(*REJECT_COLUMNS, *schema.names)
+
+
+def _filled(lines: DataFrame, schema: T.StructType, *first_reasons: Column) -> DataFrame:
     # Beside the lambda, Spark compiles the parsers in pieces. In one piece they are too long for the JIT.
     values, faults = {"filled": F.transform("fields", lambda text: text != "")}, {}
     for position, field in enumerate(schema):
@@ -113,9 +135,9 @@ def lines_by_position(files: DataFrame, schema: T.StructType, pattern: str) -> D
         faults[field.name] = F.isnull(field.name) & (F.get("filled", position) | F.lit(not field.nullable))
     unreadable = parsing.empty_to_null(names_that_hold(faults))
     reason = F.coalesce(
-        _wrong_width(F.lit(len(schema))), F.concat(F.lit("unreadable values: "), unreadable)
+        *first_reasons, _wrong_width(F.lit(len(schema))), F.concat(F.lit("unreadable values: "), unreadable)
     )
-    return _with_verdict(lines.withColumns(values), reason).select(*REJECT_COLUMNS, *schema.names)
+    return _with_verdict(lines.withColumns(values), reason)
 
 
 def accepted(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from quotekeep.workspace import join_path
 
 _QUOTE = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in QUOTE_SCHEMA)
 _FILE = "file_id bigint, file_path string, landed_at timestamp_ntz, body string"
+_VERDICT = "label_id bigint, itmsnm string, mrktctg string, basdt date, is_anomaly boolean"
 
 SCHEMAS = {
     "api_payloads": (
@@ -22,7 +23,8 @@ SCHEMAS = {
     "staged_files": _FILE,
     "staged_quotes": f"batch_id bigint, {_QUOTE}",
     "quote_history": _QUOTE,
-    "quote_labels": "label_id bigint, itmsnm string, mrktctg string, basdt date, is_anomaly boolean",
+    "quote_labels": _VERDICT,
+    "staged_labels": _VERDICT,
     "run_log": "log_year int, num_of_rows bigint",
     "schema_descriptors": "descriptor_name string, body string",
     "events": (

@@ -1,13 +1,21 @@
-"""A Parquet table in the session's catalog, and the SQL statements that write to it."""
+"""A Parquet table in the session's catalog, and the SQL statements that write to it.
+
+Spark swaps partitions in one by one, and an application that dies meanwhile can leave one without files.
+So a writer first saves what is at stake in a companion table. A merge saves versions in ``staging``, and
+they take part in the next merge. Any other rewrite saves its result, which ``recover`` puts in place.
+Every writer recovers first, and one that replaces the whole table discards both.
+"""
 
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotekeep.functions.conditions import is_among, quoted
 from quotekeep.session import literal_rows
+from quotekeep.sources.files import list_files
 
 WRITE_MODES = ("append", "overwrite", "empty_only")
 
@@ -22,7 +30,8 @@ class Table:
     Attributes:
         partition_by: columns whose values name folders. Methods that take partition values mean
             those of the first column.
-        cluster_by: columns by which each file is sorted, so that readers can skip most of it.
+        cluster_by: columns of which each file of a partition holds its own range, in order, so that
+            readers can skip most files and most of the rest.
         location: the table's folder as a URI or absolute path, if the catalog is not to choose one. Files
             already there are adopted, which lets a table outlive a session that has no metastore.
         is_summary: a partition holds only a few rows, however large the data behind them.
@@ -40,10 +49,22 @@ class Table:
         location = self.location and f"{self.location.rstrip('/')}__{role}"
         return Table(self.spark, f"{self.name}__{role}", location=location)
 
+    @property
+    def staging(self) -> "Table":
+        """Where a merge keeps its rows until the table is complete."""
+        return self.companion("merge_staging")
+
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
+    def was_written(self) -> bool:
+        """Whether the catalog knows the table, or an earlier session has left rows at its location."""
+        if self.exists():
+            return True
+        has_files = bool(self.location and list_files(self.spark, self.location))
+        return has_files and not self.spark.read.parquet(self.location).isEmpty()
+
     def create_if_absent(self, schema: StructType) -> bool:
         """Make sure that the table exists. Returns whether it may hold rows from before."""
         if self.exists():
@@ -72,27 +93,63 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
+        self.recover()
         self._insert("INTO IDENTIFIER(:table)", rows)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole content. ``rows`` must not be read from this table."""
+        """Replace the whole content, and all that stopped writers have saved. ``rows`` must not be read from it."""
+        for leftover in (*self._journal, self.staging) if self.partition_by else ():
+            if leftover.was_written():
+                leftover.drop()
         self._insert(_OVERWRITE.format("static"), rows)
 
-    def replace_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
+    def replace_partitions(self, rows: DataFrame, unsplit: Collection = ()) -> None:
         """Replace the partitions in which ``rows`` fall and leave the files of all others alone.
 
         New files are swapped in only after every task has succeeded, so ``rows`` may be read from
-        this very table. Without ``regroup`` the rows are not shuffled, and every task writes a file
-        to each partition of which it holds rows.
+        this very table. Nothing is saved: the caller must be able to write the same rows again. The
+        ``unsplit`` partitions are known to be small, and get one file each.
         """
-        self._insert(_OVERWRITE.format("dynamic"), rows, regroup)
+        self._insert(_OVERWRITE.format("dynamic"), rows, unsplit)
+
+    def rewrite_partitions(self, values: Collection, rows: DataFrame, unsplit: Collection = ()) -> None:
+        """Make ``rows`` the whole content of the given partitions, so that a stop at any point loses nothing.
+
+        The rows are saved first, and then one row that names the partitions. Until that row exists the
+        table is untouched. From then on the rewrite counts as done, and ``recover`` can finish it.
+        """
+        if not values:
+            return
+        intent, content = self._journal
+        kind = rows.schema[self.partition_by[0]].dataType.simpleString()
+        content.overwrite(rows)
+        intent.overwrite(
+            literal_rows(self.spark, [(list(values), list(unsplit))], f"named array<{kind}>, unsplit array<{kind}>")
+        )
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish a rewrite that was stopped. Call it before reading rows that are to be written back."""
+        intent, content = self._journal
+        if not self.partition_by or not intent.was_written():
+            return
+        for named, unsplit in intent._adopted().collect():
+            rows = content._adopted()
+            self.replace_partitions(rows, unsplit=unsplit)
+            filled = {row[0] for row in rows.select(self.partition_by[0]).distinct().collect()}
+            self.empty_partitions(set(named) - filled)
+        intent.drop()
+        content.drop()
 
     def load(self, rows: DataFrame, mode: str) -> bool:
         """Write under one of ``WRITE_MODES``. Returns false if ``empty_only`` finds rows there."""
         if mode not in WRITE_MODES:
             raise ValueError(f"write mode must be one of {WRITE_MODES}, not {mode!r}")
-        if mode == "empty_only" and self.create_if_absent(rows.schema) and not self.read().isEmpty():
-            return False
+        if mode == "empty_only":
+            self.create_if_absent(rows.schema)
+            self.recover()
+            if any(table.was_written() and not table._adopted().isEmpty() for table in (self, self.staging)):
+                return False
         if mode == "overwrite":
             self.overwrite(rows)
         else:
@@ -121,23 +178,38 @@ class Table:
     def drop(self) -> None:
         """Remove the table and its rows, which the catalog by itself would leave at a location."""
         if self.location:
+            self._adopted()
             self.truncate()
         self._run("DROP TABLE IDENTIFIER(:table)")
 
-    def _insert(self, target: str, rows: DataFrame, regroup: bool = True) -> None:
+    @property
+    def _journal(self) -> tuple["Table", "Table"]:
+        """Which partitions a rewrite is about, and what they are to hold."""
+        return self.companion("rewrite_intent"), self.companion("rewrite_content")
+
+    def _adopted(self) -> DataFrame:
+        """The rows of a table that ``was_written``, which this session's catalog may not know yet."""
+        if not self.exists():
+            self.create_if_absent(self.spark.read.parquet(self.location).schema)
+        return self.read()
+
+    def _insert(self, target: str, rows: DataFrame, unsplit: Collection = ()) -> None:
         self.create_if_absent(rows.schema)
-        if regroup and self.partition_by:
-            rows = self._regrouped(rows)
-        if self.cluster_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
+        rows = self._laid_out(rows, unsplit)
         rows.sparkSession.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", args={"table": self.name}, rows=rows)
 
-    def _regrouped(self, rows: DataFrame) -> DataFrame:
-        """Bring a partition's rows together, so that it gets few files."""
+    def _laid_out(self, rows: DataFrame, unsplit: Collection) -> DataFrame:
+        """Bring a partition's rows together, so that it gets few files, and share an outsized one among tasks."""
+        if self.cluster_by:
+            # The hash lets a range end among the rows of one company, should these be very many.
+            place = F.struct(*self.cluster_by, F.xxhash64(*map(quoted, rows.columns)))
+            if unsplit:
+                place = F.when(~is_among(self.partition_by[0], unsplit).eqNullSafe(True), place)
+            ranged = rows.repartitionByRange(*self.partition_by, place)
+            return ranged.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         if self.is_summary:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        # Unlike a repartition, a rebalance spreads an outsized partition over many tasks.
-        return rows.hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _no_rows(self) -> DataFrame:
         """The table's columns without rows, and without reading the table."""

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotekeep.analytics.series import keyed_quotes
+from quotekeep.operators.joins import broadcast_if_small
 from quotekeep.operators.upsert import rewriting
 from quotekeep.operators.versions import newest
 from quotekeep.schema import FIGURES, ITEM
+from quotekeep.session import literal_rows
 from quotekeep.sources.table import Table
 from quotekeep.streaming.runner import Runner
 from quotekeep.warehouse.quotes import QUOTE_VERSIONS, merge_quotes
 from quotekeep.warehouse.sums import refresh_sums
 
 RECENT_DAYS = 5
+BUCKET_ITEMS = 50_000
 _DAY = ("basdt", "update_ts", *FIGURES, "modified")
 
 
@@ -35,20 +38,27 @@ def snapshot_table(spark: SparkSession, name: str, location: str | None = None)
     return Table(spark, name, ("bucket",), ITEM, location)
 
 
-def keep_snapshot(quotes: DataFrame, snapshot: Table, runner: Runner, buckets: int = 8) -> StreamingQuery:
+def keep_snapshot(quotes: DataFrame, snapshot: Table, expected_items: int, runner: Runner) -> StreamingQuery:
     """Keep each item's latest quote and the mean close of its last five dates.
 
     The row carries those five quotes in ``recent``. That is all the memory needed, since an older
-    date can never come back among them. ``buckets`` must stay the same for the life of the table.
+    date can never come back among them. Only a batch's own items are computed again, and the others
+    of their buckets are copied. ``expected_items`` sets the number of buckets when the table is new.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
         snapshot.create_if_absent(_snapshot_rows(batch).schema)
+        # What a stopped batch has saved can hold any item twice, so after a stop all are computed again.
+        was_stopped = snapshot.staging.was_written()
         with rewriting(snapshot, batch) as (_, stored):
-            remembered = stored.select("bucket", *ITEM, F.inline("recent"))
-            snapshot.replace_partitions(_snapshot_rows(remembered.unionByName(batch)))
-
-    bucket = F.pmod(F.xxhash64(*ITEM), F.lit(buckets)).alias("bucket")
+            due = broadcast_if_small((stored if was_stopped else batch).select(*ITEM).distinct())
+            remembered = stored.join(due, list(ITEM), "semi").select("bucket", *ITEM, F.inline("recent"))
+            renewed = _snapshot_rows(remembered.unionByName(batch))
+            snapshot.replace_partitions(renewed.unionByName(stored.join(due, list(ITEM), "anti")))
+
+    layout = snapshot.companion("layout")
+    layout.load(literal_rows(snapshot.spark, [(1 + expected_items // BUCKET_ITEMS,)], "buckets long"), "empty_only")
+    bucket = F.pmod(F.xxhash64(*ITEM), F.lit(layout.read().first().buckets)).alias("bucket")
     return runner.start(keyed_quotes(quotes).select(bucket, *ITEM, *_DAY), handle)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotekeep.models.anomalies import arrival_features
 from quotekeep.models.registry import ModelRegistry
-from quotekeep.operators.upsert import rewriting, store_newest
+from quotekeep.operators.upsert import rewriting
 from quotekeep.operators.versions import newest
 from quotekeep.schema import QUOTE_COLUMNS
 from quotekeep.sources.table import Table
@@ -19,17 +19,17 @@ _SCORED_VERSIONS = replace(QUOTE_VERSIONS, tie_breakers=(*QUOTE_VERSIONS.tie_bre
 
 
 def keep_scored(
-    quotes: DataFrame, usual: DataFrame, registry: ModelRegistry, scores: Table, runner: Runner
+    quotes: DataFrame, usual: Table, registry: ModelRegistry, scores: Table, runner: Runner
 ) -> StreamingQuery:
     """Keep the newest version of each arriving quote, with its ``anomaly_score`` and ``model_version``.
 
-    The registry is asked before every batch, so a promotion or rollback takes hold without a restart.
+    The registry and the ``usual`` trading are read before every batch, so their changes need no restart.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        scored = registry.score_live(arrival_features(newest(batch, QUOTE_VERSIONS), usual))
+        scored = registry.score_live(arrival_features(newest(batch, QUOTE_VERSIONS), usual.read()))
         scores.create_if_absent(scored.schema)
-        with rewriting(scores, batch) as (dates, stored):
-            store_newest(scores, dates, stored.unionByName(scored), _SCORED_VERSIONS)
+        with rewriting(scores, batch) as (_, stored):
+            scores.replace_partitions(newest(stored.unionByName(scored), _SCORED_VERSIONS))
 
     return runner.start(quotes.select(*QUOTE_COLUMNS), handle)

@@ -19,9 +19,9 @@ def quote_table(spark: SparkSession, name: str, location: str | None = None) ->
     return Table(spark, name, ("basdt",), cluster_by=("mrktctg", "itmsnm"), location=location)
 
 
-def merge_quotes(warehouse: Table, quotes: DataFrame) -> set[date | None]:
-    """Merge quotes so that the newest load of each wins. Returns the dates that were rewritten."""
-    return upsert(warehouse, quotes.select(*QUOTE_COLUMNS), QUOTE_VERSIONS)
+def merge_quotes(warehouse: Table, quotes: DataFrame, dates: set[date | None] | None = None) -> set[date | None]:
+    """Merge quotes, whose ``dates`` the caller may know, so that the newest load wins. Returns the dates rewritten."""
+    return upsert(warehouse, quotes.select(*QUOTE_COLUMNS), QUOTE_VERSIONS, dates)
 
 
 def compact(versions: DataFrame, target: Table) -> DataFrame:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from quotekeep.functions.conditions import is_among
 from quotekeep.operators.joins import join_on_key
-from quotekeep.operators.upsert import partition_values, rewrite_partitions
+from quotekeep.operators.upsert import partition_values
 from quotekeep.operators.versions import newest
 from quotekeep.schema import KEY, QUOTE_COLUMNS
+from quotekeep.session import literal_rows
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.history import all_versions
 from quotekeep.warehouse.quotes import QUOTE_VERSIONS, merge_quotes
+from quotekeep.warehouse.staging import StagedMerge
 from quotekeep.workspace import checkpointed
 
 
@@ -19,7 +21,12 @@ def merge_with_snapshot(warehouse: Table, loads: DataFrame, snapshot: Table) ->
 
     Each such merge needs a ``snapshot`` table of its own. A retry keeps what the first attempt saved.
     """
-    snapshot.load(warehouse.read_partitions(partition_values(loads, "basdt")), "empty_only")
+    # A load of new dates saves no rows, so only a mark can tell a complete snapshot from a missing one.
+    seal, mark = snapshot.companion("seal"), literal_rows(warehouse.spark, [(True,)], "complete boolean")
+    if not seal.create_if_absent(mark.schema) or seal.read().isEmpty():
+        StagedMerge(warehouse).finish()
+        snapshot.overwrite(warehouse.read_partitions(partition_values(loads, "basdt")))
+        seal.append(mark)
     merge_quotes(warehouse, loads)
 
 
@@ -31,6 +38,7 @@ def withdraw_loads(
     Only quotes whose stored row is a faulty one are touched, so later merges are not undone. Returns
     one row per changed quote: ``restored`` to an earlier version, or ``removed`` if it has none.
     """
+    StagedMerge(warehouse).finish()
     faulty = loads.where(is_faulty).select(*QUOTE_COLUMNS)
     dates = partition_values(faulty, "basdt")
     sound = all_versions(snapshot, loads.where(~is_faulty.eqNullSafe(True)))
@@ -59,4 +67,4 @@ def _apply(warehouse: Table, changes: DataFrame) -> None:
     dates = partition_values(changes, "basdt")
     kept = join_on_key(warehouse.read_partitions(dates), changes.select(*KEY), KEY, "anti")
     restored = changes.where(F.isnotnull("after")).select("after.*")
-    rewrite_partitions(warehouse, dates, kept.unionByName(restored))
+    warehouse.rewrite_partitions(dates, kept.unionByName(restored))

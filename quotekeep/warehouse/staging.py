@@ -11,8 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from quotekeep.functions.conditions import is_among
-from quotekeep.operators.upsert import partition_values, staging_of, store_newest
+from quotekeep.operators.upsert import partition_values
+from quotekeep.operators.versions import newest
 from quotekeep.schema import QUOTE_COLUMNS, QUOTE_SCHEMA
+from quotekeep.session import literal_rows
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.quotes import QUOTE_VERSIONS
 
@@ -20,18 +22,26 @@ from quotekeep.warehouse.quotes import QUOTE_VERSIONS
 class StagedMerge:
     """The steps of a merge into ``warehouse`` by way of a staging table of its own making."""
 
-    def __init__(self, warehouse: Table, purpose: str = "merge"):
+    def __init__(self, warehouse: Table):
         self.warehouse = warehouse
-        self.staging = staging_of(warehouse, purpose)
+        self.staging = warehouse.staging
 
     def run(self, quotes: DataFrame) -> None:
         """Merge ``quotes``, and with them whatever a stopped attempt has left in staging."""
-        self.publish(self.stage(quotes))
+        self.stage(quotes)
+        self.publish()
         self.staging.drop()
 
+    def finish(self) -> None:
+        """Complete whatever a stopped writer has left, so that none of it can come back later."""
+        self.warehouse.recover()
+        if self.staging.was_written():
+            self.run(literal_rows(self.warehouse.spark, [], QUOTE_SCHEMA))
+
     def stage(self, quotes: DataFrame) -> set[date | None]:
         """Add the new rows to staging, and then the stored rows of every date that is in there."""
         self.warehouse.create_if_absent(QUOTE_SCHEMA)
+        self.warehouse.recover()
         self.staging.create_if_absent(QUOTE_SCHEMA)
         self.staging.append(quotes.select(*QUOTE_COLUMNS))
         dates = partition_values(self.staging.read(), "basdt")
@@ -41,5 +51,5 @@ class StagedMerge:
     def publish(self, dates: Collection[date | None] | None = None) -> None:
         """Replace the given dates of the warehouse, by default all staged ones, with the winners."""
         staged = self.staging.read()
-        dates = partition_values(staged, "basdt") if dates is None else dates
-        store_newest(self.warehouse, dates, staged.where(is_among("basdt", dates)), QUOTE_VERSIONS)
+        due = staged if dates is None else staged.where(is_among("basdt", dates))
+        self.warehouse.replace_partitions(newest(due, QUOTE_VERSIONS))

@@ -7,19 +7,20 @@ carries. A version log that a stream feeds soon takes longer to open than to sca
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotekeep.operators.upsert import partition_values
 from quotekeep.sources.table import Table
 
 SMALL_FILE_BYTES = 4 * 2**20
+ONE_FILE_BYTES = 256 * 2**20
 
 
 def file_census(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Each partition's ``row_count``, ``file_count`` and ``small_files``. No data column is read."""
+    """Each partition's ``row_count``, ``file_count``, ``small_files`` and ``bytes``. No data column is read."""
     files = table.read().groupBy(*table.partition_by, "_metadata.file_path", "_metadata.file_size").count()
     return files.groupBy(*table.partition_by).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("file_count"),
         F.count_if(F.col("file_size") < small_bytes).alias("small_files"),
+        F.sum("file_size").alias("bytes"),
     )
 
 
@@ -28,8 +29,9 @@ def merge_small_files(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> set:
 
     Nothing else may write to the table meanwhile.
     """
-    census = file_census(table, small_bytes)
-    scattered = partition_values(census.where(F.col("small_files") > 1), table.partition_by[0])
-    if scattered:
-        table.replace_partitions(table.read_partitions(scattered))
-    return scattered
+    table.recover()
+    census = file_census(table, small_bytes).groupBy(table.partition_by[0]).agg(F.max("small_files"), F.sum("bytes"))
+    scattered = {value: size for value, small_files, size in census.collect() if small_files > 1}
+    unsplit = {value for value, size in scattered.items() if size <= ONE_FILE_BYTES}
+    table.rewrite_partitions(scattered, table.read_partitions(scattered), unsplit)
+    return set(scattered)

@@ -4,11 +4,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPES: list[list["Workspace"]] = []
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -50,6 +53,8 @@ class Workspace:
         self.spark = spark
         self.name = f"quotekeep_{uuid.uuid4().hex}"
         self.folder = join_path(shared_folder(spark), self.name)
+        for made in _SCOPES[-1:]:
+            made.append(self)
 
     def path(self, *names: str) -> str:
         """A place for files in the workspace."""
@@ -59,6 +64,12 @@ class Workspace:
         """The full name for a table in the workspace."""
         return f"{self._database}.{name}"
 
+    def remove(self) -> None:
+        """Delete the workspace's own tables and files. DataFrames that read them stop working."""
+        self.spark.sql("DROP DATABASE IF EXISTS IDENTIFIER(:name) CASCADE", args={"name": self.name})
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
     @cached_property
     def _database(self) -> str:
         self.spark.sql(
@@ -66,3 +77,14 @@ class Workspace:
             args={"name": self.name, "folder": self.path("tables")},
         )
         return self.name
+
+
+@contextmanager
+def temporary_workspaces() -> Iterator[None]:
+    """Remove, at the end of the block, all workspaces that this process makes during it."""
+    _SCOPES.append([])
+    try:
+        yield
+    finally:
+        for workspace in _SCOPES.pop():
+            workspace.remove()
