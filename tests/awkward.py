@@ -61,6 +61,7 @@ def write_awkward_data(spark, folder: Path) -> None:
         "raw_files": _raw_files(),
         "staged_files": _staged_files(),
         "quote_labels": _labels(history),
+        "staged_labels": _labels(_staged(history)),
         "run_log": [{"log_year": 2023, "num_of_rows": 5}] * 2,
         "schema_descriptors": _descriptors(),
         "events": _events(),

@@ -100,7 +100,7 @@ def test_a_load_replaces_leftover_staging_and_keeps_bad_lines(spark, workspace,
 
 def test_a_reload_repairs_doubles_and_recovers_from_a_stopped_one(spark, warehouse, tmp_path):
     warehouse.append(quotes(spark, quote(), quote(clpr=1)))
-    StagedMerge(warehouse, purpose="load").staging.append(quotes(spark, quote(basdt=NEXT_DAY)))
+    warehouse.staging.append(quotes(spark, quote(basdt=NEXT_DAY)))
     load.reload_warehouse(warehouse, frame(spark, "staged_files", []), str(tmp_path))
     assert_same_rows(warehouse.read().collect(), as_tuples(quote(), quote(basdt=NEXT_DAY)))
 

@@ -1,5 +1,6 @@
 """Models have no SQL twin. They are held against plain NumPy, and measured on data they have not seen."""
 
+import logging
 from datetime import date
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from quotekeep.errors import EmptyInputError, JobError
-from quotekeep.models import anomalies, forecasts, garch, lstm, segments
+from quotekeep.models import anomalies, forecasts, garch, life_cycle, lstm, segments
 from quotekeep.models.lstm_cell import Lstm
 from quotekeep.models.registry import ModelRegistry
 from quotekeep.plans import models
@@ -218,7 +219,8 @@ def test_verdicts_that_are_all_alike_still_give_scores(workspace, features, oppo
 
 def test_a_running_stream_takes_up_a_promotion(spark, workspace, warehouse, trading, opposed_examples, registry):
     jumps, lulls = opposed_examples
-    usual, inbox = anomalies.usual_trading(quotes(spark, *trading)), workspace.path("inbox")
+    usual, inbox = warehouse.companion("usual"), workspace.path("inbox")
+    usual.overwrite(anomalies.usual_trading(quotes(spark, *trading)))
     jump = trading[-1] | {"vs": trading[-1]["clpr"] // 10}
     registry.retrain(lulls, lulls)
     quotes(spark, jump).write.parquet(inbox)
@@ -264,3 +266,40 @@ def test_an_arriving_quote_gets_the_features_that_training_would_give_it(spark):
     live = anomalies.arrival_features(quotes(spark, rows[-1]), usual).first()
     stored = anomalies.quote_features(quotes(spark, *rows)).orderBy(F.desc("basdt")).first()
     assert live.features == pytest.approx(stored.features)
+
+
+def test_lstm_does_not_depend_on_the_partitions_and_beats_an_untrained_network(spark, data_root, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    results = []
+    for partitions in ("1", "32"):
+        configure("spark.sql.shuffle.partitions", partitions)
+        results.append(models.lstm_close_forecast(spark, f"{data_root}/sf0.1").toPandas().sort_values(KEY).dropna())
+    one, other = results
+    assert np.allclose(one.predicted_return, other.predicted_return, rtol=0, atol=1e-7)
+    assert rmse(one.predicted_return - one.next_return) < 0.999 * rmse(one.next_return)
+
+
+def test_segments_that_miss_their_bar_are_reported(spark, workspace, caplog):
+    noise = np.random.default_rng(0).normal(size=(200, 3)).tolist()
+    profiles = literal_rows(spark, noise, "volatility double, liquidity double, log_size double")
+    assert segments.segment(profiles, workspace.path("model"), clusters=2, starts=1).count() == 200
+    assert "no fit is good" in caplog.text
+
+
+def test_models_follow_the_verdicts_that_have_arrived(spark, tmp_path, caplog):
+    """Reviewers mark large moves, then small ones for the first delivery, and then large ones again."""
+    days, random = weekdays(date(2023, 9, 4), 45), np.random.default_rng(0)
+    rows = [row for i in range(30) for row in price_path(f"item {i}", days, random.normal(0, 0.02, 45), seed=i)]
+    for number, row in enumerate(rows):
+        batch_id, move = (days.index(row["basdt"]) + 7) // 13, abs(row["fltrt"])
+        row |= {"label_id": number, "batch_id": batch_id, "is_anomaly": move < 1 if batch_id == 1 else move > 2}
+    stored, arriving = ([row for row in rows if bool(row["batch_id"]) == is_new] for is_new in (False, True))
+    datasets = {"quote_history": stored, "quote_labels": stored, "staged_quotes": arriving, "staged_labels": arriving}
+    for name, dataset in datasets.items():
+        frame(spark, name, dataset).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    with caplog.at_level(logging.INFO, life_cycle.__name__):
+        scored = models.model_retrain_and_promote(spark, str(tmp_path)).toPandas().merge(pd.DataFrame(arriving))
+    decisions = [entry.args for entry in caplog.records if entry.name == life_cycle.__name__]
+    assert decisions[:3] == [(1, "promoted"), (2, "promoted"), (2, "rolled_back")]
+    assert scored.groupby("batch_id").model_version.agg(set).tolist() == [{1}, {2}, {1}]

@@ -11,7 +11,7 @@ from quotekeep.errors import JobError
 from quotekeep.operators.components import connected_groups
 from quotekeep.operators.reductions import sum_over_tasks
 from quotekeep.operators.sequencing import sequence_by_slices, sequence_by_window
-from quotekeep.operators.upsert import append_unseen, staging_of, upsert
+from quotekeep.operators.upsert import append_unseen, upsert
 from quotekeep.operators.versions import Versioning, newest, number_versions
 from quotekeep.plans import warehouse_sql
 from quotekeep.plans.common import history, staged
@@ -65,7 +65,7 @@ def test_the_next_upsert_restores_what_one_lost_by_dying_in_its_swap(spark, work
         upsert(table, literal_rows(spark, stopped, SCHEMA), rule)
     upsert(table, literal_rows(spark, later, SCHEMA), rule)
     assert_same_rows(table.read().collect(), winners(stored + stopped + later, key))
-    assert not staging_of(table).exists()
+    assert not table.staging.exists()
 
 
 def test_an_empty_partition_value_cannot_displace_the_null_partition(spark, workspace):

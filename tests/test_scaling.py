@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quotekeep.jobs.intake import with_faults
+from quotekeep.jobs.runs import backfill
 from quotekeep.operators.joins import broadcast_if_small
 from quotekeep.operators.upsert import upsert
 from quotekeep.operators.versions import Versioning, newest, number_versions
@@ -21,7 +22,7 @@ from quotekeep.sources.spreading import spread_if_small
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.quotes import QUOTE_VERSIONS
 from quotekeep.warehouse.records import records_of_runs
-from quotekeep.workspace import Workspace, checkpointed, shared_folder
+from quotekeep.workspace import Workspace, checkpointed, shared_folder, temporary_workspaces
 from tests.building import RAW_HEADER, files_by_partition, frame, landed_file, local_path, record
 
 # The JVM leaves longer methods to its interpreter.
@@ -144,3 +145,24 @@ def test_intermediate_data_lies_in_the_shared_folder(spark):
     shared = local_path(shared_folder(spark))
     assert local_path(Workspace(spark).folder).is_relative_to(shared)
     assert local_path(spark.sparkContext.getCheckpointDir()).is_relative_to(shared)
+
+
+def test_only_the_workspaces_of_a_block_are_removed(spark, workspace):
+    spark.range(1).write.parquet(workspace.path("kept"))
+    with temporary_workspaces():
+        passing = Workspace(spark)
+        Table(spark, passing.table_name("rows")).append(spark.range(1))
+    assert not local_path(passing.folder).exists() and not spark.catalog.databaseExists(passing.name)
+    assert local_path(workspace.path("kept")).exists()
+
+
+def test_a_backfill_scans_the_records_twice(spark, typical_folder, warehouse):
+    records, scanned = raw_records(spark, typical_folder), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    backfill(warehouse, records.mapInArrow(counted, records.schema), fetch_runs(spark, typical_folder), ["20230914"])
+    assert scanned.value == 2 * records.count()

@@ -4,7 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotekeep.plans import named_queries, streams, streams_sql
+from quotekeep.schema import QUOTE_SCHEMA
+from quotekeep.streaming import live_tables
 from quotekeep.streaming.runner import Runner
+from tests.building import files_by_partition, quote, quotes
 from tests.comparing import assert_same_table, run_sql
 
 STREAMS = [name for name, query in named_queries().items() if query.__module__ == streams.__name__]
@@ -30,3 +33,21 @@ def test_a_batch_that_was_stored_but_not_committed_does_no_harm(spark, awkward_f
     result = getattr(streams, name)(spark, awkward_folder)
     assert handled == [0, 1, 1, 2]
     assert_same_table(result.toArrow(), run_sql(getattr(streams_sql, name.upper()), awkward_folder))
+
+
+def test_a_batch_recomputes_only_its_own_items_and_bucket(spark, workspace, monkeypatch):
+    monkeypatch.setattr(live_tables, "BUCKET_ITEMS", 100)
+    snapshot, inbox = live_tables.snapshot_table(spark, workspace.table_name("snapshot")), workspace.path("inbox")
+
+    def deliver(rows, expected_items):
+        quotes(spark, *rows).write.mode("append").parquet(inbox)
+        arriving, runner = spark.readStream.schema(QUOTE_SCHEMA).parquet(inbox), Runner(workspace.path("progress"))
+        live_tables.keep_snapshot(arriving, snapshot, expected_items, runner).awaitTermination()
+        return files_by_partition(snapshot)
+
+    before = deliver([quote(itmsnm=str(number)) for number in range(450)], 450)
+    computed, compute = [], live_tables._snapshot_rows
+    monkeypatch.setattr(live_tables, "_snapshot_rows", lambda rows: computed.append(rows.count()) or compute(rows))
+    after = deliver([quote(itmsnm="7", clpr=200)], 0)
+    assert max(computed) == 2 and sum(after[bucket] == before[bucket] for bucket in before) == 4
+    assert snapshot.read().selectExpr("count(*)", "sum(clpr)").first() == (450, 45_100)

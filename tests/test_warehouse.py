@@ -1,6 +1,7 @@
 """What the merges do to the stored table and its files."""
 
 from datetime import date, datetime
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from quotekeep.errors import IntegrityError
 from quotekeep.plans import common_sql
 from quotekeep.plans.warehouse import version_log_upkeep
 from quotekeep.sources.table import Table
+from quotekeep.warehouse.publishing import audit_and_publish
 from quotekeep.warehouse.quotes import market_extract, merge_quotes, quote_table, require_unique_keys
 from quotekeep.warehouse.rollback import merge_with_snapshot, withdraw_loads
 from quotekeep.warehouse.staging import StagedMerge
@@ -166,3 +168,28 @@ def test_upkeep_of_the_version_log_leaves_one_file_per_date(spark, folder):
     expected = run_sql(f"SELECT basdt, count(*) AS row_count FROM ({common_sql.VERSIONS}) GROUP BY basdt", folder)
     assert_same_table(found.select(["basdt", "row_count"]), expected)
     assert set(found["files_before"].to_pylist()) == {1, 2} and set(found["files_after"].to_pylist()) == {1}
+
+
+def test_the_files_of_a_large_date_hold_disjoint_ranges(spark, warehouse, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = {"itmsnm": F.col("id").cast("string"), "mrktctg": (F.col("id") % 3).cast("string")}
+    rows = quotes(spark, quote()).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(5000)))).withColumns(names)
+    for write in (warehouse.append, lambda batch: merge_quotes(warehouse, batch)):
+        write(rows.drop("id"))
+        place = F.struct("mrktctg", "itmsnm")
+        files = warehouse.read().groupBy("_metadata.file_path").agg(F.min(place), F.max(place))
+        ends = [end for _, *ends in sorted(files.collect(), key=lambda file: file[1]) for end in ends]
+        assert len(ends) >= 8 and ends == sorted(set(ends))
+
+
+def test_only_dates_that_pass_the_audit_reach_production(spark, filled, workspace):
+    test, before = quote_table(spark, workspace.table_name("test")), files_by_partition(filled)
+    borderline = [quote(basdt=NEW_DAY, trqu=-1), quote(basdt=NEW_DAY, itmsnm="Beta")]
+    spoilt = [quote(itmsnm=name, clpr=0, update_ts=LATER) for name in ("Alpha", "Beta")]
+    for _ in range(2):
+        report = audit_and_publish(test, filled, quotes(spark, *borderline, *spoilt), Fraction(1, 2)).collect()
+        statuses = {row.basdt: row.status for row in report}
+        assert statuses == {NEW_DAY: "published", DAY: "held", OTHER_DAY: "untouched", None: "untouched"}
+    assert_holds(filled, *STORED, *borderline)
+    assert_holds(test, *borderline, *spoilt)
+    assert before.items() <= files_by_partition(filled).items()
