@@ -14,7 +14,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotekeep.llm.frames import broadcast_if_light, document_key, let, text_or_empty, with_facts
+from quotekeep.functions.binding import let
+from quotekeep.llm.frames import broadcast_if_light, document_key, text_or_empty, with_facts
 from quotekeep.workspace import stored
 
 # Listed one by one, these become a bit set in Java's matcher. As ranges they are ten times slower.

@@ -73,8 +73,3 @@ def with_total_before(
     in_rows = F.sum(value).over(earlier.partitionBy(*groups, "slice").orderBy(draw, *identity))
     offsets = sliced.groupBy(*groups, "slice").agg(F.zeroifnull(in_slices).alias(name))
     return sliced.join(offsets, [*groups, "slice"]).withColumn(name, F.col(name) + F.zeroifnull(in_rows)).drop("slice")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``. Inside a lambda, Spark would repeat it."""
-    return F.transform(F.array(value), body)[0]

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotekeep.llm.frames import broadcast_if_light, document_key, let, sharing, with_facts
+from quotekeep.functions.binding import let
+from quotekeep.llm.frames import broadcast_if_light, document_key, sharing, with_facts
 from quotekeep.llm.ragged import GOLDEN, Ragged, mixed, offsets_of, ranges, runs, text_runs, word_hashes
 from quotekeep.session import ship_with_tasks
 from quotekeep.workspace import stored

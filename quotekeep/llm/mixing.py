@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotekeep.llm.frames import broadcast_if_light, document_key, let, text_or_empty, with_total_before
+from quotekeep.functions.binding import let
+from quotekeep.llm.frames import broadcast_if_light, document_key, text_or_empty, with_total_before
 from quotekeep.workspace import stored
 
 # In Java, white space is the space and the characters from tab to carriage return.
@@ -170,7 +171,8 @@ def _deal_blocks(blocks: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _node(low: Column, high: Column, first: Column, start: Column, stop: Column) -> Column:
     """A source's stretch ``start:stop`` among the blocks of the shards ``low:high``."""
-    return F.struct(low.alias("low"), high.alias("high"), first.alias("first"), start.alias("start"), stop.alias("stop"))
+    shards = low.alias("low"), high.alias("high")
+    return F.struct(*shards, first.alias("first"), start.alias("start"), stop.alias("stop"))
 
 
 def _drawn_before(place: Column, blocks: Column, drawn: Column, key: Column) -> Column:

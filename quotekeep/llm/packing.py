@@ -13,7 +13,6 @@ A packed folder holds the Parquet table ``index``, with one line per row, and fo
 
 import io
 import math
-import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import count
@@ -28,6 +27,7 @@ from quotekeep.llm.frames import text_or_empty
 from quotekeep.llm.ragged import Ragged, offsets_of, ranges, text_runs, utf8
 from quotekeep.llm.tokens import Encoder, Vocabulary
 from quotekeep.session import ship_with_tasks
+from quotekeep.sources.files import write_file
 from quotekeep.workspace import join_path
 
 ship_with_tasks(__name__)
@@ -68,10 +68,9 @@ def write_packed(
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + 1)).first()[0] or 1
     n_shards = math.ceil(text_bytes / shard_text_bytes)
-    shared = spark.sparkContext.broadcast(vocabulary)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = Encoder(shared.value), defaultdict(count)
+        encoder, seen = Encoder(vocabulary), defaultdict(count)
         for batch in batches:
             salts = np.array([next(seen[row]) // _COPIES_TOGETHER for row in batch["row_hash"].to_pylist()])
             done = 0
@@ -210,16 +209,13 @@ def _read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _shard_file(folder: str, shard: int, name: str) -> str:
-    return join_path(folder, f"{shard:06d}.{name}.npy")
+    return f"{folder.rstrip('/')}/{shard:06d}.{name}.npy"
 
 
 def _save(uri: str, array: np.ndarray) -> None:
-    store, path = FileSystem.from_uri(uri)
-    store.create_dir(path.rpartition("/")[0])
-    unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
-    with store.open_output_stream(unfinished) as stream:
-        np.save(stream, array)
-    store.move(unfinished, path)
+    content = io.BytesIO()
+    np.save(content, array)
+    write_file(uri, content.getvalue())
 
 
 def _load(uri: str) -> np.ndarray:

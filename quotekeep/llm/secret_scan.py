@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotekeep.llm.frames import broadcast_if_light, let, text_or_empty, with_facts
+from quotekeep.functions.binding import let
+from quotekeep.llm.frames import broadcast_if_light, text_or_empty, with_facts
 from quotekeep.llm.trigrams import ANYTHING, matching_documents, trigram_postings, trigram_query, trigrams_in
 from quotekeep.workspace import stored
 

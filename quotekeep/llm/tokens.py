@@ -74,11 +74,10 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     empty texts have 0. Texts of any length are counted in full. Each row is counted on its own, so null
     ids and repeated rows are kept, and an empty table stays empty. An earlier ``n_tokens`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder(vocabulary)
         for texts in batches:
             yield pa.array(np.concatenate([encoder.count(run) for run in text_runs(texts)]))
 

@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from quotekeep.session import literal_rows
 
@@ -40,6 +41,11 @@ def documents(spark, rows, schema: str = DOCUMENT):
     return literal_rows(spark, list(rows), schema)
 
 
+def with_clashes(rows, *names: str):
+    """Add columns of the given names, each of which holds its own name."""
+    return rows.withColumns({name: F.lit(name) for name in names})
+
+
 def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     table = pq.read_table(Path(folder, f"{name}.parquet"), columns=list(columns))
     return list(zip(*table.to_pydict().values()))

@@ -4,7 +4,7 @@ import pytest
 
 from quotekeep.llm.contamination import _benchmark_windows, _hits, decontaminate, find_contamination
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, runs_python, words
+from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, runs_python, with_clashes, words
 
 ITEM = words(1, 30)
 ITEMS = [
@@ -58,19 +58,20 @@ def test_findings_are_those_of_brute_force(spark, benchmark, either_join):
 
 
 def test_only_hit_documents_are_dropped(spark, benchmark):
-    assert_same_rows(decontaminate(documents(spark, ROWS), benchmark).collect(), [row for row in ROWS if not brute_force(row[1])[1]])
+    clean = [row for row in ROWS if not brute_force(row[1])[1]]
+    assert_same_rows(decontaminate(documents(spark, ROWS), benchmark).collect(), clean)
 
 
 def test_spans_are_cut_and_the_rest_stays_verbatim(spark, benchmark):
-    rows = [(1, " (Keep, Élan quick FOX! and this;\nnameless item"), (2, "row twice."), (3, "Clean,  text "), (4, None)]
+    rows = [(1, " (Keep, Élan quick FOX! and this;\nnameless item"), (2, "row twice."), (3, "Clean,  so "), (4, None)]
     cleaned = decontaminate(documents(spark, rows), benchmark, remove="spans")
     assert_same_rows(cleaned.collect(), [(1, " (Keep, and this;\n"), (2, ""), *rows[2:]])
 
 
 def test_clashing_columns(spark, benchmark):
-    docs = documents(spark, [(1, "row twice", "a", "b", "c")], "doc_id long, text string, key string, words string, spans string")
+    docs = with_clashes(documents(spark, [(1, "row twice")]), "key", "words", "spans")
     found = find_contamination(docs, benchmark).first()
-    assert (found.key, found.words, found.spans) == ("a", "b", [(0, 2)])
+    assert (found.key, found.words, found.spans) == ("key", "words", [(0, 2)])
 
 
 def test_empty_tables(spark, benchmark):

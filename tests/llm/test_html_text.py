@@ -24,17 +24,24 @@ CASES = {
     "template": ("<template><p>x</template>a<video><p>y</video>b", "ab"),
     "visibility": ("<div style='visibility:hidden'>x<b style='visibility:visible'>a</b>y</div>", "a"),
     "display": ("a<span style='display:block'>b</span><div style='display:inline'>c</div>d", "a\nb\ncd"),
-    "lists": ("x<ul><li>a<br>b<li hidden>h<li>c<ol start=9><li>d<li>e<li value=3>f</ol></ul>y", "x\n\n- a\n  b\n- c\n  9. d\n  10. e\n  3. f\n\ny"),
+    "lists": (
+        "x<ul><li>a<br>b<li hidden>h<li>c<ol start=9><li>d<li>e<li value=3>f</ol></ul>y",
+        "x\n\n- a\n  b\n- c\n  9. d\n  10. e\n  3. f\n\ny",
+    ),
     "reversed": ("<ol reversed><li>a<li><li><ul><li>b</ul></ol>", "3. a\n1. - b"),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d</blockquote>", "a\n  b\nc\n\n  d"),
     "preformatted": ("a<pre>\r\n  x  <b>y</b>\n\n z</pre>b", "a\n\n  x  y\n\n z\n\nb"),
-    "table": ("<table><caption>c<td>name<th>n<tr><td>삼성전자<td>10<tr><td><td>7</table>", "c\nname      n\n삼성전자  10\n          7"),
+    "table": (
+        "<table><caption>c<td>name<th>n<tr><td>가나다라<td>10<tr><td><td>7</table>",
+        "c\nname      n\n가나다라  10\n          7",
+    ),
     "spans": ("<table><tr><td rowspan=2>a<td colspan=2>b<td>c<tr><td>d<td>e<td>f</table>", "a  b     c\n   d  e  f"),
     "stray table text": ("<td>a</td><table><tbody><tr><td>c</td>b</tr></table>", "a\n\nb\nc"),
     "layout table": ("<table><tr><td><h1>a</h1><td>b<table><td>c<td>d</table></table>", "a\n\nb\n\nc  d"),
     "misnested": ("<b><p>a</b>b</p></div>c<h1>d<h2>e</h1>f<a href='x", "ab\n\nc\n\nd\n\ne\n\nf"),
     "long numbers": ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "�A"),
 }
+FORMS = ["<{}>", "</{}>", "<{} colspan=2 rowspan=3>"]
 TAGS = "p div b a ul ol li dl dd table caption tbody tr td pre br h1 select option".split()
 
 
@@ -44,7 +51,7 @@ def test_rendering(page, text):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["<{}>", "</{}>", "<{} colspan=2 rowspan=3>"]), st.sampled_from(TAGS)), max_size=40))
+@given(st.lists(st.tuples(st.sampled_from(FORMS), st.sampled_from(TAGS)), max_size=40))
 def test_no_soup_of_tags_loses_or_doubles_a_word(tags):
     page = "".join(f"{form.format(tag)} w{number} " for number, (form, tag) in enumerate(tags))
     assert sorted(map(int, re.findall(r"w(\d+)", render(page)))) == list(range(len(tags)))
@@ -70,5 +77,7 @@ def test_the_query_gives_all_visible_text(spark, typical_folder):
         return re.sub(r"[\s-]", "", text)
 
     pages = table_rows(typical_folder, "pages", "page_id", "html")
-    expected = [(page_id, squeezed(html.unescape(re.sub("(?s)<head>.*?</head>|<[^>]*>", "", page)))) for page_id, page in pages]
-    assert_same_rows([(row.page_id, squeezed(row.text)) for row in queries.page_texts(spark, typical_folder).collect()], expected)
+    hidden = re.compile("(?s)<head>.*?</head>|<[^>]*>")
+    expected = [(page_id, squeezed(html.unescape(hidden.sub("", page)))) for page_id, page in pages]
+    found = queries.page_texts(spark, typical_folder).collect()
+    assert_same_rows([(row.page_id, squeezed(row.text)) for row in found], expected)

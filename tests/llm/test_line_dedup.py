@@ -5,7 +5,7 @@ import pytest
 from quotekeep.llm import queries
 from quotekeep.llm.line_dedup import Edits, dedup_lines
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, table_rows, words
+from tests.llm.corpus import ODD_ROWS, documents, table_rows, with_clashes, words
 
 
 def distance(one, other) -> int:
@@ -27,7 +27,8 @@ def brute_force(rows, edits: Edits) -> list[tuple]:
             own, repeated = set(symbols), line in seen
             if not repeated and len(symbols) >= edits.min_length:
                 lengths = range(len(symbols) - edits.bound, len(symbols) + edits.bound + 1)
-                rivals = (rival for n in lengths for rival, held in by_length.get(n, ()) if len(own - held) <= edits.bound)
+                near = (entry for length in lengths for entry in by_length.get(length, ()))
+                rivals = (rival for rival, held in near if len(own - held) <= edits.bound)
                 repeated = any(distance(symbols, rival) <= edits.bound for rival in rivals)
                 by_length.setdefault(len(symbols), []).append((symbols, own))
             seen.add(line)
@@ -53,7 +54,11 @@ def edited_lines(separator: str) -> list[tuple]:
     return [(start, "\n".join(map(separator.join, lines[start : start + 5]))) for start in range(0, 300, 5)]
 
 
-@pytest.mark.parametrize("edits", [Edits(1, "word", 4), Edits(2, "word", 5), Edits(0, "word", 1), Edits(1, "character", 8), Edits(3, "character", 6)], ids=str)
+@pytest.mark.parametrize(
+    "edits",
+    [Edits(1, "word", 4), Edits(2, "word", 5), Edits(0, "word", 1), Edits(1, "character", 8), Edits(3, "character", 6)],
+    ids=str,
+)
 def test_removals_are_those_of_brute_force(spark, edits):
     rows = edited_lines(" " if edits.unit == "word" else "")
     assert_same_rows(dedup_lines(documents(spark, rows), edits).collect(), brute_force(rows, edits))
@@ -73,13 +78,13 @@ def test_very_long_lines_and_documents(spark):
 
 
 def test_a_template_with_many_fillings_keeps_its_first(spark):
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('this page has been seen by ', id, ' readers so far') AS text")
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "concat('the page was seen by ', id, ' readers so far') text")
     assert [row.doc_id for row in dedup_lines(docs).where("text <> ''").collect()] == [0]
 
 
 def test_empty_tables_and_clashing_columns(spark):
-    docs = documents(spark, [(1, "a\na", "k", "l", "r")], "doc_id long, text string, key string, line string, removed_lines string")
-    assert dedup_lines(docs).collect() == [(1, "a", "k", "l", [1])]
+    docs = with_clashes(documents(spark, [(1, "a\na")]), "key", "line", "removed_lines")
+    assert dedup_lines(docs).collect() == [(1, "a", "key", "line", [1])]
     assert dedup_lines(docs.limit(0)).collect() == []
 
 

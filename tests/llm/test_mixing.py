@@ -22,7 +22,8 @@ def expected_targets(sizes: dict) -> dict:
     names = sorted(sizes, key=lambda name: (name is None, name))
     weights, full = {name: (5, 2, 1)[place % 3] for place, name in enumerate(names)}, {}
     while True:
-        level = (1.5 * sum(sizes.values()) - sum(full.values())) / sum(weights[name] for name in names if name not in full)
+        open_weight = sum(weights[name] for name in names if name not in full)
+        level = (1.5 * sum(sizes.values()) - sum(full.values())) / open_weight
         targets = {name: level * weights[name] for name in names} | full
         above = {name: 2 * sizes[name] for name in names if targets[name] > 2 * sizes[name]}
         if not above:
@@ -50,7 +51,8 @@ def test_sources_meet_their_targets(spark):
 
 
 def test_the_query_meets_its_targets(spark, typical_folder):
-    assert_meets_targets(queries.source_mix(spark, typical_folder).collect(), table_rows(typical_folder, "documents", "doc_id", "text", "source"))
+    rows = table_rows(typical_folder, "documents", "doc_id", "text", "source")
+    assert_meets_targets(queries.source_mix(spark, typical_folder).collect(), rows)
 
 
 def test_reruns_agree_on_any_partitions(spark, configure):
@@ -65,7 +67,8 @@ def test_each_partition_of_the_mix_is_a_shuffled_shard(spark, either_join):
     mixed = mix_sources(docs, RECIPE)
     assert mixed.columns == docs.columns
     placed = mixed.select("doc_id", F.spark_partition_id()).collect()
-    assert Counter(placed) == Counter((row.doc_id, shard) for row in plan_mix(docs, RECIPE).collect() for shard in row.shards)
+    plan = plan_mix(docs, RECIPE).collect()
+    assert Counter(placed) == Counter((row.doc_id, shard) for row in plan for shard in row.shards)
     first_shard = [doc_id or 0 for doc_id, shard in placed if shard == 0]
     assert len(first_shard) < len(placed) / 6 and first_shard != sorted(first_shard)
 
@@ -83,14 +86,15 @@ def test_the_tree_splits_quotas_exactly_and_as_chance_would(spark):
     for origin, shard, first, quota in shares:
         draws[origin] += range(first, first + quota)
         per_shard[shard] += quota
-    assert {origin: sorted(drawn) for origin, drawn in draws.items()} == {origin: list(range(n)) for origin, n in quotas.items()}
+    assert all(sorted(draws[origin]) == list(range(quota)) for origin, quota in quotas.items())
     assert [per_shard[shard] for shard in range(200)] == [201] * 3 + [200] * 197
     assert np.var([row.quota for row in shares if row.origin == "a"]) == pytest.approx(200 * 0.75 * 0.25, rel=0.3)
 
 
 def test_a_split_follows_the_multivariate_hypergeometric_law(spark):
     def drawn_before(place):
-        return _drawn_before(*(F.lit(number).cast("long") for number in (place, 11, 4)), F.col("id")).alias(f"at_{place}")
+        numbers = (F.lit(number).cast("long") for number in (place, 11, 4))
+        return _drawn_before(*numbers, F.col("id")).alias(f"at_{place}")
 
     for first, both, times in spark.range(10_000).groupBy(drawn_before(3), drawn_before(7)).count().collect():
         chance = math.comb(3, first) * math.comb(4, both - first) * math.comb(4, 4 - both) / math.comb(11, 4)

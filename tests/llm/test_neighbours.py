@@ -8,7 +8,7 @@ from quotekeep.llm import neighbours, queries
 from quotekeep.llm.hilbert import hilbert_keys
 from quotekeep.llm.neighbours import nearest_neighbours
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, table_rows
+from tests.llm.corpus import documents, table_rows, with_clashes
 
 VECTOR = "vec_id long, embedding array<double>"
 EVERY_FIFTIETH = "vec_id % 50 = 0"
@@ -42,27 +42,31 @@ def test_the_curve_steps_from_each_cell_to_a_neighbour(axes, bits):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_query_recalls_nine_in_ten(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
-    assert recall_of(queries.embedding_neighbours(spark, folder).collect(), table_rows(folder, "embeddings", "vec_id", "embedding")) >= 0.9
+    rows = table_rows(folder, "embeddings", "vec_id", "embedding")
+    assert recall_of(queries.embedding_neighbours(spark, folder).collect(), rows) >= 0.9
 
 
 @pytest.mark.parametrize("noise, widest", [(0.2, 100), (20, 1000)])
 def test_the_window_follows_the_data(spark, monkeypatch, noise, widest):
     windows, search = [], neighbours._search
-    monkeypatch.setattr(neighbours, "_search", lambda placed, window, *rest: windows.append(window) or search(placed, window, *rest))
+    monkeypatch.setattr(neighbours, "_search", lambda *given: windows.append(given[1]) or search(*given))
     monkeypatch.setattr(neighbours, "STRETCH", 1500)
     chance = np.random.default_rng(1)
-    vectors = chance.normal(size=(300, 32))[chance.integers(300, size=12_000)] + noise * chance.normal(size=(12_000, 32))
+    vectors = chance.normal(size=(300, 32))[chance.integers(300, size=12_000)]
+    vectors += noise * chance.normal(size=vectors.shape)
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    assert recall_of(nearest_neighbours(documents(spark, rows, VECTOR), F.expr(EVERY_FIFTIETH), 5).collect(), rows) >= 0.93
+    found = nearest_neighbours(documents(spark, rows, VECTOR), F.expr(EVERY_FIFTIETH), 5)
+    assert recall_of(found.collect(), rows) >= 0.93
     assert windows[0] < widest
 
 
 def test_odd_vectors_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    rows = [(0, [1.0, 0.0]), (7, [1e300, 0.0]), (3, [1e-300]), (5, [1.0, 0.0]), (5, [1.0, 0.0]), (5, [0.0, 1.0]), (9, [-3.0, 4.0])]
+    rows = [(0, [1.0, 0.0]), (7, [1e300, 0.0]), (3, [1e-300]), (9, [-3.0, 4.0])]
+    rows += [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (5, [0.0, 1.0])]
     rows += [(None, [1.0, 0.0]), *((50 * place, vector) for place, vector in enumerate(unusable, 1))]
-    vectors = documents(spark, rows, VECTOR).withColumns({name: F.lit(name) for name in ("score", "rank", "digest", "asked")})
+    vectors = with_clashes(documents(spark, rows, VECTOR), "score", "rank", "digest", "asked")
     found = nearest_neighbours(vectors, F.expr(EVERY_FIFTIETH), 5)
     assert_same_rows(found.collect(), [(0, 1, 3, 1.0), (0, 2, 5, 1.0), (0, 3, 7, 1.0), (0, 4, 9, -0.6)])
 
@@ -70,4 +74,5 @@ def test_odd_vectors_and_ties(spark):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
 def test_without_queries_or_candidates_there_are_no_rows(spark, rows):
     found = nearest_neighbours(documents(spark, rows, VECTOR), F.expr(EVERY_FIFTIETH), 5)
-    assert found.collect() == [] and found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert found.collect() == []
+    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]

@@ -1,15 +1,17 @@
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from quotekeep.llm import queries
 from quotekeep.llm.packing import best_fit, read_packed, write_packed
-from tests.llm.corpus import ODD_ROWS, documents, prose, table_rows
+from tests.llm.corpus import DOCUMENT, ODD_ROWS, documents, prose, table_rows
 
 END = 50256
 
@@ -22,7 +24,7 @@ def unpacked(rows) -> Counter:
         assert row.cu_seqlens[0] == 0 and row.cu_seqlens[-1] == row.n_tokens
         assert row.position_resets == [start for start in row.cu_seqlens if start < len(ids)]
         assert set(ids[row.n_tokens :]) <= {END}
-        for doc_id, offset, start, end in zip(row.doc_ids, row.doc_offsets, row.cu_seqlens[:-1], row.cu_seqlens[1:], strict=True):
+        for doc_id, offset, (start, end) in zip(row.doc_ids, row.doc_offsets, pairwise(row.cu_seqlens), strict=True):
             segments[doc_id, offset, tuple(ids[start:end])] += 1
     return segments
 
@@ -30,7 +32,9 @@ def unpacked(rows) -> Counter:
 def pieces(rows, library_ids, row_length: int) -> Counter:
     ended = [(doc_id, [*library_ids(text), END]) for doc_id, text in rows]
     return Counter(
-        (doc_id, start, tuple(ids[start : start + row_length])) for doc_id, ids in ended for start in range(0, len(ids), row_length)
+        (doc_id, start, tuple(ids[start : start + row_length]))
+        for doc_id, ids in ended
+        for start in range(0, len(ids), row_length)
     )
 
 
@@ -57,7 +61,8 @@ def test_the_files_can_be_mapped_and_are_never_overwritten(spark, vocabulary, li
     with pytest.raises(AnalysisException, match="exists"):
         write_packed(docs.limit(1), vocabulary, str(tmp_path))
     matrix = np.load(tmp_path / "000000.ids.npy", mmap_mode="r")
-    assert matrix.dtype == np.uint16 and matrix.tolist() == [[*library_ids("a b c"), END, *library_ids("d"), END, END, END]]
+    assert matrix.dtype == np.uint16
+    assert matrix.tolist() == [[*library_ids("a b c"), END, *library_ids("d"), END, END, END]]
     assert np.load(tmp_path / "000000.cu_seqlens.npy").tolist() == [0, 4, 6]
     assert np.unpackbits(np.load(tmp_path / "000000.resets.npy")).tolist() == [1, 0, 0, 0, 1, 0, 1, 0]
 
@@ -71,16 +76,29 @@ def test_a_large_vocabulary_gets_four_bytes(spark, vocabulary, workspace):
 
 def test_the_packing_does_not_depend_on_the_partitions(spark, vocabulary, workspace):
     docs = documents(spark, [(doc_id, prose(doc_id, 5 + doc_id % 7)) for doc_id in range(200)])
-    one, other = (write_packed(docs.repartition(n), vocabulary, workspace.path(str(n)), 64, 4000).collect() for n in (1, 7))
-    assert sorted(one) == sorted(other)
+    one, other = (write_packed(docs.repartition(n), vocabulary, workspace.path(str(n)), 64, 4000) for n in (1, 7))
+    assert sorted(one.collect()) == sorted(other.collect())
 
 
 def test_copies_of_one_row_spread_over_the_shards(spark, vocabulary, workspace):
-    index = write_packed(documents(spark, [(7, prose(1, 20))] * 4000).coalesce(1), vocabulary, workspace.path("out"), 256, 60_000)
+    docs = documents(spark, [(7, prose(1, 20))] * 4000).coalesce(1)
+    index = write_packed(docs, vocabulary, workspace.path("out"), 256, 60_000)
     sizes = [row[1] for row in index.groupBy("shard").sum("n_tokens").collect()]
     assert max(sizes) < sum(sizes) / 5
 
 
+def test_tasks_that_fail_halfway_neither_lose_nor_double_tokens(spark, vocabulary, library_ids, workspace):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+
+    rows = [(doc_id % 3, prose(doc_id % 3, 30)) for doc_id in range(90)]
+    flaky = documents(spark, rows).coalesce(2).mapInArrow(failing_once, DOCUMENT)
+    write_packed(flaky, vocabulary, workspace.path("out"), 64, 4000)
+    assert unpacked(read_packed(spark, workspace.path("out")).collect()) == pieces(rows, library_ids, 64)
+
+
 def test_an_empty_table_gives_an_empty_index(spark, vocabulary, workspace):
     assert write_packed(documents(spark, []), vocabulary, workspace.path("out")).collect() == []
     assert read_packed(spark, workspace.path("out")).collect() == []

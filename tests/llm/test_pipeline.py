@@ -16,9 +16,11 @@ LEAK = (500, prose(500, 72) + " " + prose(777, 24))
 
 
 def write_folder(spark, folder, rows) -> str:
+    sourced = [(doc_id, text, ("a", "b", None)[len(text or "") % 3], "extra", None) for doc_id, text in rows]
+    labels = [*((doc_id, 1) for doc_id in range(200)), (300, 0), (301, None), (None, 1)]
     tables = {
-        "documents": ([(doc_id, text, ("a", "b", None)[len(text or "") % 3], "extra", None) for doc_id, text in rows], SCHEMA),
-        "labels": ([*((doc_id, 1) for doc_id in range(200)), (300, 0), (301, None), (None, 1)], "doc_id long, quality int"),
+        "documents": (sourced, SCHEMA),
+        "labels": (labels, "doc_id long, quality int"),
         "benchmark": ([(1, prose(777, 36)), (2, None)], "item_id long, text string"),
     }
     for name, table in tables.items():
@@ -40,7 +42,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, library_id
     assert after["near_duplicates"] - after["decontamination"] == Counter([LEAK])
     assert set(after["mixing"]) <= set(after["decontamination"]) and set(after["mixing"].values()) == {1, 2}
     assert after["mixing"].total() == pytest.approx(1.5 * len(CLEAN), rel=0.1)
-    assert unpacked(corpus_pipeline.run(spark, folder).collect()) == pieces(after["mixing"].elements(), library_ids, 2048)
+    packed = corpus_pipeline.run(spark, folder).collect()
+    assert unpacked(packed) == pieces(after["mixing"].elements(), library_ids, 2048)
 
 
 def test_no_documents_give_no_rows(spark, tmp_path):

@@ -37,7 +37,8 @@ def test_unseen_documents_are_told_apart_without_a_bad_example(spark, model):
 
 
 def test_a_bounded_sample_gives_the_same_model_on_any_partitions(spark, trusted):
-    one, other = (fit_quality_model(documents(spark, GOOD + BAD).repartition(n), trusted, sample_rows=150) for n in (1, 5))
+    docs = documents(spark, GOOD + BAD)
+    one, other = (fit_quality_model(docs.repartition(n), trusted, sample_rows=150) for n in (1, 5))
     assert one.prior == other.prior == pytest.approx(0.7, abs=0.05)
     assert np.allclose(one.weights, other.weights)
 
@@ -73,6 +74,7 @@ def test_without_trusted_documents_nothing_is_rejected(spark, trusted, rows):
 def test_the_query_is_accurate_on_held_out_labels(spark, data_root, scale):
     labels = dict(table_rows(f"{data_root}/{scale}", "labels", "doc_id", "quality"))
     scored = queries.quality_scores(spark, f"{data_root}/{scale}").where("held_out").collect()
-    assert not {row.doc_id for row in scored} & {row.doc_id for row in queries.trusted_ids(spark, f"{data_root}/{scale}").collect()}
+    trusted = queries.trusted_ids(spark, f"{data_root}/{scale}").collect()
+    assert not {row.doc_id for row in scored} & {row.doc_id for row in trusted}
     for label, least in ((1, 0.97), (0, 0.9)):
         assert np.mean([row.predicted == label for row in scored if labels.get(row.doc_id) == label]) >= least

@@ -9,10 +9,10 @@ from quotekeep.llm import queries
 from quotekeep.llm.secret_scan import RULES, TOKEN_RULES, Rule, find_secrets
 from quotekeep.llm.trigrams import ANYTHING, matching_documents, trigram_postings, trigram_query
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, runs_python, table_rows
+from tests.llm.corpus import ODD_ROWS, documents, prose, runs_python, table_rows, with_clashes
 
 PLAIN_RULES = (RULES[0], Rule("access", "AKIA[A-Z0-9]+", 0, 20), Rule("hex", "[0-9a-f]+", 0, 24))
-# All these credentials are made up for the test.
+# All credentials in this file are made up for the test.
 ROWS = [
     *ODD_ROWS,
     (1, "😀é PassWord = 'hunter22' and API_KEY:" + "0a" * 12),
@@ -51,7 +51,8 @@ def test_spans_are_those_of_a_full_scan(spark, either_join):
 
 
 def test_a_full_index_serves_later_rules(spark):
-    docs, rules = documents(spark, ROWS[:14]), [Rule("city", "stanbul|one (id|key)"), Rule("wide", "😀é Pass"), RULES[0]]
+    docs = documents(spark, ROWS[:14])
+    rules = [Rule("city", "stanbul|one (id|key)"), Rule("wide", "😀é Pass"), RULES[0]]
     found = find_secrets(docs, rules, postings=trigram_postings(docs))
     assert_same_rows(findings(found), [(doc_id, brute_force(text, rules)) for doc_id, text in ROWS[:14]])
 
@@ -84,9 +85,10 @@ def test_queries_derived_from_patterns(pattern, terms):
     assert (trigram_query(pattern) == ANYTHING) == (terms == [""])
 
 
+FORMS = ["{}{}", "({}|{})", "({})+{}", "({})?{}", "({}){{2}}{}"]
 PATTERNS = st.recursive(
     st.sampled_from(["a", "B", "abc", "ca", "é", ".", "[ab]", "[^a]", "[a-c]"]),
-    lambda inner: st.builds(str.format, st.sampled_from(["{}{}", "({}|{})", "({})+{}", "({})?{}", "({}){{2}}{}"]), inner, inner),
+    lambda inner: st.builds(str.format, st.sampled_from(FORMS), inner, inner),
     max_leaves=10,
 )
 
@@ -99,8 +101,8 @@ def test_no_match_is_ruled_out(data, pattern):
 
 
 def test_empty_tables_and_clashing_columns(spark):
-    docs = documents(spark, [(1, "token=abcdef", "a", "b", "c")], "doc_id long, text string, key string, names string, secrets string")
-    assert find_secrets(docs).collect() == [(1, "token=abcdef", "a", "b", [("assign", 0, 12)])]
+    docs = with_clashes(documents(spark, [(1, "token=abcdef")]), "key", "names", "secrets")
+    assert find_secrets(docs).collect() == [(1, "token=abcdef", "key", "names", [("assign", 0, 12)])]
     assert find_secrets(docs.limit(0)).collect() == []
 
 

@@ -9,7 +9,8 @@ from quotekeep.llm.tokens import Encoder, Vocabulary, count_tokens
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, table_rows, words
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0　'stmd1é٣😀!", "re", "ve", "ll", "aa", "  ", "'S", "<|endoftext|>", "<|endof", "text|>"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u3000'stmd1é٣😀!", "re", "ve", "ll", "aa", "  ", "'S"]
+FRAGMENTS += ["<|endoftext|>", "<|endof", "text|>"]
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +19,8 @@ def encoder(vocabulary):
 
 
 def encoded(encoder, texts):
-    return [ids for run in text_runs(pa.array(texts, pa.string())) for ids in encoder.encode(run).to_arrow().to_pylist()]
+    runs = text_runs(pa.array(texts, pa.string()))
+    return [ids for run in runs for ids in encoder.encode(run).to_arrow().to_pylist()]
 
 
 @settings(max_examples=1500, deadline=None)
@@ -57,5 +59,6 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 
 def test_the_query_counts_every_document(spark, typical_folder, library_ids):
-    rows = [(doc_id, len(text.encode()), len(library_ids(text))) for doc_id, text in table_rows(typical_folder, "documents", "doc_id", "text")]
+    texts = table_rows(typical_folder, "documents", "doc_id", "text")
+    rows = [(doc_id, len(text.encode()), len(library_ids(text))) for doc_id, text in texts]
     assert_same_rows(queries.token_counts(spark, typical_folder).collect(), [(*row, row[2] > 512) for row in rows])
