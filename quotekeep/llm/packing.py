@@ -27,7 +27,7 @@ from quotekeep.llm.frames import text_or_empty
 from quotekeep.llm.ragged import Ragged, offsets_of, ranges, text_runs, utf8
 from quotekeep.llm.tokens import Encoder, Vocabulary
 from quotekeep.session import ship_with_tasks
-from quotekeep.sources.files import write_file
+from quotekeep.sources.files import list_files, write_file
 from quotekeep.workspace import join_path
 
 ship_with_tasks(__name__)
@@ -63,6 +63,8 @@ def write_packed(
     if row_length < 1:
         raise ValueError("row_length must be positive")
     spark = docs.sparkSession
+    if list_files(spark, join_path(folder, "index")):
+        raise FileExistsError(f"{folder} is a packed folder already")
     end_id = vocabulary.special_ids[end_token.encode()]
     id_type = np.dtype("<u2" if vocabulary.size <= 1 << 16 else "<u4")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))

@@ -7,7 +7,6 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import TaskContext
-from pyspark.errors import AnalysisException
 
 from quotekeep.llm import queries
 from quotekeep.llm.packing import best_fit, read_packed, write_packed
@@ -58,7 +57,7 @@ def test_odd_and_overlong_documents_make_the_round_trip(spark, vocabulary, libra
 def test_the_files_can_be_mapped_and_are_never_overwritten(spark, vocabulary, library_ids, tmp_path):
     docs = documents(spark, [(1, "a b c", "x", 5), (2, "d", "y", 6)], "doc_id int, text string, shard string, ids int")
     write_packed(docs, vocabulary, str(tmp_path), row_length=8)
-    with pytest.raises(AnalysisException, match="exists"):
+    with pytest.raises(FileExistsError):
         write_packed(docs.limit(1), vocabulary, str(tmp_path))
     matrix = np.load(tmp_path / "000000.ids.npy", mmap_mode="r")
     assert matrix.dtype == np.uint16
