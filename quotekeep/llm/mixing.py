@@ -117,14 +117,12 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
     sizes = docs.select(document_key().alias("key"), _origin(), size)
     sizes = stored(sizes.groupBy("key", "origin", "size").agg(F.count("*").alias("repeats")))
-    words = F.col("size") * F.col("repeats")
-    targets = _targets(sizes.groupBy("origin").agg(F.sum(words).alias("source_size")), recipe)
-    permuted = with_total_before(sizes, "before", words, ["origin"], ["key"], recipe.seed)
-    permuted = stored(permuted.join(broadcast_if_light(stored(targets), F.length("origin.source")), "origin"))
-
-    # A document is taken in every round in which its middle comes before the target.
-    rounds = F.ceil(F.try_divide(F.col("target") - F.col("before") - words / 2, "source_size"))
-    copies = permuted.where(rounds > 0).select("*", F.explode(F.sequence(F.lit(0), rounds - 1)).alias("epoch"))
+    sizes = sizes.withColumn("words", F.col("size") * F.col("repeats"))
+    targets = _targets(sizes.groupBy("origin").agg(F.sum("words").alias("source_size")), recipe)
+    permuted = with_total_before(sizes, "before", F.col("words"), ["origin"], ["key"], recipe.seed)
+    permuted = stored(permuted.join(_per_source(targets), "origin"))
+
+    copies = _with_rounds(permuted).where("rounds > 0").selectExpr("*", "explode(sequence(0, rounds - 1)) AS epoch")
     block = F.floor((F.col("epoch") * F.col("source_size") + F.col("before")) / recipe.block_words)
     copies = copies.select("key", "origin", block.alias("block"))
     placed = copies.join(_deal_blocks(stored(copies.select("origin", "block").distinct()), recipe), ["origin", "block"])
@@ -133,6 +131,28 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return planned.withColumn("shards", F.coalesce("shards", F.array().cast("array<int>")))
 
 
+def _per_source(facts: DataFrame) -> DataFrame:
+    return broadcast_if_light(stored(facts), F.length("origin.source"))
+
+
+def _with_rounds(permuted: DataFrame) -> DataFrame:
+    """How often each document is taken.
+
+    The last round stops next to the target, and one document of the right size then makes up the difference.
+    It is added to a round that is less than half done and taken out of a longer one, for the wider choice.
+    """
+    target, words, gap = F.col("target"), F.col("words"), F.col("gap")
+    epochs = F.try_divide(target, "source_size")
+    reached = F.col("before") + F.when(F.ceil(epochs) - epochs > 0.5, words).otherwise(0)
+    rounds = F.ceil(F.try_divide(target - reached, "source_size"))
+    gaps = permuted.groupBy("origin").agg((F.max(target) - F.sum(rounds * words)).alias("gap"))
+    helps = ((rounds < F.ceil(epochs)) == (gap > 0)) & (words < 2 * F.abs(gap))
+    best = F.min(F.struct(F.abs(words - F.abs(gap)), "key", F.signum(gap).cast("int").alias("step"))).alias("best")
+    chosen = permuted.join(_per_source(gaps), "origin").where(helps).groupBy("origin").agg(best)
+    step = F.when(F.col("key") == F.col("best.key"), F.col("best.step")).otherwise(0)
+    return permuted.join(_per_source(chosen), "origin", "left").withColumn("rounds", rounds + step)
+
+
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Share the words by weight under each source's ceiling. These windows see one row per source.
 

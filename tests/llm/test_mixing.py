@@ -52,7 +52,10 @@ def test_sources_meet_their_targets(spark):
 
 def test_the_query_meets_its_targets(spark, typical_folder):
     rows = table_rows(typical_folder, "documents", "doc_id", "text", "source")
-    assert_meets_targets(queries.source_mix(spark, typical_folder).collect(), rows)
+    plan = queries.source_mix(spark, typical_folder)
+    assert_meets_targets(plan.collect(), rows)
+    totals = plan.groupBy("source", "target").sum("taken").collect()
+    assert all(taken == pytest.approx(target, rel=0.03) for _, target, taken in totals)
 
 
 def test_reruns_agree_on_any_partitions(spark, configure):
