@@ -58,7 +58,8 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType, subfolders:
     reader = spark.read.schema(on_file).options(
         **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", pathGlobFilter="*.csv"
     )
-    rows = reader.option("basePath", folder).csv(sorted(subfolders) or folder).select(*on_file.names).toDF(*schema.names)
+    rows = reader.option("basePath", folder).csv(sorted(subfolders) or folder)
+    rows = rows.select(*on_file.names).toDF(*schema.names)
     return rows.withColumns({name: to_market_time(F.col(name)) for name in times})
 
 

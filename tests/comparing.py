@@ -9,10 +9,10 @@ import pyarrow as pa
 from quotekeep.sources.datasets import SCHEMAS
 
 
-def run_sql(statement: str, folder: str) -> pa.Table:
-    """Run a statement in DuckDB, with the datasets of ``folder`` as views."""
+def run_sql(statement: str, folder: str, *further: str) -> pa.Table:
+    """Run a statement in DuckDB, with the datasets of ``folder`` and any ``further`` tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, *further):
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")

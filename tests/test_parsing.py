@@ -17,6 +17,7 @@ from quotekeep.schema import QUOTE_SCHEMA, schema_from_descriptor
 from quotekeep.session import literal_rows
 from quotekeep.sources import csv_files
 from quotekeep.sources.csv_folders import read_csv, write_csv
+from quotekeep.sources.files import read_whole_files
 from quotekeep.sources.payloads import parse_payloads, payload_records
 from quotekeep.workspace import Workspace
 from tests.building import answer, as_tuples, frame, landed_file, payload, quote, quotes, record
@@ -103,7 +104,7 @@ def test_times_are_written_with_the_markets_offset_and_microseconds(spark, tmp_p
     header, line = next((tmp_path / "csv").glob("*.csv")).read_text().splitlines()
     assert header.endswith(",mrktTotAmt,update,modified,basDt") and "2024-03-10T02:30:00.123456+09:00" in line
     assert read_csv(spark, str(tmp_path / "csv"), QUOTE_SCHEMA).collect() == as_tuples(row)
-    loaded = csv_files.lines_by_position(csv_files.read_whole_files(spark, str(tmp_path)), QUOTE_SCHEMA, "**.csv")
+    loaded = csv_files.lines_by_position(read_whole_files(spark, str(tmp_path)), QUOTE_SCHEMA, "**.csv")
     assert csv_files.accepted(loaded).collect() == as_tuples(row)
 
 
