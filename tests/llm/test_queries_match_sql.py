@@ -1,9 +1,7 @@
-import duckdb
-import pyarrow as pa
 import pytest
 
 from quotekeep.llm import queries, queries_sql
-from tests.comparing import assert_same_table
+from tests.comparing import assert_same_table, run_sql
 
 
 @pytest.mark.parametrize(
@@ -15,8 +13,5 @@ from tests.comparing import assert_same_table
     ids=["contamination", "near duplicates"],
 )
 def test_query_matches_its_sql(spark, typical_folder, query, statement):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(f"{typical_folder}/{name}.parquet").create_view(name)
-        expected = pa.table(connection.sql(statement))
+    expected = run_sql(statement, typical_folder, "documents", "benchmark")
     assert_same_table(query(spark, typical_folder).toArrow(), expected)
