@@ -1,6 +1,6 @@
 """Mixing sources to target weights and dealing the mix into shuffled shards, with DataFrame functions alone.
 
-1. Each source gets a target in words. Its documents are permuted and taken, round after round, up to it.
+1. Each source gets a target in words. Its documents are permuted and taken, epoch after epoch, up to it.
 2. That stream is cut into blocks of about equal size, so each source has an exact quota of blocks.
 3. A binary tree over the shards splits the quotas. At each node the left half gets its exact number of
    blocks, and their sources follow the multivariate hypergeometric law, as after a global shuffle.
@@ -122,7 +122,7 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     permuted = with_total_before(sizes, "before", F.col("words"), ["origin"], ["key"], recipe.seed)
     permuted = stored(permuted.join(_per_source(targets), "origin"))
 
-    copies = _with_rounds(permuted).where("rounds > 0").selectExpr("*", "explode(sequence(0, rounds - 1)) AS epoch")
+    copies = _with_times(permuted).where("times > 0").selectExpr("*", "explode(sequence(0, times - 1)) AS epoch")
     block = F.floor((F.col("epoch") * F.col("source_size") + F.col("before")) / recipe.block_words)
     copies = copies.select("key", "origin", block.alias("block"))
     placed = copies.join(_deal_blocks(stored(copies.select("origin", "block").distinct()), recipe), ["origin", "block"])
@@ -135,22 +135,22 @@ def _per_source(facts: DataFrame) -> DataFrame:
     return broadcast_if_light(stored(facts), F.length("origin.source"))
 
 
-def _with_rounds(permuted: DataFrame) -> DataFrame:
+def _with_times(permuted: DataFrame) -> DataFrame:
     """How often each document is taken.
 
-    The last round stops next to the target, and one document of the right size then makes up the difference.
-    It is added to a round that is less than half done and taken out of a longer one, for the wider choice.
+    The last epoch stops next to the target, and one document of the right size then makes up the difference.
+    It is added to an epoch that is less than half done and taken out of a longer one, for the wider choice.
     """
     target, words, gap = F.col("target"), F.col("words"), F.col("gap")
     epochs = F.try_divide(target, "source_size")
     reached = F.col("before") + F.when(F.ceil(epochs) - epochs > 0.5, words).otherwise(0)
-    rounds = F.ceil(F.try_divide(target - reached, "source_size"))
-    gaps = permuted.groupBy("origin").agg((F.max(target) - F.sum(rounds * words)).alias("gap"))
-    helps = ((rounds < F.ceil(epochs)) == (gap > 0)) & (words < 2 * F.abs(gap))
+    times = F.ceil(F.try_divide(target - reached, "source_size"))
+    gaps = permuted.groupBy("origin").agg((F.max(target) - F.sum(times * words)).alias("gap"))
+    helps = ((times < F.ceil(epochs)) == (gap > 0)) & (words < 2 * F.abs(gap))
     best = F.min(F.struct(F.abs(words - F.abs(gap)), "key", F.signum(gap).cast("int").alias("step"))).alias("best")
     chosen = permuted.join(_per_source(gaps), "origin").where(helps).groupBy("origin").agg(best)
     step = F.when(F.col("key") == F.col("best.key"), F.col("best.step")).otherwise(0)
-    return permuted.join(_per_source(chosen), "origin", "left").withColumn("rounds", rounds + step)
+    return permuted.join(_per_source(chosen), "origin", "left").withColumn("times", times + step)
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:

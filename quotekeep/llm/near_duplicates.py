@@ -1,6 +1,6 @@
 """Groups of near duplicates: banded MinHash proposes, b-bit estimates filter, full shingle sets confirm.
 
-Identical texts become one node before anything is compared. The rest takes two rounds:
+Identical texts become one node before anything is compared. The rest takes two passes:
 
 1. Each member of a band's bucket is tried against the bucket's least member. That links a crowd of near
    copies, however large, in linear work.
