@@ -59,6 +59,7 @@ def _candidates(vectors: ReturnVectors, peers: int, tolerance: float, tile_rows:
     rows = vectors.rows.withColumns(
         {"number": F.monotonically_increasing_id(), "salt": F.shiftrightunsigned(F.xxhash64(*ITEM), 2)}
     )
+    # About the root of the items, which balances the work of choosing cells against that of searching them.
     clusters = max(math.ceil(math.sqrt(vectors.count) / 4), min(math.isqrt(vectors.count), vectors.count // tile_rows))
     drawn = _draw(rows, vectors.count, clusters + _TRIAL_ITEMS)
     seeds, trials = Items.of(drawn[:clusters], vectors.width), Items.of(drawn[-_TRIAL_ITEMS:], vectors.width)

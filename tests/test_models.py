@@ -287,7 +287,7 @@ def test_segments_that_miss_their_bar_are_reported(spark, workspace, caplog):
 
 
 def test_models_follow_the_verdicts_that_have_arrived(spark, tmp_path, caplog):
-    """Reviewers mark large moves, then small ones for the first delivery, and then large ones again."""
+    """The verdicts mark large moves, then small ones for the first delivery, and then large ones again."""
     days, random = weekdays(date(2023, 9, 4), 45), np.random.default_rng(0)
     rows = [row for i in range(30) for row in price_path(f"item {i}", days, random.normal(0, 0.02, 45), seed=i)]
     for number, row in enumerate(rows):
