@@ -45,14 +45,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     def columns(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array().cast(_SPANS))
         return {
-            "n_words": F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"),
             "n_hit": F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"]),
             "spans": spans,
             "item_ids": F.coalesce(found["item_ids"], no_items),
         }
 
     weight = 32 * F.array_size("spans") + 32 * F.zeroifnull(F.array_size("item_ids"))
-    return with_facts(docs, document_key(), broadcast_if_light(findings, weight), columns)
+    counted = docs.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
+    return with_facts(counted, document_key(), broadcast_if_light(findings, weight), columns)
 
 
 def decontaminate(

@@ -51,10 +51,11 @@ def with_facts(
     ``keep`` and ``columns`` get the row of facts as a struct, null if there is none. The names of the
     facts never meet those of the documents, so they cannot clash.
     """
-    name = f"facts_{uuid.uuid4().hex}"
+    name, key_name = (f"{role}_{uuid.uuid4().hex}" for role in ("facts", "key"))
     fact = F.col(name)
-    joined = docs.join(facts.select(F.struct("*").alias(name)), key == fact[facts.columns[0]], "left")
-    return joined.where(keep(fact)).withColumns(dict(columns(fact))).drop(name)
+    # With the key worked out beforehand, a shuffle carries the text only if the result needs it.
+    keyed, facts = docs.withColumn(key_name, key), facts.select(facts[0].alias(key_name), F.struct("*").alias(name))
+    return keyed.join(facts, key_name, "left").where(keep(fact)).withColumns(dict(columns(fact))).drop(name, key_name)
 
 
 def with_total_before(

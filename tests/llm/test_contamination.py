@@ -3,6 +3,7 @@ import re
 import pytest
 
 from quotekeep.llm.contamination import _benchmark_windows, _hits, decontaminate, find_contamination
+from quotekeep.workspace import stored
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, runs_python, with_clashes, words
 
@@ -82,3 +83,9 @@ def test_empty_tables(spark, benchmark):
 def test_the_scan_probes_a_broadcast_set_without_python(spark, benchmark):
     hits = _hits(documents(spark, ODD_ROWS), _benchmark_windows(benchmark, 10))
     assert "BroadcastHashJoin [xxhash64" in plan_of(hits) and not runs_python(hits)
+
+
+def test_a_report_never_takes_texts_through_its_join(spark, benchmark, either_join):
+    report = find_contamination(stored(documents(spark, ODD_ROWS)), benchmark).drop("text")
+    above_scan = plan_of(report).split("FileScan")[0].splitlines()
+    assert "Join" in plan_of(report) and not any("text#" in step for step in above_scan[:-2])
