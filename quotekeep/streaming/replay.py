@@ -2,6 +2,7 @@
 
 import math
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,16 @@ from quotekeep.workspace import join_path
 
 
 class Replay:
-    """All ``rows``, cut along their ``arrival`` column into deliveries that land in ``inbox`` in turn."""
+    """All ``rows``, cut along their ``arrival`` column into deliveries that land in ``inbox`` in turn.
+
+    A delivery is a range of arrivals, so in an archive that was written as rows arrived it skips the files of
+    the other deliveries. Rows without an arrival come first.
+    """
 
     def __init__(self, rows: DataFrame, arrival: str, inbox: str, deliveries: int):
         self._rows = rows
         self._inbox = inbox
-        self._delivery = _delivery_number(rows, arrival, deliveries)
+        self._ranges = arrival_ranges(rows, arrival, deliveries)
         self._waiting = list(range(deliveries))
 
     def land(self, count: int | None = None) -> DataFrame:
@@ -33,15 +38,17 @@ class Replay:
 
     def _write(self, number: int) -> int:
         rows, folder = self._rows, join_path(self._inbox, f"delivery-{number}")
-        rows.where(self._delivery == number).write.parquet(folder)
+        rows.where(self._ranges[number]).write.parquet(folder)
         return len(rows.sparkSession.read.schema(rows.schema).parquet(folder).inputFiles())
 
 
-def _delivery_number(rows: DataFrame, arrival: str, deliveries: int) -> Column:
-    """Numbers from 0 that rise with ``arrival`` and are about equally frequent."""
-    shares = [(number + 1) / deliveries for number in range(deliveries)]
+def arrival_ranges(rows: DataFrame, arrival: str, count: int) -> list[Column]:
+    """Conditions that cut ``rows`` into ``count`` rising, about equal ranges. They are pushed down to the scan."""
+    shares = [(number + 1) / count for number in range(count)]
     # As text, the cuts come back from Python without a shift of time zone.
-    cuts = rows.agg(F.percentile_approx(arrival, shares).cast("array<string>")).first()[0] or []
-    kind = rows.schema[arrival].dataType
-    passed = (F.when(F.col(arrival) > F.lit(cut).cast(kind), 1).otherwise(0) for cut in cuts[:-1])
-    return sum(passed, F.lit(0))
+    texts = rows.agg(F.percentile_approx(arrival, shares).cast("array<string>")).first()[0] or []
+    value, cuts = F.col(arrival), [F.lit(text).cast(rows.schema[arrival].dataType) for text in texts[:-1]]
+    if not cuts:
+        return [F.lit(number == 0) for number in range(count)]
+    inner = ((value > low) & (value <= high) for low, high in pairwise(cuts))
+    return [value.isNull() | (value <= cuts[0]), *inner, value > cuts[-1]]

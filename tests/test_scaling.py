@@ -15,14 +15,16 @@ from quotekeep.operators.versions import Versioning, newest, number_versions
 from quotekeep.plans import analytics, jobs, quality
 from quotekeep.plans.common import fetch_runs, raw_records, staged
 from quotekeep.schema import QUOTE_SCHEMA
+from quotekeep.session import literal_rows
 from quotekeep.sources import csv_files
 from quotekeep.sources.datasets import read_dataset
 from quotekeep.sources.payloads import parse_payloads
 from quotekeep.sources.spreading import spread_if_small
 from quotekeep.sources.table import Table
+from quotekeep.streaming.replay import arrival_ranges
 from quotekeep.warehouse.quotes import QUOTE_VERSIONS
 from quotekeep.warehouse.records import records_of_runs
-from quotekeep.workspace import Workspace, checkpointed, shared_folder, temporary_workspaces
+from quotekeep.workspace import Workspace, checkpointed, shared_folder, stored, temporary_workspaces
 from tests.building import RAW_HEADER, files_by_partition, frame, landed_file, local_path, record
 
 # The JVM leaves longer methods to its interpreter.
@@ -166,3 +168,18 @@ def test_a_backfill_scans_the_records_twice(spark, typical_folder, warehouse):
 
     backfill(warehouse, records.mapInArrow(counted, records.schema), fetch_runs(spark, typical_folder), ["20230914"])
     assert scanned.value == 2 * records.count()
+
+
+def test_a_delivery_asks_the_scan_for_its_own_range(spark, plan_of):
+    archive = stored(spark.range(900))
+    middle = archive.where(arrival_ranges(archive, "id", 3)[1])
+    assert "GreaterThan(id,299), LessThanOrEqual(id,599)" in plan_of(middle, "formatted")
+
+
+@pytest.mark.parametrize("arrivals", [[], [None, None], [5, 5, 5], [None, 1, 2, 2, 3, 4, 5]])
+@pytest.mark.parametrize("deliveries", [1, 3])
+def test_deliveries_hold_every_row_once_and_in_order(spark, arrivals, deliveries):
+    rows = literal_rows(spark, [(arrival,) for arrival in arrivals], "arrival long")
+    ranges = arrival_ranges(rows, "arrival", deliveries)
+    assert len(ranges) == deliveries
+    assert [row["arrival"] for within in ranges for row in rows.where(within).collect()] == arrivals
