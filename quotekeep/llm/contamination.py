@@ -52,7 +52,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
     weight = 32 * F.array_size("spans") + 32 * F.zeroifnull(F.array_size("item_ids"))
     counted = docs.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
-    return with_facts(counted, document_key(), broadcast_if_light(findings, weight), columns)
+    return with_facts(counted, document_key(), findings, columns, extra_bytes=weight)
 
 
 def decontaminate(
@@ -67,13 +67,12 @@ def decontaminate(
         raise ValueError(f"cannot remove {remove!r}")
     hits = _hits(docs, _benchmark_windows(benchmark, window))
     if remove == "documents":
-        keys = broadcast_if_light(stored(hits.select("key").distinct()))
-        return with_facts(docs, document_key(), keys, keep=F.isnull)
+        return with_facts(docs, document_key(), stored(hits.select("key").distinct()), keep=F.isnull)
 
     def columns(found: Column) -> dict[str, Column]:
         return {"text": F.when(found.isNull(), F.col("text")).otherwise(_without(F.col("text"), found["spans"]))}
 
-    return with_facts(docs, document_key(), broadcast_if_light(stored(_spans(hits)), 32 * F.size("spans")), columns)
+    return with_facts(docs, document_key(), stored(_spans(hits)), columns, extra_bytes=32 * F.size("spans"))
 
 
 def _words() -> Column:

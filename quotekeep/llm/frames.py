@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotekeep.llm.bloom import USEFUL_KEYS, sift
 from quotekeep.workspace import stored
 
 BROADCAST_BYTES = 32 << 20
@@ -19,14 +20,20 @@ def broadcast_if_light(rows: DataFrame, extra_bytes: Column | int = 0) -> DataFr
 
     ``extra_bytes`` is the size of a row's arrays and strings. Heavier rows are joined by a shuffle.
     """
-    weight = rows.agg(F.sum(ROW_BYTES + F.zeroifnull(F.lit(extra_bytes)))).first()[0] or 0
+    _, weight = _count_and_weight(rows, extra_bytes)
     return F.broadcast(rows) if weight <= BROADCAST_BYTES else rows
 
 
+def matching(rows: DataFrame, facts: DataFrame, key: str, extra_bytes: Column | int = 0) -> DataFrame:
+    """Join ``rows`` with stored ``facts`` about some of them, one for each ``key``, and shuffle few of the others."""
+    facts, candidates, _ = _narrowed(rows, facts, key, extra_bytes)
+    return candidates.join(facts, key, "semi" if facts.columns == [key] else "inner")
+
+
 def sharing(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs more than once. Tasks count before they shuffle, and shuffle keys only."""
     shared = stored(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
-    return rows.join(broadcast_if_light(shared), key, "semi")
+    return matching(rows, shared, key)
 
 
 def text_or_empty() -> Column:
@@ -45,8 +52,9 @@ def with_facts(
     facts: DataFrame,
     columns: Callable[[Column], Mapping[str, Column]] = lambda fact: {},
     keep: Callable[[Column], Column] = lambda fact: F.lit(True),
+    extra_bytes: Column | int = 0,
 ) -> DataFrame:
-    """Look up each document's ``key`` in the first column of ``facts``, then filter and add columns.
+    """Look up each document's ``key`` in the first column of stored ``facts``, then filter and add columns.
 
     ``keep`` and ``columns`` get the row of facts as a struct, null if there is none. The names of the
     facts never meet those of the documents, so they cannot clash.
@@ -54,8 +62,12 @@ def with_facts(
     name, key_name = (f"{role}_{uuid.uuid4().hex}" for role in ("facts", "key"))
     fact = F.col(name)
     # With the key worked out beforehand, a shuffle carries the text only if the result needs it.
-    keyed, facts = docs.withColumn(key_name, key), facts.select(facts[0].alias(key_name), F.struct("*").alias(name))
-    return keyed.join(facts, key_name, "left").where(keep(fact)).withColumns(dict(columns(fact))).drop(name, key_name)
+    keyed, whole_fact = docs.withColumn(key_name, key), F.struct(*facts.columns).alias(name)
+    facts, candidates, others = _narrowed(keyed, facts.withColumn(key_name, facts[0]), key_name, extra_bytes)
+    joined = candidates.join(facts.select(key_name, whole_fact), key_name, "left").drop(key_name)
+    if others is not None:
+        joined = joined.union(others.drop(key_name).withColumn(name, F.lit(None)))
+    return joined.where(keep(fact)).withColumns(dict(columns(fact))).drop(name)
 
 
 def with_total_before(
@@ -74,3 +86,23 @@ def with_total_before(
     in_rows = F.sum(value).over(earlier.partitionBy(*groups, "slice").orderBy(draw, *identity))
     offsets = sliced.groupBy(*groups, "slice").agg(F.zeroifnull(in_slices).alias(name))
     return sliced.join(offsets, [*groups, "slice"]).withColumn(name, F.col(name) + F.zeroifnull(in_rows)).drop("slice")
+
+
+def _count_and_weight(rows: DataFrame, extra_bytes: Column | int) -> tuple[int, int]:
+    return rows.agg(F.count("*"), F.zeroifnull(F.sum(ROW_BYTES + F.zeroifnull(F.lit(extra_bytes))))).first()
+
+
+def _narrowed(
+    rows: DataFrame, facts: DataFrame, key: str, extra_bytes: Column | int
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Prepare a join: the facts, the rows that must meet them, and the rows that are spared, if there are any.
+
+    Light facts are broadcast and no row moves. Of heavier ones only a Bloom filter is broadcast, and the rows
+    that it stops stay out of the shuffle. If even that filter would be full, all rows are shuffled.
+    """
+    count, weight = _count_and_weight(facts, extra_bytes)
+    if weight <= BROADCAST_BYTES:
+        return F.broadcast(facts), rows, None
+    if count <= USEFUL_KEYS:
+        return facts, *sift(rows, facts, key, count)
+    return facts, rows, None

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.functions.binding import let
-from quotekeep.llm.frames import broadcast_if_light, document_key, sharing, with_facts
+from quotekeep.llm.frames import document_key, matching, sharing, with_facts
 from quotekeep.llm.ragged import GOLDEN, Ragged, mixed, offsets_of, ranges, runs, text_runs, word_hashes
 from quotekeep.session import ship_with_tasks
 from quotekeep.workspace import stored
@@ -75,15 +75,15 @@ def dedup_lines(docs: DataFrame, edits: Edits = Edits()) -> DataFrame:
     """
     keyed = docs.select(document_key().alias("key"), "text")
     lines = keyed.select("key", F.posexplode_outer(_lines()).alias("number", "line"))
-    lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     place, digest = F.struct("key", "number").alias("place"), F.unhex(F.md5("line")).alias("digest")
-    occurrences = stored(lines.select(place, digest, _segment_keys(F.col("line"), edits).alias("segments")))
+    lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(place, "line")
+    occurrences = stored(lines.select("place", digest, _segment_keys(F.col("line"), edits).alias("segments")))
     firsts = F.min("place").alias("first"), F.count("*").alias("copies"), F.first("segments").alias("segments")
     distinct = stored(occurrences.groupBy("digest").agg(*firsts))
 
-    copied = broadcast_if_light(distinct.where(F.col("copies") > 1).select("digest", "first"), 32)
-    copies = occurrences.join(copied, "digest").where(F.col("place") > F.col("first")).select("place.*")
-    repeats = copies.union(_near_repeats(_suspects(docs, distinct), edits))
+    copied = matching(occurrences, distinct.where(F.col("copies") > 1).select("digest", "first"), "digest", 32)
+    copies = copied.where(F.col("place") > F.col("first")).select("place.*")
+    repeats = copies.union(_near_repeats(_suspects(lines, distinct), edits))
     removals = stored(repeats.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("numbers")))
 
     def columns(removal: Column) -> dict[str, Column]:
@@ -96,23 +96,19 @@ def dedup_lines(docs: DataFrame, edits: Edits = Edits()) -> DataFrame:
             "removed_lines": F.coalesce(removal["numbers"], F.array().cast("array<int>")),
         }
 
-    return with_facts(docs, document_key(), broadcast_if_light(removals, 4 * F.size("numbers")), columns)
+    return with_facts(docs, document_key(), removals, columns, extra_bytes=4 * F.size("numbers"))
 
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _suspects(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+def _suspects(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """The distinct lines that share a segment: ``key, number, line``, and a ``rank`` that rises with the place."""
-    segments = distinct.select("first", F.explode(F.array_distinct("segments")).alias("segment"))
-    places = sharing(segments, "segment").select("first.*").distinct().orderBy("key", "number")
+    segments = distinct.select(F.col("first").alias("place"), F.explode(F.array_distinct("segments")).alias("segment"))
+    places = sharing(segments, "segment").select("place").distinct().orderBy("place")
     ranked = stored(places.withColumn("rank", F.monotonically_increasing_id()))
-    wanted = stored(ranked.groupBy("key").agg(F.collect_list(F.struct("number", "rank")).alias("wanted")))
-    wanted = broadcast_if_light(wanted, 32 * F.size("wanted"))
-    texts = docs.select(document_key().alias("key"), "text").join(wanted, "key")
-    picked = let(_lines(), lambda lines: F.transform("wanted", lambda at: at.withField("line", lines[at["number"]])))
-    return stored(texts.select("key", F.inline_outer(picked)).dropDuplicates(["rank"]))
+    return stored(matching(lines, ranked, "place", 32).select("place.*", "line", "rank").dropDuplicates(["rank"]))
 
 
 def _near_repeats(suspects: DataFrame, edits: Edits) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.functions.conditions import all_of
-from quotekeep.llm.frames import broadcast_if_light, sharing, text_or_empty, with_facts
+from quotekeep.llm.frames import matching, sharing, text_or_empty, with_facts
 from quotekeep.llm.minhash import MinHash
 from quotekeep.llm.ragged import Ragged, text_runs
 from quotekeep.operators.components import connected_groups
@@ -58,7 +58,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     doubtful = verdicts.join(tied, "root", "left").where(~F.col("kept") | F.col("count").isNotNull())
     doubtful = stored(doubtful.select(F.struct("doc_id", "node").alias("key"), "kept", "root").distinct())
     key = F.struct("doc_id", _node())
-    survivors = with_facts(docs, key, broadcast_if_light(doubtful.select("key")), keep=F.isnull)
+    survivors = with_facts(docs, key, doubtful.select("key"), keep=F.isnull)
     if doubtful.where("kept").isEmpty():
         return survivors
     rivals = docs.select(F.struct("*").alias("row"), key.alias("key")).join(doubtful.where("kept"), "key")
@@ -76,9 +76,9 @@ def _verdicts(docs: DataFrame, minhash: MinHash, *extra: str) -> DataFrame:
     nodes = stored(sketched.where(F.col("n_shingles") > 0).drop("doc_id").dropDuplicates(["node"]))
     load = F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_TEXTS)).alias("load")
     members = stored(sharing(nodes.select("node", load, F.posexplode("bands").alias("band", "bucket")), "bucket"))
-    involved = broadcast_if_light(stored(members.select("node").distinct()))
-    texts = stored(docs.select(_node(), "text").join(involved, "node", "semi").dropDuplicates(["node"]))
-    nodes = nodes.join(involved, "node", "semi")
+    involved = stored(members.select("node").distinct())
+    texts = stored(matching(docs.select(_node(), "text"), involved, "node").dropDuplicates(["node"]))
+    nodes = matching(nodes, involved, "node")
 
     groups = connected_groups(_confirm(_tiles_around_least(members, nodes, minhash), texts, minhash))
     more_links = _confirm(_tiles_across_groups(_with_root(members, groups), nodes, minhash), texts, minhash)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.functions.binding import let
-from quotekeep.llm.frames import broadcast_if_light, text_or_empty, with_facts
+from quotekeep.llm.frames import text_or_empty, with_facts
 from quotekeep.llm.trigrams import ANYTHING, matching_documents, trigram_postings, trigram_query, trigrams_in
 from quotekeep.workspace import stored
 
@@ -78,7 +78,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, postings: DataF
         in_order = F.sort_array(F.concat(*found))
         return {"secrets": F.transform(in_order, lambda span: _secret(kinds[span["rule"]], span))}
 
-    return with_facts(docs, F.struct("doc_id"), broadcast_if_light(candidates, 32 * F.size("names")), verified)
+    return with_facts(docs, F.struct("doc_id"), candidates, verified, extra_bytes=32 * F.size("names"))
 
 
 def _secret(kind: Column, span: Column) -> Column:

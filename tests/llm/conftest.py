@@ -20,9 +20,12 @@ def library_ids():
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.fixture(params=["broadcast", "shuffle"])
+@pytest.fixture(params=["broadcast", "filtered shuffle", "shuffle"])
 def either_join(request, monkeypatch, configure):
-    """Each test that takes this also runs as if nothing were light enough to broadcast."""
-    if request.param == "shuffle":
+    """Each test that takes this also runs as if nothing were light enough to broadcast, or to fit a Bloom filter."""
+    if request.param != "broadcast":
         monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
         configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    if request.param == "shuffle":
+        monkeypatch.setattr(frames, "USEFUL_KEYS", -1)
+    return request.param
