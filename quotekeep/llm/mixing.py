@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotekeep.functions.binding import let
-from quotekeep.llm.frames import broadcast_if_light, document_key, text_or_empty, with_total_before
+from quotekeep.llm.frames import broadcast_if_light, document_key, matching, text_or_empty, with_total_before
 from quotekeep.workspace import stored
 
 # In Java, white space is the space and the characters from tab to carriage return.
@@ -69,11 +69,13 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Each partition of the result is one shard in shuffled order, so writing it gives a file per shard.
     """
-    plan = stored(_plan(docs, recipe).select("key", "origin", "shards"))
+    identity = F.struct("key", "origin").alias("identity")
+    plan = stored(_plan(docs, recipe).where(F.size("shards") > 0).select(identity, "shards"))
     n_shards = (plan.agg(F.max(F.array_max("shards"))).first()[0] or 0) + 1
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"), _origin())
-    planned = rows.join(broadcast_if_light(plan, 4 * F.size("shards")), ["key", "origin"])
-    copies = planned.select("row", "key", F.posexplode("shards").alias("copy", "shard"))
+    weight = 4 * F.size("shards") + F.zeroifnull(F.octet_length("identity.origin.source"))
+    planned = matching(rows.select("row", identity), plan, "identity", weight)
+    copies = planned.select("row", "identity.key", F.posexplode("shards").alias("copy", "shard"))
     order = F.xxhash64(F.lit(recipe.seed), "key", "copy")
     return copies.repartitionById(n_shards, "shard").sortWithinPartitions(order).select("row.*")
 
