@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotekeep.functions.clock import load_delay_days
 from quotekeep.functions.conditions import is_among
 from quotekeep.jobs.runs import with_row_counts
-from quotekeep.operators.joins import join_on_key
+from quotekeep.operators.joins import broadcast_if_small, join_on_key
 from quotekeep.operators.upsert import partition_values
 from quotekeep.operators.versions import aggregate_by_key
 from quotekeep.schema import FIGURES, ITEM, KEY
@@ -57,7 +57,10 @@ def lateness(staged: DataFrame) -> DataFrame:
 
 
 def _outdated_rows(staged: DataFrame) -> DataFrame:
-    """The window sees one row per quote and delivery, however often a delivery repeats the quote."""
+    """The window sees one row per quote and delivery, however often a delivery repeats the quote.
+
+    Overtaken quotes are usually few enough to broadcast, and then the rows of a polled item are never shuffled.
+    """
     delivered = (*ITEM, "basdt", "batch_id")
     loads = staged.where(F.isnotnull("update_ts")).select(*delivered, "update_ts")
     earlier = (
@@ -72,7 +75,7 @@ def _outdated_rows(staged: DataFrame) -> DataFrame:
         .where(F.col("known") > F.col("oldest"))
     )
     return (
-        join_on_key(loads, overtaken, delivered, "inner")
+        join_on_key(loads, broadcast_if_small(overtaken), delivered, "inner")
         .where(F.col("update_ts") < F.col("known"))
         .groupBy("batch_id")
         .agg(F.count("*").alias("outdated_rows"))
