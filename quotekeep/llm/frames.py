@@ -1,10 +1,9 @@
 """DataFrame building blocks that the corpus operators share."""
 
-import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.llm.bloom import USEFUL_KEYS, sift
@@ -70,24 +69,6 @@ def with_facts(
     return joined.where(keep(fact)).withColumns(dict(columns(fact))).drop(name)
 
 
-def with_total_before(
-    rows: DataFrame, name: str, value: Column, groups: Sequence[str], identity: Sequence[str], seed: int
-) -> DataFrame:
-    """Permute each group's rows, and give each row the sum of ``value`` over those before it.
-
-    The permutation follows from ``seed`` and the ``identity`` columns, which must be unique in a group.
-    A group is cut into slices, as many as the square root of all rows. One window runs over the rows
-    of a slice and one over the totals of the slices, so no task ever sorts a whole group.
-    """
-    draw = F.xxhash64(F.lit(seed), *groups, *identity)
-    sliced = rows.withColumn("slice", F.pmod(draw, F.lit(math.isqrt(rows.count()) + 1)))
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    in_slices = F.sum(F.sum(value)).over(earlier.partitionBy(*groups).orderBy("slice"))
-    in_rows = F.sum(value).over(earlier.partitionBy(*groups, "slice").orderBy(draw, *identity))
-    offsets = sliced.groupBy(*groups, "slice").agg(F.zeroifnull(in_slices).alias(name))
-    return sliced.join(offsets, [*groups, "slice"]).withColumn(name, F.col(name) + F.zeroifnull(in_rows)).drop("slice")
-
-
 def _count_and_weight(rows: DataFrame, extra_bytes: Column | int) -> tuple[int, int]:
     return rows.agg(F.count("*"), F.zeroifnull(F.sum(ROW_BYTES + F.zeroifnull(F.lit(extra_bytes))))).first()
 

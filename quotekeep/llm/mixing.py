@@ -1,13 +1,16 @@
 """Mixing sources to target weights and dealing the mix into shuffled shards, with DataFrame functions alone.
 
-1. Each source gets a target in words. Its documents are permuted and taken, epoch after epoch, up to it.
-2. That stream is cut into blocks of about equal size, so each source has an exact quota of blocks.
+1. Each source gets a target in words. A hash gives each of its documents a place between 0 and 1, and they
+   are taken in that order, epoch after epoch, up to the target.
+2. Equal ranges of places cut that stream into blocks, so each source has an exact quota of blocks.
 3. A binary tree over the shards splits the quotas. At each node the left half gets its exact number of
    blocks, and their sources follow the multivariate hypergeometric law, as after a global shuffle.
 4. Each shard draws its quotas from the sources' permuted blocks, no block twice, and is shuffled by itself.
 
-All chance comes from hashes of the seed, so reruns and retried tasks agree on any cluster. Nothing is
-sorted globally, and the plan is made on sizes alone, before any text moves.
+All chance comes from hashes of the seed, so reruns and retried tasks agree on any cluster. No source is
+sorted as a whole. The plan holds a row per source and four bytes per block, but nothing per document: a text
+works out its own shards as the scan goes by, and is shuffled once. Only a plan too heavy to broadcast is
+joined by a shuffle, with the same result.
 """
 
 import math
@@ -18,11 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotekeep.functions.binding import let
-from quotekeep.llm.frames import broadcast_if_light, document_key, matching, text_or_empty, with_total_before
+from quotekeep.llm.frames import broadcast_if_light, document_key, text_or_empty
 from quotekeep.workspace import stored
 
 # In Java, white space is the space and the characters from tab to carriage return.
 WORD = r"\S+"
+# The shards of this many neighbouring blocks, in all their epochs, share a row of the plan.
+PAGE_BLOCKS = 128
 
 
 @dataclass(frozen=True)
@@ -32,6 +37,9 @@ class Recipe:
     ``weights`` are by source name, and unnamed sources get none. A sequence instead is dealt in turn to the
     sources in code point order, null last. The sources share ``total`` times the words of the corpus by weight.
     None gives more than ``max_epochs`` times its own words; what it cannot give is shared among the others.
+
+    A block holds ``block_words`` words on average, and a shard at most ``shard_blocks`` blocks. The plan is light
+    enough to broadcast up to about seven million blocks, so a very large corpus does well with larger blocks.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -59,9 +67,10 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     other, and null ids are kept. Rows that repeat id, source and text are taken together, and each is
     reported. Other columns are ignored, and an empty table gives no rows.
     """
-    plan = _plan(docs, recipe).select("*", F.explode(F.sequence(F.lit(1), "repeats")).alias("repeat"))
+    sizes = _sizes(docs, recipe.seed)
+    rows = _Plan.of(sizes, recipe).with_shards(sizes).withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
     taken = F.col("size") * F.size("shards")
-    return plan.select("key.doc_id", "origin.source", "size", "source_size", "target", taken.alias("taken"), "shards")
+    return rows.select("doc_id", "origin.source", "size", "source_size", "target", taken.alias("taken"), "shards")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -69,15 +78,11 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Each partition of the result is one shard in shuffled order, so writing it gives a file per shard.
     """
-    identity = F.struct("key", "origin").alias("identity")
-    plan = stored(_plan(docs, recipe).where(F.size("shards") > 0).select(identity, "shards"))
-    n_shards = (plan.agg(F.max(F.array_max("shards"))).first()[0] or 0) + 1
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"), _origin())
-    weight = 4 * F.size("shards") + F.zeroifnull(F.octet_length("identity.origin.source"))
-    planned = matching(rows.select("row", identity), plan, "identity", weight)
-    copies = planned.select("row", "identity.key", F.posexplode("shards").alias("copy", "shard"))
-    order = F.xxhash64(F.lit(recipe.seed), "key", "copy")
-    return copies.repartitionById(n_shards, "shard").sortWithinPartitions(order).select("row.*")
+    plan = _Plan.of(_sizes(docs, recipe.seed), recipe)
+    rows = plan.with_shards(docs.select(F.struct("*").alias("row"), _origin(), _place(recipe.seed)))
+    copies = rows.select("row", "place", F.posexplode_outer("shards").alias("epoch", "shard")).dropna(subset="shard")
+    order = F.xxhash64("place", "epoch")
+    return copies.repartitionById(plan.n_shards, "shard").sortWithinPartitions(order).select("row.*")
 
 
 def split_quotas(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
@@ -110,49 +115,97 @@ def split_quotas(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int) ->
     return nodes.select("origin", low.cast("int").alias("shard"), first.alias("first"), (stop - start).alias("quota"))
 
 
+@dataclass(frozen=True)
+class _Plan:
+    """What a row needs in order to work out its own shards: how far its source is taken, and where blocks go."""
+
+    sources: DataFrame
+    pages: DataFrame
+    n_shards: int
+
+    @classmethod
+    def of(cls, sizes: DataFrame, recipe: Recipe) -> "_Plan":
+        epoch_blocks = F.ceil(F.col("source_size") / recipe.block_words)
+        quota = F.col("epochs") * epoch_blocks + F.zeroifnull(F.floor(F.col("cut") * epoch_blocks) + 1)
+        quotas = stored(_extents(sizes, recipe).withColumns({"epoch_blocks": epoch_blocks, "quota": quota}))
+        sources, n_blocks = _per_source(quotas), quotas.agg(F.sum("quota")).first()[0] or 0
+        n_shards = max(1, math.ceil(n_blocks / recipe.shard_blocks))
+
+        shares = split_quotas(quotas.where("quota > 0"), n_blocks, n_shards, recipe.seed)
+        draws = shares.selectExpr("origin", "shard", "explode(sequence(first, first + quota - 1)) AS draw")
+        block = _permuted(F.col("draw"), F.col("quota"), F.xxhash64(F.lit(recipe.seed), "origin"))
+        blocks = draws.join(sources, "origin").withColumn("block", block)
+        page = F.floor(F.col("block") % F.col("epoch_blocks") / PAGE_BLOCKS).alias("page")
+        in_order = F.sort_array(F.collect_list(F.struct("block", "shard")))
+        pages = stored(blocks.groupBy("origin", page).agg(in_order["shard"].alias("page_shards")))
+        return cls(sources, _per_source(pages, 4 * F.size("page_shards")), n_shards)
+
+    def with_shards(self, rows: DataFrame) -> DataFrame:
+        """Give rows of ``origin, place`` their source's facts and ``shards``, one for each time they are taken."""
+        place, cut, moved, adds = (F.col(name) for name in ("place", "cut", "moved", "adds"))
+        once_more = F.when(place == moved, adds).when(place == cut, ~adds).otherwise(place < cut)
+        times = F.col("epochs") + once_more.eqNullSafe(True).cast("int")
+        block = F.floor(F.when(place == moved, cut).otherwise(place) * F.col("epoch_blocks"))
+        paged = rows.join(self.sources, "origin").withColumn("page", F.floor(block / PAGE_BLOCKS))
+        width = F.least(F.lit(PAGE_BLOCKS), F.col("epoch_blocks") - F.col("page") * PAGE_BLOCKS)
+        slots = F.array_repeat(block % PAGE_BLOCKS, times)
+        shards = F.transform(slots, lambda slot, epoch: F.col("page_shards")[epoch * width + slot])
+        return paged.join(self.pages, ["origin", "page"], "left").withColumn("shards", shards)
+
+
 def _origin() -> Column:
     """The source in a struct, in which null equals null."""
     return F.struct("source").alias("origin")
 
 
-def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
-    sizes = docs.select(document_key().alias("key"), _origin(), size)
-    sizes = stored(sizes.groupBy("key", "origin", "size").agg(F.count("*").alias("repeats")))
-    sizes = sizes.withColumn("words", F.col("size") * F.col("repeats"))
-    targets = _targets(sizes.groupBy("origin").agg(F.sum("words").alias("source_size")), recipe)
-    permuted = with_total_before(sizes, "before", F.col("words"), ["origin"], ["key"], recipe.seed)
-    permuted = stored(permuted.join(_per_source(targets), "origin"))
+def _place(seed: int) -> Column:
+    return _uniform(F.lit(seed), document_key()).alias("place")
+
 
-    copies = _with_times(permuted).where("times > 0").selectExpr("*", "explode(sequence(0, times - 1)) AS epoch")
-    block = F.floor((F.col("epoch") * F.col("source_size") + F.col("before")) / recipe.block_words)
-    copies = copies.select("key", "origin", block.alias("block"))
-    placed = copies.join(_deal_blocks(stored(copies.select("origin", "block").distinct()), recipe), ["origin", "block"])
-    shards = placed.groupBy("key", "origin").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
-    planned = permuted.join(shards, ["key", "origin"], "left")
-    return planned.withColumn("shards", F.coalesce("shards", F.array().cast("array<int>")))
+def _sizes(docs: DataFrame, seed: int) -> DataFrame:
+    """A row for each distinct document, with its ``size``, its ``repeats`` and the ``words`` of them all."""
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
+    sizes = docs.select("doc_id", _origin(), _place(seed), size)
+    sizes = stored(sizes.groupBy(*sizes.columns).agg(F.count("*").alias("repeats")))
+    return sizes.withColumn("words", F.col("size") * F.col("repeats"))
 
 
-def _per_source(facts: DataFrame) -> DataFrame:
-    return broadcast_if_light(stored(facts), F.length("origin.source"))
+def _per_source(facts: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
+    return broadcast_if_light(facts, F.zeroifnull(F.octet_length("origin.source")) + extra_bytes)
 
 
-def _with_times(permuted: DataFrame) -> DataFrame:
-    """How often each document is taken.
+def _extents(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """How far each source is taken: whole ``epochs``, and one more up to the place ``cut``, unless that is null.
 
-    The last epoch stops next to the target, and one document of the right size then makes up the difference.
-    It is added to an epoch that is less than half done and taken out of a longer one, for the wider choice.
+    The cut is at the document in which the target is reached. It is looked for among slices of the places, as
+    many as the square root of all rows, and then within one slice. The document at the place ``moved`` changes
+    sides, because its size makes up the difference best. For the wider choice, the move ``adds`` a document to
+    an epoch that is less than half done, and takes one out of a longer one.
     """
-    target, words, gap = F.col("target"), F.col("words"), F.col("gap")
-    epochs = F.try_divide(target, "source_size")
-    reached = F.col("before") + F.when(F.ceil(epochs) - epochs > 0.5, words).otherwise(0)
-    times = F.ceil(F.try_divide(target - reached, "source_size"))
-    gaps = permuted.groupBy("origin").agg((F.max(target) - F.sum(times * words)).alias("gap"))
-    helps = ((times < F.ceil(epochs)) == (gap > 0)) & (words < 2 * F.abs(gap))
-    best = F.min(F.struct(F.abs(words - F.abs(gap)), "key", F.signum(gap).cast("int").alias("step"))).alias("best")
-    chosen = permuted.join(_per_source(gaps), "origin").where(helps).groupBy("origin").agg(best)
-    step = F.when(F.col("key") == F.col("best.key"), F.col("best.step")).otherwise(0)
-    return permuted.join(_per_source(chosen), "origin", "left").withColumn("times", times + step)
+    sliced = sizes.withColumn("slice", F.floor(F.col("place") * (math.isqrt(sizes.count()) + 1)))
+    slices = stored(sliced.groupBy("origin", "slice").agg(F.sum("words").alias("words")))
+    targets = _targets(slices.groupBy("origin").agg(F.sum("words").alias("source_size")), recipe)
+    rest = F.try_mod("target", "source_size")
+    epochs = F.zeroifnull(F.round(F.try_divide(F.col("target") - rest, "source_size"))).cast("int")
+    targets = targets.withColumns({"epochs": epochs, "wanted": rest, "adds": 2 * rest < F.col("source_size")})
+    targets = _per_source(stored(targets))
+
+    place, words, wanted, adds, cut, gap = (F.col(name) for name in ("place", "words", "wanted", "adds", "cut", "gap"))
+    last_slices = stored(_last_wanted(slices.join(targets, "origin"), "slice").drop("words"))
+    last = _last_wanted(sliced.join(_per_source(last_slices), ["origin", "slice"]), "place")
+    missed_by = F.when(adds, wanted).otherwise(words - wanted)
+    cuts = stored(last.select("origin", place.alias("cut"), missed_by.alias("gap")))
+    helps = F.when(adds, place >= cut).otherwise(place <= cut) & (F.abs(words - gap) < gap)
+    moved = F.min(F.when(helps, F.struct(F.abs(words - gap), "place")))["place"].alias("moved")
+    weighed = sizes.join(targets, "origin").join(_per_source(cuts), "origin", "left")
+    return weighed.groupBy("origin", "source_size", "target", "epochs", "adds", "cut").agg(moved)
+
+
+def _last_wanted(rows: DataFrame, order: str) -> DataFrame:
+    """Each source's row in which the ``wanted`` words are reached, with the number that is wanted of that row."""
+    earlier = Window.partitionBy("origin").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    still_wanted = F.col("wanted") - F.zeroifnull(F.sum("words").over(earlier))
+    return rows.withColumn("wanted", still_wanted).where("0 < wanted AND wanted <= words")
 
 
 def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -181,14 +234,23 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     return F.lit([float(weight) for weight in weights])[place % len(weights)]
 
 
-def _deal_blocks(blocks: DataFrame, recipe: Recipe) -> DataFrame:
-    """The shard of each ``origin, block``."""
-    n_blocks = blocks.count()
-    quotas = blocks.groupBy("origin").agg(F.count("*").alias("quota"))
-    shares = split_quotas(quotas, n_blocks, max(1, math.ceil(n_blocks / recipe.shard_blocks)), recipe.seed)
-    draws = shares.selectExpr("origin", "shard", "explode(sequence(first, first + quota - 1)) AS draw")
-    permuted = with_total_before(blocks, "draw", F.lit(1), ["origin"], ["block"], recipe.seed)
-    return permuted.join(draws, ["origin", "draw"]).drop("draw")
+def _uniform(*keys: Column) -> Column:
+    """A number strictly between 0 and 1 that follows from the keys."""
+    return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / 2.0**52
+
+
+def _permuted(number: Column, count: Column, key: Column) -> Column:
+    """Where a random permutation of ``range(count)`` sends ``number``, without a sort or a look at other rows.
+
+    It is the swap-or-not shuffle (Hoang et al., "An Enciphering Scheme Based on a Card Shuffle", 2012). Each
+    step pairs off all numbers, and a coin decides for each pair whether the two change places.
+    """
+
+    def swapped(now: Column, step: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(key, step), count) - now, count)
+        return F.when(F.xxhash64(key, step, F.greatest(now, partner)) < 0, partner).otherwise(now)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(64)), number, swapped)
 
 
 def _node(low: Column, high: Column, first: Column, start: Column, stop: Column) -> Column:
@@ -236,8 +298,8 @@ def _hypergeometric(population: Column, marked: Column, drawn: Column, key: Colu
         return F.struct(odds.alias("odds"), F.struct(best.alias("score"), outcome.alias("outcome")).alias("best"))
 
     def tried(now: Column, outcome: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(key, outcome), 12) + 0.5) / 2.0**52
-        rival = F.struct((now["odds"] - F.log(-F.log(uniform))).alias("score"), outcome.alias("outcome"))
+        noise = -F.log(-F.log(_uniform(key, outcome)))
+        rival = F.struct((now["odds"] + noise).alias("score"), outcome.alias("outcome"))
         ratio = (marked - outcome) / (outcome + 1) * (drawn - outcome) / (population - marked - drawn + outcome + 1)
         return F.struct((now["odds"] + F.log(ratio)).alias("odds"), F.greatest(now["best"], rival).alias("best"))
 

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotekeep.llm import queries
-from quotekeep.llm.mixing import Recipe, _drawn_before, mix_sources, plan_mix, split_quotas
+from quotekeep.llm import frames, mixing, queries
+from quotekeep.llm.mixing import Recipe, _drawn_before, _permuted, mix_sources, plan_mix, split_quotas
+from quotekeep.workspace import stored
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, runs_python, table_rows
 
@@ -76,6 +77,29 @@ def test_each_partition_of_the_mix_is_a_shuffled_shard(spark, either_join):
     assert len(first_shard) < len(placed) / 6 and first_shard != sorted(first_shard)
 
 
+def test_texts_are_shuffled_once_though_a_row_per_document_is_too_heavy_to_broadcast(spark, monkeypatch, configure):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 4 * len(ROWS))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    mixed = mix_sources(stored(documents(spark, ROWS, SOURCED)), RECIPE)
+    assert mixed._jdf.queryExecution().executedPlan().toString().count(" Exchange ") == 1
+
+
+def test_pages_of_any_size_give_the_same_shards(spark, monkeypatch):
+    docs = documents(spark, ROWS, SOURCED)
+    first = plan_mix(docs, RECIPE).collect()
+    monkeypatch.setattr(mixing, "PAGE_BLOCKS", 7)
+    assert_same_rows(plan_mix(docs, RECIPE).collect(), first)
+
+
+@pytest.mark.parametrize("count", [1, 2, 7, 64])
+def test_draws_take_each_block_once_and_any_block_first(spark, count):
+    draws = spark.range(2000 * count).selectExpr(f"id % {count} AS draw", f"id DIV {count} AS key")
+    blocks = draws.withColumn("block", _permuted(F.col("draw"), F.lit(count), F.col("key")))
+    assert blocks.where(F.col("block").between(0, count - 1)).select("key", "block").distinct().count() == 2000 * count
+    firsts = [times for _, times in blocks.where("draw = 0").groupBy("block").count().collect()]
+    assert firsts == pytest.approx([2000 / count] * count, abs=4 * math.sqrt(2000 / count))
+
+
 def test_weights_by_name(spark):
     plan = plan_mix(documents(spark, ROWS, SOURCED), Recipe({"web": 3, None: 1}, total=0.4))
     taken = dict(plan.groupBy("source").sum("taken").collect())
