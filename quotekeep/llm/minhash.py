@@ -43,6 +43,11 @@ class MinHash:
         if not 0 < self.percent <= 100 or self.shingle_words < 1:
             raise ValueError("percent must lie between 1 and 100, and a shingle must hold a word")
 
+    @property
+    def signature_words(self) -> int:
+        """How many 64-bit words a signature fills."""
+        return self.hashes * self.bits // 64
+
     def shingle_sets(self, texts: Ragged) -> Ragged:
         """Each text's distinct shingles, as sorted 64-bit hashes. A shorter text that has words is one shingle."""
         words = word_hashes(Ragged(np.frombuffer(texts.values.tobytes().lower(), np.uint8), texts.offsets))
@@ -68,7 +73,7 @@ class MinHash:
         """Estimate the similarity from two signatures, by counting the fields in which they differ."""
         lowest_bits = np.uint64(sum(1 << place for place in range(0, 64, self.bits))).astype(np.int64).item()
         counts = []
-        for word in range(self.hashes * self.bits // 64):
+        for word in range(self.signature_words):
             differing = one[word].bitwiseXOR(other[word])
             shifted = [F.shiftrightunsigned(differing, place) for place in range(self.bits)]
             counts.append(F.bit_count(reduce(lambda bits, more: bits.bitwiseOR(more), shifted).bitwiseAND(lowest_bits)))

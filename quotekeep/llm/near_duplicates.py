@@ -5,7 +5,7 @@ Identical texts become one node before anything is compared. The rest takes two
 1. Each member of a band's bucket is tried against the bucket's least member. That links a crowd of near
    copies, however large, in linear work.
 2. Where a bucket still holds several groups, the members outside its largest group are held against the
-   members of the other groups, in tiles of bounded size.
+   members of the other groups, in tiles of bounded size. These links join whole groups, so their graph is small.
 
 So every two texts that share a bucket end up either compared or already connected. No bucket is capped and
 its pairs never become rows: a text goes to a tile once, if it has a plausible partner there, and the tile
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quotekeep.functions.conditions import all_of
 from quotekeep.llm.frames import matching, sharing, text_or_empty, with_facts
 from quotekeep.llm.minhash import MinHash
-from quotekeep.llm.ragged import Ragged, text_runs
+from quotekeep.llm.ragged import Ragged, offsets_of, text_runs
 from quotekeep.operators.components import connected_groups
 from quotekeep.session import ship_with_tasks
 from quotekeep.workspace import stored
@@ -81,8 +81,10 @@ def _verdicts(docs: DataFrame, minhash: MinHash, *extra: str) -> DataFrame:
     nodes = matching(nodes, involved, "node")
 
     groups = connected_groups(_confirm(_tiles_around_least(members, nodes, minhash), texts, minhash))
-    more_links = _confirm(_tiles_across_groups(_with_root(members, groups), nodes, minhash), texts, minhash)
-    grouped = _with_root(sketched.select("doc_id", "node", "n_shingles"), connected_groups(groups.union(more_links)))
+    across = _tiles_across_groups(_with_root(members, groups), nodes, minhash)
+    unions = connected_groups(_confirm(across, texts, minhash))
+    groups = unions.union(_with_root(groups.toDF("member", "node"), unions).select("member", "root"))
+    grouped = stored(_with_root(sketched.select("doc_id", "node", "n_shingles"), groups))
 
     least_ids = grouped.groupBy("root").agg(F.min("doc_id").alias("least_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("doc_id"))
@@ -114,23 +116,34 @@ def _tiles_across_groups(members: DataFrame, nodes: DataFrame, minhash: MinHash)
     loads = F.sum("load").alias("total"), (F.sum("load") - F.max("load")).alias("outside")
     buckets = stored(parts.groupBy("bucket").agg(main, *loads).where("outside > 0"))
     sides = stored(members.join(buckets, "bucket").join(nodes, "node"))
+    words = [f"word_{n}" for n in range(minhash.signature_words)]
+    keys = [f"key_{n}" for n in range(minhash.bands)]
 
     def tiled(rows: DataFrame, name: str, own: str, opposite: str) -> DataFrame:
-        """A row goes to one slice of its own side, and meets every slice of the opposite side."""
+        """A row goes to one slice of its own side, and meets every slice of the opposite side.
+
+        It carries its signature and the keys of its earlier bands as plain columns without nulls, which keeps
+        the code for each pair short. The keys from its own band on are blanked, differently on each side.
+        """
+        blank = F.xxhash64(F.lit(name))
+        flat = {word: F.coalesce(F.col("signature")[n], blank) for n, word in enumerate(words)}
+        flat |= {key: F.coalesce(F.when(F.col("band") > n, F.col("bands")[n]), blank) for n, key in enumerate(keys)}
         met = F.explode(F.sequence(F.lit(0), F.ceil(F.col(opposite) / TILE_SHINGLES) - 1))
-        rows = rows.select("bucket", F.struct("*").alias(name), _own_slice(own).alias(own), met.alias(opposite))
-        return rows.select(F.xxhash64("bucket", "outside", "total").alias(f"{name}_tile"), name)
+        rows = rows.withColumns(flat | {own: _own_slice(own)}).withColumn(opposite, met)
+        tile = F.xxhash64("bucket", "outside", "total").alias("tile")
+        return rows.select(tile, "node", "root", "main", "n_shingles", *flat).alias(name)
+
+    def sketch(name: str) -> Column:
+        return F.struct(f"{name}.n_shingles", F.array(*(f"{name}.{word}" for word in words)).alias("signature"))
 
     outsiders = tiled(sides.where("root <> main"), "one", "outside", "total")
     everyone = tiled(sides, "other", "total", "outside")
-    one, other = F.col("one"), F.col("other")
-    # Two texts call for a tile only one way round, and only in the first band that they share.
-    one_way = (other["root"] == other["main"]) | (other["root"] < one["root"])
-    first = all_of((one["band"] <= n) | (one["bands"][n] != other["bands"][n]) for n in range(minhash.bands))
-    due = (F.col("one_tile") == F.col("other_tile")) & one_way & _plausible(one, other, minhash) & first
-    asking = outsiders.join(everyone, due, "semi").select("one_tile", "one.node", "one.root", F.lit(True))
-    asked = everyone.join(outsiders, due, "semi").select("other_tile", "other.node", "other.root", F.lit(False))
-    return asking.union(asked).toDF("tile", "node", "root", "asks")
+    # Two texts call for a tile only in the first band that they share, and only one way round.
+    first = all_of(F.col(f"one.{key}") != F.col(f"other.{key}") for key in keys)
+    one_way = F.expr("other.root = other.main OR other.root < one.root")
+    due = F.expr("one.tile = other.tile") & first & one_way & _plausible(sketch("one"), sketch("other"), minhash)
+    asking = outsiders.join(everyone, due, "semi").select("tile", "node", "root", F.lit(True).alias("asks"))
+    return asking.union(everyone.join(outsiders, due, "semi").select("tile", "node", "root", F.lit(False)))
 
 
 def _own_slice(load: str) -> Column:
@@ -145,7 +158,7 @@ def _plausible(one: Column, other: Column, minhash: MinHash) -> Column:
 
 
 def _confirm(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """From ``tile, node, root, asks`` to the links that full shingle sets bear out."""
+    """From ``tile, node, root, asks`` to the links between roots that full shingle sets bear out."""
 
     def links(rows: pa.Table) -> pa.Table:
         return _spanning_links(rows, minhash)
@@ -155,19 +168,40 @@ def _confirm(tiles: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _spanning_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
-    """Link each text that asks to one alike text of every group that it is not connected with by then."""
+    """Link the root of each text that asks to every group that has an alike text and is not connected with it yet."""
     runs = (minhash.shingle_sets(run) for chunk in tile["text"].chunks for run in text_runs(chunk))
     sets = reduce(Ragged.extended, runs)
-    sets = Ragged(np.unique(sets.values, return_inverse=True)[1], sets.offsets)
-    groups = np.unique(tile["root"].to_numpy(), return_inverse=True)[1]
-    sizes, held, links = sets.lengths, np.zeros(len(sets.values), np.int32), []
+    _, roots, groups = np.unique(tile["root"].to_numpy(), return_index=True, return_inverse=True)
+    sizes, overlaps = sets.lengths, _Overlaps(sets)
     for one in np.flatnonzero(tile["asks"].to_numpy()):
-        held[sets.row(one)] = 1
-        common = np.add.reduceat(held[sets.values], sets.offsets[:-1], dtype=np.int64)
-        held[sets.row(one)] = 0
-        alike = np.flatnonzero(100 * common >= minhash.percent * (sizes[one] + sizes - common))
-        joined, firsts = np.unique(groups[alike], return_index=True)
-        links += [(one, other) for other in alike[firsts[joined != groups[one]]]]
-        groups[np.isin(groups, joined)] = groups[one]
-    ones, others = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"node": tile["node"].take(ones), "root": tile["node"].take(others)})
+        common = overlaps.of(one)
+        joined = np.zeros(len(roots), bool)
+        joined[groups[100 * common >= minhash.percent * (sizes[one] + sizes - common)]] = True
+        groups[joined[groups]] = joined.argmax()
+    # Each root is linked straight to the least of its group, which leaves no chains to be followed later.
+    least = roots[groups[roots]]
+    return pa.table({"node": tile["root"].take(roots), "root": tile["root"].take(least)}).filter(least != roots)
+
+
+class _Overlaps:
+    """The exact sizes of the intersections of some sets.
+
+    Each set is held as its departures from the members that most sets have. Two sets differ just where their
+    departures differ, and these are few in a crowd of similar sets, which is where many comparisons are due.
+    """
+
+    def __init__(self, sets: Ragged):
+        self._sizes, numbers = sets.lengths, np.arange(len(sets.lengths))
+        _, members, counts = np.unique(sets.values, return_inverse=True, return_counts=True)
+        held = np.repeat(numbers, self._sizes) * len(counts) + members
+        usual = np.add.outer(numbers * len(counts), np.flatnonzero(2 * counts > len(numbers))).ravel()
+        owners, members = np.divmod(np.setxor1d(held, usual, assume_unique=True), len(counts))
+        self._departures = Ragged(members, offsets_of(np.bincount(owners, minlength=len(numbers))))
+        self._owners = Ragged(owners[np.argsort(members)], offsets_of(np.bincount(members, minlength=len(counts))))
+
+    def of(self, one: int) -> np.ndarray:
+        """How many members set number ``one`` shares with each set, itself included."""
+        own = self._departures.row(one)
+        shared = np.bincount(self._owners.take(own).values, minlength=len(self._sizes))
+        differing = len(own) + self._departures.lengths - 2 * shared
+        return (self._sizes[one] + self._sizes - differing) // 2

@@ -3,11 +3,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quotekeep.llm import near_duplicates
 from quotekeep.llm.minhash import MinHash
 from quotekeep.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from quotekeep.llm.ragged import Ragged, offsets_of
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 
@@ -64,6 +67,15 @@ def test_a_crowd_of_near_copies_is_linked_in_linear_work(spark, monkeypatch):
     assert sum(moved) < 5 * 3000
 
 
+@given(st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=1, max_size=9))
+@settings(deadline=None, database=None)
+def test_overlaps_are_those_of_plain_sets(sets):
+    members = np.array([member for own in sets for member in sorted(own)], np.uint64)
+    overlaps = near_duplicates._Overlaps(Ragged(members, offsets_of(list(map(len, sets)))))
+    for number, own in enumerate(sets):
+        assert overlaps.of(number).tolist() == [len(own & other) for other in sets]
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [*ODD_ROWS, (None, "One ID"), (None, "a text without an id"), (901, ""), (903, "THE same row twice")]
     docs = documents(spark, rows).withColumns({name: F.lit(name) for name in ("node", "kept", "key", "row")})
