@@ -4,6 +4,7 @@ The options make a round trip exact: outer spaces, quotes, line breaks and micro
 none of which holds with Spark's defaults. Times are written with the market's offset.
 """
 
+import re
 from collections.abc import Collection
 from datetime import date
 
@@ -11,18 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotekeep.errors import JobError
 from quotekeep.functions.clock import to_instant, to_market_time
 from quotekeep.functions.formatting import without_exponent
 from quotekeep.schema import MARKET_ZONE, SOURCE_FIELDS, column_name
+from quotekeep.sources.files import list_files
 
 # A file whose values may hold line breaks cannot be split among tasks, so none may grow large.
 _MOST_ROWS_IN_FILE = 1_000_000
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _HEADERS = {column_name(field): field for field in (*SOURCE_FIELDS, "update")}
+# How Spark names the CSV files that it writes.
+_PART_FILE = re.compile(r".*/part-\d+-[0-9a-f-]{36}[^/]*\.csv")
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Overwrite ``folder``; with ``partition_by``, only the subfolders in which ``rows`` fall."""
+    """Overwrite ``folder``; with ``partition_by``, only the subfolders in which ``rows`` fall.
+
+    A whole folder is replaced only if all its visible files are earlier CSV output of Spark.
+    """
+    if not partition_by and not all(map(_PART_FILE.fullmatch, list_files(rows.sparkSession, folder))):
+        raise JobError(f"{folder} holds files that are not earlier output, and is left as it is")
     rows = rows.withColumns({name: to_instant(F.col(name)) for name in _times(rows.schema)})
     rows = rows.withColumns({name: without_exponent(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
     if partition_by:

@@ -11,6 +11,7 @@ from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quotekeep.errors import JobError
 from quotekeep.functions import parsing
 from quotekeep.functions.csv_text import csv_fields, csv_records
 from quotekeep.schema import QUOTE_SCHEMA, schema_from_descriptor
@@ -98,6 +99,17 @@ def test_text_survives_a_csv_folder(spark, rows):
     assert_same_rows(read_csv(spark, folder, written.schema).collect(), [(a or None, b or None) for a, b in rows])
 
 
+def test_earlier_output_is_replaced_but_other_files_are_not(spark, tmp_path):
+    rows, folder = quotes(spark, quote()), tmp_path / "csv"
+    for _ in range(2):
+        write_csv(rows, str(folder))
+    assert read_csv(spark, str(folder), QUOTE_SCHEMA).count() == 1
+    (folder / "prices.csv").write_text("kept")
+    with pytest.raises(JobError):
+        write_csv(rows, str(folder))
+    assert (folder / "prices.csv").read_text() == "kept"
+
+
 def test_times_are_written_with_the_markets_offset_and_microseconds(spark, tmp_path):
     row = quote(update_ts=datetime(2024, 3, 10, 2, 30, 0, 123456), fltrt=0.00001)
     write_csv(quotes(spark, row), str(tmp_path / "csv"))
