@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotekeep.session import literal_rows, ship_with_tasks
+from quotekeep.sources.stores import find_files, with_content
 
 ship_with_tasks(__name__)
 
@@ -51,14 +52,28 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def file_paths(spark: SparkSession, path: str) -> DataFrame:
-    """``list_files`` as a column ``file_path``. Unlike a scan, it includes the files of zero bytes."""
-    return literal_rows(spark, [(uri,) for uri in list_files(spark, path)], "file_path string")
+    """``list_files`` as a column ``file_path``, for any number of files. Unlike a scan, it has those of zero bytes."""
+    found = find_files(spark, path)
+    return _listed_by_spark(spark, path) if found is None else found.select("file_path")
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """Every file at or below ``path`` as ``file_path, body, modified_at``. One of zero bytes has no time."""
+    found = find_files(spark, path)
+    # Where nothing is found, Spark's reader tells an empty folder from a wrong path.
+    if found is None or found.isEmpty():
+        return _read_by_spark(spark, path)
+    modified_at = F.when(F.col("size") > 0, F.timestamp_millis("modified_ms")).alias("modified_at")
+    return with_content(found).select("file_path", F.col("content").cast("string").alias("body"), modified_at)
+
+
+def _listed_by_spark(spark: SparkSession, path: str) -> DataFrame:
+    return literal_rows(spark, [(uri,) for uri in list_files(spark, path)], "file_path string")
+
+
+def _read_by_spark(spark: SparkSession, path: str) -> DataFrame:
     scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     body, modified_at = F.col("content").cast("string").alias("body"), F.col("modificationTime").alias("modified_at")
     filled = scan.select("_metadata.file_path", body, modified_at)
-    empty = file_paths(spark, path).join(filled.select("file_path").hint("shuffle_hash"), "file_path", "anti")
+    empty = _listed_by_spark(spark, path).join(filled.select("file_path").hint("shuffle_hash"), "file_path", "anti")
     return filled.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
