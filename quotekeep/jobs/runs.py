@@ -14,8 +14,8 @@ from quotekeep.errors import EmptyInputError
 from quotekeep.operators.upsert import partition_values
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.quotes import merge_quotes
-from quotekeep.warehouse.records import quotes_of_runs, records_of_runs, typed_value
-from quotekeep.workspace import checkpointed
+from quotekeep.warehouse.records import quotes_of_runs, records_of_runs
+from quotekeep.workspace import checkpointed, stored
 
 log = logging.getLogger(__name__)
 
@@ -47,22 +47,30 @@ def run_day(warehouse: Table, records: DataFrame, runs: DataFrame, day: str) ->
 
 
 def backfill(
-    warehouse: Table, records: DataFrame, runs: DataFrame, days: Iterable[str] | None = None
+    warehouse: Table, records: DataFrame, runs: DataFrame, days: Iterable[str] | None = None, *, replays: int = 0
 ) -> DataFrame:
     """Merge the runs for ``days``, by default all ``runs``, and return the outcome of each.
 
-    A run without records is reported as ``failed`` and does not hold up the others.
+    A run without records is reported as ``failed`` and does not hold up the others. Each of the
+    ``replays`` merges the same quotes into the written table once more, without reading the records again.
     """
     if days is not None:
         runs = runs.where(F.col("run_date").isin([parse_day(day) for day in days]))
-    records = records_of_runs(records, runs)
-    census = checkpointed(_census(records))
+    # A run that is listed twice must not count its records twice. Its later start would win anyway.
+    starts = runs.groupBy("run_id").agg(F.max("started_at").alias("started_at"))
+    quotes = quotes_of_runs(records_of_runs(records, runs), starts, keep_unknown=True, carried=["run_id"])
+    if replays:
+        # For a single merge, storing the batch would cost more than the census's scan of two columns.
+        quotes = stored(quotes)
+    census = checkpointed(_census(quotes))
     outcomes = checkpointed(_outcomes(runs, census))
     tally = dict(outcomes.groupBy("status").count().collect())
     if "failed" in tally:
         log.warning("%d of %d runs received no records", tally["failed"], sum(tally.values()))
     if "merged" in tally:
-        merge_quotes(warehouse, quotes_of_runs(records, runs), partition_values(census, "basdt"))
+        dates = partition_values(census, "basdt")
+        for _ in range(1 + replays):
+            merge_quotes(warehouse, quotes.where(F.isnotnull("run_id")), dates)
     return outcomes
 
 
@@ -79,9 +87,9 @@ def catch_up(warehouse: Table, ledger: Table, records: DataFrame, runs: DataFram
     return run_count
 
 
-def _census(records: DataFrame) -> DataFrame:
+def _census(quotes: DataFrame) -> DataFrame:
     """One narrow scan tells both what each run received and which dates the merge will touch."""
-    return records.groupBy("run_id", "basdt").count().withColumn("basdt", typed_value("basdt"))
+    return quotes.groupBy("run_id", "basdt").count()
 
 
 def _outcomes(runs: DataFrame, census: DataFrame) -> DataFrame:

@@ -145,8 +145,7 @@ def backfill_replay(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse = new_warehouse(Workspace(spark), folder)
     backfills = fetch_runs(spark, folder).where(F.col("run_kind") == "backfill")
-    for _ in range(2):
-        runs.backfill(warehouse, raw_records(spark, folder), backfills)
+    runs.backfill(warehouse, raw_records(spark, folder), backfills, replays=1)
     return warehouse.read()
 
 

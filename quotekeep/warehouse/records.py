@@ -1,5 +1,7 @@
 """From raw records, in which everything is text, to warehouse rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +46,13 @@ def records_of_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
     return records.where(is_among("run_id", {row.run_id for row in run_ids}))
 
 
-def quotes_of_runs(records: DataFrame, runs: DataFrame, keep_unknown: bool = False) -> DataFrame:
+def quotes_of_runs(
+    records: DataFrame, runs: DataFrame, keep_unknown: bool = False, carried: Sequence[str] = ()
+) -> DataFrame:
     """The records of ``runs`` as warehouse rows, with the start of their run as load time.
 
-    With ``keep_unknown``, records of other runs stay too and have no load time.
+    With ``keep_unknown``, records of other runs stay too and have no load time. The ``carried`` columns come first.
     """
     how = "left" if keep_unknown else "inner"
     stamped = records.join(runs.select("run_id", "started_at"), "run_id", how)
-    return typed_quotes(stamped, F.col("started_at"))
+    return typed_quotes(stamped, F.col("started_at"), *carried)

@@ -2,7 +2,7 @@
 
 import csv
 import json
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -118,6 +118,24 @@ def test_catching_up_lists_each_run_once(spark, warehouse):
     assert sorted(ledger.read().collect()) == [(1, DAY, 2, "merged"), (2, DAY, 0, "failed"), (3, NEXT_DAY, 1, "merged")]
 
 
+@pytest.mark.parametrize("options", [{}, {"replays": 1}])
+def test_a_backfill_takes_repeated_and_null_ids_and_odd_records(spark, warehouse, options):
+    later = datetime(2023, 11, 3)
+    listed = [fetch_run(1), fetch_run(1) | {"started_at": later}, fetch_run(2), fetch_run(None)]
+    known = frame(spark, "load_runs", listed)
+    nothing = runs.backfill(warehouse, frame(spark, "raw_quotes", []), known, **options)
+    assert {row.status for row in nothing.collect()} == {"failed"} and not warehouse.exists()
+
+    warehouse.append(quotes(spark, quote(basdt=NEXT_DAY), quote(basdt=NEXT_DAY, clpr=1)))
+    # The spoilt values are made up for the test.
+    records = [raw(1), raw(1), raw(1, basdt="x", itmsnm="", clpr="-"), raw(None, basdt="20231102", itmsnm="Stray")]
+    outcomes = runs.backfill(warehouse, frame(spark, "raw_quotes", [*records, raw(9, itmsnm="B")]), known, **options)
+    failed = [(2, DAY, 0, "failed"), (None, DAY, 0, "failed")]
+    assert_same_rows(outcomes.collect(), [(1, DAY, 3, "merged")] * 2 + failed)
+    unreadable = quote(basdt=None, itmsnm=None, clpr=None, update_ts=later)
+    assert_same_rows(warehouse.read().collect(), as_tuples(quote(update_ts=later), unreadable, quote(basdt=NEXT_DAY)))
+
+
 def test_intake_stores_sound_records_typed(spark, warehouse):
     quarantine = warehouse.companion("quarantine")
     take_in(frame(spark, "raw_quotes", [raw(clpr=" 07 ", vs=""), raw(basdt="x", trqu="-")]), warehouse, quarantine)

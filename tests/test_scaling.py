@@ -170,6 +170,26 @@ def test_a_backfill_scans_the_records_twice(spark, typical_folder, warehouse):
     assert scanned.value == 2 * records.count()
 
 
+def test_a_replayed_backfill_scans_the_records_once_and_merges_twice(spark, typical_folder, monkeypatch):
+    records, scanned = raw_records(spark, typical_folder), spark.sparkContext.accumulator(0)
+    replace_partitions, written = Table.replace_partitions, []
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    def noted(table, rows):
+        replace_partitions(table, rows)
+        written.append(table.read().count())
+
+    monkeypatch.setattr(jobs, "raw_records", lambda *_: records.mapInArrow(counted, records.schema))
+    monkeypatch.setattr(Table, "replace_partitions", noted)
+    merged = jobs.backfill_replay(spark, typical_folder)
+    assert written == [merged.count()] * 2
+    assert scanned.value == records.count()
+
+
 def test_a_delivery_asks_the_scan_for_its_own_range(spark, plan_of):
     archive = stored(spark.range(900))
     middle = archive.where(arrival_ranges(archive, "id", 3)[1])
