Work through a rebuild's file listing once

Symptom: rebuild_from_landed_files listed the landing folder twice and then went over that listing again and again.
Evidence: For 24,937 files it read 492,758 rows in 42 scans and 42 stages; the listing was shuffled four times, and the files with records were worked out once per folder level.
Fix: One listing is made and dealt to tasks once for both the JSON and the CSV reader, and one join with each file's status gives the files without records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 855 -> 809 s, shuffle 0.63 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 2.78 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 136 -> 75 MB; at 6 GB of input CPU 2699 -> 2579 s, shuffle 3.82 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 24.29 -> 16.64 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 706 -> 832 s, shuffle 0.63 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.78 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 136 -> 75 MB.

@@ -14,6 +14,7 @@ from quotekeep.sources import csv_files
 from quotekeep.sources.csv_folders import write_csv
 from quotekeep.sources.files import file_paths, read_whole_files
 from quotekeep.sources.payloads import parse_payloads, payload_records
+from quotekeep.sources.stores import find_files
 from quotekeep.sources.table import Table
 from quotekeep.warehouse.quotes import QUOTE_VERSIONS
 from quotekeep.warehouse.records import typed_quotes
@@ -36,20 +37,21 @@ def rebuild_warehouse(warehouse: Table, landing_folder: str, report_folder: str)
         EmptyInputError: no file has a record. Nothing is written.
     """
     spark = warehouse.spark
-    listed = file_paths(spark, landing_folder)
+    found = find_files(spark, landing_folder)
+    listed = file_paths(spark, landing_folder, found)
     if listed.isEmpty():
         raise EmptyInputError(f"nothing has landed in {landing_folder}")
-    files = read_whole_files(spark, landing_folder).select("file_path", "body")
+    files = read_whole_files(spark, landing_folder, found).select("file_path", "body")
     payloads = files.where(csv_files.path_matches("**.json")).withColumn("payload_id", F.xxhash64("file_path"))
     with cached(parse_payloads(payloads)) as answers, cached(csv_files.lines_by_header(files)) as lines:
         columns = "file_path", *csv_files.NEEDED_COLUMNS
-        records = payload_records(answers, "file_path").select(*columns)
-        records = records.union(lines.where(F.isnull("reject_reason")).select(*columns))
+        usable = lines.where(F.isnull("reject_reason"))
+        records = payload_records(answers, "file_path").select(*columns).union(usable.select(*columns))
         if not records.count():
             raise EmptyInputError(f"no file in {landing_folder} holds a record")
 
-        barren = listed.join(records.select("file_path").distinct(), "file_path", "anti")
-        barren = barren.join(answers.select("file_path", "status"), "file_path", "left").fillna("no usable line")
+        statuses = answers.select("file_path", "status").union(usable.select("file_path", F.lit("ok")).distinct())
+        barren = listed.join(statuses, "file_path", "left").fillna("no usable line").where(F.col("status") != "ok")
         concurrently(
             spark,
             lambda: warehouse.overwrite(newest(typed_quotes(records, _load_time()), QUOTE_VERSIONS)),

@@ -51,18 +51,26 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return [uri.replace(":///", ":/", 1) for uri in found]
 
 
-def file_paths(spark: SparkSession, path: str) -> DataFrame:
-    """``list_files`` as a column ``file_path``, for any number of files. Unlike a scan, it has those of zero bytes."""
-    found = find_files(spark, path)
+def file_paths(spark: SparkSession, path: str, found: DataFrame | None = None) -> DataFrame:
+    """``list_files`` as a column ``file_path``, for any number of files. Unlike a scan, it has those of zero bytes.
+
+    A caller who has what ``find_files`` gave for this path passes it as ``found``, which saves listing it again.
+    """
+    if found is None:
+        found = find_files(spark, path)
     return _listed_by_spark(spark, path) if found is None else found.select("file_path")
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file at or below ``path`` as ``file_path, body, modified_at``. One of zero bytes has no time."""
-    found = find_files(spark, path)
-    # Where nothing is found, Spark's reader tells an empty folder from a wrong path.
-    if found is None or found.isEmpty():
-        return _read_by_spark(spark, path)
+def read_whole_files(spark: SparkSession, path: str, found: DataFrame | None = None) -> DataFrame:
+    """Every file at or below ``path`` as ``file_path, body, modified_at``. One of zero bytes has no time.
+
+    ``found`` saves a listing, as in ``file_paths``.
+    """
+    if found is None:
+        found = find_files(spark, path)
+        # Where nothing is found, Spark's reader tells an empty folder from a wrong path.
+        if found is None or found.isEmpty():
+            return _read_by_spark(spark, path)
     modified_at = F.when(F.col("size") > 0, F.timestamp_millis("modified_ms")).alias("modified_at")
     return with_content(found).select("file_path", F.col("content").cast("string").alias("body"), modified_at)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quotekeep.session import literal_rows, ship_with_tasks
-from quotekeep.workspace import stored
+from quotekeep.workspace import checkpointed, stored
 
 ship_with_tasks(__name__)
 
@@ -80,7 +80,9 @@ def with_content(files: DataFrame) -> DataFrame:
     count, size = files.agg(F.count("*"), F.sum("size")).first()
     needed = math.ceil(((size or 0) + count * _OPENING_BYTES) / _TASK_BYTES)
     tasks = min(count, max(needed, files.sparkSession.sparkContext.defaultParallelism))
-    return files.repartition(tasks or 1).withColumn("content", F.arrow_udf(_contents, "binary")("file_path"))
+    # Dealt out once, or every reader would scan and shuffle the listing again, even just to count its tasks.
+    dealt = checkpointed(files.repartition(tasks or 1))
+    return dealt.withColumn("content", F.arrow_udf(_contents, "binary")("file_path"))
 
 
 class _Store:

@@ -2,17 +2,20 @@
 
 import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from quotekeep.errors import EmptyInputError
 from quotekeep.jobs.rebuild import rebuild_warehouse
-from quotekeep.sources import csv_files
+from quotekeep.sources import csv_files, stores
 from quotekeep.sources.files import file_paths, list_files, read_whole_files
-from tests.building import RAW_HEADER, answer, record
+from tests.building import RAW_HEADER, answer, quote, record
 from tests.test_jobs import RAW_LINE, csv_rows
 from tests.test_landed_files import land
+from tests.test_warehouse import assert_holds
 
 # Odd names and broken bytes, made up for the tests.
 TREE = {
@@ -60,6 +63,43 @@ def test_a_rebuild_neither_gathers_the_listing_nor_starts_tasks_by_the_file(spar
     assert [Path(row["file_path"]).name for row in barren] == ["zero.csv"] * 4
 
 
+def test_a_rebuild_lists_its_folder_once_and_gives_each_barren_file_its_reason(warehouse, tmp_path, monkeypatch):
+    # Broken and repeated files, made up for the test.
+    barren = {
+        "zero.json": ("", "unreadable"),
+        "error.json": ("{}", "no_body"),
+        "closed.json": (answer([]), "empty"),
+        "nulls.json": (answer([None]), "empty"),
+        "zero.csv": ("", "no usable line"),
+        "header.csv": (RAW_HEADER, "no usable line"),
+        "cut.csv": (f"{RAW_HEADER}\ncut", "no usable line"),
+        "notes.txt": ("x", "no usable line"),
+    }
+    fruitful = {"blank.json": answer([{}]), "twice.csv": f"{RAW_HEADER}\n{RAW_LINE}\ncut\n{RAW_LINE}"}
+    folder = land(tmp_path / "in", {name: body for name, (body, _) in barren.items()} | fruitful)
+    listings = Mock(wraps=stores._starting_points)
+    monkeypatch.setattr(stores, "_starting_points", listings)
+
+    rebuild_warehouse(warehouse, folder, str(tmp_path / "reports"))
+
+    reported = csv_rows(tmp_path / "reports" / "without_records")
+    reasons = sorted((name, reason) for name, (_, reason) in barren.items())
+    assert sorted((Path(row["file_path"]).name, row["status"]) for row in reported) == reasons
+    assert_holds(warehouse, quote(update_ts=None), dict.fromkeys(quote()))
+    assert listings.call_count == 1
+
+
+@pytest.mark.parametrize("name", ["", "none"])
+def test_a_rebuild_refuses_an_empty_or_missing_folder(warehouse, tmp_path, name):
+    with pytest.raises(EmptyInputError, match="nothing has landed"):
+        rebuild_warehouse(warehouse, str(tmp_path / name), str(tmp_path / "reports"))
+
+
+def test_readers_of_whole_files_do_not_shuffle_the_listing_again(spark, tmp_path, capsys):
+    read_whole_files(spark, land(tmp_path / "in", {"a.csv": "a", "b.csv": "b"})).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("pattern", ["", "a.csv", "*.csv", "*/?.csv", "{1,1/deep,2/d.csv}", "[!2]/*", "none"])
 def test_the_same_files_are_found_as_by_spark(spark, tree, pattern):
     found = [row.file_path for row in file_paths(spark, f"{tree}/{pattern}").collect()]
