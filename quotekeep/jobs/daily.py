@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotekeep.jobs.extract import Landing, extract
+from quotekeep.operators.upsert import partition_values
 from quotekeep.session import cached, concurrently
 from quotekeep.sources.csv_folders import write_csv
 from quotekeep.sources.table import Table
@@ -28,10 +29,12 @@ def run_daily(payloads: DataFrame, warehouse: Table, folder: str) -> None:
         payloads, join_path(folder, "raw"), join_path(folder, "refused"), keep_fetch_time=True
     )
     with cached(typed_quotes(landing.read(spark), F.col("fetched_at"), "request_date")) as quotes:
+        # This pass also fills the cache. Two writers that found it empty would each parse the raw files.
+        dates = partition_values(quotes, "basdt")
         sums = price_sums(quotes, "request_date")
         concurrently(
             spark,
             lambda: write_csv(quotes, transformed, partition_by="request_date"),
             lambda: write_csv(sums, join_path(folder, "aggregated"), partition_by="request_date"),
         )
-    StagedMerge(warehouse).run(Landing(transformed, quotes.schema, landing.dates).read(spark))
+    StagedMerge(warehouse).run(Landing(transformed, quotes.schema, landing.dates).read(spark), dates)

@@ -26,9 +26,9 @@ class StagedMerge:
         self.warehouse = warehouse
         self.staging = warehouse.staging
 
-    def run(self, quotes: DataFrame) -> None:
+    def run(self, quotes: DataFrame, brought: set[date | None] | None = None) -> None:
         """Merge ``quotes``, and with them whatever a stopped attempt has left in staging."""
-        self.stage(quotes)
+        self.stage(quotes, brought)
         self.publish()
         self.staging.drop()
 
@@ -38,13 +38,18 @@ class StagedMerge:
         if self.staging.was_written():
             self.run(literal_rows(self.warehouse.spark, [], QUOTE_SCHEMA))
 
-    def stage(self, quotes: DataFrame) -> set[date | None]:
-        """Add the new rows to staging, and then the stored rows of every date that is in there."""
+    def stage(self, quotes: DataFrame, brought: set[date | None] | None = None) -> set[date | None]:
+        """Add the new rows to staging, and then the stored rows of every date that is in there.
+
+        A caller who knows all the dates of ``quotes`` passes them as ``brought``, which saves a pass over them.
+        """
         self.warehouse.create_if_absent(QUOTE_SCHEMA)
         self.warehouse.recover()
-        self.staging.create_if_absent(QUOTE_SCHEMA)
+        may_hold_leftovers = self.staging.create_if_absent(QUOTE_SCHEMA)
+        if may_hold_leftovers and brought is not None:
+            brought = brought | partition_values(self.staging.read(), "basdt")
         self.staging.append(quotes.select(*QUOTE_COLUMNS))
-        dates = partition_values(self.staging.read(), "basdt")
+        dates = partition_values(self.staging.read(), "basdt") if brought is None else brought
         self.staging.append(self.warehouse.read_partitions(dates))
         return dates
 
